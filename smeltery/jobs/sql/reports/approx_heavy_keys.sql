@@ -1,0 +1,12 @@
+-- The job counts exactly, so its result can be stated.
+with keyed as (
+    select unnest(['sls_cust_id', 'sls_prd_key']) as column_name,
+        unnest([sls_cust_id::text, sls_prd_key]) as key_value,
+        (select count(*) from crm_sales_details) as total_lines
+    from crm_sales_details
+)
+select column_name, key_value, count(*) as line_count, total_lines
+from keyed
+where key_value is not null
+group by column_name, key_value, total_lines
+having count(*) * 200 > total_lines
