@@ -6,20 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_from_int(column: str) -> Column:
+def date_from_int(value: Column) -> Column:
     """The day that an eight-digit yyyyMMdd integer spells; null for any other value.
 
-    Integer arithmetic is about eight times faster than formatting and re-parsing the number,
-    and this runs three times on every sales line.
+    Taking the number apart is about three times faster than parsing it as text, and this runs
+    three times on every sales line.
     """
-    value = f"`{column}`"
-    year, month, day = f"{value} div 10000", f"{value} div 100 % 100", f"{value} % 100"
-    return F.expr(
-        f"""case when {value} >= 10000101 and {value} <= 99991231
-                  and {month} >= 1 and {month} <= 12 and {day} >= 1
-                  and ({day} <= 28 or {day} <= day(last_day(make_date({year}, {month}, 1))))
-            then make_date({year}, {month}, {day}) end"""
-    )
+    year, month = (F.call_function("div", value, F.lit(scale)) for scale in (10000, 100))
+    zero = F.lit(0)
+    midnight = F.try_make_timestamp_ntz(year, month % 100, value % 100, zero, zero, zero)
+    return F.when(value.between(1000_01_01, 9999_12_31), midnight.cast("date"))
 
 
 def month_start(day: Column | str) -> Column:

@@ -3,5 +3,6 @@
 Jobs that only read (`checks`, `rules`, `reports`, `models`) accept the root of a loaded warehouse
 or a snapshot folder. Jobs that write (`loads`, `merges`, `streams`) take a snapshot folder and
 rehearse a load in a scratch warehouse, so a delivery can be tried out without touching the real
-one. All jobs use the fixed dates in `settings`, which makes their results repeatable.
+one. Dates come from `settings` and not from the clock, which makes results repeatable; reading
+jobs that depend on the date take another one as `as_of`.
 """

@@ -1,5 +1,7 @@
 """Data-quality jobs. A `check_` job passes when it is empty; a `profile_` job lists values."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
@@ -13,9 +15,9 @@ from smeltery.quality.profiling import profile_columns
 from smeltery.quality.rule_effects import count_rule_effects
 
 
-def quality_report(spark: SparkSession, location: str) -> DataFrame:
+def quality_report(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Run all eleven checks, and give each one's number of violations."""
-    return summarize_checks(layers_at(spark, location), AS_OF)
+    return summarize_checks(layers_at(spark, location, as_of), as_of)
 
 
 def check_customer_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -67,9 +69,9 @@ def check_sales_measures(spark: SparkSession, location: str) -> DataFrame:
     return _run_check(spark, location, "check_sales_measures")
 
 
-def check_birth_dates(spark: SparkSession, location: str) -> DataFrame:
+def check_birth_dates(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Implausible birth dates."""
-    return _run_check(spark, location, "check_birth_dates")
+    return _run_check(spark, location, "check_birth_dates", as_of)
 
 
 def check_category_spaces(spark: SparkSession, location: str) -> DataFrame:
@@ -108,9 +110,9 @@ def bronze_column_profile(spark: SparkSession, location: str) -> DataFrame:
     return profile_columns({name: layers.bronze(name) for name in schemas.BRONZE})
 
 
-def cleansing_rule_counts(spark: SparkSession, location: str) -> DataFrame:
+def cleansing_rule_counts(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How many rows each cleansing rule drops, repairs or cannot decode."""
-    return count_rule_effects(layers_at(spark, location), AS_OF)
+    return count_rule_effects(layers_at(spark, location), as_of)
 
 
 def gold_orphan_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -156,8 +158,8 @@ def customer_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
     return identity.resolve_identities(layers_at(spark, location).dim_customers())
 
 
-def _run_check(spark: SparkSession, location: str, name: str) -> DataFrame:
-    return warehouse_checks(AS_OF)[name].run(layers_at(spark, location))
+def _run_check(spark: SparkSession, location: str, name: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return warehouse_checks(as_of)[name].run(layers_at(spark, location, as_of))
 
 
 def _silver(spark: SparkSession, location: str, table: str) -> DataFrame:

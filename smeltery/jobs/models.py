@@ -1,5 +1,7 @@
 """Jobs that learn a model from the warehouse and return its predictions."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
@@ -13,25 +15,31 @@ from smeltery.models.repurchase import score_repurchase
 from smeltery.models.segments import segment_buyers
 
 
-def customer_segments(spark: SparkSession, location: str) -> DataFrame:
+def customer_segments(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Buyers in five behavioural segments, learned from recency, frequency and spend."""
-    return segment_buyers(layers_at(spark, location).sales_lines(), AS_OF)
+    return segment_buyers(layers_at(spark, location).sales_lines(), as_of)
 
 
-def customer_repurchase_model(spark: SparkSession, location: str) -> DataFrame:
+def customer_repurchase_model(
+    spark: SparkSession, location: str, as_of: dt.date = MODEL_CUTOFF
+) -> DataFrame:
     """Each customer's chance of buying again within six months, and whether they did."""
-    return score_repurchase(layers_at(spark, location).sales_lines(), MODEL_CUTOFF)
+    return score_repurchase(layers_at(spark, location).sales_lines(), as_of)
 
 
-def category_sales_forecast(spark: SparkSession, location: str) -> DataFrame:
+def category_sales_forecast(
+    spark: SparkSession, location: str, as_of: dt.date = FORECAST_START
+) -> DataFrame:
     """A quarter's weekly units per category, as forecast and as sold."""
     layers = layers_at(spark, location)
-    return forecast_categories(layers.sales_lines(), layers.dim_products(), FORECAST_START)
+    return forecast_categories(layers.sales_lines(), layers.dim_products(), as_of)
 
 
-def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, location: str, as_of: dt.date = MODEL_CUTOFF
+) -> DataFrame:
     """Ten products for each buyer that they have not bought yet."""
-    return recommend_products(layers_at(spark, location).sales_lines(), MODEL_CUTOFF)
+    return recommend_products(layers_at(spark, location).sales_lines(), as_of)
 
 
 def product_line_prediction(spark: SparkSession, location: str) -> DataFrame:

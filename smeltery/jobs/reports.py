@@ -1,5 +1,7 @@
 """Report jobs on customers, sales and products."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
@@ -9,15 +11,15 @@ from smeltery.reports import bundles, customers, estimates, products, sales
 from smeltery.warehouse.gold import sales_with_product_version
 
 
-def customer_behavior(spark: SparkSession, location: str) -> DataFrame:
+def customer_behavior(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each customer's orders, units, revenue and recency."""
     layers = layers_at(spark, location)
-    return customers.purchase_summary(layers.sales_lines(), layers.customer_ids(), AS_OF)
+    return customers.purchase_summary(layers.sales_lines(), layers.customer_ids(), as_of)
 
 
-def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(layers_at(spark, location).sales_lines(), AS_OF)
+    return customers.rfm_scores(layers_at(spark, location).sales_lines(), as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
@@ -35,10 +37,10 @@ def customer_order_gaps(spark: SparkSession, location: str) -> DataFrame:
     return customers.order_gaps(layers_at(spark, location).sales_lines())
 
 
-def sales_by_demographics(spark: SparkSession, location: str) -> DataFrame:
+def sales_by_demographics(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Customers and revenue by country, gender, marital status and age band."""
-    layers = layers_at(spark, location)
-    return customers.demographic_breakdown(layers.sales_lines(), layers.dim_customers(), AS_OF)
+    layers = layers_at(spark, location, as_of)
+    return customers.demographic_breakdown(layers.sales_lines(), layers.dim_customers(), as_of)
 
 
 def sales_trends(spark: SparkSession, location: str) -> DataFrame:

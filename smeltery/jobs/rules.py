@@ -5,6 +5,8 @@ a data steward can take them back to the source system. Unless said otherwise, a
 distinct `raw_value` and `clean_value` pairs that differ, as text, each with its `row_count`.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def rule_strip_key_separators(spark: SparkSession, location: str) -> DataFrame:
     return changed_values(raw, ["cid"], silver.clean_locations)
 
 
-def rule_null_future_dates(spark: SparkSession, location: str) -> DataFrame:
+def rule_null_future_dates(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Birth dates that are discarded for lying in the future."""
     raw = layers_at(spark, location).bronze(DEMOGRAPHICS)
-    return changed_values(raw, ["bdate"], lambda df: silver.clean_demographics(df, AS_OF))
+    return changed_values(raw, ["bdate"], lambda df: silver.clean_demographics(df, as_of))

@@ -1,5 +1,6 @@
 """What jobs work on: the layers at a location, and scratch warehouses and deliveries."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -15,9 +16,9 @@ from smeltery.warehouse.layers import Layers, open_layers
 from smeltery.warehouse.store import Warehouse
 
 
-def layers_at(spark: SparkSession, location: str) -> Layers:
+def layers_at(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> Layers:
     """The tables of a loaded warehouse, or those that loading a snapshot folder would give."""
-    return open_layers(spark, location, AS_OF, FIRST_LOAD)
+    return open_layers(spark, location, as_of, FIRST_LOAD)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -11,7 +11,8 @@ from smeltery.functions.text import Sides, is_padded
 
 def is_out_of_order(first: str, later: Sequence[str]) -> Column:
     """Whether `first` is after any of the `later` columns; never null."""
-    return F.coalesce(any_of(F.col(first) > F.col(column) for column in later), F.lit(False))
+    earliest = F.least(*later) if len(later) > 1 else F.col(later[0])
+    return F.coalesce(F.col(first) > earliest, F.lit(False))
 
 
 def is_out_of_range(column: str, lowest: object, highest: object) -> Column:

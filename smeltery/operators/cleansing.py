@@ -83,7 +83,7 @@ def truncate_to_date(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_int_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn yyyyMMdd integers into dates; zero and every other non-date becomes null."""
-    return df.withColumns({column: date_from_int(column) for column in columns})
+    return df.withColumns({column: date_from_int(F.col(column)) for column in columns})
 
 
 def null_future_dates(df: DataFrame, columns: Sequence[str], as_of: dt.date) -> DataFrame:

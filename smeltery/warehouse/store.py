@@ -13,6 +13,7 @@ from smeltery.sources.table import Table
 from smeltery.warehouse.audit import AuditLog
 
 LAYERS = ("bronze", "silver", "gold")
+AREAS = (*LAYERS, "quarantine", "reports", "live", "state")
 
 _SILVER_PARTITIONING = {
     schemas.CUSTOMERS: by_id_block("cst_id"),
@@ -29,6 +30,7 @@ class Warehouse:
 
     - `quarantine`: rows and lines that were turned away, with the reason;
     - `reports`: stored summaries;
+    - `live`: tables that streams keep current;
     - `state`: what incremental loads need to remember.
     """
 
@@ -92,6 +94,19 @@ class Warehouse:
             for name, table in self.tables(layer).items()
         )
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that no table uses any more, for the operator's retention policy.
+
+        Ask while no load is running: rows that are staged but not yet published are listed too.
+        """
+        tables = [table for area in AREAS for table in self.tables(area).values()]
+        in_use = {folder for table in tables for folder in table.folders()}
+        partly_used = {folder.rpartition("/")[0] for folder in in_use}
+        found = []
+        for folder in self.files.matches(f"{self.root}/{{{','.join(AREAS)}}}/*/data/*"):
+            found += self.files.matches(f"{folder}/*=*") if folder in partly_used else [folder]
+        return [folder for folder in found if folder not in in_use]
+
 
 def _describe(table: Table) -> DataFrame:
     rows = table.read()
