@@ -9,7 +9,7 @@ from smeltery.jobs.settings import AS_OF
 from smeltery.jobs.workspace import layers_at
 from smeltery.operators.checks import key_violations, value_domain
 from smeltery.operators.shaping import labelled, stack
-from smeltery.quality import identity, reconciliation, sales_faults
+from smeltery.quality import identity, key_repairs, reconciliation, sales_faults
 from smeltery.quality.checks import summarize_checks, warehouse_checks
 from smeltery.quality.profiling import profile_columns
 from smeltery.quality.rule_effects import count_rule_effects
@@ -134,8 +134,19 @@ def sales_layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 def crm_erp_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Customer numbers that are missing, repeated or contradictory between CRM and ERP."""
     layers = layers_at(spark, location)
-    sources = (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS)
-    return reconciliation.mismatched_customer_numbers(*map(layers.silver, sources))
+    return reconciliation.mismatched_customer_numbers(*map(layers.silver, schemas.CUSTOMER_SOURCES))
+
+
+def product_key_repairs(spark: SparkSession, location: str) -> DataFrame:
+    """Unknown product keys on sales lines that differ from a known one in case or punctuation."""
+    layers = layers_at(spark, location)
+    return key_repairs.misspelled_product_keys(layers.sales_lines(), layers.product_keys())
+
+
+def customer_number_repairs(spark: SparkSession, location: str) -> DataFrame:
+    """Customer numbers that miss their ERP record only through case, punctuation or a prefix."""
+    layers = layers_at(spark, location)
+    return key_repairs.misspelled_customer_numbers(*map(layers.silver, schemas.CUSTOMER_SOURCES))
 
 
 def sales_order_consistency(spark: SparkSession, location: str) -> DataFrame:

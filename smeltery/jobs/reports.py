@@ -8,7 +8,7 @@ from smeltery import schemas
 from smeltery.jobs.settings import AS_OF
 from smeltery.jobs.workspace import empty_warehouse, layers_at
 from smeltery.reports import bundles, customers, estimates, products, sales
-from smeltery.warehouse.gold import sales_with_product_version
+from smeltery.warehouse.gold import dim_dates, sales_with_product_version
 
 
 def customer_behavior(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -88,6 +88,11 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
     return products.abc_classes(layers.sales_lines(), layers.product_keys())
 
 
+def gold_dim_dates(spark: SparkSession, location: str) -> DataFrame:
+    """The calendar dimension for the years that the sales lines refer to."""
+    return dim_dates(layers_at(spark, location).sales_lines())
+
+
 def gold_sales_product_version(spark: SparkSession, location: str) -> DataFrame:
     """Each sales line with the product version, and so the cost, valid on its order date."""
     layers = layers_at(spark, location)

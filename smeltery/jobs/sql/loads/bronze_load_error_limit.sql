@@ -1,5 +1,6 @@
 with files as (
-    select target_table as table_name, count(reason) as rejected, count(*) - count(reason) as accepted
+    select target_table as table_name, count(reason) as rejected,
+        count(*) - count(reason) as accepted
     from judged_lines
     group by target_table, file_name
 ), earlier(table_name, old_rows) as (

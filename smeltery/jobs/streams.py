@@ -60,7 +60,6 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the customer dimension current from independent CRM and ERP streams."""
     warehouse = workspace.empty_warehouse(spark)
-    sources = (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS)
-    streams = [stream_snapshot(spark, folder, name) for name in sources]
+    streams = [stream_snapshot(spark, folder, name) for name in schemas.CUSTOMER_SOURCES]
     drain(customers.keep_customer_dimension(warehouse, *streams, AS_OF))
     return warehouse.gold(schemas.DIM_CUSTOMERS).read()

@@ -18,8 +18,8 @@ from smeltery.sources.scratch import materialize
 _NEARBY_DAYS = 14
 # A trading month has at least this share of the lines of a typical one, on this many days.
 _TRADING_SHARE, _TRADING_DAYS = 0.05, 3
-# Fewer lines than this are too few to blame an extract for their repeats or prices.
-_MIN_LINES = 10
+# Fewer orders than this are too few to blame an extract for their repeats or prices.
+_MIN_ORDERS = 5
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
 
@@ -27,41 +27,52 @@ _DEVIATIONS_PER_MAD = 1.4826
 def flag_unusual_days(lines: DataFrame, customers: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per country and day of trading, and per other day on which it has lines.
 
-    `volume_score` and `price_score` are in standard deviations from the usual. `anomaly` is null
-    on a normal day, and otherwise one of:
+    Volume is measured in orders, so that one bulk order raises no alarm. `orders` and
+    `repeat_share` are estimates, within a few percent, and the two scores are in standard
+    deviations from the usual. `anomaly` is null on a normal day, and otherwise one of:
 
     - 'misdated': the day lies outside the period of trading;
     - 'doubled': about half of the lines, or more, are copies;
-    - 'missing' or 'surge': far fewer, or far more, lines than expected;
+    - 'missing' or 'surge': far fewer, or far more, orders than expected;
     - 'corrupt': prices as a whole are far from the usual level.
     """
     observed = materialize(_daily_figures(lines, customers))
-    days = _with_price_score(_with_volume_score(_with_quiet_days(observed)))
-    count, expected = F.col("line_count"), F.col("expected_lines")
-    volume, enough = F.col("volume_score"), count >= _MIN_LINES
+    days = (
+        _with_quiet_days(observed)
+        .transform(_with_volume_score)
+        .transform(_with_price_score)
+        .transform(_with_overall_score)
+    )
+    count, expected = F.col("orders"), F.col("expected_orders")
+    volume, enough = F.col("volume_score"), count >= _MIN_ORDERS
+    shortfall = F.least(volume, "overall_score")
     anomaly = (
         F.when(~F.col("trading"), "misdated")
-        .when(enough & (F.col("repeated_lines") >= 0.45 * count), "doubled")
-        .when((volume < -threshold) & (count < 0.5 * expected), "missing")
+        .when(enough & (F.col("repeat_share") >= 0.4), "doubled")
+        .when((shortfall < -threshold) & (count + 0.5 < 0.5 * expected), "missing")
         .when((volume > threshold) & (count > 1.75 * expected), "surge")
         .when(enough & (F.abs("price_score") > threshold), "corrupt")
     )
     return days.select(
-        *("country", "order_date", "line_count", "repeated_lines", "revenue"),
-        *("expected_lines", "volume_score", "price_score"),
+        *("country", "order_date", "line_count", "revenue", "orders", "expected_orders"),
+        *("repeat_share", "volume_score", "price_score"),
         anomaly.alias("anomaly"),
     )
 
 
 def _daily_figures(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    distinct_lines = F.count_distinct(F.xxhash64(*GOLD[FACT_SALES].names))
+    dated = drop_null_keys(lines, ["order_date"]).withColumn(
+        "fingerprint", F.xxhash64(*GOLD[FACT_SALES].names)
+    )
+    distinct_share = F.approx_count_distinct("fingerprint") / F.count("*")
     return (
-        with_country(drop_null_keys(lines, ["order_date"]), customers)
+        with_country(dated, customers)
         .groupBy("country", "order_date")
         .agg(
             line_count(),
-            (F.count("*") - distinct_lines).alias("repeated_lines"),
             revenue(),
+            F.approx_count_distinct("order_number").alias("orders"),
+            F.greatest(1 - distinct_share, F.lit(0.0)).alias("repeat_share"),
             F.avg(F.log("price")).alias("price_level"),
         )
     )
@@ -90,7 +101,7 @@ def _with_quiet_days(observed: DataFrame) -> DataFrame:
         .select("country", F.explode(period).alias("order_date"), F.lit(True).alias("trading"))
     )
     return observed.join(calendar, ["country", "order_date"], "full").fillna(
-        {"line_count": 0, "repeated_lines": 0, "revenue": 0, "trading": False}
+        {"line_count": 0, "revenue": 0, "orders": 0, "repeat_share": 0.0, "trading": False}
     )
 
 
@@ -98,28 +109,41 @@ def _with_volume_score(days: DataFrame) -> DataFrame:
     country = Window.partitionBy("country", "trading")
     weekday = Window.partitionBy("country", "trading", F.weekday("order_date"))
     around = country.orderBy("order_date").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    count, pattern = F.col("line_count"), F.col("weekday_factor")
-    # Adding a few lines to both medians flattens the pattern of a country that has few.
+    count, pattern = F.col("orders"), F.col("weekday_factor")
+    # Adding a few orders to both medians flattens the pattern of a country that has few.
     weekday_factor = (F.median(count).over(weekday) + 2) / (F.median(count).over(country) + 2)
     expected = F.when(F.col("trading"), _trimmed_mean(F.col("nearby")) * pattern).otherwise(0.0)
     return (
         days.repartition("country")
         .withColumn("weekday_factor", weekday_factor)
         .withColumn("nearby", F.collect_list(count / pattern).over(around))
-        .withColumn("expected_lines", expected)
-        # Square roots give counts about the same scatter at every level.
-        .withColumn("excess", F.sqrt(count) - F.sqrt("expected_lines"))
+        .withColumn("expected_orders", expected)
+        .withColumn("excess", _poisson_residual(count, F.col("expected_orders")))
         .withColumn("volume_score", _in_deviations("excess"))
     )
 
 
 def _with_price_score(days: DataFrame) -> DataFrame:
     usual = F.median("price_level").over(Window.partitionBy("country", "trading"))
-    distinct_lines = F.col("line_count") - F.col("repeated_lines")
-    shifted = days.withColumn("shift", (F.col("price_level") - usual) * F.sqrt(distinct_lines))
+    shifted = days.withColumn("shift", (F.col("price_level") - usual) * F.sqrt("orders"))
     return shifted.withColumn("price_score", _in_deviations("shift"))
 
 
+def _with_overall_score(days: DataFrame) -> DataFrame:
+    """A lost extract hits all countries, which exposes it even in those too small to tell alone."""
+    same_day = Window.partitionBy("order_date")
+    sums = (F.sum(column).over(same_day) for column in ("orders", "expected_orders"))
+    overall = days.withColumn("overall_excess", _poisson_residual(*sums))
+    return overall.withColumn("overall_score", _in_deviations("overall_excess"))
+
+
+def _poisson_residual(count: Column, expected: Column) -> Column:
+    """The deviance residual, whose scatter by chance is about 1 at every level of sales."""
+    mean = F.greatest(expected, F.lit(0.5))
+    deviance = 2 * (F.zeroifnull(count * F.log(count / mean)) - (count - mean))
+    return F.signum(count - mean) * F.sqrt(F.abs(deviance))
+
+
 def _in_deviations(residual: str) -> Column:
     """The residual over the country's usual scatter, which is taken to be at least 1."""
     scatter = F.median(F.abs(residual)).over(Window.partitionBy("country", "trading"))

@@ -25,8 +25,9 @@ def forecast_categories(
 ) -> DataFrame:
     """Units per category for `weeks` weeks from `start`: forecast from earlier lines, and sold."""
     week = F.col("week")
+    relevant = lines.where(F.col("order_date") < start + dt.timedelta(weeks=weeks))
     weekly = materialize(
-        with_category(lines.where(F.col("order_date") < start + dt.timedelta(weeks=weeks)), products)
+        with_category(relevant, products)
         .groupBy("category", F.floor(F.datediff("order_date", F.lit(start)) / 7).alias("week"))
         .agg(units())
     )

@@ -7,6 +7,7 @@ model trained on all other products, so its guess is an independent second opini
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.numbers import total
 from smeltery.models.probabilities import index_of_greatest, softmax
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
@@ -14,29 +15,30 @@ from smeltery.warehouse.gold import current_products
 from smeltery.warehouse.silver import PRODUCT_LINE_CODES
 
 _LINES = list(PRODUCT_LINE_CODES.values())
-# A clue is pulled toward "says nothing" as if it had been seen on this many average products.
-_SMOOTHING = 20
+# A clue's counts are padded with this many average products, so that no line is ruled out.
+_SMOOTHING = 2
+# The log odds against a clue saying anything, before it has been seen.
+_SCEPTICISM = 2.0
 
 
 def predict_product_lines(versions: DataFrame) -> DataFrame:
     """Each current product of silver `versions`, with its likeliest line and that line's chance."""
     products = materialize(current_products(versions).select("prd_key", "prd_line", _clues()))
-    per_line = [F.count_if(F.col("prd_line") == line).alias(line) for line in _LINES]
-    totals = products.agg(*per_line).first()
-    clues = products.select("prd_key", "prd_line", F.explode("clues").alias("clue"))
-
     own = {line: (F.col("prd_line") == line).cast("int") for line in _LINES}
-    is_known = F.col("prd_line").isin(_LINES).cast("int")
-    seen_on_others = sum(map(F.col, _LINES)) - is_known
-    log_odds = []
-    for line in _LINES:
-        prior = (totals[line] + 1 - own[line]) / (sum(totals) + len(_LINES) - is_known)
-        given_clue = (F.col(line) - own[line] + _SMOOTHING * prior) / (seen_on_others + _SMOOTHING)
-        log_odds.append((F.log(prior) + F.sum(F.log(given_clue / prior))).alias(line))
+    per_line = [total(own[line]).alias(line) for line in _LINES]
+    totals = products.agg(*per_line).first()
+    known_others = sum(totals) - F.col("prd_line").isin(_LINES).cast("int")
+    priors = {line: (totals[line] - own[line] + 1) / (known_others + len(own)) for line in _LINES}
 
+    clues = products.select("prd_key", "prd_line", F.explode("clues").alias("clue"))
     counted = lookup(clues, clues.groupBy("clue").agg(*per_line), "clue")
-    chances = softmax(counted.groupBy("prd_key", "prd_line").agg(*log_odds), _LINES)
-    return chances.select(
+    on_others = counted.withColumns({line: F.col(line) - own[line] for line in _LINES})
+    log_odds = (
+        _weigh_evidence(on_others, priors)
+        .groupBy("prd_key", "prd_line")
+        .agg(*((F.log(priors[line]) + F.sum(line)).alias(line) for line in _LINES))
+    )
+    return softmax(log_odds, _LINES).select(
         F.col("prd_key").alias("product_key"),
         F.col("prd_line").alias("product_line"),
         F.lit(_LINES)[index_of_greatest(_LINES)].alias("predicted_line"),
@@ -44,6 +46,27 @@ def predict_product_lines(versions: DataFrame) -> DataFrame:
     )
 
 
+def _weigh_evidence(counts: DataFrame, priors: dict[str, Column]) -> DataFrame:
+    """Replace a clue's count for each line by the log odds that it adds to that line.
+
+    Most words say nothing about the line, and their chance fluctuations would add up. So each
+    clue is weighted by the probability, by the Bayesian information criterion, that its counts
+    really differ from the average product's.
+    """
+    seen = F.col("seen")
+    log_ratios = {
+        line: F.log((F.col(line) / prior + _SMOOTHING) / (seen + _SMOOTHING))
+        for line, prior in priors.items()
+    }
+    gain = sum(F.col(line) * ratio for line, ratio in log_ratios.items())
+    penalty = (len(priors) - 1) / 2 * F.log1p(seen) + _SCEPTICISM
+    return (
+        counts.withColumn("seen", sum(map(F.col, priors)))
+        .withColumns(log_ratios | {"weight": 1 / (1 + F.exp(penalty - gain))})
+        .withColumns({line: F.col(line) * F.col("weight") for line in priors})
+    )
+
+
 def _clues() -> Column:
     """The words of the name, the category and the cost's power of two. Words hold no colon."""
     name = F.lower(F.coalesce("prd_nm", F.lit("")))

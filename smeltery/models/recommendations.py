@@ -62,9 +62,8 @@ def _product_odds(purchases: DataFrame, memberships: DataFrame, columns: list[st
     counts = materialize(counts.observe(seen, *(total(c).alias(c) for c in counts.columns[1:])))
     share = {name: F.col(name) / max(mass, 1e-9) for name, mass in seen.get.items()}
     popularity = _POPULARITY_SHARE * share["overall"]
-    return counts.select(
-        "product_key", *(((1 - _POPULARITY_SHARE) * share[c] + popularity).alias(c) for c in columns)
-    )
+    blended = {name: (1 - _POPULARITY_SHARE) * share[name] + popularity for name in columns}
+    return counts.withColumns(blended).drop("overall")
 
 
 def _memberships(purchases: DataFrame, odds: DataFrame, columns: list[str]) -> DataFrame:
@@ -91,10 +90,11 @@ def _first_unbought(
 ) -> DataFrame:
     """Someone who bought n products finds `count` others within the first n + `count` ranks."""
     depth, first = F.col("bought") + count, F.col("first")
+    last = F.least(first + _RANKS_PER_ROW - 1, depth)
     places = (
         buyers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("customer_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+        .withColumn("rank", F.explode(F.sequence(first, last)))
         .select("customer_id", F.struct("group", "rank").alias("place"))
     )
     unbought = lookup(places, rankings, "place", "inner").join(

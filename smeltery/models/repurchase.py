@@ -11,6 +11,9 @@ from smeltery.sources.scratch import materialize
 
 _RECENT_SPANS = (90, 182, 365)
 _TRAINING_PERIODS = 2
+# A flooded day has this share of all lines, so there are fewer than 50, and this many times the
+# lines of a median day. It says nothing about anyone's rhythm.
+_FLOOD_SHARE, _FLOOD_FACTOR = 0.02, 20
 
 
 def score_repurchase(lines: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
@@ -25,21 +28,35 @@ def score_repurchase(lines: DataFrame, cutoff: dt.date, months: int = 6) -> Data
     return present.select("customer_id", score.alias("score"), "repurchased")
 
 
+def _flooded_days(lines: DataFrame, cutoff: dt.date) -> list[dt.date]:
+    """Days before the cutoff with so many lines that the date must be a placeholder."""
+    daily = lines.where(F.col("order_date") < cutoff).groupBy("order_date").count()
+    limit = F.greatest(_FLOOD_SHARE * F.sum("count"), _FLOOD_FACTOR * F.median("count"))
+    flooded = daily.where(F.col("count") > daily.agg(limit).scalar())
+    return [row.order_date for row in flooded.collect()]
+
+
 def _examples(lines: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
     """Each customer's features and outcome, as seen from the cutoff and from earlier dates."""
     days = lines.select("customer_id", "order_date").dropna().distinct()
     views = days.withColumn("periods_back", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
     start = F.add_months(F.lit(cutoff), -months * F.col("periods_back"))
     end = F.add_months(F.lit(cutoff), months * (1 - F.col("periods_back")))
-    age = F.when(F.col("age") > 0, F.col("age"))
-    history = [F.min(age), F.max(age), F.count(age), *(F.count_if(age <= n) for n in _RECENT_SPANS)]
+    genuine = ~F.col("order_date").isin(_flooded_days(lines, cutoff))
+    age = F.when(genuine & (F.col("age") > 0), F.col("age"))
+    history = [
+        F.coalesce(F.min(age), F.max("age")),
+        F.coalesce(F.max(age), F.max("age")),
+        F.count(age),
+        *(F.count_if(age <= span) for span in _RECENT_SPANS),
+    ]
     return (
         views.where(F.col("order_date") < end)
         .withColumn("age", F.datediff(start, "order_date"))
         .groupBy("customer_id", "periods_back")
         .agg(
             F.array(*map(F.log1p, history)).alias("features"),
-            (F.min("age") <= 0).alias("repurchased"),
+            F.bool_or(genuine & (F.col("age") <= 0)).alias("repurchased"),
             (F.max("age") > 0).alias("has_history"),
         )
         .where("has_history")

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.shaping import stack
 from smeltery.sources.scratch import materialize
 
-# The most items of one basket that are, on average, held in one row.
+# A basket with more rows than this is wide, and is cut into blocks of about this size.
 _BLOCK_SIZE = 256
 # Set-aside baskets are remembered as the bits of one 64-bit integer.
 _MAX_SET_ASIDE = 62
@@ -17,21 +17,20 @@ _MAX_SET_ASIDE = 62
 
 @dataclass(frozen=True)
 class Baskets:
-    """Stored distinct (`basket`, `item`) rows, the `size` of each wide basket, and their count."""
+    """Rows of `basket` and `item`, the number of `blocks` of each wide basket, and their count."""
 
-    items: DataFrame
+    rows: DataFrame
     wide: DataFrame
     count: int
 
 
 def gather_baskets(df: DataFrame, basket: str, item: str) -> Baskets:
-    """The distinct non-null items under each non-null basket id."""
-    items = materialize(df.select(basket, item).toDF("basket", "item").dropna().distinct())
+    """A basket is the set of non-null items under one non-null id; repeats do not matter."""
+    rows = df.select(basket, item).toDF("basket", "item").dropna()
     seen = Observation()
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    counted = sizes.observe(seen, F.count(F.lit(1)).alias("baskets"))
-    wide = materialize(counted.where(F.col("size") > _BLOCK_SIZE))
-    return Baskets(items, wide, seen.get["baskets"])
+    sizes = rows.groupBy("basket").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
+    wide = materialize(sizes.observe(seen, F.count("blocks").alias("count")).where("blocks > 1"))
+    return Baskets(rows, wide, seen.get["count"])
 
 
 def frequent_pairs(baskets: Baskets, min_support: int) -> DataFrame:
@@ -42,70 +41,106 @@ def frequent_pairs(baskets: Baskets, min_support: int) -> DataFrame:
 
     - Items that are not frequent themselves are dropped first.
     - The `min_support - 1` widest baskets are never expanded, since a frequent pair must also
-      occur elsewhere. Each item carries a bit per such basket, and shared bits complete the count.
+      occur elsewhere. They are only looked up for the pairs that were found there.
     - Any other wide basket is cut into blocks that are handled by different tasks.
     """
-    set_aside_limit = min(min_support - 1, _MAX_SET_ASIDE)
-    widest = baskets.wide.orderBy(F.desc("size"), "basket").take(set_aside_limit + 1)
-    set_aside = [row.basket for row in widest[:set_aside_limit]]
-    bits = [F.when(F.col("basket") == basket, 1 << i) for i, basket in enumerate(set_aside)]
-    frequent = (
-        baskets.items.groupBy("item")
-        .agg(F.count("*").alias("support"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("bits"))
-        .where(F.col("support") >= min_support)
-    )
-    remaining = baskets.items.where(~F.col("basket").isin(set_aside))
-    entries = lookup(remaining, frequent, "item", "inner").select(
-        "basket", F.struct("item", "support", "bits").alias("entry")
-    )
-    if len(widest) > len(set_aside):
-        meetings = _meetings_by_block(lookup(entries, baskets.wide, "basket", probe=remaining))
-    else:
-        meetings = _meetings_within(entries.groupBy("basket").agg(_sorted_entries()))
-    return (
-        meetings.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(
-            (F.count("*") + F.max(F.expr("bit_count(a.bits & b.bits)"))).alias("support"),
-            F.max("a.support").alias("support_a"),
-            F.max("b.support").alias("support_b"),
-        )
-        .where(F.col("support") >= min_support)
-    )
+    blocks = _frequent_item_blocks(baskets, min_support)
+    supports = blocks.select(F.explode("items").alias("item")).groupBy("item").count()
+    pairs = materialize(_count_pairs(blocks, min_support))
+    return _with_both_items(pairs, supports.toDF("item", "support"), probe=pairs)
 
 
 def frequent_itemsets(baskets: Baskets, min_support: int) -> DataFrame:
     """Every sorted `itemset` of two or more items with a `support` of at least `min_support`.
 
-    Sets grow by one item per pass, from rarer items to commoner ones. Beside each occurrence of a
-    set travel the items of its basket that form a frequent pair with all of the set, and only
-    those are tried. These lists hold frequent items only, so a `min_support` that is a share of
-    all baskets bounds them whatever the size of a basket.
+    Sets grow by one item per pass. Beside each occurrence of a set travel the later items of its
+    basket that form a frequent pair with all of the set, and only those are tried. These lists
+    hold frequent items only, so a `min_support` that is a share of all baskets bounds them
+    whatever the size of a basket.
     """
-    pairs = materialize(frequent_pairs(baskets, min_support))
-    a, b = (F.struct(F.col(f"support_{s}").alias("n"), F.col(f"item_{s}").alias("i")) for s in "ab")
-    partners = pairs.groupBy(F.least(a, b)["i"].alias("item")).agg(
-        F.collect_list(F.greatest(a, b)["i"]).alias("partners")
-    )
+    blocks = _frequent_item_blocks(baskets, min_support)
+    pairs = materialize(_count_pairs(blocks, min_support))
+    partners = pairs.groupBy("item_a").agg(F.collect_list("item_b")).toDF("item", "partners")
     found = [pairs.select(F.array("item_a", "item_b").alias("itemset"), "support")]
-    paired = found[0].select(F.explode("itemset").alias("item")).distinct()
-    starts = (
-        lookup(baskets.items, paired, "item", "left_semi")
+
+    paired = found[0].select(F.explode("itemset").alias("item"))
+    rejoined = (
+        _items_of(blocks.where("blocks > 1"))
+        .join(paired, "item", "left_semi")
         .groupBy("basket")
-        .agg(F.collect_list("item").alias("rest"))
-        .where(F.size("rest") > 2)
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("itemset", F.array())
+        .agg(F.collect_list("item").alias("items"))
     )
-    singles = materialize(_grow(materialize(starts), partners).where(F.size("rest") > 1))
-    frontier = materialize(_grow(singles, partners).where(F.size("rest") > 0))
+    whole = stack([blocks.where("blocks = 1"), rejoined]).where(F.size("items") > 2)
+    starts = whole.selectExpr("array() as itemset", "items as rest", "1 as copies")
+    singles = _store_once(_grow(starts, partners).where(F.size("rest") > 1))
+    frontier = _store_once(_grow(singles, partners).where(F.size("rest") > 0))
     while not frontier.isEmpty():
         grown = _grow(frontier, partners)
         supports = grown.groupBy("itemset").agg(F.sum("copies").alias("support"))
         found.append(materialize(supports.where(F.col("support") >= min_support)))
         extendable = grown.where(F.size("rest") > 0)
-        frontier = materialize(lookup(extendable, found[-1], "itemset", "left_semi"))
-    return stack(found).withColumn("itemset", F.sort_array("itemset"))
+        frontier = _store_once(lookup(extendable, found[-1], "itemset", "left_semi"))
+    return stack(found)
+
+
+def _frequent_item_blocks(baskets: Baskets, min_support: int) -> DataFrame:
+    """The sorted `items` of each `block` of each basket, without those on too few rows."""
+    counts = baskets.rows.groupBy("item").count()
+    frequent = materialize(counts.where(F.col("count") >= min_support).select("item"))
+    rows = lookup(baskets.rows, frequent, "item", "left_semi")
+    return materialize(
+        lookup(rows, baskets.wide, "basket", probe=baskets.rows)
+        .fillna({"blocks": 1})
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    )
+
+
+def _count_pairs(blocks: DataFrame, min_support: int) -> DataFrame:
+    widths = blocks.where("blocks > 1").groupBy("basket").agg(F.sum(F.size("items")).alias("n"))
+    widest = widths.orderBy(F.desc("n"), "basket").take(min(min_support - 1, _MAX_SET_ASIDE))
+    bits = [F.when(F.col("basket") == row.basket, 1 << i) for i, row in enumerate(widest)]
+    blocks = blocks.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+    meetings = _meetings(blocks.where("bit = 0"))
+    pairs = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("support"))
+    if widest:
+        held = _items_of(blocks.where("bit > 0")).groupBy("item").agg(F.bit_or("bit").alias("bits"))
+        also_shared = F.zeroifnull(F.expr("bit_count(bits_a & bits_b)"))
+        pairs = _with_both_items(pairs, materialize(held), probe=meetings).select(
+            "item_a", "item_b", (F.col("support") + also_shared).alias("support")
+        )
+    return pairs.where(F.col("support") >= min_support)
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """A row of `item_a` below `item_b` for each basket that holds both."""
+    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    firsts = blocks.select("items", F.posexplode("items").alias("position", "item_a"))
+    within_blocks = firsts.select("item_a", F.explode(later).alias("item_b"))
+    copies = blocks.where("blocks > 1").select(
+        "basket", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items"
+    )
+    across_blocks = (
+        copies.toDF("basket", "i", "j", "left")
+        .where("i < j")
+        .join(copies.toDF("basket", "j", "i", "right"), ["basket", "i", "j"])
+        .select(F.explode("left").alias("x"), "right")
+        .select("x", F.explode("right").alias("y"))
+    )
+    return within_blocks.union(across_blocks.select(F.least("x", "y"), F.greatest("x", "y")))
+
+
+def _with_both_items(pairs: DataFrame, per_item: DataFrame, probe: DataFrame) -> DataFrame:
+    """Add the columns of `per_item` for each side of a pair, with the suffixes _a and _b."""
+    for side in "ab":
+        key, *added = (f"{column}_{side}" for column in per_item.columns)
+        joined = lookup(pairs, per_item.toDF(key, *added), key, probe=probe)
+        pairs = joined.select(*pairs.columns, *added)
+    return pairs
+
+
+def _items_of(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("item", F.explode("items")).drop("items")
 
 
 def _grow(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
@@ -118,32 +153,6 @@ def _grow(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_entries() -> Column:
-    return F.sort_array(F.collect_list("entry")).alias("entries")
-
-
-def _meetings_within(blocks: DataFrame) -> DataFrame:
-    """Entries `a` and `b`, in order, that lie in the same block."""
-    later = F.slice("entries", F.col("position") + 2, F.size("entries"))
-    firsts = blocks.select("entries", F.posexplode("entries").alias("position", "a"))
-    return firsts.select("a", F.explode(later).alias("b"))
-
-
-def _meetings_by_block(entries: DataFrame) -> DataFrame:
-    """Entries `a` and `b`, in order, of the same basket; wide baskets come with their `size`."""
-    blocks = (
-        entries.withColumn("blocks", F.ceil(F.coalesce("size", F.lit(1)) / _BLOCK_SIZE))
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("entry.item"), "blocks").alias("block"))
-        .agg(_sorted_entries())
-    )
-    copies = blocks.where(F.col("blocks") > 1).select(
-        "basket", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "entries"
-    )
-    across = (
-        copies.toDF("basket", "i", "j", "left")
-        .where(F.col("i") < F.col("j"))
-        .join(copies.toDF("basket", "j", "i", "right"), ["basket", "i", "j"])
-        .select(F.explode("left").alias("x"), "right")
-        .select("x", F.explode("right").alias("y"))
-    )
-    return _meetings_within(blocks).union(across.select(F.least("x", "y"), F.greatest("x", "y")))
+def _store_once(occurrences: DataFrame) -> DataFrame:
+    """Merge equal occurrences, so that a basket which is ordered again and again is grown once."""
+    return materialize(occurrences.groupBy("itemset", "rest").agg(F.sum("copies").alias("copies")))

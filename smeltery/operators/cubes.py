@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import total
+from smeltery.operators.shaping import stack
+from smeltery.sources.scratch import materialize
 
 
 def cube_with_distinct_counts(
@@ -18,28 +20,27 @@ def cube_with_distinct_counts(
     """`sums` and counts of the `distinct` columns' values, for every subset of the dimensions.
 
     Column `level` holds what `grouping_id` would. A plain `cube` copies each row once per subset
-    and distinct count before it shuffles. Here each counted value is first reduced to the finest
-    cells it occurs in, which also bounds a hot value. Those cells are brought together, and only
-    then copied to the coarser levels, where no further shuffle is needed to tell them apart.
+    before it shuffles. Here each counted value is first reduced to its footprint: the set of
+    finest cells it occurs in, which the cube's size bounds however hot the value is. Values with
+    the same footprint are counted together, and only these counts are rolled up.
     """
-    # One copy of the row per counted column; the first copy also carries the sums.
-    copy_no = F.col("_copy")
-    counted = {name: F.when(copy_no == i, df[c]) for i, (name, c) in enumerate(distinct.items())}
-    cells = (
-        df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(len(distinct) - 1))))
-        .groupBy(*(value.alias(name) for name, value in counted.items()), *dimensions)
-        .agg(*(F.sum(F.when(copy_no == 0, value)).alias(name) for name, value in sums.items()))
-    )
-    kept = [
-        F.when(F.bit_get(level, F.lit(len(dimensions) - 1 - i)) == 0, F.col(name)).alias(name)
-        for i, name in enumerate(dimensions)
-    ]
-    summed = [total(name).alias(name) for name in sums]
+    measures = [value.alias(name) for name, value in sums.items()]
+    rows = materialize(df.select(*dimensions, *distinct.values(), *measures))
+    cell = F.struct(*dimensions)
+    summed = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums))
+    footprints = [summed.select(F.array(cell).alias("_cells"), *sums)]
+    for name, column in distinct.items():
+        values = rows.groupBy(column).agg(F.sort_array(F.collect_set(cell)).alias("_cells"))
+        footprints.append(values.groupBy("_cells").agg(F.count(column).alias(name)))
+
+    def at_level(finest: Column) -> Column:
+        kept = (F.bit_get(level, F.lit(bit)) == 0 for bit in reversed(range(len(dimensions))))
+        return F.struct(*(F.when(keep, finest[d]).alias(d) for keep, d in zip(kept, dimensions)))
+
     return (
-        cells.repartition(*distinct)
-        .withColumn(level, F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
-        .groupBy(*distinct, level, *kept)
-        .agg(*summed)
+        stack(footprints)
+        .withColumn(level, F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .select("*", F.inline(F.array_distinct(F.transform("_cells", at_level))))
         .groupBy(level, *dimensions)
-        .agg(*(F.count(name).alias(name) for name in distinct), *summed)
+        .agg(*(total(name).alias(name) for name in (*distinct, *sums)))
     )

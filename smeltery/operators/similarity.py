@@ -18,7 +18,7 @@ def pairs_within_one_edit(df: DataFrame, key: str, block: Sequence[str], text: s
     spellings are matched first and only true matches are expanded to rows, in chunks, so the work
     follows the size of the answer and not of the largest block.
     """
-    rows = df.select(key, F.struct(*block).alias("block"), F.col(text).alias("text"))
+    rows = materialize(df.select(key, F.struct(*block), text).toDF(key, "block", "text").dropna())
     crowded = rows.groupBy("block").count().where(F.col("count") > 1).select("block")
     candidates = materialize(
         lookup(rows, crowded, "block", "left_semi").select(

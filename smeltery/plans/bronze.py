@@ -63,8 +63,10 @@ def stage_lines(warehouse: Warehouse, name: str, lines: DataFrame) -> tuple[Stag
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that the bronze load rejected, with their table, file and reason."""
+    tables = {name: warehouse.rejected_lines(name) for name in BRONZE}
     return stack(
-        labelled(warehouse.rejected_lines(name).read(), target_table=name) for name in BRONZE
+        labelled(table.read() if table.exists() else table.read_folders([]), target_table=name)
+        for name, table in tables.items()
     )
 
 

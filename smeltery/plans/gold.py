@@ -42,8 +42,7 @@ def load_gold(
 
 
 def _load_dim_customers(layers: Layers, table: Table) -> LoadCounts:
-    sources = (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS)
-    rows = gold.dim_customers(*map(layers.silver, sources))
+    rows = gold.dim_customers(*map(layers.silver, schemas.CUSTOMER_SOURCES))
     return _publish_dimension(table, rows, "customer_id")
 
 

@@ -1,6 +1,7 @@
 """Exact column statistics, for getting to know a delivery before it is cleaned."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import total
 from smeltery.functions.text import is_padded
 from smeltery.operators.shaping import labelled, literal_rows, stack
-from smeltery.schemas import BOOLEAN, INT, TEXT, schema_of
+from smeltery.schemas import INT, TEXT, schema_of
 
-_COLUMN_LIST = schema_of(column_no=INT, table_name=TEXT, column_name=TEXT, is_text=BOOLEAN)
+_COLUMNS = schema_of(column_no=INT, table_name=TEXT, column_name=TEXT, kind=TEXT)
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,17 +27,10 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table: its rows, nulls and distinct values, and its text faults.
 
-    Each table is scanned once. Equal values are counted together before the shuffle, and the text
+    Each column is read once. Equal values are counted together before the shuffle, and the text
     tests then run once per distinct value.
     """
-    columns, cells = [], []
-    for table, df in tables.items():
-        as_text = F.array(*(F.col(name).cast("string") for name in df.columns))
-        exploded = df.select(F.posexplode(as_text).alias("column_no", "value"))
-        cells.append(exploded.withColumn("column_no", F.col("column_no") + len(columns)))
-        for name, kind in df.dtypes:
-            columns.append((len(columns), table, name, kind == "string"))
-
+    columns = [(table, *column) for table, df in tables.items() for column in df.dtypes]
     value, rows = F.col("value"), F.col("count")
     counts = {
         "row_count": total(rows),
@@ -49,13 +43,28 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "cr_count": total(F.when(value.contains("\r"), rows)),
     }
     measures = counts | text_counts | {"max_length": F.max(F.length(value))}
-    values = stack(cells).groupBy("column_no", "value").count()
+    values = _value_counts(tables, columns)
     measured = values.groupBy("column_no").agg(*(m.alias(name) for name, m in measures.items()))
-    listed = literal_rows(values.sparkSession, columns, _COLUMN_LIST)
+    listed = literal_rows(values.sparkSession, [(i, *c) for i, c in enumerate(columns)], _COLUMNS)
+    is_text = F.col("kind") == "string"
     return listed.join(measured, "column_no", "left").select(
         "table_name",
         "column_name",
         *(F.zeroifnull(name).alias(name) for name in counts),
-        *(F.when(F.col("is_text"), F.zeroifnull(name)).alias(name) for name in text_counts),
-        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
+        *(F.when(is_text, F.zeroifnull(name)).alias(name) for name in text_counts),
+        F.when(is_text, F.col("max_length")).alias("max_length"),
+    )
+
+
+def _value_counts(tables: Mapping[str, DataFrame], columns: Sequence[tuple]) -> DataFrame:
+    """Each column's distinct values, as text, with their `count`. A type shares one shuffle."""
+    cells = defaultdict(lambda: defaultdict(list))
+    for number, (table, name, kind) in enumerate(columns):
+        cells[kind][table].append(f"named_struct('column_no', {number}, 'value', `{name}`)")
+    return stack(
+        stack(tables[t].selectExpr(f"inline(array({', '.join(row)}))") for t, row in found.items())
+        .groupBy("column_no", "value")
+        .count()
+        .withColumn("value", F.col("value").cast("string"))
+        for found in cells.values()
     )

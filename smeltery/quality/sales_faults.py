@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.logic import any_of
 from smeltery.operators.cleansing import drop_null_keys
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import exact_medians
 from smeltery.schemas import LOAD_TIME_COLUMN
+from smeltery.sources.scratch import materialize
 
 
 def inconsistent_orders(sales: DataFrame) -> DataFrame:
     """Orders with repeated lines, or whose lines name several customers or order dates."""
     lines = drop_null_keys(sales, ["sls_ord_num"]).drop(LOAD_TIME_COLUMN)
     headers = (
-        lines.groupBy(*lines.columns)
+        lookup(lines, materialize(_suspect_orders(lines)), "sls_ord_num", "left_semi")
+        .groupBy(*lines.columns)
         .count()
         .groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt")
         .agg(F.sum("count").alias("lines"), F.sum(F.col("count") - 1).alias("repeats"))
@@ -27,6 +30,24 @@ def inconsistent_orders(sales: DataFrame) -> DataFrame:
     return orders.where("customers > 1 or order_dates > 1 or repeated_lines > 0")
 
 
+def _suspect_orders(lines: DataFrame) -> DataFrame:
+    """All orders but those that one cheap aggregate proves sound, which nearly all are.
+
+    Each line sets one bit of a mask. Equal lines set the same bit, so an order with as many bits
+    as lines has no repeats. A second mask clears most orders whose lines share a bit by chance.
+    """
+    masks = [F.expr(f"bit_or(shiftleft(1L, hash({seed}, _line) & 63))") for seed in (1, 2)]
+    may_repeat = F.greatest(*map(F.bit_count, masks)) < F.count("*")
+    disagree = any_of(F.min(column) < F.max(column) for column in ("sls_cust_id", "sls_order_dt"))
+    return (
+        lines.withColumn("_line", F.xxhash64(*lines.columns))
+        .groupBy("sls_ord_num")
+        .agg((may_repeat | disagree).alias("suspect"))
+        .where("suspect")
+        .select("sls_ord_num")
+    )
+
+
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's exact median."""
     price, median = F.col("sls_price"), F.col("median_price")

@@ -60,7 +60,7 @@ def abc_classes(
         [F.desc("revenue"), F.asc("product_key")],
         {"position": F.lit(1), "earned": F.col("revenue")},
     )
-    # Decimals keep the comparison exact where doubles would round and longs overflow.
+    # Decimals keep the comparison exact where doubles lose digits and longs overflow.
     before = (F.col("earned") - F.col("revenue")).cast("decimal(20)")
     whole = F.col("earned_total").cast("decimal(20)")
     abc_class = (

@@ -20,6 +20,7 @@ SALES = "crm_sales_details"
 DEMOGRAPHICS = "erp_cust_az12"
 LOCATIONS = "erp_loc_a101"
 CATEGORIES = "erp_px_cat_g1v2"
+CUSTOMER_SOURCES = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
 
 NEXT_CUSTOMERS = "crm_cust_next"
 LATE_PRODUCTS = "crm_prd_late"

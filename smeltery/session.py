@@ -4,22 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # With thousands of shuffle partitions Spark reports average block sizes, which hides skew
     # from adaptive execution unless outsized blocks are tracked individually.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of each column expression slows plan building severalfold.
+    # A full load generates several hundred classes, and Spark keeps only a hundred by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Lets files of a few megabytes use all cores of one machine.
+_LOCAL_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("smeltery").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("smeltery").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_DEFAULTS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

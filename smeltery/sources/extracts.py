@@ -17,6 +17,8 @@ from smeltery.functions.logic import any_of
 from smeltery.functions.parsing import parse_strictly
 from smeltery.functions.text import non_empty
 
+Reader = DataFrameReader | DataStreamReader
+
 # Where the source systems put their files. An extract may come as several numbered files.
 DELIVERY_PATTERNS = {
     schemas.CUSTOMERS: "source_crm/cust_info*.csv",
@@ -50,61 +52,58 @@ class Delivery:
         return f"{self.folder}/{self.patterns[table]}"
 
 
-def read_extract(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
-) -> DataFrame:
+def read_extract(reader: Reader, path: str, schema: StructType) -> DataFrame:
     """One row per data line of the CSV files at `path`, from `spark.read` or `spark.readStream`.
 
-    An accepted line has the typed columns of `schema` and a null `reason`. A rejected line has
-    the columns of `REJECT_SCHEMA`. Headers and blank lines give no row.
+    An accepted line has the typed columns of `schema`, in which an empty field is null, and no
+    `reason`. A rejected line has the columns of `REJECT_SCHEMA`. Its reason is the first that
+    applies of 'field_count', 'bad_value' and 'too_long'. Headers and blank lines give no row.
     """
-    return parse_lines(_read_lines(reader.schema("line string"), path), schema)
-
+    line, fields = F.col("line_text"), F.col("_fields")
+    typed = {
+        column.name: parse_strictly(non_empty(F.get(fields, position)), column.dataType)
+        for position, column in enumerate(schema)
+    }
+    rejected = F.col("reason").isNotNull()
+    return (
+        _read_lines(reader.schema("line_text string"), path)
+        .withColumn("line_text", _without_final_return(line))
+        .where(F.trim(line) != "")
+        .withColumn("_fields", F.split(line, ","))
+        .withColumns(typed)
+        .withColumn("reason", _reason(fields, schema))
+        .select(
+            *schema.names,
+            F.when(rejected, _delivered_file(F.col("source_file"))).alias("source_file"),
+            F.when(rejected, line).alias("line_text"),
+            "reason",
+        )
+    )
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Type and validate rows of (`file`, `line`), with the result described in `read_extract`.
 
-    The reason is the first that applies of 'field_count', 'bad_value' (not a value of the
-    column's type) and 'too_long'. An empty field is a valid null.
-    """
-    fields = F.col("fields")
-    texts = {column.name: F.get(fields, i) for i, column in enumerate(schema)}
-    split = (
-        lines.select("file", _without_final_return(F.col("line")).alias("line"))
-        .where(F.trim("line") != "")
-        .withColumn("fields", F.split("line", ","))
-        .withColumns({c.name: parse_strictly(non_empty(texts[c.name]), c.dataType) for c in schema})
-    )
+def _reason(fields: Column, schema: StructType) -> Column:
     bad_values, too_long = [F.lit(False)], [F.lit(False)]
-    for column in schema:
+    for position, column in enumerate(schema):
         if column.dataType == schemas.TEXT:
             too_long.append(F.length(column.name) > schemas.MAX_TEXT_LENGTH)
         else:
-            bad_values.append(F.col(column.name).isNull() & (texts[column.name] != ""))
-    reason = (
+            bad_values.append(F.col(column.name).isNull() & (F.get(fields, position) != ""))
+    return (
         F.when(F.size(fields) != len(schema), "field_count")
         .when(any_of(bad_values), "bad_value")
         .when(any_of(too_long), "too_long")
     )
-    rejected = F.col("reason").isNotNull()
-    return split.withColumn("reason", reason).select(
-        *schema.names,
-        F.when(rejected, _delivered_file(F.col("file"))).alias("source_file"),
-        F.when(rejected, F.col("line")).alias("line_text"),
-        "reason",
-    )
 
 
-def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _read_lines(reader: Reader, path: str) -> DataFrame:
     """Every line after each file's header, with the path of its file."""
-    file = F.col("_metadata.file_path").alias("file")
+    line, file = F.col("line_text"), F.col("_metadata.file_path").alias("source_file")
     # The CSV reader takes a line of control characters alone, such as a tab, for a blank one. A
     # plain text scan, which costs little next to parsing, brings these lines to the quarantine.
-    control_lines = reader.text(path, **_FILE_OPTIONS).where(
-        (F.col("line") < "!") & F.col("line").rlike(r"\A[\x00-\x20]+\z")
-    )
+    only_controls = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
+    control_lines = reader.text(path, **_FILE_OPTIONS).where(only_controls)
     other_lines = reader.csv(path, **_WHOLE_LINES, **_FILE_OPTIONS)
-    return other_lines.select(file, "line").union(control_lines.select(file, "line"))
+    return other_lines.select(file, line).union(control_lines.select(file, line))
 
 
 def _without_final_return(line: Column) -> Column:

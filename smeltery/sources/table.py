@@ -79,10 +79,10 @@ class Table:
         """Whether the table can be read."""
         return self._last_commit().schema is not None
 
-    def create(self, replace: bool = False) -> "Table":
-        """Make the table exist. Its rows, if any, are discarded only with `replace`."""
+    def create(self) -> "Table":
+        """Make the table exist, empty, unless it already does."""
         last = self._last_commit()
-        if replace or last.schema is None:
+        if last.schema is None:
             self._commit(last, {})
         return self
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from smeltery.operators.cleansing import drop_null_keys
-from smeltery.operators.joins import with_keys
+from smeltery import schemas
+from smeltery.operators.joins import with_keys, without_keys
 from smeltery.operators.shaping import stack, stamp_load_time
-from smeltery.schemas import BRONZE, CUSTOMERS, DEMOGRAPHICS, DIM_CUSTOMERS, LOCATIONS
+from smeltery.schemas import CUSTOMERS, DATE, DEMOGRAPHICS, LOCATIONS, TEXT
 from smeltery.sources.partitioning import by_id_block
 from smeltery.sources.table import BatchId, Table
 from smeltery.streaming.sinks import for_each_batch
@@ -23,6 +23,8 @@ from smeltery.warehouse import gold, silver
 from smeltery.warehouse.store import Warehouse
 from smeltery.warehouse.upsert import replace_keys
 
+_ERP_RECORDS = schemas.schema_of(cid=TEXT, bdate=DATE, gen=TEXT, cntry=TEXT)
+
 
 def keep_latest_customers(
     warehouse: Warehouse, records: DataFrame, clock: Callable[[], dt.datetime]
@@ -50,30 +52,25 @@ def keep_customer_dimension(
     customers it names, by id or by customer number. The three streams run as one query, so the
     dimension has a single writer.
     """
-    table, winners = warehouse.gold(DIM_CUSTOMERS), _winners_table(warehouse, "dimension")
-    erp = {
-        name: warehouse.table("state", f"dimension_{name}", BRONZE[name]).create()
-        for name in (DEMOGRAPHICS, LOCATIONS)
-    }
-
-    def cleaned(name: str, rows: DataFrame) -> DataFrame:
-        if name == DEMOGRAPHICS:
-            return drop_null_keys(silver.clean_demographics(rows, as_of), ["cid"])
-        return drop_null_keys(silver.clean_locations(rows), ["cid"])
+    table, winners = warehouse.gold(schemas.DIM_CUSTOMERS), _winners_table(warehouse, "dimension")
+    erp = warehouse.table("state", "dimension_erp_records", _ERP_RECORDS).create()
 
     def load(rows: DataFrame, batch: BatchId) -> None:
-        named_by_id = _update_winners(winners, _from_source(rows, CUSTOMERS))
-        numbers = []
-        for name, state in erp.items():
-            staged = state.stage(_from_source(rows, name))
-            state.append(staged, batch)
-            numbers.append(cleaned(name, state.read_folders(staged.folders)).select("cid"))
-        named_by_number = with_keys(winners.read(), stack(numbers).toDF("cst_key"), "cst_key")
-        affected = _stored(winners, named_by_id.union(named_by_number).distinct())
-        wanted = affected.select(F.col("cst_key").alias("cid"))
-        known = [with_keys(cleaned(name, erp[name].read()), wanted, "cid") for name in erp]
-        rebuilt = gold.dim_customers(silver.standardize_customers(affected), *known)
-        replace_keys(table, "customer_id", _stored(table, rebuilt))
+        arrived = erp.stage(
+            gold.erp_records(
+                silver.clean_demographics(_from_source(rows, DEMOGRAPHICS), as_of),
+                silver.clean_locations(_from_source(rows, LOCATIONS)),
+            )
+        )
+        erp.append(arrived, batch)
+        numbers = erp.read_folders(arrived.folders).select(F.col("cid").alias("cst_key"))
+        by_number = with_keys(winners.read(), numbers, "cst_key")
+        by_id = _update_winners(winners, _from_source(rows, CUSTOMERS))
+        affected = by_id.union(_stored(winners, without_keys(by_number, by_id, "cst_id")))
+        known = with_keys(erp.read(), affected.select(F.col("cst_key").alias("cid")), "cid")
+        rebuilt = gold.complete_customers(silver.standardize_customers(affected), known)
+        ids = affected.select(F.col("cst_id").alias("customer_id"))
+        replace_keys(table, "customer_id", rebuilt, ids)
 
     sources = {CUSTOMERS: records, DEMOGRAPHICS: demographics, LOCATIONS: locations}
     merged = stack(stream.select(F.struct("*").alias(name)) for name, stream in sources.items())
@@ -81,8 +78,8 @@ def keep_customer_dimension(
 
 
 def _winners_table(warehouse: Warehouse, owner: str) -> Table:
-    name = f"{owner}_{CUSTOMERS}"
-    return warehouse.table("state", name, BRONZE[CUSTOMERS], by_id_block("cst_id")).create()
+    name, schema = f"{owner}_{CUSTOMERS}", schemas.BRONZE[CUSTOMERS]
+    return warehouse.table("state", name, schema, by_id_block("cst_id")).create()
 
 
 def _update_winners(winners: Table, records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -91,6 +92,14 @@ def keep_fault_counts(warehouse: Warehouse, raw_lines: DataFrame) -> DataStreamW
 def drop_resent_lines(warehouse: Warehouse, raw_lines: DataFrame) -> DataStreamWriter:
     """Append the first occurrence of each line to `live/distinct_sales`.
 
-    Every distinct line is remembered for good, so start this within `sinks.state_on_disk`.
+    Every distinct line is remembered for good, so start this within `sinks.state_on_disk`. Unlike
+    `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one line does
+    not land on one task.
     """
-    return appending_to(raw_lines.dropDuplicates(), live_table(warehouse, "distinct_sales"))
+    new_lines = (
+        raw_lines.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*raw_lines.columns)
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where("first_seen = last_seen")
+    )
+    return appending_to(new_lines, live_table(warehouse, "distinct_sales")).outputMode("update")

@@ -1,4 +1,4 @@
-"""The star schema: a customer dimension, a product dimension and the sales fact."""
+"""The star schema: dimensions for customers, products and dates, and the sales fact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,28 +22,30 @@ _BUSINESS_NAMES = {
 }
 
 
-def _erp_profiles(demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """What the ERP knows about each customer number, reduced to one row in one shuffle."""
+def erp_records(demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Both silver ERP tables as one, of `cid`, `bdate`, `gen` and `cntry`."""
     records = stack([demographics.select("cid", "bdate", "gen"), locations.select("cid", "cntry")])
-    latest_birth_first = F.struct(F.col("bdate").isNull(), -F.unix_date("bdate"), "gen")
-    return (
-        drop_null_keys(records, ["cid"])
-        .groupBy(F.col("cid").alias("cst_key"))
-        .agg(
-            F.max("bdate").alias("bdate"),
-            F.min(F.when(F.col("gen").isNotNull(), latest_birth_first))["gen"].alias("gen"),
-            F.min(F.nullif("cntry", F.lit(UNKNOWN))).alias("cntry"),
-        )
-    )
+    return drop_null_keys(records, ["cid"])
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per silver customer, completed from the ERP by customer number.
+    """One row per silver customer, completed from the two silver ERP tables."""
+    return complete_customers(customers, erp_records(demographics, locations))
+
+
+def complete_customers(customers: DataFrame, erp: DataFrame) -> DataFrame:
+    """Dimension rows for silver customers, from the `erp_records` with their customer number.
 
     The CRM is the master for gender. Where ERP records disagree, the one with the latest birth
     date supplies birth date and gender, and the country is the first known one by name.
     """
-    return lookup(customers, _erp_profiles(demographics, locations), "cst_key").select(
+    latest_birth_first = F.struct(F.col("bdate").isNull(), -F.unix_date("bdate"), "gen")
+    profiles = erp.groupBy(F.col("cid").alias("cst_key")).agg(
+        F.max("bdate").alias("bdate"),
+        F.min(F.when(F.col("gen").isNotNull(), latest_birth_first))["gen"].alias("gen"),
+        F.min(F.nullif("cntry", F.lit(UNKNOWN))).alias("cntry"),
+    )
+    return lookup(customers, profiles, "cst_key").select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -81,6 +83,28 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def dim_dates(lines: DataFrame) -> DataFrame:
+    """One row per day of each year in which a line is ordered, shipped or due.
+
+    Whole years give reports the days without sales too, and a mistyped year adds only itself.
+    """
+    years = F.array(*map(F.year, ("order_date", "ship_date", "due_date")))
+    used = lines.select(F.explode(years).alias("year")).distinct()
+    days = F.explode(F.expr("sequence(make_date(year, 1, 1), make_date(year, 12, 31))"))
+    day = F.col("calendar_date")
+    return used.select(days.alias("calendar_date"), "year").withColumns(
+        {
+            "quarter": F.quarter(day),
+            "month": F.month(day),
+            "day_of_month": F.dayofmonth(day),
+            "iso_year": F.extract(F.lit("yearofweek"), day),
+            "iso_week": F.weekofyear(day),
+            "iso_weekday": F.weekday(day) + 1,
+            "is_weekend": F.weekday(day) >= 5,
+        }
+    )
+
+
 def sales_lines(sales: DataFrame) -> DataFrame:
     """Silver sales under the fact table's column names, with keys not yet checked."""
     return sales.withColumnsRenamed(_BUSINESS_NAMES)

@@ -81,8 +81,7 @@ class SnapshotLayers(Layers):
         return silver_rows(name, self.bronze(name), self._as_of, self._loaded_at)
 
     def dim_customers(self) -> DataFrame:
-        sources = (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS)
-        return gold.dim_customers(*map(self.silver, sources))
+        return gold.dim_customers(*map(self.silver, schemas.CUSTOMER_SOURCES))
 
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.silver(schemas.PRODUCTS), self.silver(schemas.CATEGORIES))

@@ -1,30 +1,29 @@
 """Changing some keys of a stored table, rewriting no more of it than necessary."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.operators.joins import with_keys, without_keys
+from smeltery.operators.shaping import stack
 from smeltery.sources.table import Table
 
 
 def replace_keys(table: Table, key: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
-    """Delete the stored rows whose `key` occurs in `keys` (by default, in `rows`), and add `rows`.
+    """Make `rows` the only rows of their keys. Pass a larger set of `keys` to delete some too.
 
     The change is one commit, and making it twice gives the same table. In a partitioned table,
-    partitions that neither lose nor gain a row keep their files. `rows` and `keys` are read more
-    than once, so store them first if they are costly to compute.
+    partitions that neither lose nor gain a row keep their files. The keys are read more than
+    once, so store them first if they are costly to compute.
     """
     keys = (rows if keys is None else keys).select(key)
-    rows = rows.select(*table.schema.names)
 
     def change(stored: DataFrame) -> DataFrame:
-        return without_keys(stored, keys, key).unionByName(rows)
+        return without_keys(stored, keys, key).unionByName(rows.select(*stored.columns))
 
     if table.partitioning is None:
         table.overwrite(change(table.read()))
         return
-    label = table.partitioning.label().alias("partition")
-    losing = keys if table.partitioning.column == key else with_keys(table.read(), keys, key)
-    touched = losing.select(label).union(rows.select(label)).agg(F.collect_set("partition"))
-    if partitions := touched.first()[0]:
-        table.rewrite_partitions(partitions, change)
+    key_decides = table.partitioning.column == key
+    touched = keys if key_decides else stack([with_keys(table.read(), keys, key), rows])
+    partitions = touched.select(table.partitioning.label()).distinct().collect()
+    if partitions:
+        table.rewrite_partitions([label for (label,) in partitions], change)

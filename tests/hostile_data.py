@@ -70,7 +70,7 @@ _DAMAGED_FIELDS = [
     *("2023-01-01 10:00", "2023-01-01 10:00:60", "2023-01-01 ", "a\rb", "\x00", "\\", "#"),
     *("😀" * 50, "😀" * 51, "x" * 6000),
 ]
-_DAMAGED_LINES = ["", "   ", "\r", " \r", "\r\r", "\t", ",", "," * 30_000, "﻿,"]
+_DAMAGED_LINES = ["", "   ", "\r", " \r", "\r\r", "\t", ",", "," * 30_000, "\ufeff,"]
 
 
 def hostile_tables(seed=0):
