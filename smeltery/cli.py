@@ -14,7 +14,7 @@ from smeltery.plans.bronze import DEFAULT_REJECT_LIMIT, load_bronze
 from smeltery.plans.full_load import QUALITY_REPORT, load_warehouse, store_quality_report
 from smeltery.plans.gold import load_gold
 from smeltery.plans.merges import merge_customers, merge_orders, merge_products
-from smeltery.plans.runner import LoadFailed
+from smeltery.plans.runner import LoadFailed, utc_now
 from smeltery.plans.silver import load_silver
 from smeltery.session import build_session
 from smeltery.warehouse.catalog import register_views
@@ -47,7 +47,7 @@ def _init(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Load CSV extracts through bronze, silver, the checks and gold."""
-    load_warehouse(_warehouse(args), args.source, _as_of(args), _now(), args.reject_limit)
+    load_warehouse(_warehouse(args), args.source, _as_of(args), utc_now(), args.reject_limit)
 
 
 def _bronze(args: argparse.Namespace) -> None:
@@ -57,7 +57,7 @@ def _bronze(args: argparse.Namespace) -> None:
 
 def _silver(args: argparse.Namespace) -> None:
     """Rebuild the silver tables from bronze."""
-    load_silver(_warehouse(args), _as_of(args), _now(), resume=args.resume)
+    load_silver(_warehouse(args), _as_of(args), utc_now(), resume=args.resume)
 
 
 def _gold(args: argparse.Namespace) -> None:
@@ -69,7 +69,7 @@ def _merge(args: argparse.Namespace) -> None:
     """Merge a later delivery, given as Parquet with the bronze columns, into silver."""
     warehouse, (merge, table) = _warehouse(args), _MERGES[args.kind]
     delivery = warehouse.spark.read.schema(schemas.BRONZE[table]).parquet(args.delivery)
-    merge(warehouse, delivery, _now())
+    merge(warehouse, delivery, utc_now())
 
 
 def _check(args: argparse.Namespace) -> int:
@@ -175,9 +175,5 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse)
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
-
-
 def _as_of(args: argparse.Namespace) -> dt.date:
-    return args.as_of or _now().date()
+    return args.as_of or utc_now().date()

@@ -1,5 +1,7 @@
 """Arithmetic with the warehouse's conventions for missing and zero values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
 def rate(part: Column, base: Column) -> Column:
     """`part` divided by `base`; null unless the base is positive."""
     return F.when(base > 0, part / base)
+
+
+def null_fields(columns: Sequence[str]) -> Column:
+    """How many of the columns are null in a row."""
+    return F.expr(" + ".join(f"int(`{column}` is null)" for column in columns))

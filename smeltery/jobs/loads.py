@@ -18,7 +18,7 @@ from smeltery.plans.gold import load_gold
 from smeltery.plans.runner import LoadFailed
 from smeltery.plans.silver import load_silver
 from smeltery.quality.gate import gate_sales, quarantined_sales
-from smeltery.quality.profiling import table_sizes
+from smeltery.quality.profiling import row_counts
 from smeltery.reports.sales import monthly_breakdown
 from smeltery.schemas import BIGINT, INT, TEXT, schema_of
 from smeltery.sources.snapshot import read_snapshot, snapshot_path
@@ -47,12 +47,8 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six extracts, and report each table's rows, rejected lines and null fields."""
-    warehouse = _load_extracts(spark, folder, _ALL_TABLES)
-    logged = warehouse.audit.read().withColumnRenamed("step_no", "load_order")
-    stored = table_sizes({name: warehouse.bronze(name).read() for name in _ALL_TABLES})
-    return logged.join(stored, "table_name").select(
-        "table_name", "load_order", "rows_written", "rows_rejected", "null_fields"
-    )
+    logged = _table_attempts(_load_extracts(spark, folder, _ALL_TABLES))
+    return logged.select("table_name", "load_order", "rows_written", "rows_rejected", "null_fields")
 
 
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +97,7 @@ def bronze_load_error_limit(spark: SparkSession, folder: str) -> DataFrame:
         for order, name in enumerate(_ALL_TABLES, start=1)
     ]
     schema = schema_of(table_name=TEXT, load_order=INT, status=TEXT, files_over_limit=BIGINT)
-    stored = table_sizes({name: warehouse.bronze(name).read() for name in _ALL_TABLES})
-    rows_after = stored.select("table_name", F.col("row_count").alias("rows_after"))
+    rows_after = _bronze_row_counts(warehouse, "rows_after")
     return literal_rows(spark, outcomes, schema).join(rows_after, "table_name")
 
 
@@ -119,14 +114,9 @@ def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six silver tables, and report each one's rows in, rows out and null fields."""
     warehouse = workspace.silver_warehouse(spark, folder, _ALL_TABLES)
-    logged = warehouse.audit.read().withColumnRenamed("step_no", "load_order")
-    raw = table_sizes({name: warehouse.bronze(name).read() for name in _ALL_TABLES})
-    stored = table_sizes({name: warehouse.silver(name).read() for name in _ALL_TABLES})
-    return (
-        logged.join(raw.select("table_name", F.col("row_count").alias("rows_read")), "table_name")
-        .join(stored, "table_name")
-        .select("table_name", "load_order", "rows_read", "rows_written", "null_fields")
-    )
+    rows_read = _bronze_row_counts(warehouse, "rows_read")
+    logged = _table_attempts(warehouse).join(rows_read, "table_name")
+    return logged.select("table_name", "load_order", "rows_read", "rows_written", "null_fields")
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,11 +163,13 @@ def silver_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: load silver before sales arrive, resume after, and return the attempts."""
     delivered = [name for name in _ALL_TABLES if name != schemas.SALES]
     warehouse = workspace.bronze_warehouse(spark, folder, delivered)
+    for name in _ALL_TABLES:
+        warehouse.silver(name).create()
     with suppress(LoadFailed):
         load_silver(warehouse, AS_OF, FIRST_LOAD)
     warehouse.bronze(schemas.SALES).attach(snapshot_path(folder, schemas.SALES))
     load_silver(warehouse, AS_OF, FIRST_LOAD, resume=True)
-    attempts = warehouse.audit.read().where(F.col("table_name") != WHOLE_LAYER)
+    attempts = _table_attempts(warehouse)
     has_error = F.col("error_message").isNotNull().alias("has_error")
     return attempts.select("run_no", "table_name", "status", "rows_written", has_error)
 
@@ -238,6 +230,15 @@ def _load_cleaned(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return workspace.silver_warehouse(spark, folder, [name]).silver(name).read()
 
 
+def _table_attempts(warehouse: Warehouse) -> DataFrame:
+    attempts = warehouse.audit.read().where(F.col("table_name") != WHOLE_LAYER)
+    return attempts.withColumnRenamed("step_no", "load_order")
+
+
+def _bronze_row_counts(warehouse: Warehouse, column: str) -> DataFrame:
+    return row_counts({name: warehouse.bronze(name).read() for name in _ALL_TABLES}, column)
+
+
 def _store_gold(name: str, rows: DataFrame) -> DataFrame:
     table = workspace.empty_warehouse(rows.sparkSession).gold(name)
     table.overwrite(rows)

@@ -18,7 +18,8 @@ def segment_buyers(lines: DataFrame, as_of: dt.date, segments: int = 5, seed: in
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
     point = _standardized_logs(buyers)
-    k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, solver="row")
     model = k_means.fit(buyers.select(array_to_vector(F.array(*point)).alias("features")))
     centres = sorted(model.clusterCenters(), key=lambda centre: centre[-1])
     closeness = [-sum((x - float(c)) ** 2 for x, c in zip(point, centre)) for centre in centres]

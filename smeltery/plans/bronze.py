@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.numbers import null_fields, total
 from smeltery.operators.shaping import labelled, stack
 from smeltery.plans.runner import LoadCounts, run_layer, unfinished_tables
 from smeltery.schemas import BRONZE
@@ -50,7 +51,7 @@ def load_bronze(
         if reject_limit is not None and rejected.rows > reject_limit:
             _enforce_limit(quarantine.read(), reject_limit)
         warehouse.bronze(name).publish(accepted)
-        return LoadCounts(accepted.rows, rejected.rows)
+        return LoadCounts(accepted.rows, rejected.rows, accepted.metrics["null_fields"])
 
     pending = unfinished_tables(warehouse.audit, "bronze", tables) if resume else tables
     return run_layer(warehouse.audit, "bronze", pending, load)
@@ -58,7 +59,9 @@ def load_bronze(
 
 def stage_lines(warehouse: Warehouse, name: str, lines: DataFrame) -> tuple[Staged, Staged]:
     """Stage an extract's accepted rows and its rejected lines, parsing each line once."""
-    return stage_split(lines, F.col("reason").isNotNull(), warehouse.bronze(name).new_folder())
+    rejected = F.col("reason").isNotNull()
+    nulls = total(F.when(~rejected, null_fields(BRONZE[name].names)))
+    return stage_split(lines, rejected, warehouse.bronze(name).new_folder(), null_fields=nulls)
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:

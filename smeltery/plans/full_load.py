@@ -4,7 +4,7 @@ import datetime as dt
 
 from smeltery.plans.bronze import DEFAULT_REJECT_LIMIT, load_bronze
 from smeltery.plans.gold import load_gold
-from smeltery.plans.runner import LoadCounts, run_layer
+from smeltery.plans.runner import LoadCounts, refresh_table, run_layer
 from smeltery.plans.silver import load_silver
 from smeltery.quality.checks import summarize_checks
 from smeltery.sources.extracts import Delivery
@@ -20,7 +20,7 @@ def store_quality_report(warehouse: Warehouse, as_of: dt.date) -> list[AuditEntr
 
     def load(name: str) -> LoadCounts:
         report = summarize_checks(StoredLayers(warehouse), as_of)
-        return LoadCounts(warehouse.table("reports", name, report.schema).overwrite(report))
+        return refresh_table(warehouse.table("reports", name, report.schema), report)
 
     return run_layer(warehouse.audit, "reports", [QUALITY_REPORT], load)
 

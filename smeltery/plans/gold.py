@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.functions.numbers import total
 from smeltery.operators.checks import key_violations
-from smeltery.plans.runner import LoadCounts, run_layer
-from smeltery.sources.table import Table
+from smeltery.plans.runner import LoadCounts, refresh_table, run_layer
+from smeltery.sources.table import Staged, Table
 from smeltery.warehouse import gold
 from smeltery.warehouse.audit import AuditEntry
 from smeltery.warehouse.layers import Layers, StoredLayers
@@ -43,29 +43,30 @@ def load_gold(
 
 def _load_dim_customers(layers: Layers, table: Table) -> LoadCounts:
     rows = gold.dim_customers(*map(layers.silver, schemas.CUSTOMER_SOURCES))
-    return _publish_dimension(table, rows, "customer_id")
+    return _refresh_dimension(table, rows, "customer_id")
 
 
 def _load_dim_products(layers: Layers, table: Table) -> LoadCounts:
     rows = gold.dim_products(layers.silver(schemas.PRODUCTS), layers.silver(schemas.CATEGORIES))
-    return _publish_dimension(table, rows, "product_key")
+    return _refresh_dimension(table, rows, "product_key")
 
 
-def _publish_dimension(table: Table, rows: DataFrame, key: str) -> LoadCounts:
-    staged = table.stage(rows)
-    if violation := key_violations(table.read_folders(staged.folders), [key]).first():
-        raise IntegrityError(f"{key} {violation[key]!r} is on {violation.row_count} row(s)")
-    table.publish(staged)
-    return LoadCounts(staged.rows)
+def _refresh_dimension(table: Table, rows: DataFrame, key: str) -> LoadCounts:
+    def verify(staged: Staged) -> None:
+        if violation := key_violations(table.read_folders(staged.folders), [key]).first():
+            raise IntegrityError(f"{key} {violation[key]!r} is on {violation.row_count} row(s)")
+
+    return refresh_table(table, rows, verify=verify)
 
 
 def _load_fact_sales(layers: Layers, table: Table) -> LoadCounts:
     sales = layers.silver(schemas.SALES)
+
+    def verify(staged: Staged) -> None:
+        found = (staged.rows, staged.metrics["revenue"])
+        expected = tuple(sales.agg(F.count("*"), total("sls_sales")).first())
+        if found != expected:
+            raise IntegrityError(f"lines and revenue are {found}, but {expected} in silver")
+
     rows = gold.fact_sales(sales, layers.customer_ids(), layers.product_keys())
-    staged = table.stage(rows, revenue=total("sales_amount"))
-    found = (staged.rows, staged.metrics["revenue"])
-    expected = tuple(sales.agg(F.count("*"), total("sls_sales")).first())
-    if found != expected:
-        raise IntegrityError(f"lines and revenue are {found} in the fact but {expected} in silver")
-    table.publish(staged)
-    return LoadCounts(staged.rows)
+    return refresh_table(table, rows, verify=verify, revenue=total("sales_amount"))

@@ -2,23 +2,25 @@
 
 import datetime as dt
 import logging
-import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 
+from smeltery.functions.numbers import null_fields, total
+from smeltery.sources.table import Staged, Table
 from smeltery.warehouse.audit import FAILED, SUCCEEDED, WHOLE_LAYER, AuditEntry, AuditLog
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class LoadCounts:
-    """What a load stored and what it turned away."""
+class LoadCounts(NamedTuple):
+    """What a load stored and turned away. A jump in nulls often means that a source changed."""
 
-    rows_written: int
+    rows_written: int = 0
     rows_rejected: int = 0
+    null_fields: int = 0
 
 
 class LoadFailed(RuntimeError):
@@ -30,6 +32,22 @@ class LoadFailed(RuntimeError):
         self.table = table
 
 
+def refresh_table(
+    table: Table,
+    rows: DataFrame,
+    partitioned: bool = False,
+    verify: Callable[[Staged], None] | None = None,
+    **metrics: Column,
+) -> LoadCounts:
+    """Replace a table's contents, unless `verify` raises on seeing the staged rows and metrics."""
+    nulls = total(null_fields(table.schema.names))
+    staged = table.stage(rows, partitioned, null_fields=nulls, **metrics)
+    if verify:
+        verify(staged)
+    table.publish(staged)
+    return LoadCounts(staged.rows, null_fields=staged.metrics["null_fields"])
+
+
 def run_layer(
     audit: AuditLog, layer: str, tables: Sequence[str], load: Callable[[str], LoadCounts]
 ) -> list[AuditEntry]:
@@ -37,42 +55,20 @@ def run_layer(
 
     The first failure is logged, ends the run and is raised as `LoadFailed`.
     """
-    run_no = audit.last_run_no() + 1
-    entries: list[AuditEntry] = []
-
-    def audited(name: str, work: Callable[[str], LoadCounts]) -> LoadCounts:
-        started_at = dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat()
-        start = time.monotonic()
-
-        def record(status: str, details: dict) -> None:
-            step_no, seconds = len(entries) + 1, time.monotonic() - start
-            entry = AuditEntry(run_no, step_no, layer, name, status, started_at, seconds, **details)
-            audit.record(entry)
-            entries.append(entry)
-            level = logging.INFO if status == SUCCEEDED else logging.ERROR
-            logger.log(level, "%s.%s %s after %.1f s: %s", layer, name, status, seconds, details)
-
+    run, loaded = _Run(audit, layer), []
+    layer_start = utc_now()
+    for table in tables:
+        table_start = utc_now()
         try:
-            counts = work(name)
+            loaded.append(load(table))
         except Exception as error:
-            record(FAILED, _describe_error(error))
-            raise
-        record(SUCCEEDED, asdict(counts))
-        return counts
-
-    def load_all(_: str) -> LoadCounts:
-        written = rejected = 0
-        for table in tables:
-            try:
-                counts = audited(table, load)
-            except Exception as error:
-                raise LoadFailed(layer, table, error) from error
-            written += counts.rows_written
-            rejected += counts.rows_rejected
-        return LoadCounts(written, rejected)
-
-    audited(WHOLE_LAYER, load_all)
-    return entries
+            run.record(table, FAILED, table_start, _describe(error))
+            run.record(WHOLE_LAYER, FAILED, layer_start, _describe(error))
+            raise LoadFailed(layer, table, error) from error
+        run.record(table, SUCCEEDED, table_start, loaded[-1]._asdict())
+    totals = LoadCounts(*map(sum, zip(*loaded)))
+    run.record(WHOLE_LAYER, SUCCEEDED, layer_start, totals._asdict())
+    return run.entries
 
 
 def unfinished_tables(audit: AuditLog, layer: str, tables: Sequence[str]) -> Sequence[str]:
@@ -86,7 +82,31 @@ def unfinished_tables(audit: AuditLog, layer: str, tables: Sequence[str]) -> Seq
     return tables[stopped_at + 1 :] if attempts[-1].status == SUCCEEDED else tables[stopped_at:]
 
 
-def _describe_error(error: Exception) -> dict[str, str | None]:
+def utc_now() -> dt.datetime:
+    """The current time as the warehouse stores it: in UTC, without a zone."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
+class _Run:
+    def __init__(self, audit: AuditLog, layer: str):
+        self._audit = audit
+        self._layer = layer
+        self._number = audit.last_run_no() + 1
+        self.entries: list[AuditEntry] = []
+
+    def record(self, name: str, status: str, start: dt.datetime, details: dict) -> None:
+        seconds = (utc_now() - start).total_seconds()
+        step_no = len(self.entries) + 1
+        entry = AuditEntry(
+            self._number, step_no, self._layer, name, status, start.isoformat(), seconds, **details
+        )
+        level = logging.INFO if status == SUCCEEDED else logging.ERROR
+        logger.log(level, "%s.%s %s after %.1f s: %s", self._layer, name, status, seconds, details)
+        self._audit.record(entry)
+        self.entries.append(entry)
+
+
+def _describe(error: Exception) -> dict[str, str | None]:
     from_spark = isinstance(error, PySparkException)
     return {
         "error_class": (from_spark and error.getCondition()) or type(error).__name__,

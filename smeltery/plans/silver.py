@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from smeltery.plans.runner import LoadCounts, run_layer, unfinished_tables
+from smeltery.plans.runner import LoadCounts, refresh_table, run_layer, unfinished_tables
 from smeltery.schemas import SILVER
 from smeltery.warehouse.audit import AuditEntry
 from smeltery.warehouse.silver import silver_rows
@@ -28,7 +28,7 @@ def load_silver(
     def load(name: str) -> LoadCounts:
         table = warehouse.silver(name)
         rows = silver_rows(name, warehouse.bronze(name).read(), as_of, loaded_at)
-        return LoadCounts(table.overwrite(rows, partitioned and table.partitioning is not None))
+        return refresh_table(table, rows, partitioned and table.partitioning is not None)
 
     pending = unfinished_tables(warehouse.audit, "silver", tables) if resume else tables
     return run_layer(warehouse.audit, "silver", pending, load)

@@ -14,14 +14,11 @@ from smeltery.schemas import INT, TEXT, schema_of
 _COLUMNS = schema_of(column_no=INT, table_name=TEXT, column_name=TEXT, kind=TEXT)
 
 
-def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, even an empty one, with its `row_count` and number of `null_fields`."""
-
-    def size(df: DataFrame) -> DataFrame:
-        nulls = " + ".join(f"count_if(`{column}` is null)" for column in df.columns)
-        return df.selectExpr("count(*) as row_count", f"{nulls} as null_fields")
-
-    return stack(labelled(size(df), table_name=name) for name, df in tables.items())
+def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One row per table, even an empty one, with its number of rows in column `name`."""
+    return stack(
+        labelled(df.agg(F.count("*").alias(name)), table_name=table) for table, df in tables.items()
+    )
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,18 +1,23 @@
 """Figures that trade a small, stated error for much less shuffling."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.cleansing import drop_null_keys
-from smeltery.operators.shaping import stack
+from smeltery.operators.skew import spread
 from smeltery.reports.common import line_count, order_month, revenue, with_category
 
 # 2^14 HyperLogLog registers: about 8 KB per summary and a standard error below 1%.
 _SKETCH_PRECISION = 14
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 10_000
+# A sketch that tracks n frequent items is off by at most this, over n, of the rows.
+_FREQUENT_ITEMS_ERROR = 2.625
+# Sketches are merged in this many groups first, so that no task receives one from every other.
+_MERGE_FAN_IN = 512
 
 
 def monthly_buyer_sketches(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -58,19 +63,38 @@ def order_value_quantiles(
     )
 
 
-def dominant_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
-    """The non-null values that fill more than `min_share` of the rows, for each column."""
-    total_lines = df.count()
-    return stack(
-        drop_null_keys(df, [column])
-        .groupBy(column)
-        .agg(line_count())
-        .where(F.col("line_count") > total_lines * min_share)
-        .select(
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("key_value"),
-            "line_count",
-            F.lit(total_lines).cast("bigint").alias("total_lines"),
+def dominant_values(
+    df: DataFrame, columns: Sequence[str], min_share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
+    """For each column, the non-null values that fill more than `min_share` of the rows.
+
+    Counts are within `tolerance` of the row count, and values short of the share by less than
+    that may be listed too. One pass builds frequent-item sketches, so no value is shuffled.
+    """
+    tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (tolerance / 2))
+    most = min(math.ceil(1 / (min_share - tolerance)) + 1, tracked)
+    sketches = df.groupBy(spread(_MERGE_FAN_IN)).agg(
+        F.count("*").alias("lines"),
+        *(F.call_function("approx_top_k_accumulate", c, F.lit(tracked)).alias(c) for c in columns),
+    )
+
+    def top_values(column: str) -> Column:
+        combined = F.call_function("approx_top_k_combine", column, F.lit(tracked))
+        return F.transform(
+            F.call_function("approx_top_k_estimate", combined, F.lit(most)),
+            lambda found: F.struct(
+                F.lit(column).alias("column_name"),
+                found["item"].cast("string").alias("key_value"),
+                found["count"].alias("line_count"),
+            ),
         )
-        for column in columns
+
+    # Combining no sketches at all fails, and under a constant group an empty table gives no row.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.concat(*map(top_values, columns)).alias("values"), F.sum("lines").alias("total_lines")
+    )
+    return (
+        merged.select(F.inline("values"), "total_lines")
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("line_count") > F.col("total_lines") * (min_share - tolerance / 2))
     )

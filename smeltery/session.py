@@ -10,6 +10,8 @@ _DEFAULTS = {
     # With thousands of shuffle partitions Spark reports average block sizes, which hides skew
     # from adaptive execution unless outsized blocks are tracked individually.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets a task write accepted and rejected rows side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A full load generates several hundred classes, and Spark keeps only a hundred by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows down plan building.

@@ -22,6 +22,8 @@ from smeltery.sources.partitioning import Partitioning
 # Parquet folders and the partition that each holds; None marks rows not sorted into partitions.
 Folders = dict[str, str | None]
 
+_PART = "table_part"
+
 
 class MissingTable(LookupError):
     """The table was never created, or has been dropped."""
@@ -120,17 +122,13 @@ class Table:
 
         Partitioning costs a shuffle, in which Spark splits partitions too large for one task.
         """
-        folder, seen = self.new_folder(), Observation()
-        rows = conform(df, self.schema)
+        folder, rows = self.new_folder(), conform(df, self.schema)
         if partitioned:
-            rows = rows.withColumn("part", self.partitioning.label()).hint("rebalance", "part")
-        named = [metric.alias(name) for name, metric in metrics.items()]
-        writer = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *named).write
-        writer.parquet(folder, partitionBy="part" if partitioned else None)
+            rows = rows.withColumn(_PART, self.partitioning.label()).hint("rebalance", _PART)
+        measured = _write(rows, folder, {"rows": F.count(F.lit(1)), **metrics})
         folders: Folders = {folder: None}
         if partitioned:
-            folders = {p: p.rpartition("=")[2] for p in self._files.matches(f"{folder}/part=*")}
-        measured = dict(seen.get)
+            folders = {p: p.rpartition("=")[2] for p in self._files.matches(f"{folder}/{_PART}=*")}
         return Staged(folders, measured.pop("rows"), measured)
 
     def publish(self, staged: Staged) -> None:
@@ -182,18 +180,31 @@ class Table:
         self._files.create_text(path, json.dumps(asdict(commit)))
 
 
-def stage_split(df: DataFrame, set_aside: Column, folder: str) -> tuple[Staged, Staged]:
+def stage_split(
+    df: DataFrame, set_aside: Column, folder: str, **metrics: Column
+) -> tuple[Staged, Staged]:
     """Stage, in one pass, the rows for which `set_aside` is false and those for which it is true.
 
-    The rows need the columns of both tables that the two parts will go to.
+    The rows need the columns of both tables that the two parts will go to. Both parts carry the
+    `metrics`, which are evaluated over all rows.
     """
-    seen = Observation()
-    df.withColumn("set_aside", set_aside).observe(
-        seen, F.count_if(~F.col("set_aside")).alias("false"), F.count_if("set_aside").alias("true")
-    ).write.parquet(folder, partitionBy="set_aside")
-    counts = seen.get
+    counts = {"false": F.count_if(~F.col(_PART)), "true": F.count_if(_PART)}
+    measured = _write(df.withColumn(_PART, set_aside), folder, counts | metrics)
+    rows = {flag: measured.pop(flag) for flag in counts}
 
     def part(flag: str) -> Staged:
-        return Staged({f"{folder}/set_aside={flag}": None} if counts[flag] else {}, counts[flag])
+        folders: Folders = {f"{folder}/{_PART}={flag}": None} if rows[flag] else {}
+        return Staged(folders, rows[flag], measured)
 
     return part("false"), part("true")
+
+
+def _write(df: DataFrame, folder: str, metrics: dict[str, Column]) -> dict[str, object]:
+    """Write a new folder, split by the rows' part if they have one, and return the metrics.
+
+    Observed in the writing stage, the metrics count each task once, even if it had to be retried.
+    """
+    seen = Observation()
+    observed = df.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
+    observed.write.parquet(folder, partitionBy=_PART if _PART in df.columns else None)
+    return dict(seen.get)

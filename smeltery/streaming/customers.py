@@ -53,7 +53,7 @@ def keep_customer_dimension(
     dimension has a single writer.
     """
     table, winners = warehouse.gold(schemas.DIM_CUSTOMERS), _winners_table(warehouse, "dimension")
-    erp = warehouse.table("state", "dimension_erp_records", _ERP_RECORDS).create()
+    erp = _erp_table(warehouse)
 
     def load(rows: DataFrame, batch: BatchId) -> None:
         arrived = erp.stage(
@@ -78,8 +78,21 @@ def keep_customer_dimension(
 
 
 def _winners_table(warehouse: Warehouse, owner: str) -> Table:
-    name, schema = f"{owner}_{CUSTOMERS}", schemas.BRONZE[CUSTOMERS]
-    return warehouse.table("state", name, schema, by_id_block("cst_id")).create()
+    """A stream's winning raw records. A new stream carries on from the last full load, if any."""
+    bronze = warehouse.bronze(CUSTOMERS)
+    table = warehouse.table("state", f"{owner}_{CUSTOMERS}", bronze.schema, by_id_block("cst_id"))
+    if not table.exists() and bronze.exists():
+        table.overwrite(silver.latest_customer_records(bronze.read()), partitioned=True)
+    return table.create()
+
+
+def _erp_table(warehouse: Warehouse) -> Table:
+    """The ERP records seen so far, likewise starting from the last full load."""
+    table = warehouse.table("state", "dimension_erp_records", _ERP_RECORDS)
+    demographics, locations = warehouse.silver(DEMOGRAPHICS), warehouse.silver(LOCATIONS)
+    if not table.exists() and demographics.exists() and locations.exists():
+        table.overwrite(gold.erp_records(demographics.read(), locations.read()))
+    return table.create()
 
 
 def _update_winners(winners: Table, records: DataFrame) -> DataFrame:

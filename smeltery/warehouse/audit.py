@@ -26,6 +26,7 @@ AUDIT_SCHEMA = schema_of(
     seconds=DOUBLE,
     rows_written=BIGINT,
     rows_rejected=BIGINT,
+    null_fields=BIGINT,
     error_class=TEXT,
     sql_state=TEXT,
     error_message=TEXT,
@@ -45,6 +46,7 @@ class AuditEntry:
     seconds: float
     rows_written: int | None = None
     rows_rejected: int | None = None
+    null_fields: int | None = None
     error_class: str | None = None
     sql_state: str | None = None
     error_message: str | None = None

@@ -1,10 +1,12 @@
 """Estimates stay within their stated error of the exact figures."""
 
 import bisect
+from collections import Counter
 
 import pytest
 
 from smeltery.jobs import reports
+from smeltery.reports.estimates import dominant_values
 from tests.support import duck, rows_of
 
 
@@ -45,3 +47,28 @@ def test_order_value_quantiles(spark, folder):
         assert orders == len(values[year])
         assert first <= last
         assert first - slack <= orders * percentile / 100 <= last + slack
+
+
+def test_heavy_keys(spark, folder):
+    keys = duck(folder).sql("select sls_cust_id::text, sls_prd_key from crm_sales_details")
+    raw = keys.fetchall()
+    exact = Counter(
+        (column, value)
+        for row in raw
+        for column, value in zip(("sls_cust_id", "sls_prd_key"), row)
+        if value is not None
+    )
+    found = {row[:2]: row[2:] for row in rows_of(reports.approx_heavy_keys(spark, folder))}
+    assert found.keys() >= {key for key, count in exact.items() if count > 0.005 * len(raw)}
+    for key, (count, total_lines) in found.items():
+        assert total_lines == len(raw)
+        assert exact[key] >= 0.004 * len(raw)
+        assert abs(count - exact[key]) <= 0.001 * len(raw)
+
+
+def test_heavy_keys_are_told_apart_among_far_more_values_than_a_sketch_holds(spark):
+    key = "case when id < 5001 then -1 when id < 9000 then -2 when id % 3 > 0 then id end as key"
+    df = spark.range(1_000_000, numPartitions=5).selectExpr(key)
+    ((_, value, count, _),) = rows_of(dominant_values(df, ["key"]))
+    assert value == "-1"
+    assert abs(count - 5001) <= 1000

@@ -35,6 +35,19 @@ def test_lookup_spreads_a_hot_key(spark, as_on_a_cluster, hot_key):
     assert largest_partition_share(lookup(rows, dimension(spark), "key")) < 0.3
 
 
+def test_a_salted_join_survives_the_loss_of_half_its_shuffle_output(spark, as_on_a_cluster):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    first_shuffle = spark._jsc.sc().newShuffleId()
+    joined = lookup(skewed_rows(spark, 7).repartition(6), dimension(spark), "key")
+    complete = Counter(joined.collect())
+    shuffles = range(first_shuffle, spark._jsc.sc().newShuffleId())
+    for shuffle in filter(tracker.containsShuffle, shuffles):
+        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+    assert Counter(joined.collect()) == complete
+
+
 def test_only_dominant_keys_are_hot(spark):
     assert len(find_hot_keys(skewed_rows(spark, 7), "key")) == 1
     assert not find_hot_keys(skewed_rows(spark, 7), "id")

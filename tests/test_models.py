@@ -44,6 +44,11 @@ def purchases(folder, first, last):
     return {customer: set(products) for customer, products in found}
 
 
+def area_under_curve(scored):
+    bought, left = scored.score[scored.repurchased], scored.score[~scored.repurchased]
+    return np.greater.outer(bought.to_numpy(), left.to_numpy()).mean()
+
+
 def test_segments_are_compact_and_ordered_by_spend(spark, sample_data):
     buyers = models.customer_segments(spark, sample_data).toArrow().to_pandas()
     logs = np.log1p(buyers[["recency_days", "frequency", "monetary"]].clip(lower=0))
@@ -61,9 +66,11 @@ def test_every_buyer_gets_a_segment(spark, hostile_data):
     assert {row[4] for row in found} <= {0, 1, 2, 3, 4}
 
 
-def test_identical_buyers_share_one_segment(spark):
-    lines = lines_of(spark, [sale(customer=number) for number in range(7)])
-    assert rows_of(segment_buyers(lines, AS_OF), "segment") == [(0,)] * 7
+@pytest.mark.parametrize("prices", [[5], [5, 5, 5], [5, 5, 900]])
+def test_fewer_kinds_of_buyer_than_segments(spark, prices):
+    lines = lines_of(spark, [sale(customer=n, price=price) for n, price in enumerate(prices)])
+    segments = sorted(rows_of(segment_buyers(lines, AS_OF), "monetary", "segment"))
+    assert segments == [(price, int(price > 5)) for price in prices]
 
 
 def test_repurchase_scores_everyone_with_history(spark, folder, sample_data):
@@ -74,9 +81,14 @@ def test_repurchase_scores_everyone_with_history(spark, folder, sample_data):
     assert set(scored.customer_id[scored.repurchased]) == history.keys() & later.keys()
     assert scored.score.between(0, 1).all()
     if folder == sample_data:
-        bought, left = scored.score[scored.repurchased], scored.score[~scored.repurchased]
-        area_under_curve = np.greater.outer(bought.to_numpy(), left.to_numpy()).mean()
-        assert area_under_curve >= 0.75
+        assert area_under_curve(scored) >= 0.75
+
+
+def test_repurchase_is_not_misled_by_a_placeholder_date(layers):
+    a_third = F.pmod(F.hash("order_number", "product_key"), 3) == 0
+    day = F.when(a_third, dt.date(2024, 3, 15)).otherwise(F.col("order_date"))
+    scored = score_repurchase(layers.sales_lines().withColumn("order_date", day), MODEL_CUTOFF)
+    assert area_under_curve(scored.toArrow().to_pandas()) >= 0.75
 
 
 def test_repurchase_scores_ignore_later_orders(layers):

@@ -8,14 +8,15 @@ from pyspark.errors import StreamingQueryException
 
 from smeltery import schemas
 from smeltery.jobs.settings import AS_OF, FIRST_LOAD
-from smeltery.jobs.workspace import layers_at
+from smeltery.jobs.workspace import layers_at, silver_warehouse
+from smeltery.plans.gold import load_gold
 from smeltery.sources.extracts import Delivery
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshot import stream_snapshot
 from smeltery.streaming import customers, sales
 from smeltery.streaming.sinks import drain, state_on_disk
 from tests.hostile_data import hostile_tables
-from tests.support import assert_matches_definition, bag, rows_of, write_parquet
+from tests.support import assert_matches_definition, bag, rows_of, write_parquet, write_snapshot
 
 WAVES = 3
 
@@ -87,12 +88,27 @@ def test_customer_dimension(spark, warehouse, hostile_data, tmp_path):
     def start(*streams):
         return customers.keep_customer_dimension(warehouse, *streams, AS_OF)
 
-    sources = [schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS]
-    feed_in_waves(spark, tmp_path, sources, start)
+    feed_in_waves(spark, tmp_path, schemas.CUSTOMER_SOURCES, start)
     stored = warehouse.gold(schemas.DIM_CUSTOMERS).read()
     assert_matches_definition(stored, hostile_data, "gold_dim_customers")
 
 
+def test_customer_streams_carry_on_from_a_full_load(spark, hostile_data, tmp_path):
+    rows, inbox = hostile_tables(), tmp_path / "inbox"
+    loaded = {table: rows[table][::2] for table in schemas.CUSTOMER_SOURCES}
+    warehouse = silver_warehouse(spark, write_snapshot(tmp_path, **loaded), list(loaded))
+    load_gold(warehouse, [schemas.DIM_CUSTOMERS])
+    for table in loaded:
+        deliver(inbox, table, 0, rows[table][1::2])
+    streams = [stream_snapshot(spark, inbox, table) for table in loaded]
+
+    drain(customers.keep_latest_customers(warehouse, streams[0], lambda: FIRST_LOAD))
+    drain(customers.keep_customer_dimension(warehouse, *streams, AS_OF))
+    layers = layers_at(spark, warehouse.root)
+    assert_matches_definition(layers.silver(schemas.CUSTOMERS), hostile_data, "silver_customers")
+    assert_matches_definition(layers.dim_customers(), hostile_data, "gold_dim_customers")
+
+
 def test_erp_records_count_before_and_after_their_customer(spark, warehouse, tmp_path):
     def record(number, day):
         return (1, number, "Ari", "Oz", "S", "F", AS_OF.replace(day=day))
@@ -103,11 +119,10 @@ def test_erp_records_count_before_and_after_their_customer(spark, warehouse, tmp
         ({schemas.LOCATIONS: [("CU-1", "Peru")]}, [("Peru",)]),
         ({schemas.CUSTOMERS: [record("CU2", 3), record("CU3", 1)]}, [("Germany",)]),
     ]
-    sources = [schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS]
     for wave, (arrivals, countries) in enumerate(waves):
-        for table in sources:
+        for table in schemas.CUSTOMER_SOURCES:
             deliver(tmp_path, table, wave, arrivals.get(table, []))
-        streams = [stream_snapshot(spark, tmp_path, table) for table in sources]
+        streams = [stream_snapshot(spark, tmp_path, table) for table in schemas.CUSTOMER_SOURCES]
         drain(customers.keep_customer_dimension(warehouse, *streams, AS_OF))
         assert rows_of(warehouse.gold(schemas.DIM_CUSTOMERS).read(), "country") == countries
 
