@@ -39,8 +39,8 @@ def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Load CSV extracts through every layer, and report sales by month, country and category."""
     warehouse = workspace.empty_warehouse(spark)
-    delivery = workspace.archived_delivery(spark, folder)
-    load_warehouse(warehouse, delivery, AS_OF, FIRST_LOAD, reject_limit=None)
+    with workspace.archived_delivery(spark, folder) as delivery:
+        load_warehouse(warehouse, delivery, AS_OF, FIRST_LOAD, reject_limit=None)
     star = (schemas.FACT_SALES, schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCTS)
     return monthly_breakdown(*(warehouse.gold(name).read() for name in star))
 
@@ -85,7 +85,8 @@ def bronze_load_error_limit(spark: SparkSession, folder: str) -> DataFrame:
         warehouse.bronze(name).overwrite(read_snapshot(spark, folder, name))
     files_over_limit = {SUCCEEDED: 0}
     try:
-        load_bronze(warehouse, workspace.archived_delivery(spark, folder))
+        with workspace.archived_delivery(spark, folder) as delivery:
+            load_bronze(warehouse, delivery)
     except LoadFailed as failure:
         if not isinstance(failure.__cause__, TooManyRejects):
             raise
@@ -221,8 +222,8 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_extracts(spark: SparkSession, folder: str, tables: Sequence[str]) -> Warehouse:
     warehouse = workspace.empty_warehouse(spark)
-    delivery = workspace.archived_delivery(spark, folder, tables)
-    load_bronze(warehouse, delivery, reject_limit=None, tables=tables)
+    with workspace.archived_delivery(spark, folder, tables) as delivery:
+        load_bronze(warehouse, delivery, reject_limit=None, tables=tables)
     return warehouse
 
 

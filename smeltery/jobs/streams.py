@@ -7,15 +7,13 @@ from smeltery.jobs import workspace
 from smeltery.jobs.settings import AS_OF, FIRST_LOAD
 from smeltery.sources.snapshot import stream_snapshot
 from smeltery.streaming import customers, sales
-from smeltery.streaming.sinks import drain, state_on_disk
 
 
 def stream_sales_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Load sales CSV files as they arrive, through bronze into silver, each file once."""
     warehouse = workspace.empty_warehouse(spark)
-    delivery = workspace.archived_delivery(spark, folder, [schemas.SALES])
-    drain(sales.ingest_extracts(warehouse, delivery, clock=lambda: FIRST_LOAD))
-    return warehouse.silver(schemas.SALES).read()
+    with workspace.archived_delivery(spark, folder, [schemas.SALES]) as delivery:
+        return sales.ingest_extracts(warehouse, delivery, clock=lambda: FIRST_LOAD).drain()
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,43 +21,40 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, layers = workspace.empty_warehouse(spark), workspace.layers_at(spark, folder)
     warehouse.gold(schemas.DIM_CUSTOMERS).overwrite(layers.dim_customers())
     warehouse.gold(schemas.DIM_PRODUCTS).overwrite(layers.dim_products())
-    drain(sales.append_facts(warehouse, stream_snapshot(spark, folder, schemas.SALES)))
-    return sales.live_table(warehouse, "fact_sales").read()
+    raw_lines = stream_snapshot(spark, folder, schemas.SALES)
+    return sales.append_facts(warehouse, raw_lines).drain()
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily sales totals current, correcting earlier days when late lines arrive."""
     warehouse = workspace.empty_warehouse(spark)
-    drain(sales.keep_daily_totals(warehouse, stream_snapshot(spark, folder, schemas.SALES)))
-    return sales.live_table(warehouse, "daily_sales").read()
+    raw_lines = stream_snapshot(spark, folder, schemas.SALES)
+    return sales.keep_daily_totals(warehouse, raw_lines).drain()
 
 
 def stream_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one copy of each raw sales line, however far apart its copies arrive."""
     warehouse = workspace.empty_warehouse(spark)
-    with state_on_disk(spark):
-        drain(sales.drop_resent_lines(warehouse, stream_snapshot(spark, folder, schemas.SALES)))
-    return sales.live_table(warehouse, "distinct_sales").read()
+    raw_lines = stream_snapshot(spark, folder, schemas.SALES)
+    return sales.drop_resent_lines(warehouse, raw_lines).drain()
 
 
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep counts of faulty sales lines per order month current."""
     warehouse = workspace.empty_warehouse(spark)
-    drain(sales.keep_fault_counts(warehouse, stream_snapshot(spark, folder, schemas.SALES)))
-    return sales.live_table(warehouse, "fault_counts").read()
+    raw_lines = stream_snapshot(spark, folder, schemas.SALES)
+    return sales.keep_fault_counts(warehouse, raw_lines).drain()
 
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep silver customers current from CRM records that arrive in any order."""
     warehouse = workspace.empty_warehouse(spark)
     records = stream_snapshot(spark, folder, schemas.CUSTOMERS)
-    drain(customers.keep_latest_customers(warehouse, records, clock=lambda: FIRST_LOAD))
-    return warehouse.silver(schemas.CUSTOMERS).read()
+    return customers.keep_latest_customers(warehouse, records, clock=lambda: FIRST_LOAD).drain()
 
 
 def stream_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the customer dimension current from independent CRM and ERP streams."""
     warehouse = workspace.empty_warehouse(spark)
     streams = [stream_snapshot(spark, folder, name) for name in schemas.CUSTOMER_SOURCES]
-    drain(customers.keep_customer_dimension(warehouse, *streams, AS_OF))
-    return warehouse.gold(schemas.DIM_CUSTOMERS).read()
+    return customers.keep_customer_dimension(warehouse, *streams, AS_OF).drain()

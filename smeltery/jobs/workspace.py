@@ -1,7 +1,8 @@
 """What jobs work on: the layers at a location, and scratch warehouses and deliveries."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from smeltery.plans.silver import load_silver
 from smeltery.schemas import BRONZE, EXTRACT_LINES
 from smeltery.sources.archive import restore_delivery
 from smeltery.sources.extracts import Delivery
-from smeltery.sources.scratch import scratch_path
+from smeltery.sources.scratch import scratch_path, short_lived_folder
 from smeltery.sources.snapshot import read_snapshot, snapshot_path
 from smeltery.warehouse.layers import Layers, open_layers
 from smeltery.warehouse.store import Warehouse
@@ -43,9 +44,11 @@ def silver_warehouse(
     return warehouse
 
 
+@contextmanager
 def archived_delivery(
     spark: SparkSession, folder: str, tables: Sequence[str] = tuple(BRONZE)
-) -> Delivery:
-    """The CSV files that a snapshot has archived, restored to shared scratch storage."""
+) -> Iterator[Delivery]:
+    """The CSV files that a snapshot has archived, restored for the length of a block."""
     archive = read_snapshot(spark, folder, EXTRACT_LINES)
-    return restore_delivery(archive, scratch_path(spark, "delivery"), tables)
+    with short_lived_folder(spark) as scratch:
+        yield restore_delivery(archive, f"{scratch}/delivery", tables)

@@ -79,7 +79,9 @@ def _memberships(purchases: DataFrame, odds: DataFrame, columns: list[str]) -> D
 
 def _rankings(odds: DataFrame, columns: list[str]) -> DataFrame:
     """Every product's `score`, and its `place` as a struct of group and rank."""
-    scores = odds.select("product_key", F.posexplode(F.array(*columns)).alias("group", "score"))
+    # Single precision hides the last digits of a sum, which depend on the order of its terms.
+    stable = F.array(*columns).cast("array<float>").cast("array<double>")
+    scores = odds.select("product_key", F.posexplode(stable).alias("group", "score"))
     order = [F.desc("score"), F.asc("product_key")]
     ranked = running_totals(scores, order, {"rank": F.lit(1)}, ["group"])
     return ranked.select(F.struct("group", "rank").alias("place"), "product_key", "score")

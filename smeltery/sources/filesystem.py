@@ -5,6 +5,8 @@ credentials as Spark itself.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,15 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def short_lived_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Like `make_temporary_folder`, but the folder is removed as soon as the block ends."""
+        own_folder = self.make_temporary_folder(parent, prefix)
+        try:
+            yield own_folder
+        finally:
+            self._fs.delete(self._path(own_folder), True)
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._glob(pattern)]

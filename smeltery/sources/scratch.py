@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder for the length of a block, for bulky data that no result refers to."""
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).short_lived_folder(shared, "smeltery-")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage and read it back, which cuts its lineage.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.schemas import SNAPSHOT
+from smeltery.sources.arrivals import arriving_files
 
 
 def snapshot_path(folder: str, table: str) -> str:
@@ -19,4 +20,4 @@ def stream_snapshot(spark: SparkSession, folder: str, table: str, **options: obj
     """Read a table as a stream of its files, with options such as `maxBytesPerTrigger`."""
     # File streams take a folder or a glob, so a glob of one name also covers a single file.
     pattern = snapshot_path(folder, f"{{{table}}}")
-    return spark.readStream.schema(SNAPSHOT[table]).options(**options).parquet(pattern)
+    return arriving_files(spark, **options).schema(SNAPSHOT[table]).parquet(pattern)

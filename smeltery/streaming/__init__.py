@@ -1,4 +1,4 @@
-"""Continuous loads. Each takes streaming DataFrames and returns a writer that is ready to start.
+"""Continuous loads. Each takes streaming DataFrames and returns a load that is ready to start.
 
 Results do not depend on arrival order, batch sizes or restarts. No load uses a watermark: orders
 arrive months late and carry dates decades ahead, so any watermark would lose lines.

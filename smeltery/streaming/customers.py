@@ -10,7 +10,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from smeltery import schemas
 from smeltery.operators.joins import with_keys, without_keys
@@ -18,7 +17,7 @@ from smeltery.operators.shaping import stack, stamp_load_time
 from smeltery.schemas import CUSTOMERS, DATE, DEMOGRAPHICS, LOCATIONS, TEXT
 from smeltery.sources.partitioning import by_id_block
 from smeltery.sources.table import BatchId, Table
-from smeltery.streaming.sinks import for_each_batch
+from smeltery.streaming.sinks import ContinuousLoad
 from smeltery.warehouse import gold, silver
 from smeltery.warehouse.store import Warehouse
 from smeltery.warehouse.upsert import replace_keys
@@ -28,7 +27,7 @@ _ERP_RECORDS = schemas.schema_of(cid=TEXT, bdate=DATE, gen=TEXT, cntry=TEXT)
 
 def keep_latest_customers(
     warehouse: Warehouse, records: DataFrame, clock: Callable[[], dt.datetime]
-) -> DataStreamWriter:
+) -> ContinuousLoad:
     """Upsert CRM records into silver customers. An older record never replaces a newer one."""
     table, winners = warehouse.silver(CUSTOMERS), _winners_table(warehouse, "silver")
 
@@ -36,7 +35,7 @@ def keep_latest_customers(
         cleaned = silver.standardize_customers(_update_winners(winners, rows))
         replace_keys(table, "cst_id", stamp_load_time(cleaned, clock()))
 
-    return for_each_batch(records, table, load)
+    return ContinuousLoad(records, table, load)
 
 
 def keep_customer_dimension(
@@ -45,7 +44,7 @@ def keep_customer_dimension(
     demographics: DataFrame,
     locations: DataFrame,
     as_of: dt.date,
-) -> DataStreamWriter:
+) -> ContinuousLoad:
     """Upsert the customer dimension from independent streams of CRM and ERP records.
 
     ERP records are kept for customers who are yet to come. Each batch rebuilds the rows of the
@@ -74,7 +73,7 @@ def keep_customer_dimension(
 
     sources = {CUSTOMERS: records, DEMOGRAPHICS: demographics, LOCATIONS: locations}
     merged = stack(stream.select(F.struct("*").alias(name)) for name, stream in sources.items())
-    return for_each_batch(merged, table, load)
+    return ContinuousLoad(merged, table, load)
 
 
 def _winners_table(warehouse: Warehouse, owner: str) -> Table:

@@ -5,47 +5,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from smeltery import schemas
 from smeltery.operators.shaping import stamp_load_time
 from smeltery.plans.bronze import stage_lines
-from smeltery.quality.gate import FAULTS, flag_sales, monthly_fault_counts
+from smeltery.quality.gate import flag_sales, monthly_fault_counts
 from smeltery.reports.common import described_facts, line_count, revenue, units
-from smeltery.schemas import BIGINT, DATE, DOUBLE, SALES, TEXT, schema_of
+from smeltery.schemas import BRONZE, FACT_SALES, GOLD, SALES, TEXT, schema_of
+from smeltery.sources.arrivals import arriving_files
 from smeltery.sources.extracts import Delivery, read_extract
-from smeltery.sources.table import BatchId, Table
-from smeltery.streaming.sinks import appending_to, for_each_batch, mirroring_to
+from smeltery.sources.table import BatchId
+from smeltery.streaming.sinks import LARGE_STATE, ContinuousLoad, mirror_aggregate
 from smeltery.warehouse.gold import sales_lines
 from smeltery.warehouse.layers import StoredLayers
 from smeltery.warehouse.silver import clean_sales
 from smeltery.warehouse.store import Warehouse
 
-_LIVE_SCHEMAS = {
-    "fact_sales": StructType(
-        [*schemas.GOLD[schemas.FACT_SALES], *schema_of(country=TEXT, category=TEXT)]
-    ),
-    "daily_sales": schema_of(order_date=DATE, line_count=BIGINT, units=BIGINT, revenue=BIGINT),
-    "distinct_sales": schemas.BRONZE[SALES],
-    "fault_counts": schema_of(
-        order_month=DATE,
-        line_count=BIGINT,
-        **{f"{fault}_lines": BIGINT for fault in FAULTS},
-        faulty_lines=BIGINT,
-        fault_rate=DOUBLE,
-    ),
-}
-
-
-def live_table(warehouse: Warehouse, name: str) -> Table:
-    """One of the tables in the `live` area, which the streams of this module maintain."""
-    return warehouse.table("live", name, _LIVE_SCHEMAS[name])
+_DESCRIBED_FACTS = StructType([*GOLD[FACT_SALES], *schema_of(country=TEXT, category=TEXT)])
 
 
 def ingest_extracts(
     warehouse: Warehouse, delivery: Delivery, clock: Callable[[], dt.datetime], **options: object
-) -> DataStreamWriter:
+) -> ContinuousLoad:
     """Append each arriving sales file, once, to bronze and silver, and quarantine its bad lines.
 
     `clock` gives each batch's load time. `options`, such as `maxFilesPerTrigger`, go to the source.
@@ -60,46 +41,50 @@ def ingest_extracts(
         cleaned = stamp_load_time(clean_sales(bronze.read_folders(accepted.folders)), clock())
         silver.append(silver.stage(cleaned), batch)
 
-    reader = warehouse.spark.readStream.options(**options)
-    return for_each_batch(read_extract(reader, delivery.path(SALES), bronze.schema), silver, load)
+    reader = arriving_files(warehouse.spark, **options)
+    return ContinuousLoad(read_extract(reader, delivery.path(SALES), bronze.schema), silver, load)
 
 
-def append_facts(warehouse: Warehouse, raw_lines: DataFrame) -> DataStreamWriter:
+def append_facts(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousLoad:
     """Append cleaned lines to `live/fact_sales`, linked to the dimensions as they are by then."""
-    table, layers = live_table(warehouse, "fact_sales"), StoredLayers(warehouse)
+    table, layers = warehouse.table("live", FACT_SALES, _DESCRIBED_FACTS), StoredLayers(warehouse)
 
     def load(rows: DataFrame, batch: BatchId) -> None:
         lines = sales_lines(clean_sales(rows))
         facts = described_facts(lines, layers.dim_customers(), layers.dim_products())
         table.append(table.stage(facts), batch)
 
-    return for_each_batch(raw_lines, table, load)
+    return ContinuousLoad(raw_lines, table, load)
 
 
-def keep_daily_totals(warehouse: Warehouse, raw_lines: DataFrame) -> DataStreamWriter:
+def keep_daily_totals(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousLoad:
     """Keep `live/daily_sales` current. The state is one row per calendar day."""
     lines = sales_lines(clean_sales(raw_lines))
     totals = lines.groupBy("order_date").agg(line_count(), units(), revenue())
-    return mirroring_to(totals, live_table(warehouse, "daily_sales"))
+    return mirror_aggregate(totals, warehouse.table("live", "daily_sales", totals.schema))
 
 
-def keep_fault_counts(warehouse: Warehouse, raw_lines: DataFrame) -> DataStreamWriter:
+def keep_fault_counts(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousLoad:
     """Keep `live/fault_counts` current. The state is one row per calendar month."""
     counts = monthly_fault_counts(flag_sales(raw_lines))
-    return mirroring_to(counts, live_table(warehouse, "fault_counts"))
+    return mirror_aggregate(counts, warehouse.table("live", "fault_counts", counts.schema))
 
 
-def drop_resent_lines(warehouse: Warehouse, raw_lines: DataFrame) -> DataStreamWriter:
+def drop_resent_lines(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousLoad:
     """Append the first occurrence of each line to `live/distinct_sales`.
 
-    Every distinct line is remembered for good, so start this within `sinks.state_on_disk`. Unlike
-    `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one line does
-    not land on one task.
+    Every distinct line is remembered for good, on disk. Unlike `dropDuplicates`, an aggregate
+    merges copies before the shuffle, so a flood of one line does not land on one task.
     """
+    table = warehouse.table("live", "distinct_sales", BRONZE[SALES])
     new_lines = (
         raw_lines.withColumn("batch_time", F.current_timestamp())
         .groupBy(*raw_lines.columns)
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
         .where("first_seen = last_seen")
     )
-    return appending_to(new_lines, live_table(warehouse, "distinct_sales")).outputMode("update")
+
+    def load(rows: DataFrame, batch: BatchId) -> None:
+        table.append(table.stage(rows), batch)
+
+    return ContinuousLoad(new_lines, table, load, "update", LARGE_STATE)

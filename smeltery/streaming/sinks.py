@@ -1,66 +1,63 @@
 """Connecting streams to warehouse tables so that a restart loses and doubles nothing."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.session import session_settings
 from smeltery.sources.table import BatchId, Table
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    # Counting the rows of the state costs a read for every write.
+# Every state partition is saved after every batch, so a few groups should not have thousands.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# Spark's default state store lives on the executors' heap, which state without expiry outgrows.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def for_each_batch(
-    stream: DataFrame, target: Table, handle: Callable[[DataFrame, BatchId], object]
-) -> DataStreamWriter:
-    """A writer that passes each micro-batch to `handle` and keeps its progress beside `target`.
+@dataclass(frozen=True)
+class ContinuousLoad:
+    """A stream whose micro-batches `handle` applies to `table`, which also holds its progress.
 
-    After a stop, the last batch may be passed again, with the same rows and the same id.
+    After a stop, the last batch may be handled again, with the same rows and the same id.
+    `settings` apply to this query only.
     """
 
-    def identify(rows: DataFrame, number: int) -> None:
+    stream: DataFrame
+    table: Table
+    handle: Callable[[DataFrame, BatchId], object]
+    output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Start or resume the load, with a trigger such as `processingTime="5 minutes"`."""
+        self.table.create()
+        writer = (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.table.path}/checkpoint")
+            .foreachBatch(self._handle_batch)
+        )
+        with session_settings(self.stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def drain(self) -> DataFrame:
+        """Process all that has arrived since the last run, stop, and return the table's rows."""
+        self.start(availableNow=True).awaitTermination()
+        return self.table.read()
+
+    def _handle_batch(self, rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a stream started afresh is not taken for a replay.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, BatchId(query_id, number))
+        self.handle(rows, BatchId(query_id, number))
 
-    target.create()
-    checkpoint = f"{target.path}/checkpoint"
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(identify)
 
-
-def appending_to(stream: DataFrame, table: Table) -> DataStreamWriter:
-    """A writer that adds each micro-batch to the table exactly once."""
-    return for_each_batch(stream, table, lambda rows, batch: table.append(table.stage(rows), batch))
-
-
-def mirroring_to(aggregate: DataFrame, table: Table) -> DataStreamWriter:
-    """A writer that keeps the table equal to a streaming aggregate with few groups."""
-    writer = for_each_batch(aggregate, table, lambda rows, _: table.overwrite(rows))
-    return writer.outputMode("complete")
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep state in RocksDB, unless the session has chosen a state store.
-
-    Spark's default store lives on the executors' heap, which state that never expires outgrows.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the last run, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def mirror_aggregate(aggregate: DataFrame, table: Table) -> ContinuousLoad:
+    """A load that keeps the table equal to a streaming aggregate with few groups."""
+    return ContinuousLoad(
+        aggregate, table, lambda rows, _: table.overwrite(rows), "complete", SMALL_STATE
+    )

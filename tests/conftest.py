@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from smeltery.session import build_session
+from smeltery.session import build_session, session_settings
 from smeltery.warehouse.store import Warehouse
 from tests.hostile_data import hostile_tables
-from tests.support import session_settings, write_snapshot
+from tests.support import write_snapshot
 
 
 @pytest.fixture(scope="session")

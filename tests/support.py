@@ -1,7 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,21 +68,6 @@ def write_delivery(folder, ending="\n", **lines):
     return str(folder)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def duck(folder, *definitions):
     """A DuckDB connection with a snapshot's tables, and the named SQL definitions, as views."""
     connection = duckdb.connect()

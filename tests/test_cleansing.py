@@ -7,8 +7,9 @@ import pytest
 from smeltery import schemas
 from smeltery.operators import cleansing
 from smeltery.operators.shaping import conform, stamp_load_time
+from smeltery.session import session_settings
 from smeltery.warehouse import silver
-from tests.support import bag, frame, rows_of, sale, session_settings
+from tests.support import bag, frame, rows_of, sale
 
 DAY = dt.date.fromisoformat
 TIME = dt.datetime.fromisoformat

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from smeltery import schemas
+from smeltery.session import session_settings
 from smeltery.sources.archive import restore_delivery
 from smeltery.sources.extracts import read_extract
-from tests.support import bag, frame, session_settings
+from tests.support import bag, frame
 
 SCHEMA = schemas.schema_of(n=schemas.INT, text=schemas.TEXT, at=schemas.TIMESTAMP)
 

@@ -4,7 +4,8 @@ import pytest
 
 from smeltery.jobs.definitions import has_definition
 from smeltery.jobs.registry import all_jobs
-from tests.support import assert_matches_definition, session_settings
+from smeltery.session import session_settings
+from tests.support import assert_matches_definition
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import fits_broadcast, lookup, lookup_as_of, with_keys, without_keys
 from smeltery.operators.skew import find_hot_keys
-from tests.support import bag, frame, largest_partition_share, rows_of, session_settings
+from smeltery.session import session_settings
+from tests.support import bag, frame, largest_partition_share, rows_of
 
 
 def skewed_rows(spark, hot_key, count=60_000):

@@ -8,7 +8,7 @@ from smeltery import schemas
 from smeltery.jobs import checks, reports
 from smeltery.jobs.registry import all_jobs
 from smeltery.jobs.workspace import layers_at
-from tests.support import session_settings
+from smeltery.session import session_settings
 
 READING_JOBS = {
     name: job

@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the order, the batches and the crashes on the way."""
 
+import os
 import random
 from contextlib import contextmanager
 
@@ -14,7 +15,6 @@ from smeltery.sources.extracts import Delivery
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshot import stream_snapshot
 from smeltery.streaming import customers, sales
-from smeltery.streaming.sinks import drain, state_on_disk
 from tests.hostile_data import hostile_tables
 from tests.support import assert_matches_definition, bag, rows_of, write_parquet, write_snapshot
 
@@ -38,8 +38,16 @@ def crashing_after_a_commit(number=1):
             yield
 
 
+def backdate(path, days):
+    """A file that is moved in late keeps the time at which it was written."""
+    written = path.stat().st_mtime - days * 86_400
+    os.utime(path, (written, written))
+
+
 def deliver(inbox, table, wave, rows):
-    write_parquet(inbox / f"{table}.parquet" / f"{wave}.parquet", schemas.BRONZE[table], rows)
+    path = inbox / f"{table}.parquet" / f"{wave}.parquet"
+    write_parquet(path, schemas.BRONZE[table], rows)
+    backdate(path, days=100 * wave)
 
 
 def feed_in_waves(spark, inbox, tables, start):
@@ -51,36 +59,48 @@ def feed_in_waves(spark, inbox, tables, start):
         for table in tables:
             deliver(inbox, table, wave, rows[table][wave::WAVES])
         streams = [stream_snapshot(spark, inbox, table) for table in tables]
-        writer = start(*streams)
+        load = start(*streams)
+        load.table.create()
         with crashing_after_a_commit():
-            drain(writer)
-        drain(start(*streams))
+            load.drain()
+        stored = start(*streams).drain()
+    return stored
 
 
 @pytest.mark.parametrize(
-    ("load", "table", "definition"),
+    ("load", "definition"),
     [
-        (sales.append_facts, "fact_sales", "stream_fact_sales"),
-        (sales.keep_daily_totals, "daily_sales", "stream_daily_sales"),
-        (sales.keep_fault_counts, "fault_counts", "stream_quality_counts"),
-        (sales.drop_resent_lines, "distinct_sales", "stream_distinct_sales"),
+        (sales.append_facts, "stream_fact_sales"),
+        (sales.keep_daily_totals, "stream_daily_sales"),
+        (sales.keep_fault_counts, "stream_quality_counts"),
+        (sales.drop_resent_lines, "stream_distinct_sales"),
     ],
 )
-def test_sales_streams(spark, warehouse, hostile_data, tmp_path, load, table, definition):
+def test_sales_streams(spark, warehouse, hostile_data, tmp_path, load, definition):
     layers = layers_at(spark, hostile_data)
     warehouse.gold(schemas.DIM_CUSTOMERS).overwrite(layers.dim_customers())
     warehouse.gold(schemas.DIM_PRODUCTS).overwrite(layers.dim_products())
-    with state_on_disk(spark):
-        feed_in_waves(spark, tmp_path, [schemas.SALES], lambda lines: load(warehouse, lines))
-    assert_matches_definition(sales.live_table(warehouse, table).read(), hostile_data, definition)
+    stored = feed_in_waves(spark, tmp_path, [schemas.SALES], lambda lines: load(warehouse, lines))
+    assert_matches_definition(stored, hostile_data, definition)
+
+
+def test_state_settings_reach_the_query_but_not_the_session(spark, warehouse, hostile_data):
+    before, lines = spark.conf.getAll, stream_snapshot(spark, hostile_data, schemas.SALES)
+    loads = sales.keep_daily_totals(warehouse, lines), sales.drop_resent_lines(warehouse, lines)
+    queries = [load.start(availableNow=True) for load in loads]
+    assert spark.conf.getAll == before
+    for query in queries:
+        query.awaitTermination()
+    small, large = (query.lastProgress.stateOperators[0] for query in queries)
+    assert small.numShufflePartitions == 4
+    assert "rocksdbPutCount" in large.customMetrics
 
 
 def test_latest_customers(spark, warehouse, hostile_data, tmp_path):
     def start(records):
         return customers.keep_latest_customers(warehouse, records, lambda: FIRST_LOAD)
 
-    feed_in_waves(spark, tmp_path, [schemas.CUSTOMERS], start)
-    stored = warehouse.silver(schemas.CUSTOMERS).read()
+    stored = feed_in_waves(spark, tmp_path, [schemas.CUSTOMERS], start)
     assert_matches_definition(stored, hostile_data, "silver_customers")
 
 
@@ -88,8 +108,7 @@ def test_customer_dimension(spark, warehouse, hostile_data, tmp_path):
     def start(*streams):
         return customers.keep_customer_dimension(warehouse, *streams, AS_OF)
 
-    feed_in_waves(spark, tmp_path, schemas.CUSTOMER_SOURCES, start)
-    stored = warehouse.gold(schemas.DIM_CUSTOMERS).read()
+    stored = feed_in_waves(spark, tmp_path, schemas.CUSTOMER_SOURCES, start)
     assert_matches_definition(stored, hostile_data, "gold_dim_customers")
 
 
@@ -102,8 +121,8 @@ def test_customer_streams_carry_on_from_a_full_load(spark, hostile_data, tmp_pat
         deliver(inbox, table, 0, rows[table][1::2])
     streams = [stream_snapshot(spark, inbox, table) for table in loaded]
 
-    drain(customers.keep_latest_customers(warehouse, streams[0], lambda: FIRST_LOAD))
-    drain(customers.keep_customer_dimension(warehouse, *streams, AS_OF))
+    customers.keep_latest_customers(warehouse, streams[0], lambda: FIRST_LOAD).drain()
+    customers.keep_customer_dimension(warehouse, *streams, AS_OF).drain()
     layers = layers_at(spark, warehouse.root)
     assert_matches_definition(layers.silver(schemas.CUSTOMERS), hostile_data, "silver_customers")
     assert_matches_definition(layers.dim_customers(), hostile_data, "gold_dim_customers")
@@ -123,7 +142,7 @@ def test_erp_records_count_before_and_after_their_customer(spark, warehouse, tmp
         for table in schemas.CUSTOMER_SOURCES:
             deliver(tmp_path, table, wave, arrivals.get(table, []))
         streams = [stream_snapshot(spark, tmp_path, table) for table in schemas.CUSTOMER_SOURCES]
-        drain(customers.keep_customer_dimension(warehouse, *streams, AS_OF))
+        customers.keep_customer_dimension(warehouse, *streams, AS_OF).drain()
         assert rows_of(warehouse.gold(schemas.DIM_CUSTOMERS).read(), "country") == countries
 
 
@@ -137,11 +156,14 @@ def test_each_extract_file_is_loaded_once(warehouse, tmp_path):
         for copy in "ab":
             # One sound line and two made-up bad ones.
             text = f"header\nSO{wave},P1,1,20240110,0,0,,2,5\nbad\n\t\n"
-            (tmp_path / f"source_crm/sales_details_{wave}{copy}.csv").write_text(text)
-        writer = start()
+            path = tmp_path / f"source_crm/sales_details_{wave}{copy}.csv"
+            path.write_text(text)
+            backdate(path, days=100 * wave)
+        load = start()
+        load.table.create()
         with crashing_after_a_commit(number=wave + 1):
-            drain(writer)
-        drain(start())
+            load.drain()
+        start().drain()
 
     cleaned = warehouse.silver(schemas.SALES).read()
     assert bag(cleaned, "sls_ord_num", "sls_sales") == {(f"SO{n}", 10): 2 for n in range(WAVES)}
