@@ -4,6 +4,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -13,14 +14,15 @@ from smeltery.jobs.registry import all_jobs
 from smeltery.plans.bronze import DEFAULT_REJECT_LIMIT, load_bronze
 from smeltery.plans.full_load import QUALITY_REPORT, load_warehouse, store_quality_report
 from smeltery.plans.gold import load_gold
-from smeltery.plans.merges import merge_customers, merge_orders, merge_products
+from smeltery.plans.merges import merge_customers, merge_facts, merge_orders, merge_products
 from smeltery.plans.runner import LoadFailed, utc_now
 from smeltery.plans.silver import load_silver
 from smeltery.session import build_session
+from smeltery.sources.table import MissingTable
 from smeltery.warehouse.catalog import register_views
 from smeltery.warehouse.store import Warehouse
 
-LOAD_FAILED, CHECKS_FAILED = 1, 3
+COMMAND_FAILED, CHECKS_FAILED = 1, 3
 
 _MERGES = {
     "customers": (merge_customers, schemas.CUSTOMERS),
@@ -36,8 +38,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     try:
         return args.action(args) or 0
-    except LoadFailed:
-        return LOAD_FAILED
+    except (LoadFailed, MissingTable) as error:
+        print(f"smeltery: {error}", file=sys.stderr)
+        return COMMAND_FAILED
 
 
 def _init(args: argparse.Namespace) -> None:
@@ -66,10 +69,12 @@ def _gold(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge a later delivery, given as Parquet with the bronze columns, into silver."""
+    """Merge a later delivery, given as Parquet with the bronze columns, into the warehouse."""
     warehouse, (merge, table) = _warehouse(args), _MERGES[args.kind]
     delivery = warehouse.spark.read.schema(schemas.BRONZE[table]).parquet(args.delivery)
     merge(warehouse, delivery, utc_now())
+    if table == schemas.SALES and warehouse.gold(schemas.FACT_SALES).exists():
+        merge_facts(warehouse, delivery)
 
 
 def _check(args: argparse.Namespace) -> int:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery import schemas
 from smeltery.jobs import workspace
 from smeltery.jobs.settings import SECOND_LOAD
-from smeltery.plans.merges import merge_customers, merge_orders, merge_products
+from smeltery.plans.gold import load_gold
+from smeltery.plans.merges import merge_customers, merge_facts, merge_orders, merge_products
 from smeltery.plans.surrogate_keys import assign_customer_keys, customer_keys
 from smeltery.quality.reconciliation import customer_changes
 from smeltery.sources.snapshot import read_snapshot
@@ -38,6 +39,14 @@ def merge_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.silver(schemas.SALES).read()
 
 
+def merge_late_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge late and corrected orders into the stored fact table, without relinking other lines."""
+    warehouse = workspace.silver_warehouse(spark, folder, list(schemas.SILVER))
+    load_gold(warehouse)
+    merge_facts(warehouse, read_snapshot(spark, folder, schemas.LATE_SALES))
+    return warehouse.gold(schemas.FACT_SALES).read()
+
+
 def gold_customer_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Give gapless, lasting keys to the customers of the current and then the next extract."""
     warehouse = workspace.empty_warehouse(spark)

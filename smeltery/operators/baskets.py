@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.shaping import stack
+from smeltery.operators.shaping import sorted_sets, stack
 from smeltery.sources.scratch import materialize
 
 # A basket with more rows than this is wide, and is cut into blocks of about this size.
@@ -88,12 +88,12 @@ def _frequent_item_blocks(baskets: Baskets, min_support: int) -> DataFrame:
     counts = baskets.rows.groupBy("item").count()
     frequent = materialize(counts.where(F.col("count") >= min_support).select("item"))
     rows = lookup(baskets.rows, frequent, "item", "left_semi")
-    return materialize(
+    placed = (
         lookup(rows, baskets.wide, "basket", probe=baskets.rows)
         .fillna({"blocks": 1})
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
     )
+    return materialize(sorted_sets(placed, ["basket", "blocks", "block"], F.col("item"), "items"))
 
 
 def _count_pairs(blocks: DataFrame, min_support: int) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.logic import differs
 from smeltery.functions.numbers import total
-from smeltery.operators.shaping import stack
+from smeltery.operators.shaping import sorted_sets, stack
 from smeltery.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def cube_with_distinct_counts(
     summed = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums))
     footprints = [summed.select(F.array(cell).alias("_cells"), *sums)]
     for name, column in distinct.items():
-        values = rows.groupBy(column).agg(F.sort_array(F.collect_set(cell)).alias("_cells"))
+        values = sorted_sets(rows, [column], cell, "_cells")
         footprints.append(values.groupBy("_cells").agg(F.count(column).alias(name)))
 
     def at_level(finest: Column) -> Column:
@@ -40,7 +41,9 @@ def cube_with_distinct_counts(
     return (
         stack(footprints)
         .withColumn(level, F.explode(F.lit(list(range(2 ** len(dimensions))))))
-        .select("*", F.inline(F.array_distinct(F.transform("_cells", at_level))))
-        .groupBy(level, *dimensions)
+        .withColumn("_cells", F.sort_array(F.transform("_cells", at_level)))
+        .select("*", F.posexplode("_cells").alias("_index", "_cell"))
+        .where(differs(F.col("_cell"), F.get("_cells", F.col("_index") - 1)))
+        .groupBy(level, *(F.col("_cell")[name].alias(name) for name in dimensions))
         .agg(*(total(name).alias(name) for name in (*distinct, *sums)))
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +36,16 @@ def labelled(df: DataFrame, **labels: object) -> DataFrame:
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def sorted_sets(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each key with a sorted array of its distinct values, whose number the caller must bound.
+
+    Spark groups such arrays by sorting, and compares the first eight bytes of a key much faster
+    than the rest. Order numbers mostly agree on those, so a hash is put in front.
+    """
+    grouped = df.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return grouped.agg(F.sort_array(F.collect_set(value)).alias(name)).drop("_hash")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few known rows as a DataFrame. Passing them through Arrow starts no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -22,8 +22,8 @@ class TooManyRejects(ValueError):
 
     sql_state = "22000"
 
-    def __init__(self, files: int, limit: int):
-        super().__init__(f"{files} file(s) have more than {limit} rejected lines")
+    def __init__(self, files: int, limit: int, worst: str):
+        super().__init__(f"{files} file(s) have more than {limit} rejected lines; most: {worst}")
         self.files = files
 
 
@@ -74,5 +74,7 @@ def quarantined_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def _enforce_limit(rejects: DataFrame, limit: int) -> None:
-    if files := rejects.groupBy("source_file").count().where(F.col("count") > limit).count():
-        raise TooManyRejects(files, limit)
+    over_limit = rejects.groupBy("source_file").count().where(F.col("count") > limit)
+    files, worst = over_limit.agg(F.count("*"), F.max_by("source_file", "count")).first()
+    if files:
+        raise TooManyRejects(files, limit, worst)

@@ -13,7 +13,8 @@ from smeltery.operators.shaping import stamp_load_time
 from smeltery.operators.versions import compare_snapshots
 from smeltery.sources.scratch import materialize
 from smeltery.sources.table import BatchId
-from smeltery.warehouse import silver
+from smeltery.warehouse import gold, silver
+from smeltery.warehouse.layers import StoredLayers
 from smeltery.warehouse.store import Warehouse
 from smeltery.warehouse.upsert import replace_keys
 
@@ -44,6 +45,14 @@ def merge_orders(warehouse: Warehouse, delivery: DataFrame, loaded_at: dt.dateti
     replace_keys(warehouse.silver(schemas.SALES), "sls_ord_num", cleaned)
 
 
+def merge_facts(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Do to the fact table what `merge_orders` does to silver, instead of rebuilding it."""
+    layers = StoredLayers(warehouse)
+    sales = silver.clean_sales(drop_null_keys(delivery, ["sls_ord_num"]))
+    facts = materialize(gold.fact_sales(sales, layers.customer_ids(), layers.product_keys()))
+    replace_keys(warehouse.gold(schemas.FACT_SALES), "order_number", facts)
+
+
 def merge_products(warehouse: Warehouse, delivery: DataFrame, loaded_at: dt.datetime) -> None:
     """Upsert late raw product versions by id, and repair the validity periods they disturb.
 

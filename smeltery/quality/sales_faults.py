@@ -52,7 +52,7 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's exact median."""
     price, median = F.col("sls_price"), F.col("median_price")
     priced = drop_null_keys(sales, ["sls_prd_key"]).where(price > 0)
-    medians = exact_medians(priced, ["sls_prd_key"], "sls_price", "median_price")
+    medians = materialize(exact_medians(priced, ["sls_prd_key"], "sls_price", "median_price"))
     return (
         lookup(priced, medians, "sls_prd_key", "inner")
         .where((price > factor * median) | (factor * price < median))

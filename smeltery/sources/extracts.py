@@ -19,14 +19,14 @@ from smeltery.functions.text import non_empty
 
 Reader = DataFrameReader | DataStreamReader
 
-# Where the source systems put their files. An extract may come as several numbered files.
-DELIVERY_PATTERNS = {
-    schemas.CUSTOMERS: "source_crm/cust_info*.csv",
-    schemas.PRODUCTS: "source_crm/prd_info*.csv",
-    schemas.SALES: "source_crm/sales_details*.csv",
-    schemas.DEMOGRAPHICS: "source_erp/cust_az12*.csv",
-    schemas.LOCATIONS: "source_erp/loc_a101*.csv",
-    schemas.CATEGORIES: "source_erp/px_cat_g1v2*.csv",
+# Where the source systems put each table's extract, without the extension.
+EXTRACT_FILES = {
+    schemas.CUSTOMERS: "source_crm/cust_info",
+    schemas.PRODUCTS: "source_crm/prd_info",
+    schemas.SALES: "source_crm/sales_details",
+    schemas.DEMOGRAPHICS: "source_erp/cust_az12",
+    schemas.LOCATIONS: "source_erp/loc_a101",
+    schemas.CATEGORIES: "source_erp/px_cat_g1v2",
 }
 
 REJECT_SCHEMA = schemas.schema_of(
@@ -42,14 +42,18 @@ _FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 @dataclass(frozen=True)
 class Delivery:
-    """A folder of extract files, and the glob pattern that finds each table's files in it."""
+    """A folder of extracts, each in one or more numbered files that may be compressed.
+
+    `patterns` gives the glob pattern, within the folder, of tables whose files lie elsewhere.
+    """
 
     folder: str
-    patterns: Mapping[str, str] = field(default_factory=lambda: DELIVERY_PATTERNS)
+    patterns: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """The glob pattern for the files that feed a table."""
-        return f"{self.folder}/{self.patterns[table]}"
+        usual = EXTRACT_FILES[table] + "*.{csv,csv.gz,csv.bz2}"
+        return f"{self.folder}/{self.patterns.get(table, usual)}"
 
 
 def read_extract(reader: Reader, path: str, schema: StructType) -> DataFrame:

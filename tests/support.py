@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from smeltery.jobs.definitions import sql_definition
 from smeltery.operators.shaping import literal_rows
 from smeltery.schemas import BRONZE, SNAPSHOT
-from smeltery.sources.extracts import DELIVERY_PATTERNS
+from smeltery.sources.extracts import EXTRACT_FILES
 
 
 def frame(spark, schema, rows):
@@ -61,7 +61,7 @@ def write_snapshot(folder, **tables):
 def write_delivery(folder, ending="\n", **lines):
     """A folder of all six CSV extracts, each with a header and the given lines."""
     for name, schema in BRONZE.items():
-        path = Path(folder) / DELIVERY_PATTERNS[name].replace("*", "")
+        path = Path(folder) / f"{EXTRACT_FILES[name]}.csv"
         path.parent.mkdir(parents=True, exist_ok=True)
         text = "".join(line + ending for line in [",".join(schema.names), *lines.get(name, [])])
         path.write_bytes(text.encode())

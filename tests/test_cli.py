@@ -3,7 +3,7 @@
 import pytest
 
 from smeltery import schemas
-from smeltery.cli import CHECKS_FAILED, LOAD_FAILED, main
+from smeltery.cli import CHECKS_FAILED, COMMAND_FAILED, main
 from smeltery.jobs.registry import all_jobs
 from tests.support import rows_of, sale, write_delivery, write_parquet
 
@@ -23,11 +23,11 @@ def test_load_check_merge_and_report(spark, tmp_path, capsys):
     write_parquet(late, schemas.BRONZE[schemas.SALES], [sale("SO2", day=20240201, quantity=0)])
     assert main(["merge", root, "orders", late]) == 0
     assert main(["check", root]) == CHECKS_FAILED
-    assert main(["gold", root]) == 0
 
     capsys.readouterr()
     assert main(["sql", root, "select max(order_number) from gold.fact_sales"]) == 0
     assert "SO2" in capsys.readouterr().out
+    assert main(["gold", root]) == 0
     assert main(["unused", root]) == 0
     assert "gold/fact_sales/data" in capsys.readouterr().out
 
@@ -38,7 +38,9 @@ def test_load_check_merge_and_report(spark, tmp_path, capsys):
 def test_a_failed_load_shows_in_the_exit_status_and_the_log(tmp_path, capsys):
     root = str(tmp_path / "warehouse")
     assert main(["init", root]) == 0
-    assert main(["bronze", root, str(tmp_path / "nothing"), "--reject-limit=none"]) == LOAD_FAILED
+    assert main(["bronze", root, str(tmp_path / "none"), "--reject-limit=none"]) == COMMAND_FAILED
+    assert main(["run", "sales_cube", root]) == COMMAND_FAILED
+    assert "gold/dim_customers" in capsys.readouterr().err
     assert main(["audit", root]) == 0
     assert "PATH_NOT_FOUND" in capsys.readouterr().out
 

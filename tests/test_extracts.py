@@ -1,6 +1,8 @@
 """Reading CSV extracts. The damaged lines are made up for the tests."""
 
+import bz2
 import datetime as dt
+import gzip
 from collections import Counter
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from smeltery import schemas
 from smeltery.session import session_settings
 from smeltery.sources.archive import restore_delivery
-from smeltery.sources.extracts import read_extract
+from smeltery.sources.extracts import Delivery, read_extract
 from tests.support import bag, frame
 
 SCHEMA = schemas.schema_of(n=schemas.INT, text=schemas.TEXT, at=schemas.TIMESTAMP)
@@ -55,6 +57,17 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
         assert bag(lines, "n") == Counter((n,) for n in range(1, 2000))
 
 
+def test_an_extract_may_come_in_several_compressed_files(spark, tmp_path):
+    (tmp_path / "source_erp").mkdir()
+    openers = {".csv": open, "_2.csv.gz": gzip.open, "_3.csv.bz2": bz2.open, "_4.csv.tmp": open}
+    for number, (ending, opener) in enumerate(openers.items(), start=1):
+        with opener(tmp_path / f"source_erp/loc_a101{ending}", "wt") as file:
+            file.write(f"CID,CNTRY\n{number},DE\n")
+    path = Delivery(str(tmp_path)).path(schemas.LOCATIONS)
+    lines = read_extract(spark.read, path, schemas.BRONZE[schemas.LOCATIONS])
+    assert bag(lines, "cid") == Counter(zip("123"))
+
+
 def test_columns_may_have_any_name(spark, tmp_path):
     (tmp_path / "extract.csv").write_text("header\na,b,c\n")
     schema = schemas.schema_of(line=schemas.TEXT, file=schemas.TEXT, fields=schemas.TEXT)

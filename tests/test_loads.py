@@ -67,7 +67,7 @@ def test_the_reject_limit_counts_per_file_and_protects_stored_rows(warehouse, tm
     (tmp_path / "a/source_crm/prd_info_2.csv").write_text("header\n" + "bad\n" * 10)
     assert load_bronze(warehouse, source, tables=tables)[-1].rows_rejected == 20
 
-    with pytest.raises(LoadFailed) as failure:
+    with pytest.raises(LoadFailed, match="b/source_crm/prd_info.csv") as failure:
         load_bronze(warehouse, write_delivery(tmp_path / "b", crm_prd_info=["worse"] * 11))
     assert isinstance(failure.value.__cause__, TooManyRejects)
     assert [warehouse.bronze(name).read().count() for name in tables] == [0, 1, 2]
