@@ -3,6 +3,9 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A backlog is worked off in batches of this size, so that a stop loses only so much progress.
+_BATCH_BYTES = 256 * 2**30
+
 
 def arriving_files(spark: SparkSession, **options: object) -> DataStreamReader:
     """A stream reader that takes every new file, with options such as `maxBytesPerTrigger`.
@@ -10,4 +13,6 @@ def arriving_files(spark: SparkSession, **options: object) -> DataStreamReader:
     By default Spark silently skips files written over a week before the newest one it has seen,
     which would lose a late delivery that kept its modification time.
     """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", _BATCH_BYTES)
     return spark.readStream.option("maxFileAge", "36500d").options(**options)

@@ -64,16 +64,15 @@ def read_extract(reader: Reader, path: str, schema: StructType) -> DataFrame:
     applies of 'field_count', 'bad_value' and 'too_long'. Headers and blank lines give no row.
     """
     line, fields = F.col("line_text"), F.col("_fields")
-    typed = {
-        column.name: parse_strictly(non_empty(F.get(fields, position)), column.dataType)
-        for position, column in enumerate(schema)
-    }
+    texts = {name: non_empty(F.get(fields, i)) for i, name in enumerate(schema.names)}
+    typed = {column.name: parse_strictly(F.col(column.name), column.dataType) for column in schema}
     rejected = F.col("reason").isNotNull()
     return (
         _read_lines(reader.schema("line_text string"), path)
         .withColumn("line_text", _without_final_return(line))
         .where(F.trim(line) != "")
         .withColumn("_fields", F.split(line, ","))
+        .withColumns(texts)
         .withColumns(typed)
         .withColumn("reason", _reason(fields, schema))
         .select(

@@ -9,6 +9,8 @@ from smeltery.jobs import checks, reports
 from smeltery.jobs.registry import all_jobs
 from smeltery.jobs.workspace import layers_at
 from smeltery.session import session_settings
+from smeltery.sources.extracts import Delivery, read_extract
+from tests.support import write_delivery
 
 READING_JOBS = {
     name: job
@@ -19,6 +21,10 @@ READING_JOBS = {
 LARGEST_COMPILED_METHOD = 8000
 
 
+def largest_method(code):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(df, mode="simple"):
@@ -35,8 +41,14 @@ def test_jobs_stay_in_compiled_code_and_never_pair_all_rows(spark, hostile_data,
         result = READING_JOBS[name](spark, hostile_data)
         plan, code = plan_of(result), plan_of(result, "codegen")
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)
-    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))
-    assert max(method_sizes) < LARGEST_COMPILED_METHOD
+    assert largest_method(code) < LARGEST_COMPILED_METHOD
+
+
+def test_parsing_the_widest_extract_stays_in_compiled_code(spark, tmp_path, plan_of):
+    path = Delivery(write_delivery(tmp_path)).path(schemas.SALES)
+    lines = read_extract(spark.read, path, schemas.BRONZE[schemas.SALES])
+    assert "Exchange" not in plan_of(lines)
+    assert largest_method(plan_of(lines, "codegen")) < LARGEST_COMPILED_METHOD
 
 
 @pytest.mark.parametrize(
@@ -58,6 +70,13 @@ def test_reports_read_only_the_columns_they_use(spark, sample_data, plan_of):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<sls_cust_id:bigint,sls_order_dt:int>"]
 
 
+def test_salting_does_not_widen_the_scan(spark, sample_data, plan_of, as_on_a_cluster):
+    plan = plan_of(reports.shipping_performance(spark, sample_data), "formatted")
+    assert "_salt" in plan
+    (sales_columns,) = re.findall("ReadSchema: struct<(sls_.*)>", plan)
+    assert sales_columns == "sls_cust_id:bigint,sls_order_dt:int,sls_ship_dt:int,sls_due_dt:int"
+
+
 def test_the_raw_date_check_is_pushed_down_to_the_scan(spark, sample_data, plan_of):
     plan = plan_of(checks.check_raw_due_dates(spark, sample_data), "formatted")
     assert "LessThan(sls_due_dt,19000101)" in plan

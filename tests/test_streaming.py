@@ -84,6 +84,16 @@ def test_sales_streams(spark, warehouse, hostile_data, tmp_path, load, definitio
     assert_matches_definition(stored, hostile_data, definition)
 
 
+def test_a_backlog_is_drained_in_several_batches(spark, warehouse, hostile_data, tmp_path):
+    rows = hostile_tables()[schemas.SALES]
+    for part in range(5):
+        deliver(tmp_path, schemas.SALES, part, rows[part::5])
+    lines = stream_snapshot(spark, tmp_path, schemas.SALES, maxBytesPerTrigger=1)
+    load = sales.drop_resent_lines(warehouse, lines)
+    assert_matches_definition(load.drain(), hostile_data, "stream_distinct_sales")
+    assert len(load.table.folders()) == 5
+
+
 def test_state_settings_reach_the_query_but_not_the_session(spark, warehouse, hostile_data):
     before, lines = spark.conf.getAll, stream_snapshot(spark, hostile_data, schemas.SALES)
     loads = sales.keep_daily_totals(warehouse, lines), sales.drop_resent_lines(warehouse, lines)
