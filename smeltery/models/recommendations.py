@@ -59,7 +59,8 @@ def _product_odds(purchases: DataFrame, memberships: DataFrame, columns: list[st
         F.sum("weight").alias("overall"), *(F.expr(f"sum(weight * {c}) as {c}") for c in columns)
     )
     seen = Observation()
-    counts = materialize(counts.observe(seen, *(total(c).alias(c) for c in counts.columns[1:])))
+    observed = counts.observe(seen, *(total(name).alias(name) for name in ["overall", *columns]))
+    counts = materialize(observed.withColumns({c: F.col(c).cast("float") for c in columns}))
     share = {name: F.col(name) / max(mass, 1e-9) for name, mass in seen.get.items()}
     popularity = _POPULARITY_SHARE * share["overall"]
     blended = {name: (1 - _POPULARITY_SHARE) * share[name] + popularity for name in columns}
@@ -68,7 +69,7 @@ def _product_odds(purchases: DataFrame, memberships: DataFrame, columns: list[st
 
 def _memberships(purchases: DataFrame, odds: DataFrame, columns: list[str]) -> DataFrame:
     """The chance that each customer belongs to each group, given what they bought."""
-    log_odds = odds.withColumns({name: F.log(name) for name in columns})
+    log_odds = odds.withColumns({name: F.log(name).cast("float") for name in columns})
     evidence = (
         lookup(purchases, log_odds, "product_key", "inner")
         .groupBy("customer_id")
