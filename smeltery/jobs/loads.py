@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.functions.numbers import total
 from smeltery.functions.text import UNKNOWN
 from smeltery.jobs import workspace
 from smeltery.jobs.settings import AS_OF, FIRST_LOAD, SECOND_LOAD, THIRD_LOAD
@@ -19,6 +18,7 @@ from smeltery.plans.runner import LoadFailed
 from smeltery.plans.silver import load_silver
 from smeltery.quality.gate import gate_sales, quarantined_sales
 from smeltery.quality.profiling import row_counts
+from smeltery.reports.common import revenue
 from smeltery.reports.sales import monthly_breakdown
 from smeltery.schemas import BIGINT, INT, TEXT, schema_of
 from smeltery.sources.snapshot import read_snapshot, snapshot_path
@@ -193,12 +193,15 @@ def gold_load(spark: SparkSession, folder: str) -> DataFrame:
     }
 
     def summary(name: str) -> DataFrame:
-        figures = [F.count("*").alias("row_count"), F.count_if(incomplete[name]).alias("gaps")]
+        figures = [
+            F.count("*").alias("row_count"),
+            F.count_if(incomplete[name]).alias("incomplete_rows"),
+        ]
         if name == schemas.FACT_SALES:
-            figures.append(total("sales_amount").alias("revenue"))
+            figures.append(revenue())
         return labelled(warehouse.gold(name).read().agg(*figures), table_name=name)
 
-    return stack(map(summary, schemas.GOLD)).withColumnRenamed("gaps", "incomplete_rows")
+    return stack(map(summary, schemas.GOLD))
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

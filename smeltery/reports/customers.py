@@ -59,12 +59,12 @@ def rfm_scores(lines: DataFrame, as_of: dt.date) -> DataFrame:
     values = buyers.unpivot([], [m.alias(name) for name, m in merits.items()], "measure", "merit")
     counts = values.groupBy("measure", "merit").count()
     ranked = running_totals(counts, [F.col("merit")], {"buyers": F.col("count")}, ["measure"])
-    step = F.expr(f"{_TOP_SCORE} * (buyers - count) div buyers_total").alias("step")
-    thresholds = ranked.groupBy("measure", step).agg(F.min("merit").alias("lowest")).collect()
+    value_score = F.expr(f"1 + {_TOP_SCORE} * (buyers - count) div buyers_total")
+    thresholds = ranked.groupBy("measure", value_score).agg(F.min("merit")).collect()
 
     scores = dict.fromkeys(merits, F.lit(1))
-    for measure, step, lowest in sorted(thresholds):
-        scores[measure] = F.when(merits[measure] >= lowest, step + 1).otherwise(scores[measure])
+    for measure, score, lowest in sorted(thresholds):
+        scores[measure] = F.when(merits[measure] >= lowest, score).otherwise(scores[measure])
     return buyers.withColumns(scores)
 
 

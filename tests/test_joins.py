@@ -42,8 +42,10 @@ def test_a_salted_join_survives_the_loss_of_half_its_shuffle_output(spark, as_on
     first_shuffle = spark._jsc.sc().newShuffleId()
     joined = lookup(skewed_rows(spark, 7).repartition(6), dimension(spark), "key")
     complete = Counter(joined.collect())
-    shuffles = range(first_shuffle, spark._jsc.sc().newShuffleId())
-    for shuffle in filter(tracker.containsShuffle, shuffles):
+    issued = range(first_shuffle, spark._jsc.sc().newShuffleId())
+    shuffles = list(filter(tracker.containsShuffle, issued))
+    assert len(shuffles) >= 3
+    for shuffle in shuffles:
         for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
             tracker.unregisterMapOutput(shuffle, task, executor)
     assert Counter(joined.collect()) == complete
