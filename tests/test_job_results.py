@@ -1,31 +1,45 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from smeltery.jobs.definitions import has_definition
 from smeltery.jobs.registry import all_jobs
-from smeltery.session import session_settings
 from tests.support import assert_matches_definition
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
+CASES = [
+    *(("sample_data", name) for name in DEFINED),
+    *(("hostile_data", name) for name in DEFINED),
+    *(("empty_data", name) for name in JOBS),
+]
+
+
+def check_job(spark, folder, name, allow_broadcasts):
+    session = spark.newSession()
+    if not allow_broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = JOBS[name](session, folder)
+    if has_definition(name):
+        assert_matches_definition(result, folder, name)
+    else:
+        assert result.isEmpty()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_realistic_data_without_broadcasts(spark, sample_data, name):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_definition(JOBS[name](spark, sample_data), sample_data, name)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_hostile_data(spark, hostile_data, name):
-    assert_matches_definition(JOBS[name](spark, hostile_data), hostile_data, name)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, run side by side: on small data a job mostly waits for planning."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, futures = ThreadPoolExecutor(max_workers=4), {}
+    for data, name in (item.callspec.params["case"] for item in selected):
+        folder = request.getfixturevalue(data)
+        futures[data, name] = pool.submit(check_job, spark, folder, name, data != "sample_data")
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    if has_definition(name):
-        assert_matches_definition(result, empty_data, name)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_result(outcomes, case):
+    outcomes[case].result()
