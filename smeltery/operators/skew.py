@@ -10,6 +10,7 @@ SALT = "_salt"
 # Keys beyond the most frequent thousand each hold under 0.1% of the rows.
 _MAX_HOT_KEYS = 1000
 _PROBE_FRACTION = 0.01
+# Fewer hits than this stand for too few rows to be worth spreading.
 _MIN_PROBE_HITS = 20
 
 
