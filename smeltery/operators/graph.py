@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.shaping import stack
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, release
 
 
 def links_by_shared_values(df: DataFrame, node: str, values: Sequence[Column]) -> DataFrame:
@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     current = materialize(_downward(edges.select(F.greatest(*ends), F.least(*ends))))
     while not _is_forest_of_stars(current):
-        current = materialize(_small_star(materialize(_large_star(current))))
+        previous, halfway = current, materialize(_large_star(current))
+        current = materialize(_small_star(halfway))
+        release(previous, halfway)
     return current.toDF("node", "root")
 
 

@@ -5,8 +5,6 @@ credentials as Spark itself.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,22 +28,6 @@ class FileSystem:
         """Create the folder and any missing parents."""
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a new, uniquely named folder that is removed when the application exits."""
-        path = f"{parent}/{prefix}{uuid.uuid4().hex}"
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-        return path
-
-    @contextmanager
-    def short_lived_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """Like `make_temporary_folder`, but the folder is removed as soon as the block ends."""
-        own_folder = self.make_temporary_folder(parent, prefix)
-        try:
-            yield own_folder
-        finally:
-            self._fs.delete(self._path(own_folder), True)
-
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._glob(pattern)]
@@ -64,12 +46,16 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, as `create_file` does."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, contents: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if the path is taken."""
         folder, _, name = path.rpartition("/")
         draft = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
@@ -77,3 +63,27 @@ class FileSystem:
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when the application exits, or earlier.
+
+    As a context manager it gives its path, and is removed as soon as the block ends.
+    """
+
+    def __init__(self, files: FileSystem, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._fs, self._own_folder = files._fs, files._path(self.path)
+        self._fs.mkdirs(self._own_folder)
+        self._fs.deleteOnExit(self._own_folder)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._own_folder, True)
+        self._fs.cancelDeleteOnExit(self._own_folder)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()

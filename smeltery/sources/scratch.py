@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.sources.filesystem import FileSystem
+from smeltery.sources.filesystem import FileSystem, TemporaryFolder
 
 _own_folders: dict[str, str] = {}
+_step_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +28,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own part of the shared folder, kept until it exits."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = FileSystem(spark, shared).make_temporary_folder(shared, "smeltery-")
+        _own_folders[shared] = short_lived_folder(spark).path
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+def short_lived_folder(spark: SparkSession) -> TemporaryFolder:
     """A new shared folder for the length of a block, for bulky data that no result refers to."""
     shared = shared_folder(spark)
-    return FileSystem(spark, shared).short_lived_folder(shared, "smeltery-")
+    return TemporaryFolder(FileSystem(spark, shared), shared, "smeltery-")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,6 +43,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Being Parquet, the result has a known size for join planning, and is pruned when read.
     """
-    path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = short_lived_folder(df.sparkSession)
+    df.write.parquet(f"{folder.path}/step")
+    step = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/step")
+    _step_folders[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again.
+
+    Other frames are left alone, and steps that are never released go when the application exits.
+    """
+    for step in steps:
+        if step in _step_folders:
+            _step_folders.pop(step).remove()
