@@ -49,11 +49,11 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.15
-    max_word_distance: float = 0.25
+    max_char_distance: float = 0.12
+    max_word_distance: float = 0.2
     min_words_for_chars: int = 10
     min_words_for_words: int = 50
-    chance: float = 4.0
+    chance: float = 3.0
 
 
 def judge_quality(
@@ -93,14 +93,17 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.abs(_total(terms, 0.0)) / 2)
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    texts = texts_of(docs, F.coalesce("lang", F.lit("")).alias("lang"))
-    return texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_WORD), 0))
+def _texts_by_language(docs: DataFrame) -> DataFrame:
+    return texts_of(docs, F.coalesce("lang", F.lit("")).alias("lang"))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(_WORD), 0)
 
 
 def _common_words(docs: DataFrame) -> DataFrame:
     """The words that occur in the most documents of each language, as they are written."""
-    uses = _with_words(docs).select("lang", F.explode(F.array_distinct("tokens")).alias("word"))
+    uses = _texts_by_language(docs).select("lang", F.explode(F.array_distinct(_words())).alias("word"))
     counts = uses.groupBy("lang", "word").count()
     top = top_per_key(counts, ["lang"], [F.desc("count"), F.col("word")], _COMMON_WORDS, "rank")
     return store(top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common")))
@@ -123,11 +126,8 @@ def _profiles(docs: DataFrame, common: DataFrame, limits: Limits) -> DataFrame:
     )
     n_words, repeats = F.col("n_words"), 100 * F.col("n_repeat_words")
     return (
-        _with_words(docs)
-        .drop("tokens")
-        .transform(lookup, common, "lang")
-        .withColumn("tokens", F.regexp_extract_all("text", F.lit(_WORD), 0))
-        .withColumn("hashes", F.transform("tokens", lambda word: F.xxhash64(word)))
+        lookup(_texts_by_language(docs), common, "lang")
+        .withColumn("hashes", F.transform(_words(), lambda word: F.xxhash64(word)))
         .withColumns({"chars": _class_counts(F.col("text")), "uses": F.array(*uses)})
         .withColumns({name: count.cast("long") for name, count in zip(BASE_COLUMNS, counts)})
         .select(
