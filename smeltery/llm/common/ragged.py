@@ -34,6 +34,11 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of non-negative 31-bit keys in sorted order, ascending among equal keys."""
+    return np.sort(keys << 32 | np.arange(len(keys))) & (2**32 - 1)
+
+
 def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -16,6 +16,8 @@ from smeltery.llm.common.documents import read_table
 from smeltery.llm.dedup.lines import apply_bitmaps, keep_bitmaps
 from smeltery.llm.dedup.near_duplicates import near_duplicate_classes
 from smeltery.llm.leakage.decontamination import flag_contaminated
+from smeltery.llm.ngrams.scoring import score_documents
+from smeltery.llm.ngrams.training import train_language_model
 from smeltery.llm.quality.classifier import classify_quality
 from smeltery.llm.quality.rules import judge_quality
 from smeltery.llm.tokens.bpe import decode_documents, encode_documents
@@ -95,6 +97,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, and score all of them with it."""
+    docs, model = read_table(spark, folder), scratch_path(spark, "ngrams")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    train_language_model(docs.where(~held_out), model)
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page, and its length."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
