@@ -2,35 +2,23 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import texts_of, whole_text
-from smeltery.llm.common.tasks import (
-    Batches,
-    Columns,
-    map_batches,
-    map_texts,
-    pieces,
-    ship_library,
-    store,
-)
+from smeltery.llm.common.tasks import Batches, Columns, map_groups, map_texts, pieces, ship_library
 from smeltery.llm.quality.features import MEASURES, Wording
 from smeltery.llm.quality.weak_labels import LabelModel, fit_label_model, heuristic_labellers
-from smeltery.sources.scratch import release
 
 _MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
-_TRAINING_TASKS = 6
-_PENALTY = 1e-4
-_MAX_ITERATIONS = 30
+_DOCS_PER_FIT = 2500
+_PENALTY, _ITERATIONS = 3e-5, 150
+# One over the greatest curvature that the loss can have with features of this size.
+_STEP = 1.0
 
 
 @dataclass(frozen=True)
@@ -69,21 +57,36 @@ def train_quality_model(
 
     The accuracies of the `labellers`, by default `heuristic_labellers`, are estimated from all
     rows. The linear model is then fitted to the posterior labels of about `training_docs` rows,
-    picked by a hash of their id and text. Of copies among those only one is used. From no rows
-    comes a model that scores every text with words 0.5.
+    picked by a hash of their id and text; of copies among those only one is used. Tasks fit a few
+    thousand each, and their weights are averaged. From no rows comes a model that scores every
+    text with words 0.5.
     """
     labellers, texts = labellers or heuristic_labellers(), texts_of(docs)
     measured = map_texts(texts.select("text"), _measure, _MEASURE_COLUMNS)
     labels = fit_label_model(measured, labellers)
 
-    picked = F.pmod(F.xxhash64("doc_id", "text"), max(texts.count(), 1)) < training_docs
-    sample = texts.where(picked).select("text").distinct().repartition(_TRAINING_TASKS)
-    schema = StructType.fromDDL(_MEASURE_COLUMNS).add("features", VectorUDT())
-    described = map_batches(sample, partial(_describe, buckets=buckets), schema).where(F.col("n_words") > 0)
-    examples = store(described.select("features", labels.posterior(labellers).alias("good")))
-    weights, intercept = (np.zeros(buckets), 0.0) if examples.isEmpty() else _fit(examples)
-    release(examples)
-    return QualityModel(weights, intercept, labels)
+    def describe(texts: pa.Array) -> Columns:
+        wording = Wording(texts)
+        *vectors, offsets = wording.features(buckets)
+        return [*wording.measures(), *(ragged.to_lists(part, offsets) for part in vectors)]
+
+    def fit(batches: Batches) -> Iterator[Columns]:
+        yield np.arange(buckets + 1), _fit(pa.concat_batches(list(batches)), buckets)
+
+    n_docs = max(texts.count(), 1)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), n_docs) < training_docs)
+    share = F.pmod(F.xxhash64("text"), -(-min(n_docs, training_docs) // _DOCS_PER_FIT))
+    examples = map_texts(
+        sample.select(share.alias("share"), "text").distinct(),
+        describe,
+        f"{_MEASURE_COLUMNS}, buckets array<int>, values array<double>",
+    )
+    labelled = examples.where(F.col("n_words") > 0).withColumn("good", labels.posterior(labellers))
+    fits = map_groups(labelled, "share", fit, "bucket long, weight double")
+    places, means = fits.groupBy("bucket").avg("weight").toArrow().columns
+    weights = np.zeros(buckets + 1)
+    weights[places.to_numpy()] = means.to_numpy()
+    return QualityModel(weights[:-1], float(weights[-1]), labels)
 
 
 def classify_quality(
@@ -110,28 +113,17 @@ def _measure(texts: pa.Array) -> Columns:
     return Wording(texts).measures()
 
 
-def _describe(batches: Batches, buckets: int) -> Iterator[Columns]:
-    """The measures of each text, and its features in the layout of a sparse Spark ML vector."""
-    for piece in pieces(batches):
-        wording = Wording(piece["text"])
-        indices, values, offsets = wording.features(buckets)
-        vector = {
-            "type": np.zeros(len(piece), np.int8),
-            "size": np.full(len(piece), buckets, np.int32),
-            "indices": ragged.to_lists(indices, offsets),
-            "values": ragged.to_lists(values, offsets),
-        }
-        yield [*wording.measures(), pa.record_batch(vector).to_struct_array()]
-
-
-def _fit(examples: DataFrame) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: each example counts as bad and as good, by its odds."""
-    both = F.posexplode(F.array(1 - F.col("good"), F.col("good"))).alias("label", "weight")
-    fitted = LogisticRegression(
-        weightCol="weight",
-        family="binomial",
-        regParam=_PENALTY,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-    ).fit(examples.coalesce(_TRAINING_TASKS).select("features", both))
-    return fitted.coefficients.toArray(), fitted.intercept
+def _fit(examples: pa.RecordBatch, buckets: int) -> np.ndarray:
+    """Logistic regression on soft labels by accelerated gradient descent. The intercept is last."""
+    columns, offsets = ragged.from_lists(examples["buckets"])
+    columns, values = columns.astype(np.intp), examples["values"].flatten().to_numpy()
+    good, sizes = examples["good"].to_numpy(), np.diff(offsets)
+    weights = ahead = np.zeros(buckets + 1)
+    for step in range(_ITERATIONS):
+        margins = ahead[-1] + ragged.sums(ahead[columns] * values, offsets)
+        errors = (1 / (1 + np.exp(-margins)) - good) / len(good)
+        slopes = np.bincount(columns, np.repeat(errors, sizes) * values, buckets)
+        gradient = np.append(slopes + _PENALTY * ahead[:-1], errors.sum())
+        earlier, weights = weights, ahead - _STEP * gradient
+        ahead = weights + step / (step + 3) * (weights - earlier)
+    return weights
