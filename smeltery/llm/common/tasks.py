@@ -26,6 +26,7 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Working arrays take some tens of times the size of their text.
 PIECE_BYTES = 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_applications: set[str] = set()
 
 
@@ -54,6 +55,9 @@ def map_batches(
     def typed(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        # Workers are reused, and an idle one should not sit on the memory of its last task.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     ship_library(df.sparkSession)
     return df.mapInArrow(typed, parsed)
@@ -90,11 +94,12 @@ def map_groups(
     return map_batches(df.repartition(key).sortWithinPartitions(key), mapped, schema)
 
 
-def pieces(batches: Batches, piece_bytes: int = PIECE_BYTES, column: str = "text") -> Batches:
-    """The same rows in batches that hold at most `piece_bytes` of a column, plus one value."""
+def pieces(batches: Batches, size: int = PIECE_BYTES, column: str = "text") -> Batches:
+    """The same rows in batches with at most `size` bytes or elements of a column, plus one row."""
     for batch in batches:
-        before = ragged.offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for start, end in pairwise(ragged.runs(before // piece_bytes)):
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        before = ragged.offsets_of(length(batch[column]).fill_null(0).to_numpy())[:-1]
+        for start, end in pairwise(ragged.runs(before // size)):
             yield batch.slice(start, end - start)
 
 
@@ -110,7 +115,7 @@ def groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block whose writes give up their shuffle files when done, not when the JVM tidies up."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def store(df: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import texts_of
-from smeltery.llm.common.tasks import Batches, Columns, map_batches, map_texts
-from smeltery.llm.tokens.pretokens import SHARED_BYTES, split_texts
+from smeltery.llm.common.tasks import Batches, Columns, map_batches, map_texts, pieces
+from smeltery.llm.tokens.pretokens import split_texts
 from smeltery.llm.tokens.vocabulary import Vocabulary, load_vocabulary
 
-_REMEMBERED_SEAMS = 2**18
+# Texts of this size share one trie.
+_TRIE_BYTES = 2**23
+_REMEMBERED_SEAMS = 2**17
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     def encode(texts: pa.Array) -> Columns:
         return [encode_texts(texts, shared.value)]
 
-    return map_texts(texts_of(docs), encode, "ids array<int>", SHARED_BYTES)
+    return map_texts(texts_of(docs), encode, "ids array<int>", _TRIE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -50,8 +52,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     shared = encoded.sparkSession.sparkContext.broadcast(meanings)
 
     def decode(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            yield [*batch.columns, _decode(batch["ids"], shared.value)]
+        for piece in pieces(batches, column="ids"):
+            yield [*piece.columns, _decode(piece["ids"], shared.value)]
 
     typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return map_batches(typed, decode, "doc_id long, ids array<int>, text string")
