@@ -1,7 +1,7 @@
 """Finding the article in a web page by scoring its element tree.
 
 Each paragraph earns points for its length and commas, and passes them to the elements around it,
-less at each step up. An element's points are discounted by the share of its text that is links.
+less at each step up. Points are discounted by the share of the text that is links.
 The best element is kept, with those of its siblings that look like more of the same article.
 """
 
@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.llm.common.documents import whole_text
 from smeltery.llm.common.tasks import Columns, map_texts
@@ -65,7 +64,7 @@ def main_text(html: str) -> str:
     """The article of one page, on one line."""
     outline = Outline(html)
     paragraphs = _paragraphs(outline, _clutter(outline))
-    if not paragraphs:
+    if not any(paragraph.points() for paragraph in paragraphs):
         return ""
     kept = _ScoredTree(outline.elements, paragraphs).article()
     return " ".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
@@ -79,7 +78,8 @@ class _Paragraph(NamedTuple):
     def points(self) -> float:
         commas = sum(map(self.text.count, ",，、،"))
         size = len(self.text)
-        return min(size / _FULL_PARAGRAPH_CHARS, 1) + commas + size / _CHARS_PER_POINT
+        earned = min(size / _FULL_PARAGRAPH_CHARS, 1) + commas + size / _CHARS_PER_POINT
+        return earned * (1 - self.link_chars / size)
 
 
 class _ScoredTree:
@@ -108,7 +108,7 @@ class _ScoredTree:
             belongs = element.parent in kept or (beside and self._continues(best, element))
             if element is best or (belongs and not self._is_link_list(element)):
                 kept.add(element.number)
-        return kept if self._score(best.number) or self._link_density(best.number) < 1 else set()
+        return kept
 
     def _credit(self, paragraph: _Paragraph) -> None:
         number, points = paragraph.element, paragraph.points()
