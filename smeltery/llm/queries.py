@@ -6,6 +6,7 @@ which are small enough to keep and to compare between runs.
 """
 
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,12 @@ from smeltery.sources.scratch import scratch_path
 
 END_OF_DOCUMENT_ID = 2
 
+# Plain DuckDB statements of what SQL can say about the results, for checking them independently.
+_SQL = Path(__file__).with_name("sql")
+LINE_DEDUP_SQL = _SQL / "line_dedup.sql"
+WORD_AND_REPEAT_COUNTS_SQL = _SQL / "word_and_repeat_counts.sql"
+WORD_FREQUENCY_SCORES_SQL = _SQL / "word_frequency_scores.sql"
+
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's score from a classifier trained on weak labels, and whether it is kept."""

@@ -3,6 +3,8 @@
 import random
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,3 +45,10 @@ def documents(spark, texts, ids=None, partitions=3):
     ids = range(len(texts)) if ids is None else ids
     rows = [(i, text, "en", "web", None if text is None else len(text)) for i, text in zip(ids, texts)]
     return frame(spark, DOCUMENTS, rows).repartition(partitions)
+
+
+def awkward_documents(spark, texts, ids=None):
+    """Documents with null attributes, and extra columns named like the operators' own."""
+    names = "doc key keep text_hash class_id n_dropped kept ids tokens _salt".split() + ["odd.name"]
+    docs = documents(spark, texts, ids).withColumns({name: F.lit(name) for name in names})
+    return docs.withColumns({name: F.lit(None).cast("string") for name in ("lang", "source")})
