@@ -103,6 +103,11 @@ def pieces(batches: Batches, size: int = PIECE_BYTES, column: str = "text") -> B
             yield batch.slice(start, end - start)
 
 
+def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """The `pieces` of a single column of texts."""
+    return (piece["text"] for piece in pieces([pa.record_batch({"text": texts})]))
+
+
 def groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
     """Each run of rows with the same non-null integer `key`, as a stream of batches."""
     parts = (

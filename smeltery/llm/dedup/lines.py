@@ -32,13 +32,14 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     lines = store(_hashed_lines(docs, min_length))
     position = F.col("position")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % _WORD_BITS)
+    words = F.sort_array(F.collect_list(F.struct("word", "bits")))
     bitmaps = store(
         _with_first_documents(lines)
         .where(F.col("doc_id") > F.col("first_doc_id"))
         .groupBy("doc_id", "text_hash", _word_number(position).alias("word"))
         .agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
         .groupBy("doc_id", "text_hash")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", "bits")))).alias("keep"))
+        .agg(F.map_from_entries(words).alias("keep"))
     )
     release(lines)
     return bitmaps
@@ -56,7 +57,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         return F.bit_get(word, position % _WORD_BITS) == 1
 
     remaining = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
-    dropped = F.aggregate(F.map_values(keep), F.lit(0), lambda n, w: n + _WORD_BITS - F.bit_count(w))
+    zeros = F.transform(F.map_values(keep), lambda word: _WORD_BITS - F.bit_count(word))
+    dropped = F.aggregate(zeros, F.lit(0), lambda so_far, more: so_far + more)
     return with_verdicts(docs, bitmaps).select(
         "doc",
         F.size(F.split(text, "\n")).cast("long").alias("n_lines"),

@@ -96,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     classes = near_duplicate_classes(docs, similarity)
     firsts = classes.where(F.col("doc_id") == F.col("class_id"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"), text_hash())
-    single = first_per_key(rows.where(F.col("doc_id").isNotNull()), ["doc_id"], [F.col("text_hash")])
+    single = first_per_key(rows.dropna(subset="doc_id"), ["doc_id"], [F.col("text_hash")])
     kept = single.join(firsts, "doc_id", "left_semi").select("doc.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
@@ -105,7 +105,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> Columns:
         bags = shingle_bags(texts, similarity.shingle_words)
         matrices = fingerprints(bags), signatures(bags, similarity.registers)
-        return [*([row.tobytes() for row in m] for m in matrices), np.diff(bags.offsets) + _MIN_LOAD]
+        binaries = ([row.tobytes() for row in matrix] for matrix in matrices)
+        return [*binaries, np.diff(bags.offsets) + _MIN_LOAD]
 
     return map_texts(texts, sketch, "fingerprint binary, signature binary, load long", 2**22)
 
@@ -120,7 +121,11 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     banded = originals.select("doc_id", "load", F.explode(F.array(*buckets)).alias("bucket"))
     shared = store(
         banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.sum("load").alias("bucket_load"), F.count("*").alias("n"))
+        .agg(
+            F.min("doc_id").alias("leader"),
+            F.sum("load").alias("bucket_load"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") > 1)
         .drop("n")
     )
@@ -142,7 +147,8 @@ def _against_leaders(members: DataFrame) -> DataFrame:
         .agg(F.ceil(F.max("bucket_load") / _BLOCK_LOAD).alias("blocks"))
         .withColumn("tile", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")))
     )
-    ends = followers.select("tile", F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id"))
+    both = F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id")
+    ends = followers.select("tile", both)
     sides = {"left": F.col("side") == 0, "right": F.col("side") == 1, "class_id": F.col("doc_id")}
     return ends.distinct().withColumns(sides).drop("side")
 
@@ -166,10 +172,11 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     )
     inner, outer, block, other = map(F.col, ("inner", "outer", "block", "other"))
     inside, lot = F.col("class_id") == F.col("largest"), F.xxhash64("doc_id")
+    own_block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     tiles = store(
         lookup(members, contested, "bucket", "inner")
-        .withColumn("block", F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("block", own_block)
         .withColumn("other", F.explode(partners))
         .select(
             F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
@@ -221,7 +228,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         bounds, links = SimilarityBounds(bags), []
         for a in left:
             for b in right[(classes[right] != classes[a]) & (bounds.to(a)[right] >= threshold)]:
-                if classes[b] != classes[a] and probability_jaccard(bags.of(a), bags.of(b)) >= threshold:
+                apart = classes[b] != classes[a]
+                if apart and probability_jaccard(bags.of(a), bags.of(b)) >= threshold:
                     links.append((a, b))
                     classes[classes == classes[b]] = classes[a]
         if links:

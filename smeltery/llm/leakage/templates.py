@@ -58,10 +58,9 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     lower, codes = pc.utf8_lower(words.dictionary), words.indices.to_numpy()
     values, kinds = hash_strings(lower)[codes], _kinds(words.dictionary, lower)[codes]
     tokens = _token_offsets(spans, kinds)
-    return (
-        Reading(values, np.zeros_like(kinds), spans.offsets),
-        Reading(ragged.sums(values, tokens), kinds[tokens[:-1]], tokens.searchsorted(spans.offsets)),
-    )
+    literal = Reading(values, np.zeros_like(kinds), spans.offsets)
+    token_offsets = tokens.searchsorted(spans.offsets)
+    return literal, Reading(ragged.sums(values, tokens), kinds[tokens[:-1]], token_offsets)
 
 
 def _kinds(words: pa.Array, lower: pa.Array) -> np.ndarray:

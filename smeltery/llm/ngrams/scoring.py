@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from smeltery.llm.common import ragged
 from smeltery.llm.common.array_files import map_arrays
 from smeltery.llm.common.documents import text_hash, texts_of
-from smeltery.llm.common.tasks import Batches, Columns, groups, map_batches, map_groups, pieces, store
+from smeltery.llm.common.tasks import (
+    Batches,
+    Columns,
+    groups,
+    map_batches,
+    map_groups,
+    pieces,
+    store,
+)
 from smeltery.llm.ngrams.directory import Directory, tokenise
 from smeltery.llm.ngrams.parcels import unwrap, wrap
 from smeltery.llm.ngrams.smoothing import PROBABILITIES
@@ -73,7 +81,8 @@ def _read_directory(files: FileSystem, folder: str) -> Directory:
     if path is None:
         raise FileNotFoundError(f"there is no finished model in {folder}")
     arrays = map_arrays(path)
-    return Directory(*(arrays[f.name].item() if f.type is int else arrays[f.name] for f in fields(Directory)))
+    numbers = {f.name: arrays[f.name].item() for f in fields(Directory) if f.type is int}
+    return Directory(**{**arrays, **numbers})
 
 
 def _deliver(questions: DataFrame, shard_files: DataFrame) -> DataFrame:
@@ -128,7 +137,8 @@ def _combine(batches: Batches, directory: Directory) -> Iterator[Columns]:
     sizes, rows = chunk["size"].to_numpy(), unwrap(chunk["rows"], 2)
     reached = ragged.offsets_of(rows[:, 0])
     order = np.empty(len(rows), np.int64)
-    order[reached[1:] - np.repeat(reached[ragged.offsets_of(sizes)[:-1]], sizes)] = np.arange(len(rows))
+    positions = reached[1:] - np.repeat(reached[ragged.offsets_of(sizes)[:-1]], sizes)
+    order[positions] = np.arange(len(rows))
     counts = rows[order, 1]
     codes = ragged.from_binaries(chunk["codes"])[0].reshape(len(rows), -1, 2).take(order, axis=0)
 
@@ -141,5 +151,6 @@ def _combine(batches: Batches, directory: Directory) -> Iterator[Columns]:
     offsets = ragged.offsets_of(chunk["lengths"].flatten().to_numpy())
     starts = offsets[:-1]
     counts[starts], base[starts], probabilities[starts] = 0, 1, 1
-    totals = (ragged.sums(v, offsets) for v in (counts > 0, np.log10(base), np.log10(probabilities)))
+    terms = counts > 0, np.log10(base), np.log10(probabilities)
+    totals = (ragged.sums(values, offsets) for values in terms)
     yield chunk["doc_ids"].flatten(), np.diff(offsets) - 1, *totals

@@ -16,7 +16,7 @@ PROBABILITIES = np.append(2.0 ** -((np.arange(IMPOSSIBLE) / _SCALE) ** 2), 0.0)
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
-    """The places of the nearest `PROBABILITIES`, which are within 10% down to one in ten million."""
+    """The places of the nearest `PROBABILITIES`: within 10%, down to one in ten million."""
     codes = np.rint(_SCALE * np.sqrt(-np.log2(probabilities)))
     return np.minimum(codes, IMPOSSIBLE - 1).astype(np.uint8)
 

@@ -24,7 +24,16 @@ from smeltery.llm.common.tasks import (
     pieces,
     store,
 )
-from smeltery.llm.ngrams.directory import LIGHT, NOTHING, ROOT, START, Directory, link, parent_of, tokenise
+from smeltery.llm.ngrams.directory import (
+    LIGHT,
+    NOTHING,
+    ROOT,
+    START,
+    Directory,
+    link,
+    parent_of,
+    tokenise,
+)
 from smeltery.llm.ngrams.parcels import unwrap, wrap
 from smeltery.llm.ngrams.trie import build_shard
 from smeltery.sources.filesystem import FileSystem
@@ -104,7 +113,8 @@ def _add_heavy_prefixes(texts: DataFrame, directory: Directory, depth: int) -> D
             windows = shared.value.windows(*tokenise(piece["text"]))
             windows = windows[(windows[:, depth] != NOTHING) & (windows[:, depth] <= heavy_words)]
             prefixes = shared.value.heavy_prefixes(windows)[depth - 1].astype(np.int64)
-            yield np.unique(link(prefixes, windows[:, depth])[prefixes != LIGHT], return_counts=True)
+            links = link(prefixes, windows[:, depth])
+            yield np.unique(links[prefixes != LIGHT], return_counts=True)
 
     counted = _add_up(map_batches(texts, count, "key long, count long"))
     links, counts = _most_frequent(counted, directory.lane_tokens + 1)
@@ -154,7 +164,8 @@ def _build_shards(texts: DataFrame, directory: Directory, folder: str) -> DataFr
             rows = np.concatenate([_merge_equal(rows), unwrap(piece["windows"], width)])
         arrays, successors = build_shard(rows[:, :-1], rows[:, -1], shared.value)
         shard, heavy = piece["shard"][0].as_py(), np.flatnonzero(successors)
-        yield [shard], [write_arrays(folder, f"shard-{shard:08d}", arrays)], [heavy], [successors[heavy]]
+        file = write_arrays(folder, f"shard-{shard:08d}", arrays)
+        yield [shard], [file], [heavy], [successors[heavy]]
 
     parcels = map_batches(texts, send, "shard long, windows binary")
     schema = "shard long, file string, heavy array<long>, successors array<long>"

@@ -82,7 +82,8 @@ class Shard:
         nodes = nodes[rows]
         for depth in range(1, windows.shape[1]):
             codes[rows, depth - 1, 0] = self._arrays[f"backoffs{depth}"][nodes]
-            found, nodes = self._children(depth, nodes, self._keys.get_indexer(windows[rows, depth]))
+            words = self._keys.get_indexer(windows[rows, depth])
+            found, nodes = self._children(depth, nodes, words)
             rows = rows[found]
             codes[rows, depth - 1, 1] = self._arrays[f"probabilities{depth}"][nodes]
         self._fill_in_heavy(windows, counts, codes)
@@ -106,7 +107,8 @@ class Shard:
             rows = np.flatnonzero(prefixes != LIGHT)
             which, heavy = pd.factorize(prefixes[rows])
             totals = directory.heavy_counts[heavy]
-            codes[rows, depth, 0] = smoothing.backoff(totals, directory.heavy_successors[heavy])[which]
+            successors = directory.heavy_successors[heavy]
+            codes[rows, depth, 0] = smoothing.backoff(totals, successors)[which]
             if depth:
                 contexts = directory.heavy_counts[parent_of(directory.heavy_links[heavy])]
                 codes[rows, depth - 1, 1] = smoothing.discounted(totals, contexts)[which]

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import texts_of, whole_text
-from smeltery.llm.common.tasks import Batches, Columns, map_groups, map_texts, pieces, ship_library
+from smeltery.llm.common.tasks import (
+    Batches,
+    Columns,
+    map_groups,
+    map_texts,
+    ship_library,
+    text_pieces,
+)
 from smeltery.llm.quality.features import MEASURES, Wording
 from smeltery.llm.quality.weak_labels import LabelModel, fit_label_model, heuristic_labellers
 
@@ -36,8 +43,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            parts = pieces([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([[], *(shared.value._score(p["text"]) for p in parts)]))
+            return pa.array(np.concatenate([[], *map(shared.value._score, text_pieces(texts))]))
 
         return quality(whole_text())
 

@@ -103,7 +103,8 @@ def _words() -> Column:
 
 def _common_words(docs: DataFrame) -> DataFrame:
     """The words that occur in the most documents of each language, as they are written."""
-    uses = _texts_by_language(docs).select("lang", F.explode(F.array_distinct(_words())).alias("word"))
+    word = F.explode(F.array_distinct(_words())).alias("word")
+    uses = _texts_by_language(docs).select("lang", word)
     counts = uses.groupBy("lang", "word").count()
     top = top_per_key(counts, ["lang"], [F.desc("count"), F.col("word")], _COMMON_WORDS, "rank")
     return store(top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common")))
@@ -125,6 +126,8 @@ def _profiles(docs: DataFrame, common: DataFrame, limits: Limits) -> DataFrame:
         _repeated_words(hashes),
     )
     n_words, repeats = F.col("n_words"), 100 * F.col("n_repeat_words")
+    failed = (n_words < limits.min_words) | (repeats > limits.max_repeat_percent * n_words)
+    other_words = (n_words - _total(F.col("uses"))).cast("int")
     return (
         lookup(_texts_by_language(docs), common, "lang")
         .withColumn("hashes", F.transform(_words(), lambda word: F.xxhash64(word)))
@@ -134,11 +137,9 @@ def _profiles(docs: DataFrame, common: DataFrame, limits: Limits) -> DataFrame:
             "doc_id",
             "lang",
             *BASE_COLUMNS,
-            ((n_words < limits.min_words) | (repeats > limits.max_repeat_percent * n_words)).alias(
-                "base_failed"
-            ),
+            failed.alias("base_failed"),
             _shares(chars).alias("chars"),
-            _shares(F.array_append("uses", (n_words - _total(F.col("uses"))).cast("int"))).alias("words"),
+            _shares(F.array_append("uses", other_words)).alias("words"),
         )
     )
 
@@ -147,10 +148,11 @@ def _class_counts(text: Column, classes: tuple[str, ...] = _CLASSES) -> Column:
     """Count each class by deleting it from what the classes before it have left."""
     if not classes:
         return F.array(F.length(text))
-    return _once(
-        F.regexp_replace(text, classes[0] + "+", ""),
-        lambda rest: F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
-    )
+
+    def counts(rest: Column) -> Column:
+        return F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest))
+
+    return _once(F.regexp_replace(text, classes[0] + "+", ""), counts)
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -161,7 +163,7 @@ def _repeated_words(hashes: Column) -> Column:
     )
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("at")))
+        placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("at")))
         starts = _once(F.sort_array(placed), lambda by_hash: F.sort_array(twins(by_hash)["at"]))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_once(starts, united_length))
@@ -180,7 +182,7 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def _references(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """The mean histograms of the documents that are near the mean of all that pass the base rules."""
+    """Mean histograms of the documents near the mean of all those that pass the base rules."""
     passing = profiles.where(~F.col("base_failed"))
     rough = store(_mean_histograms(passing))
     return store(_mean_histograms(_with_verdict(passing, rough, limits).where("kept")))

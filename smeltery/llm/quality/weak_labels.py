@@ -27,6 +27,7 @@ def heuristic_labellers() -> dict[str, Column]:
     """Overlapping rules over the columns `MEASURES`. A few words are too little to call bad."""
     n_words, symbols, capitals, plain, brief, stops, stutters, echoes = map(F.col, MEASURES)
     varied, long = echoes < 0.1, n_words >= 40
+    punctuated = stops.between(0.04, 0.3) & (plain > 0.8)
 
     def vote(bad: Column, good: Column) -> Column:
         return F.when(bad & (n_words >= 4), BAD).when(good, GOOD).otherwise(ABSTAIN)
@@ -36,7 +37,7 @@ def heuristic_labellers() -> dict[str, Column]:
         "plain_words": vote(plain < 0.5, (plain > 0.9) & varied),
         "shouting": vote(capitals > 0.4, (capitals < 0.05) & (plain > 0.8) & (stutters < 0.1)),
         "function_words": vote(long & (brief < 0.08), brief.between(0.2, 0.6) & varied),
-        "sentences": vote(long & (stops < 0.015), stops.between(0.04, 0.3) & (plain > 0.8) & varied),
+        "sentences": vote(long & (stops < 0.015), punctuated & varied),
         "stutters": vote(stutters > 0.3, (stutters < 0.05) & (symbols < 0.1) & long),
         "echoes": vote(echoes > 0.4, (echoes < 0.02) & (plain > 0.7)),
     }

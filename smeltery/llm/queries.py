@@ -43,17 +43,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    return round_trip_digests(decode_documents(encode_documents(read_table(spark, folder)))).drop("ids")
-
-
-def round_trip_digests(decoded: DataFrame) -> DataFrame:
-    """For rows of `decode_documents`: `doc_id`, `n_tokens`, two digests, and the `ids`."""
-    return decoded.select(
+    return decode_documents(encode_documents(read_table(spark, folder))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
-        "ids",
     )
 
 

@@ -91,4 +91,5 @@ def _read_file(path: str, file_start: int) -> Iterator[Columns]:
     for first, last in pairwise(ragged.runs(offsets[:-1] // _IDS_READ_AT_ONCE)):
         bounds = offsets[first : last + 1]
         ids = unpack(packed, bounds[0], bounds[-1]).view(np.int32)
-        yield doc_ids[first:last], file_start + bounds[:-1], ragged.to_lists(ids, bounds - bounds[0])
+        starts = file_start + bounds[:-1]
+        yield doc_ids[first:last], starts, ragged.to_lists(ids, bounds - bounds[0])

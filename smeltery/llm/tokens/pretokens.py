@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.scanning import CharacterClasses
-from smeltery.llm.common.tasks import pieces
+from smeltery.llm.common.tasks import text_pieces
 
 # Texts of this size share one list of distinct pre-tokens, each of which is encoded once.
 SHARED_BYTES = 2**24
@@ -41,7 +41,7 @@ class PreTokens(NamedTuple):
 
 def split_texts(texts: pa.Array, specials: Collection[bytes]) -> PreTokens:
     """Cut one or more texts. Each of the `specials` is a pre-token wherever it stands."""
-    parts = [_split(piece["text"], specials) for piece in pieces([pa.record_batch({"text": texts})])]
+    parts = [_split(piece, specials) for piece in text_pieces(texts)]
     words = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
     offsets = ragged.offsets_of(np.concatenate([counts for _, counts in parts]))
     return PreTokens(words.dictionary, words.indices.to_numpy(), offsets)

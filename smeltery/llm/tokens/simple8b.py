@@ -46,7 +46,7 @@ def pack(ids: np.ndarray, slot_bits: int = 15) -> Packed:
         words[chosen] = filled
     outliers = np.flatnonzero(escaped)
     escapes = ids[outliers].astype("<u2" if ids.max(initial=0) < 2**16 else "<u4")
-    return Packed(words, np.searchsorted(starts, blocks), escapes, np.searchsorted(outliers, blocks))
+    return Packed(words, starts.searchsorted(blocks), escapes, outliers.searchsorted(blocks))
 
 
 def unpack(packed: Packed, start: int, stop: int) -> np.ndarray:

@@ -64,7 +64,7 @@ class Vocabulary:
             if left_rank > right_rank:
                 left, deadline = left_edge, left_rank
             elif right_rank >= 0:
-                # Of two places for the same merge the left one is taken first, and that is the seam.
+                # Of two places for one merge the left is taken first, and that is the seam.
                 right, deadline = right_edge, right_rank + 1
             else:
                 return True

@@ -132,7 +132,7 @@ class _ScoredTree:
         return weight * self._points[number] * (1 - self._link_density(number))
 
     def _widen(self, best: Element) -> Element:
-        """The article that `best` is a part of, or else its outermost wrapper without other text."""
+        """The article that `best` is part of, or else its last wrapper without other text."""
         element = wrapper = best
         while element.number and not _is_article(element):
             element = self._elements[element.parent]
@@ -163,7 +163,8 @@ def _paragraphs(outline: Outline, clutter: set[int]) -> list[_Paragraph]:
         shown = [(number, text) for number, text in block.pieces if number not in clutter]
         if text := " ".join("".join(text for _, text in shown).split()):
             plain = "".join(text for number, text in shown if number not in links)
-            paragraphs.append(_Paragraph(block.element, text, len(text) - len(" ".join(plain.split()))))
+            link_chars = len(text) - len(" ".join(plain.split()))
+            paragraphs.append(_Paragraph(block.element, text, link_chars))
     return paragraphs
 
 

@@ -93,7 +93,7 @@ class Outline:
                 self._end(inner)
         if tag in _VOID or tag == "head" or (attributes.endswith("/") and tag not in _BLOCKS):
             return
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         element = Element(len(self.elements), self._open[-1].number, tag, values)
         self.elements.append(element)
         self._open.append(element)

@@ -43,7 +43,9 @@ def prose(seed, words=120):
 def documents(spark, texts, ids=None, partitions=3):
     """A table of documents, numbered from 0 unless `ids` are given."""
     ids = range(len(texts)) if ids is None else ids
-    rows = [(i, text, "en", "web", None if text is None else len(text)) for i, text in zip(ids, texts)]
+    rows = [
+        (i, text, "en", "web", None if text is None else len(text)) for i, text in zip(ids, texts)
+    ]
     return frame(spark, DOCUMENTS, rows).repartition(partitions)
 
 

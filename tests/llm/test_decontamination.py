@@ -16,7 +16,9 @@ RIDDLE = (
     "which of the following statements best explains why the leaves of some trees turn red"
     " in autumn while those of others stay green all through the winter"
 )
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, RIDDLE), (3, "why do owls hoot at night"), (4, "why not")]
+ITEMS = [
+    (1, QUESTION), (1, QUESTION), (2, RIDDLE), (3, "why do owls hoot at night"), (4, "why not")
+]
 ITEMS += [(5, None), (6, ""), (None, "1 + 2 = 3, 4 + 5 = 9, 6 + 7 = 13, 8 + 9 = 17")]
 
 
@@ -27,7 +29,9 @@ def benchmark(spark, items=ITEMS):
 CASES = {
     f"{prose(1)} {QUESTION} {prose(2)}": (1, False),
     QUESTION.upper().replace(" ", "\n").replace(",", " ;"): (1, False),
-    PATTERN.format("Mary Ann", "1,250.5", "miles", "Émile", "Mary Ann", "seven", "Émile", "Mary Ann"): (1, True),
+    PATTERN.format(
+        "Mary Ann", "1,250.5", "miles", "Émile", "Mary Ann", "seven", "Émile", "Mary Ann"
+    ): (1, True),
     PATTERN.format("Cy", 5, "km", "Di", "Ed", 3, "Flo", "Gus"): None,
     " ".join(RIDDLE.split()[5:19]): (2, False),
     RIDDLE.replace("some trees", "certain old trees"): (2, False),
@@ -44,9 +48,13 @@ CASES = {
 def test_leaks_are_found_and_look_alikes_are_not(spark, monkeypatch):
     docs = documents(spark, list(CASES), partitions=1)
     expected = Counter((i, *leak) for i, leak in enumerate(CASES.values()) if leak)
-    assert bag(find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "reparameterised") == expected
+    assert bag(
+        find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "reparameterised"
+    ) == expected
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 1)
-    assert bag(find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "reparameterised") == expected
+    assert bag(
+        find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "reparameterised"
+    ) == expected
 
 
 def test_rows_are_judged_by_their_own_text_and_keep_their_columns(spark, as_on_a_cluster):
@@ -60,5 +68,9 @@ def test_rows_are_judged_by_their_own_text_and_keep_their_columns(spark, as_on_a
 def test_every_row_gets_a_flag_even_from_an_empty_benchmark(spark):
     docs = documents(spark, [f"{QUESTION} {RIDDLE} {QUESTION}", None])
     clean = (False, 0, 0.0, False)
-    assert sorted(rows_of(flag_contaminated(docs, benchmark(spark)))) == [(0, True, 2, 1.0, False), (1, *clean)]
-    assert sorted(rows_of(flag_contaminated(docs, benchmark(spark, [])))) == [(0, *clean), (1, *clean)]
+    assert sorted(
+        rows_of(flag_contaminated(docs, benchmark(spark)))
+    ) == [(0, True, 2, 1.0, False), (1, *clean)]
+    assert sorted(
+        rows_of(flag_contaminated(docs, benchmark(spark, [])))
+    ) == [(0, *clean), (1, *clean)]

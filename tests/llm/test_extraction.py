@@ -41,7 +41,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_short_blocks_links_and_references_of_an_article_stay():
     page = (
-        f"<article><h1>T&amp;C</h1><p>{A}<h2>Two</h2><ul><li>one<li>t<b>w</b>o</ul><pre> a\n\tb </pre>"
+        f"<article><h1>T&amp;C</h1><p>{A}<h2>Two</h2><ul><li>one<li>t<b>w</b>o</ul>"
+        "<pre> a\n\tb </pre>"
         '<p><a href="x">All link</a><p>1 < 2 &lt;p&gt; &#233;&#x1F600; &amp;lt;</article>'
     )
     assert main_text(page) == f"T&C {A} Two one two a b All link 1 < 2 <p> é😀 &lt;"
@@ -52,15 +53,21 @@ def test_hostile_pages_take_linear_time_and_no_recursion(piece):
     assert main_text(f"<article>{BODY}</article><footer>&#" + piece * 50_000) == ARTICLE
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' a,&;!-", "<p>", "</div>", "<div ", "<li>", "<h1>", "<body>"])))
+@given(st.lists(
+    st.sampled_from([*"<>/=\"' a,&;!-", "<p>", "</div>", "<div ", "<li>", "<h1>", "<body>"])
+))
 def test_any_input_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "x"), (2, "u", "", "x"), (3, "u", f"<nav>{OTHER}</nav><ul>{LINKS}", "x")]
+    rows = [
+        (1, None, None, "x"), (2, "u", "", "x"), (3, "u", f"<nav>{OTHER}</nav><ul>{LINKS}", "x")
+    ]
     rows += [(None, "u", BODY * 500, "x")] * 2
     pages = frame(spark, "page_id long, url string, html string, text string", rows)
     long = (None, "u", " ".join([ARTICLE] * 500))
-    assert bag(extract_main_text(pages)) == Counter([(1, None, ""), (2, "u", ""), (3, "u", ""), long, long])
+    assert bag(extract_main_text(pages)) == Counter(
+        [(1, None, ""), (2, "u", ""), (3, "u", ""), long, long]
+    )

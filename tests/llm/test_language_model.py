@@ -50,26 +50,36 @@ class PlainModel:
 
         def score(order):
             steps = ((tokens[max(i - order + 1, 0) : i], tokens[i]) for i in range(1, len(tokens)))
-            return sum(n * math.log10(self.probability(*step)) for step, n in Counter(steps).items())
+            return sum(
+                n * math.log10(self.probability(*step)) for step, n in Counter(steps).items()
+            )
 
         known = sum(self.counts[word,] > 0 for word in tokens[1:])
         return len(tokens) - 1, known, self.n_tokens, score(1), score(self.order)
 
 
-TRAINING = [prose(seed) for seed in range(40)] + ODD_TEXTS + [f"of the w{n} end" for n in range(600)]
+TRAINING = [prose(seed) for seed in range(40)] + ODD_TEXTS + [
+    f"of the w{n} end" for n in range(600)
+]
 SCORED = TRAINING[:60] + [prose(seed) for seed in range(100, 110)] + ["one two new", "new of the a"]
 
 
 @pytest.mark.parametrize("order, shard_tokens", [(2, 2**19), (3, 1000), (4, 400)])
-def test_scores_equal_a_plain_model_however_the_trie_is_sharded(spark, tmp_path, order, shard_tokens):
+def test_scores_equal_a_plain_model_however_the_trie_is_sharded(
+    spark, tmp_path, order, shard_tokens
+):
     folder, plain = str(tmp_path / "model"), PlainModel(TRAINING, order)
     train_language_model(documents(spark, TRAINING), folder, order, shard_tokens)
     found = sorted(rows_of(score_documents(documents(spark, SCORED), folder, waves=order - 1)))
-    assert found == [pytest.approx((i, *plain.row(text)), rel=1e-9) for i, text in enumerate(SCORED)]
+    assert found == [
+        pytest.approx((i, *plain.row(text)), rel=1e-9) for i, text in enumerate(SCORED)
+    ]
 
 
 def test_a_pair_with_a_third_of_all_tokens_is_spread_over_shards(spark, tmp_path, as_on_a_cluster):
-    texts, folder = [" ".join(f"of the w{n}x{i}" for i in range(50)) for n in range(100)], tmp_path / "m"
+    texts, folder = [
+        " ".join(f"of the w{n}x{i}" for i in range(50)) for n in range(100)
+    ], tmp_path / "m"
     train_language_model(documents(spark, texts), str(folder), shard_tokens=1000)
     sizes = [file.stat().st_size for file in folder.glob("shard-*")]
     assert max(sizes) < sum(sizes) / 8
@@ -93,10 +103,14 @@ def test_smoothed_probabilities_sum_to_one_and_survive_quantising():
     for context in [(b"of", b"the"), ("start",), (b"new", b"one")]:
         assert sum(exact.probability(context, word) for word in words) == pytest.approx(1)
     assert rounded.row(prose(500))[-1] == pytest.approx(exact.row(prose(500))[-1], rel=0.01)
-    assert rounded.row("one two three four five")[-1] > rounded.row("five three one four two")[-1] + 5
+    assert rounded.row(
+        "one two three four five"
+    )[-1] > rounded.row("five three one four two")[-1] + 5
 
 
-@given(st.lists(st.integers(0, 300) | st.integers(0, 2**55)), st.lists(st.integers(0, 400)), st.data())
+@given(
+    st.lists(st.integers(0, 300) | st.integers(0, 2**55)), st.lists(st.integers(0, 400)), st.data()
+)
 def test_elias_fano_access_and_successor_search(values, targets, data):
     values, targets = np.sort(np.array(values, np.int64)), np.array(targets + values, np.int64)
     coded = elias_fano.EliasFano(elias_fano.encode(values))

@@ -10,8 +10,9 @@ from tests.support import bag, largest_partition_share, rows_of
 
 
 def test_hand_worked_rows_keep_their_other_columns(spark):
+    first = "Shared line\nshort\nshared line\nÉlan vital"
     cases = [
-        (5, "Shared line\nshort\nshared line\nÉlan vital", "Shared line\nshort\nshared line\nÉlan vital"),
+        (5, first, first),
         (8, " \tSHARED LINE\r\nshort\n\nélan vital\n", "short\n\nélan vital\n"),
         (9, "shared line", ""),
         (9, "shared line", ""),

@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 
 from smeltery.llm.dedup import near_duplicates
 from smeltery.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from smeltery.llm.dedup.probminhash import SimilarityBounds, probability_jaccard, shingle_bags, signatures
+from smeltery.llm.dedup.probminhash import (
+    SimilarityBounds,
+    probability_jaccard,
+    shingle_bags,
+    signatures,
+)
 from tests.llm.corpus import awkward_documents, documents, prose
 from tests.support import bag, frame, rows_of
 
@@ -69,7 +74,9 @@ def test_classes_equal_brute_force_when_buckets_span_many_tiles(spark, monkeypat
     texts += [edited(prose(3, 200), range(0, 15 * step, 5), "chain") for step in range(12)]
     texts += [*map(prose, range(200, 220)), *texts[:10]]
     chance.shuffle(texts)
-    assert sorted(rows_of(near_duplicate_classes(documents(spark, texts)))) == classes_by_brute_force(texts)
+    assert sorted(
+        rows_of(near_duplicate_classes(documents(spark, texts)))
+    ) == classes_by_brute_force(texts)
 
 
 def test_tiles_cover_every_open_pair_and_skip_those_within_the_largest_class(spark):
@@ -77,7 +84,9 @@ def test_tiles_cover_every_open_pair_and_skip_those_within_the_largest_class(spa
     members = frame(spark, "bucket long, doc_id long, class_id long, load long", rows)
     tiles = near_duplicates._open_tiles(members).toArrow().to_pandas().groupby("tile")
     met = {
-        frozenset((a, b)) for _, t in tiles for a in t.doc_id[t.left] for b in t.doc_id[t.right] if a != b
+        frozenset((a, b)) for _, t in tiles for a in t.doc_id[t.left] for b in t.doc_id[
+            t.right
+        ] if a != b
     }
     assert len(met) == 100 * 3000 + 100 * 99 // 2 and min(map(max, met)) == 3000
     assert tiles.size().max() < 160

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.quality import rules
 from smeltery.llm.quality.classifier import classify_quality, drop_low_quality, train_quality_model
-from smeltery.llm.quality.rules import BASE_COLUMNS, jensen_shannon_distance, judge_quality, learn_references
+from smeltery.llm.quality.rules import (
+    BASE_COLUMNS,
+    jensen_shannon_distance,
+    judge_quality,
+    learn_references,
+)
 from smeltery.llm.quality.weak_labels import fit_label_model
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, prose
 from tests.support import bag, frame, rows_of
@@ -35,7 +40,9 @@ def test_base_counts_of_hand_worked_texts(spark):
         "a b c d e a b c d e " + " ".join(map(str, range(10, 49))): (49, 88, 0, 0, 10, True),
         "one two three " * 20_000: (60_000, 220_000, 0, 0, 60_000, True),
     }
-    judged = judge_quality(awkward_documents(spark, [*cases, None, None], [*range(len(cases)), 0, None]))
+    judged = judge_quality(
+        awkward_documents(spark, [*cases, None, None], [*range(len(cases)), 0, None])
+    )
     found = bag(judged, "doc_id", *BASE_COLUMNS, "base_failed")
     expected = {(i, *counts): 1 + (i == 0) for i, counts in enumerate(cases.values())}
     assert found == expected | {(None, *cases[None]): 1}
@@ -52,10 +59,16 @@ def test_jensen_shannon_distance(spark):
 def test_texts_far_from_their_language_fail_unless_too_short_to_tell(spark, capsys):
     corpus = documents(spark, [*map(prose, range(200)), *map(junk, range(20))])
     references = learn_references(corpus)
-    foreign = [f"wort{letter}{other}" for letter in "abcdefghijklmnopqrst" for other in "abcdefghij"]
-    texts = [prose(900), prose(901, 12), junk(0), junk(1), junk(2), " ".join(foreign), " ".join(foreign[:20])]
+    foreign = [
+        f"wort{letter}{other}" for letter in "abcdefghijklmnopqrst" for other in "abcdefghij"
+    ]
+    texts = [prose(900), prose(901, 12), junk(0), junk(1), junk(2), " ".join(foreign), " ".join(
+        foreign[:20]
+    )]
     docs = documents(spark, texts)
-    verdicts = [kept for _, kept in sorted(rows_of(judge_quality(docs, references), "doc_id", "kept"))]
+    verdicts = [
+        kept for _, kept in sorted(rows_of(judge_quality(docs, references), "doc_id", "kept"))
+    ]
     assert verdicts == [True, True, False, False, False, False, True]
     unknown = judge_quality(docs.withColumn("lang", F.lit("xx")), references)
     assert bag(unknown, "kept", "word_distance") == {(True, None): len(texts)}
@@ -64,10 +77,16 @@ def test_texts_far_from_their_language_fail_unless_too_short_to_tell(spark, caps
 
 
 def test_label_model_recovers_accuracies_without_seeing_labels(spark):
-    chance, accuracies = np.random.default_rng(0), {"a": 0.95, "b": 0.85, "c": 0.7, "d": 0.6, "e": 0.55}
+    chance, accuracies = np.random.default_rng(0), {
+        "a": 0.95, "b": 0.85, "c": 0.7, "d": 0.6, "e": 0.55
+    }
     truth = chance.choice([1, -1], 20_000, p=[0.7, 0.3])
-    votes = [truth * chance.choice([1, -1, 0], len(truth), p=[0.7 * a, 0.7 * (1 - a), 0.3]) for a in accuracies.values()]
-    table = frame(spark, "a int, b int, c int, d int, e int, truth int", np.array([*votes, truth]).T.tolist())
+    votes = [truth * chance.choice(
+        [1, -1, 0], len(truth), p=[0.7 * a, 0.7 * (1 - a), 0.3]
+    ) for a in accuracies.values()]
+    table = frame(
+        spark, "a int, b int, c int, d int, e int, truth int", np.array([*votes, truth]).T.tolist()
+    )
     labellers = {name: F.col(name) for name in accuracies}
     model = fit_label_model(table, labellers)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
@@ -80,7 +99,9 @@ def test_classifier_judges_held_out_and_odd_texts(spark):
     corpus = [*map(prose, range(300)), *map(junk, range(60)), *[prose(0)] * 180, *ODD_TEXTS]
     model = train_quality_model(awkward_documents(spark, corpus), training_docs=400)
     held_out = [*map(prose, range(1000, 1040)), *map(junk, range(1000, 1020)), None, "", " \n"]
-    docs = awkward_documents(spark, [*held_out, prose(7, 30_000), prose(1000)], [*range(63), None, 0])
+    docs = awkward_documents(
+        spark, [*held_out, prose(7, 30_000), prose(1000)], [*range(63), None, 0]
+    )
     judged = bag(classify_quality(docs, model), "doc_id", "kept")
     assert judged == {(i, i < 40): 1 + (i == 0) for i in range(63)} | {(None, True): 1}
     kept = drop_low_quality(docs, model)

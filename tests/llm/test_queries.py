@@ -41,7 +41,9 @@ def column(folder, table, name):
 def write_corpus(folder, like, **rows):
     for table in ("documents", "benchmark", "pages"):
         schema = pq.read_schema(f"{like}/{table}.parquet")
-        pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet"
+        )
     return str(folder)
 
 
@@ -81,7 +83,9 @@ def test_round_trip_digests(run, texts, encoded):
         return sha256(text.encode()).hexdigest()
 
     assert run(queries.bpe_round_trip) == [
-        (i, len(ids), digest(",".join(map(str, ids))), digest(texts[i])) for i, ids in encoded.items()
+        (
+            i, len(ids), digest(",".join(map(str, ids))), digest(texts[i])
+        ) for i, ids in encoded.items()
     ]
 
 
@@ -91,10 +95,14 @@ def test_leaks_are_the_documents_that_hold_an_item(run, texts, sample_data):
         return set(zip(*(words[skip:] for skip in range(size))))
 
     def sharing(size):
-        asked = set().union(*(phrases(t, size) for t in column(sample_data, "benchmark", "text").values()))
+        asked = set().union(
+            *(phrases(t, size) for t in column(sample_data, "benchmark", "text").values())
+        )
         return {i for i, text in texts.items() if asked & phrases(text, size)}
 
-    assert set() < sharing(13) <= {row[0] for row in run(queries.benchmark_leaks) if row[1]} <= sharing(8)
+    assert set() < sharing(13) <= {
+        row[0] for row in run(queries.benchmark_leaks) if row[1]
+    } <= sharing(8)
 
 
 def test_line_dedup_equals_its_sql(run, sql):
@@ -123,8 +131,12 @@ def test_token_file_checksums(run, encoded):
 
 def test_language_model_equals_its_sql_and_prefers_what_it_has_seen(run, sql):
     found = run(queries.language_model_scores)
-    assert [row[:6] for row in found] == list(map(pytest.approx, sql(queries.WORD_FREQUENCY_SCORES_SQL)))
-    seen, held_out = (np.mean([r[6] / r[2] for r in found if r[1] == side]) for side in (False, True))
+    assert [row[:6] for row in found] == list(
+        map(pytest.approx, sql(queries.WORD_FREQUENCY_SCORES_SQL))
+    )
+    seen, held_out = (
+        np.mean([r[6] / r[2] for r in found if r[1] == side]) for side in (False, True)
+    )
     assert -6 < held_out < seen < 0
 
 
@@ -137,7 +149,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, sample_data,
         None,
     ]
     docs = [{"doc_id": i, "text": t and f"{t}\n{footer}"} for i, t in enumerate(clean + planted)]
-    folder = write_corpus(tmp_path, sample_data, documents=docs + docs[:2], benchmark=[{"text": question}])
+    folder = write_corpus(
+        tmp_path, sample_data, documents=docs + docs[:2], benchmark=[{"text": question}]
+    )
     expected = enumerate(map(ids_of, [f"{clean[0]}\n{footer}", *clean[1:]]))
     found = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids")
     assert sorted(found) == list(expected)

@@ -85,7 +85,9 @@ def test_odd_rows_are_encoded_decoded_and_counted(spark, ids_of):
 
 def test_broken_unknown_and_missing_ids_are_decoded(spark, tokenizer, ids_of):
     broken = ids_of("漢字 😀")[1:-1] + [60_000, 50_256]
-    encoded = frame(spark, "doc_id long, ids array<int>", [(0, broken), (1, None), (2, [None, -5, 0])])
+    encoded = frame(
+        spark, "doc_id long, ids array<int>", [(0, broken), (1, None), (2, [None, -5, 0])]
+    )
     expected = [(0, tokenizer.decode(broken, skip_special_tokens=False)), (1, ""), (2, "!")]
     assert sorted(rows_of(decode_documents(encoded), "doc_id", "text")) == expected
 
