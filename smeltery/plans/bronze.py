@@ -44,7 +44,7 @@ def load_bronze(
     delivery = source if isinstance(source, Delivery) else Delivery(str(source))
 
     def load(name: str) -> LoadCounts:
-        lines = read_extract(warehouse.spark.read, delivery.path(name), BRONZE[name])
+        lines = read_extract(warehouse.spark, delivery.path(name), BRONZE[name])
         accepted, rejected = stage_lines(warehouse, name, lines)
         quarantine = warehouse.rejected_lines(name)
         quarantine.publish(rejected)

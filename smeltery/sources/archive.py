@@ -21,18 +21,21 @@ def restore_delivery(
     """Write archived lines back out as CSV files in a new `folder`, ready to be loaded.
 
     `archive` has a row of `file_name`, `line_no`, `target_table` and `line_text` per line. Each
-    file becomes a folder of parts with their own headers, so that no file, however long, is
-    written by a single task.
+    file becomes a folder of parts, so that no file, however long, is written by a single task.
+    The first part keeps the file's line 1, and every part without one is given a header.
     """
-    lines = archive.where(F.col("target_table").isin(*tables) & (F.col("line_no") != 1)).withColumn(
-        "part", F.floor(F.col("line_no") / lines_per_part)
+    archived = archive.where(F.col("target_table").isin(*tables))
+    lines = archived.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    is_header = F.col("line_no") == 1
+    headers = lines.groupBy("target_table", "file_name", "part").agg(
+        F.bool_or(is_header).alias("present")
     )
-    headers = lines.select("target_table", "file_name", "part").distinct()
+    added = headers.where("not present").drop("present").withColumn("line_text", _header())
     (
-        lines.unionByName(headers.withColumn("line_text", _header()), allowMissingColumns=True)
+        lines.unionByName(added.withColumn("line_no", F.lit(1)))
         .repartition("target_table", "file_name", "part")
         .withColumn("file", _portable_name(F.col("file_name")))
-        .sortWithinPartitions(*_PART, F.asc_nulls_first("line_no"))
+        .sortWithinPartitions(*_PART, ~is_header, "line_no")
         .select(*_PART, "line_text")
         .write.partitionBy(*_PART)
         .text(folder)

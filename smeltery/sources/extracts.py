@@ -4,10 +4,10 @@ An extract file starts with a header line. Every comma separates fields, quotes
 characters, lines end in LF or CRLF, and fields bind to the declared columns by position.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -33,11 +33,9 @@ REJECT_SCHEMA = schemas.schema_of(
     source_file=schemas.TEXT, line_text=schemas.TEXT, reason=schemas.TEXT
 )
 
-# The CSV reader splits large files and skips each file's header. A line feed cannot occur within
-# a line, so as separator and quote it makes the reader hand over lines exactly as they are. Its
-# own field parser accepts damaged values and fails the whole file on a very wide line.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\n"}
 _FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# The low bits of a monotonically increasing id count the rows of its task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
@@ -56,8 +54,30 @@ class Delivery:
         return f"{self.folder}/{self.patterns.get(table, usual)}"
 
 
-def read_extract(reader: Reader, path: str, schema: StructType) -> DataFrame:
-    """One row per data line of the CSV files at `path`, from `spark.read` or `spark.readStream`.
+def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The parsed lines of the CSV files at `path`, from one scan and no shuffle."""
+    return parse_lines(read_lines(spark, path), schema)
+
+
+def read_lines(
+    spark: SparkSession, path: str, reader: Callable[[SparkSession], Reader] = lambda s: s.read
+) -> DataFrame:
+    """Every line of the files at `path`, headers included. `reader` may open them as a stream.
+
+    Lines are read as text: Spark's CSV reader accepts damaged values, fails a whole file on a
+    very wide line, and takes the first line that is not blank for the header. Each task gets one
+    split of one file, so a header is the first row of a task whose split `starts_file`.
+    """
+    text = reader(_one_split_per_task(spark)).text(path, **_FILE_OPTIONS)
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per data line, for what `read_lines` gives or for a micro-batch of its stream.
 
     An accepted line has the typed columns of `schema`, in which an empty field is null, and no
     `reason`. A rejected line has the columns of `REJECT_SCHEMA`. Its reason is the first that
@@ -67,8 +87,10 @@ def read_extract(reader: Reader, path: str, schema: StructType) -> DataFrame:
     texts = {name: non_empty(F.get(fields, i)) for i, name in enumerate(schema.names)}
     typed = {column.name: parse_strictly(F.col(column.name), column.dataType) for column in schema}
     rejected = F.col("reason").isNotNull()
+    first_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     return (
-        _read_lines(reader.schema("line_text string"), path)
+        lines.withColumn("_first", first_in_task)
+        .where(~(F.col("_first") & F.col("starts_file")))
         .withColumn("line_text", _without_final_return(line))
         .where(F.trim(line) != "")
         .withColumn("_fields", F.split(line, ","))
@@ -98,15 +120,13 @@ def _reason(fields: Column, schema: StructType) -> Column:
     )
 
 
-def _read_lines(reader: Reader, path: str) -> DataFrame:
-    """Every line after each file's header, with the path of its file."""
-    line, file = F.col("line_text"), F.col("_metadata.file_path").alias("source_file")
-    # The CSV reader takes a line of control characters alone, such as a tab, for a blank one. A
-    # plain text scan, which costs little next to parsing, brings these lines to the quarantine.
-    only_controls = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
-    control_lines = reader.text(path, **_FILE_OPTIONS).where(only_controls)
-    other_lines = reader.csv(path, **_WHOLE_LINES, **_FILE_OPTIONS)
-    return other_lines.select(file, line).union(control_lines.select(file, line))
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session that never packs several files into a task. Scans keep to theirs."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    split_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
 
 def _without_final_return(line: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from smeltery.quality.gate import flag_sales, monthly_fault_counts
 from smeltery.reports.common import described_facts, line_count, revenue, units
 from smeltery.schemas import BRONZE, FACT_SALES, GOLD, SALES, TEXT, schema_of
 from smeltery.sources.arrivals import arriving_files
-from smeltery.sources.extracts import Delivery, read_extract
+from smeltery.sources.extracts import Delivery, parse_lines, read_lines
 from smeltery.sources.table import BatchId
 from smeltery.streaming.sinks import LARGE_STATE, ContinuousLoad, mirror_aggregate
 from smeltery.warehouse.gold import sales_lines
@@ -35,14 +36,14 @@ def ingest_extracts(
     quarantine = warehouse.rejected_lines(SALES).create()
 
     def load(lines: DataFrame, batch: BatchId) -> None:
-        accepted, rejected = stage_lines(warehouse, SALES, lines)
+        accepted, rejected = stage_lines(warehouse, SALES, parse_lines(lines, bronze.schema))
         quarantine.append(rejected, batch)
         bronze.append(accepted, batch)
         cleaned = stamp_load_time(clean_sales(bronze.read_folders(accepted.folders)), clock())
         silver.append(silver.stage(cleaned), batch)
 
-    reader = arriving_files(warehouse.spark, **options)
-    return ContinuousLoad(read_extract(reader, delivery.path(SALES), bronze.schema), silver, load)
+    arriving = read_lines(warehouse.spark, delivery.path(SALES), partial(arriving_files, **options))
+    return ContinuousLoad(arriving, silver, load)
 
 
 def append_facts(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousLoad:

@@ -4,6 +4,7 @@ import bz2
 import datetime as dt
 import gzip
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -41,7 +42,7 @@ REJECTED = {
 
 def read_text(spark, folder, text):
     (folder / "extract.csv").write_bytes(text.encode())
-    return read_extract(spark.read, str(folder), SCHEMA)
+    return read_extract(spark, str(folder), SCHEMA)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -64,14 +65,26 @@ def test_an_extract_may_come_in_several_compressed_files(spark, tmp_path):
         with opener(tmp_path / f"source_erp/loc_a101{ending}", "wt") as file:
             file.write(f"CID,CNTRY\n{number},DE\n")
     path = Delivery(str(tmp_path)).path(schemas.LOCATIONS)
-    lines = read_extract(spark.read, path, schemas.BRONZE[schemas.LOCATIONS])
+    lines = read_extract(spark, path, schemas.BRONZE[schemas.LOCATIONS])
     assert bag(lines, "cid") == Counter(zip("123"))
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_exactly_the_first_line_of_each_file_is_skipped_even_if_blank(spark, tmp_path, split_bytes):
+    openers, expected = {".csv": open, ".csv.gz": gzip.open, ".csv.bz2": bz2.open}, Counter()
+    for file, (header, ending) in enumerate(product(["", "  ", "\t", "\r", "0,x,"], openers)):
+        rows = [(n, f"file {file}", None) for n in range(50)]
+        with openers[ending](tmp_path / f"{file}{ending}", "wb") as extract:
+            extract.write("\n".join([header, *(f"{n},{text}," for n, text, _ in rows)]).encode())
+        expected.update(rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert bag(read_extract(spark, str(tmp_path), SCHEMA), "n", "text", "reason") == expected
+
+
 def test_columns_may_have_any_name(spark, tmp_path):
     (tmp_path / "extract.csv").write_text("header\na,b,c\n")
     schema = schemas.schema_of(line=schemas.TEXT, file=schemas.TEXT, fields=schemas.TEXT)
-    lines = read_extract(spark.read, str(tmp_path), schema)
+    lines = read_extract(spark, str(tmp_path), schema)
     assert bag(lines, *schema.names, "reason") == {("a", "b", "c", None): 1}
 
 
@@ -81,9 +94,10 @@ def test_a_long_archived_file_is_restored_in_parts_but_stays_one_file(spark, tmp
     archived.append(("b/x.csv", 5, table, "bad"))
     archive = frame(spark, schemas.SNAPSHOT[schemas.EXTRACT_LINES], archived)
     delivery = restore_delivery(archive, str(tmp_path / "out"), lines_per_part=30)
-    assert len(list(tmp_path.rglob("part-*"))) == 5
+    headers = Counter(part.read_text().split("\n")[0] for part in tmp_path.rglob("part-*"))
+    assert headers == {"1,DE": 1, "cid,cntry": 4}
 
-    lines = read_extract(spark.read, delivery.path(table), schemas.BRONZE[table])
+    lines = read_extract(spark, delivery.path(table), schemas.BRONZE[table])
     expected = Counter((str(n),) for n in range(2, 101) if n % 10)
     assert bag(lines.where("reason is null"), "cid") == expected
     assert sorted(bag(lines.dropna(subset="reason"), "source_file").values()) == [1, 10]
