@@ -12,17 +12,19 @@ from pyspark.sql import SparkSession
 from smeltery import schemas
 from smeltery.jobs.registry import all_jobs
 from smeltery.plans.bronze import DEFAULT_REJECT_LIMIT, load_bronze
-from smeltery.plans.full_load import QUALITY_REPORT, load_warehouse, store_quality_report
+from smeltery.plans.full_load import load_warehouse
 from smeltery.plans.gold import load_gold
+from smeltery.plans.incremental_load import apply_deliveries
 from smeltery.plans.merges import merge_customers, merge_facts, merge_orders, merge_products
+from smeltery.plans.review import review_quality
 from smeltery.plans.runner import LoadFailed, utc_now
 from smeltery.plans.silver import load_silver
 from smeltery.session import build_session
 from smeltery.sources.table import MissingTable
-from smeltery.warehouse.catalog import register_views
 from smeltery.warehouse.store import Warehouse
 
 COMMAND_FAILED, CHECKS_FAILED = 1, 3
+_REVIEW_ROWS_SHOWN = 500
 
 _MERGES = {
     "customers": (merge_customers, schemas.CUSTOMERS),
@@ -77,13 +79,21 @@ def _merge(args: argparse.Namespace) -> None:
         merge_facts(warehouse, delivery)
 
 
-def _check(args: argparse.Namespace) -> int:
-    """Store and show the quality report; the exit status is 3 if a check fails."""
+def _update(args: argparse.Namespace) -> None:
+    """Apply later customers, products and orders, each as Parquet, to silver and gold."""
     warehouse = _warehouse(args)
-    store_quality_report(warehouse, _as_of(args))
-    report = warehouse.table("reports", QUALITY_REPORT).read()
-    report.orderBy("table_name", "check_name").show(100, truncate=False)
-    return 0 if report.where("not passed").isEmpty() else CHECKS_FAILED
+    deliveries = (
+        warehouse.spark.read.schema(schemas.BRONZE[table]).parquet(getattr(args, kind))
+        for kind, (_, table) in _MERGES.items()
+    )
+    apply_deliveries(warehouse, *deliveries, utc_now())
+
+
+def _check(args: argparse.Namespace) -> int:
+    """Run, store and show all checks and profiles; the exit status is 3 if a check fails."""
+    review = review_quality(_warehouse(args), _as_of(args))
+    review.orderBy("kind", "check_name", "value").show(_REVIEW_ROWS_SHOWN, truncate=False)
+    return 0 if review.where("not passed").isEmpty() else CHECKS_FAILED
 
 
 def _audit(args: argparse.Namespace) -> None:
@@ -95,7 +105,7 @@ def _audit(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL over tables such as silver.crm_cust_info."""
     warehouse = _warehouse(args)
-    register_views(warehouse)
+    warehouse.register_views(keep_current=False)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 
@@ -128,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "root folder of the warehouse"},
         "source": {"help": "folder that holds source_crm/ and source_erp/"},
         "kind": {"choices": _MERGES},
-        "delivery": {"help": "Parquet file or folder"},
+        **dict.fromkeys(["delivery", *_MERGES], {"help": "Parquet file or folder"}),
         "query": {},
         "job": {"choices": all_jobs(), "metavar": "job"},
         "location": {"help": "warehouse root or snapshot folder"},
@@ -159,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, "warehouse", "--as-of", "--resume")
     command("gold", _gold, "warehouse")
     command("merge", _merge, "warehouse", "kind", "delivery")
+    command("update", _update, "warehouse", *_MERGES)
     command("check", _check, "warehouse", "--as-of")
     command("audit", _audit, "warehouse", "--rows")
     command("sql", _sql, "warehouse", "query", "--rows")

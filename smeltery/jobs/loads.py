@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.functions.numbers import null_fields, total
 from smeltery.functions.text import UNKNOWN
 from smeltery.jobs import workspace
 from smeltery.jobs.settings import AS_OF, FIRST_LOAD, SECOND_LOAD, THIRD_LOAD
@@ -14,6 +15,7 @@ from smeltery.operators.shaping import labelled, literal_rows, stack
 from smeltery.plans.bronze import TooManyRejects, load_bronze, quarantined_lines
 from smeltery.plans.full_load import load_warehouse
 from smeltery.plans.gold import load_gold
+from smeltery.plans.review import review_quality
 from smeltery.plans.runner import LoadFailed
 from smeltery.plans.silver import load_silver
 from smeltery.quality.gate import gate_sales, quarantined_sales
@@ -21,10 +23,12 @@ from smeltery.quality.profiling import row_counts
 from smeltery.reports.common import revenue
 from smeltery.reports.sales import monthly_breakdown
 from smeltery.schemas import BIGINT, INT, TEXT, schema_of
+from smeltery.sources.scratch import materialize
 from smeltery.sources.snapshot import read_snapshot, snapshot_path
 from smeltery.warehouse import gold
 from smeltery.warehouse.audit import FAILED, SUCCEEDED, WHOLE_LAYER
-from smeltery.warehouse.store import Warehouse
+from smeltery.warehouse.catalog import MONTH_COLUMN
+from smeltery.warehouse.store import LAYERS, Warehouse
 
 _ALL_TABLES = tuple(schemas.BRONZE)
 _ERP_TABLES = (schemas.DEMOGRAPHICS, schemas.LOCATIONS, schemas.CATEGORIES)
@@ -45,6 +49,30 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_breakdown(*(warehouse.gold(name).read() for name in star))
 
 
+def warehouse_sql_access(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Give a warehouse's tables their SQL names, and query them before and after a reload."""
+    warehouse = workspace.gold_warehouse(spark, folder)
+    warehouse.register_views(prefix)
+    names = [f"{layer}.{name}" for layer in LAYERS for name in warehouse.tables(layer)]
+
+    def seen(load_no: int, name: str) -> DataFrame:
+        rows = spark.table(prefix + name).drop(MONTH_COLUMN)
+        nulls = total(null_fields(rows.columns)).alias("null_fields")
+        figures = rows.agg(F.count("*").alias("row_count"), nulls)
+        return labelled(figures, load_no=load_no, sql_name=name)
+
+    before = materialize(stack(seen(1, name) for name in names))
+    warehouse.bronze(schemas.CUSTOMERS).attach(snapshot_path(folder, schemas.NEXT_CUSTOMERS))
+    load_silver(warehouse, AS_OF, SECOND_LOAD)
+    load_gold(warehouse, schemas.STAR)
+    return stack([before, *(seen(2, name) for name in names)])
+
+
+def quality_full_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver, run all eleven checks and five profiles, and keep the offending rows."""
+    return review_quality(workspace.silver_warehouse(spark, folder, _ALL_TABLES), AS_OF)
+
+
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six extracts, and report each table's rows, rejected lines and null fields."""
     logged = _table_attempts(_load_extracts(spark, folder, _ALL_TABLES))
@@ -184,8 +212,7 @@ def sales_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build and verify the star schema, and report each table's rows, gaps and revenue."""
-    warehouse = workspace.silver_warehouse(spark, folder, _ALL_TABLES)
-    load_gold(warehouse)
+    warehouse = workspace.gold_warehouse(spark, folder)
     incomplete = {
         schemas.DIM_CUSTOMERS: F.col("country") == UNKNOWN,
         schemas.DIM_PRODUCTS: F.col("category") == UNKNOWN,
@@ -201,7 +228,7 @@ def gold_load(spark: SparkSession, folder: str) -> DataFrame:
             figures.append(revenue())
         return labelled(warehouse.gold(name).read().agg(*figures), table_name=name)
 
-    return stack(map(summary, schemas.GOLD))
+    return stack(map(summary, schemas.STAR))
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
+from smeltery.functions.text import or_unknown
 from smeltery.jobs import workspace
 from smeltery.jobs.settings import SECOND_LOAD
-from smeltery.plans.gold import load_gold
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import HotKeys
+from smeltery.plans.incremental_load import apply_deliveries
 from smeltery.plans.merges import merge_customers, merge_facts, merge_orders, merge_products
 from smeltery.plans.surrogate_keys import assign_customer_keys, customer_keys
 from smeltery.quality.reconciliation import customer_changes
@@ -34,19 +37,31 @@ def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge late and corrected orders into silver sales, rewriting only the months they touch."""
-    warehouse = workspace.silver_warehouse(spark, folder, [schemas.SALES], partitioned=True)
+    warehouse = workspace.silver_warehouse(spark, folder, [schemas.SALES])
     merge_orders(warehouse, read_snapshot(spark, folder, schemas.LATE_SALES), SECOND_LOAD)
     return warehouse.silver(schemas.SALES).read()
 
 
 def merge_late_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge late and corrected orders into the stored fact table, without relinking other lines."""
-    warehouse = workspace.silver_warehouse(spark, folder, list(schemas.SILVER))
-    load_gold(warehouse)
+    warehouse = workspace.gold_warehouse(spark, folder)
     merge_facts(warehouse, read_snapshot(spark, folder, schemas.LATE_SALES))
     return warehouse.gold(schemas.FACT_SALES).read()
 
 
+def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry all three later deliveries into the star schema, relinking the sales they affect."""
+    warehouse = workspace.gold_warehouse(spark, folder)
+    names = (schemas.NEXT_CUSTOMERS, schemas.LATE_PRODUCTS, schemas.LATE_SALES)
+    apply_deliveries(warehouse, *(read_snapshot(spark, folder, n) for n in names), SECOND_LOAD)
+    customers, products, facts = (warehouse.gold(name).read() for name in schemas.STAR)
+    hot = HotKeys(facts, "customer_id", "product_key")
+    located = lookup(facts, customers, "customer_id", probe=hot)
+    described = lookup(located, products, "product_key", probe=hot)
+    texts = (or_unknown(name).alias(name) for name in ("country", "gender", "category"))
+    return described.select(*facts.columns, *texts, "cost")
+
+
 def gold_customer_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Give gapless, lasting keys to the customers of the current and then the next extract."""
     warehouse = workspace.empty_warehouse(spark)

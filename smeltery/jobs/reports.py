@@ -54,6 +54,12 @@ def sales_year_over_year(spark: SparkSession, location: str) -> DataFrame:
     return sales.year_over_year(layers.sales_lines(), layers.dim_products())
 
 
+def sales_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's yearly change in revenue, split by price, volume, new and lost products."""
+    layers = layers_at(spark, location)
+    return sales.revenue_bridge(layers.sales_lines(), layers.dim_products())
+
+
 def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     """Key sales figures by year, country and category, with all subtotals."""
     layers = layers_at(spark, location)
@@ -96,12 +102,15 @@ def gold_dim_dates(spark: SparkSession, location: str) -> DataFrame:
 def gold_sales_product_version(spark: SparkSession, location: str) -> DataFrame:
     """Each sales line with the product version, and so the cost, valid on its order date."""
     layers = layers_at(spark, location)
-    return sales_with_product_version(layers.silver(schemas.SALES), layers.silver(schemas.PRODUCTS))
+    shown = ("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
+    lines = layers.silver(schemas.SALES).select(*shown)
+    return sales_with_product_version(lines, layers.silver(schemas.PRODUCTS))
 
 
 def product_margin(spark: SparkSession, location: str) -> DataFrame:
     """Yearly gross margin per product, at the cost valid on each order date."""
-    return products.yearly_margin(gold_sales_product_version(spark, location))
+    layers = layers_at(spark, location)
+    return products.yearly_margin(layers.silver(schemas.SALES), layers.silver(schemas.PRODUCTS))
 
 
 def product_rolling_revenue(spark: SparkSession, location: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from smeltery.jobs.settings import AS_OF
 from smeltery.jobs.workspace import layers_at
 from smeltery.operators import cleansing
-from smeltery.quality.rule_effects import changed_values
+from smeltery.operators.versions import superseded_rows
+from smeltery.quality.rule_effects import changed_values, value_mappings
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.warehouse import silver
 
@@ -27,7 +28,7 @@ def rule_drop_null_keys(spark: SparkSession, location: str) -> DataFrame:
 def rule_latest_per_key(spark: SparkSession, location: str) -> DataFrame:
     """The whole customer records that lose to another record of the same id."""
     records = cleansing.drop_null_keys(layers_at(spark, location).bronze(CUSTOMERS), ["cst_id"])
-    return records.exceptAll(silver.latest_customer_records(records))
+    return superseded_rows(records, ["cst_id"], "cst_create_date", silver.CUSTOMER_TIEBREAK)
 
 
 def rule_trim_columns(spark: SparkSession, location: str) -> DataFrame:
@@ -45,9 +46,9 @@ def rule_decode_codes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rule_normalize_synonyms(spark: SparkSession, location: str) -> DataFrame:
-    """The standard name that each spelling of a country gets."""
+    """The name that each spelling of a country gets; unchanged ones may still need a rule."""
     raw = layers_at(spark, location).bronze(LOCATIONS)
-    return changed_values(raw, ["cntry"], silver.clean_locations)
+    return value_mappings(raw, ["cntry"], silver.clean_locations)
 
 
 def rule_split_composite_key(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,8 @@ AS_OF = dt.date(2025, 1, 1)
 FIRST_LOAD = dt.datetime(2025, 1, 1)
 SECOND_LOAD = dt.datetime(2025, 1, 2)
 THIRD_LOAD = dt.datetime(2025, 1, 3)
+# The day after the last of the nightly deliveries that follow `AS_OF`.
+NIGHTLY_AS_OF = dt.date(2026, 1, 1)
 
 # Models learn from orders before these days, so that later orders can show how well they did.
 MODEL_CUTOFF = dt.date(2024, 7, 1)

@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from smeltery.jobs.settings import AS_OF, FIRST_LOAD
+from smeltery.plans.gold import load_gold
 from smeltery.plans.silver import load_silver
-from smeltery.schemas import BRONZE, EXTRACT_LINES
+from smeltery.schemas import BRONZE, EXTRACT_LINES, STAR
 from smeltery.sources.archive import restore_delivery
 from smeltery.sources.extracts import Delivery
 from smeltery.sources.scratch import scratch_path, short_lived_folder
@@ -35,12 +36,17 @@ def bronze_warehouse(spark: SparkSession, folder: str, tables: Sequence[str]) ->
     return warehouse
 
 
-def silver_warehouse(
-    spark: SparkSession, folder: str, tables: Sequence[str], partitioned: bool = False
-) -> Warehouse:
+def silver_warehouse(spark: SparkSession, folder: str, tables: Sequence[str]) -> Warehouse:
     """A scratch warehouse with some of a snapshot's tables loaded into silver."""
     warehouse = bronze_warehouse(spark, folder, tables)
-    load_silver(warehouse, AS_OF, FIRST_LOAD, tables, partitioned=partitioned)
+    load_silver(warehouse, AS_OF, FIRST_LOAD, tables)
+    return warehouse
+
+
+def gold_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A scratch warehouse with all of a snapshot loaded through silver into the star schema."""
+    warehouse = silver_warehouse(spark, folder, tuple(BRONZE))
+    load_gold(warehouse, STAR)
     return warehouse
 
 

@@ -1,18 +1,21 @@
 """Exact counts of the items that occur together in baskets."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.shaping import sorted_sets, stack
-from smeltery.sources.scratch import materialize
+from smeltery.operators.skew import HotKeys
+from smeltery.sources.scratch import materialize, release, short_lived_steps
 
 # A basket with more rows than this is wide, and is cut into blocks of about this size.
 _BLOCK_SIZE = 256
-# Set-aside baskets are remembered as the bits of one 64-bit integer.
-_MAX_SET_ASIDE = 62
+# Each item lists the set-aside baskets that hold it, and this bounds the length of that list.
+_MAX_SET_ASIDE = 4096
 
 
 @dataclass(frozen=True)
@@ -40,13 +43,13 @@ def frequent_pairs(baskets: Baskets, min_support: int) -> DataFrame:
     `support_b`. Three things keep the work in bounds without losing a pair:
 
     - Items that are not frequent themselves are dropped first.
-    - The `min_support - 1` widest baskets are never expanded, since a frequent pair must also
-      occur elsewhere. They are only looked up for the pairs that were found there.
-    - Any other wide basket is cut into blocks that are handled by different tasks.
+    - The widest baskets are set aside instead of being expanded, and are looked up for the pairs
+      found elsewhere. Pairs that only they make frequent come from `_share_wide_baskets`.
+    - Whatever is expanded is cut into blocks that are handled by different tasks.
     """
     blocks = _frequent_item_blocks(baskets, min_support)
     supports = blocks.select(F.explode("items").alias("item")).groupBy("item").count()
-    pairs = materialize(_count_pairs(blocks, min_support))
+    pairs = _count_pairs(blocks, min_support)
     return _with_both_items(pairs, supports.toDF("item", "support"), probe=pairs)
 
 
@@ -59,7 +62,7 @@ def frequent_itemsets(baskets: Baskets, min_support: int) -> DataFrame:
     whatever the size of a basket.
     """
     blocks = _frequent_item_blocks(baskets, min_support)
-    pairs = materialize(_count_pairs(blocks, min_support))
+    pairs = _count_pairs(blocks, min_support)
     partners = pairs.groupBy("item_a").agg(F.collect_list("item_b")).toDF("item", "partners")
     found = [pairs.select(F.array("item_a", "item_b").alias("itemset"), "support")]
 
@@ -74,12 +77,16 @@ def frequent_itemsets(baskets: Baskets, min_support: int) -> DataFrame:
     starts = whole.selectExpr("array() as itemset", "items as rest", "1 as copies")
     singles = _store_once(_grow(starts, partners).where(F.size("rest") > 1))
     frontier = _store_once(_grow(singles, partners).where(F.size("rest") > 0))
+    release(blocks, singles)
     while not frontier.isEmpty():
         grown = _grow(frontier, partners)
         supports = grown.groupBy("itemset").agg(F.sum("copies").alias("support"))
         found.append(materialize(supports.where(F.col("support") >= min_support)))
         extendable = grown.where(F.size("rest") > 0)
-        frontier = _store_once(lookup(extendable, found[-1], "itemset", "left_semi"))
+        frequent = lookup(extendable, found[-1], "itemset", "left_semi")
+        spent, frontier = frontier, _store_once(frequent)
+        release(spent)
+    release(frontier)
     return stack(found)
 
 
@@ -88,28 +95,66 @@ def _frequent_item_blocks(baskets: Baskets, min_support: int) -> DataFrame:
     counts = baskets.rows.groupBy("item").count()
     frequent = materialize(counts.where(F.col("count") >= min_support).select("item"))
     rows = lookup(baskets.rows, frequent, "item", "left_semi")
-    placed = (
-        lookup(rows, baskets.wide, "basket", probe=baskets.rows)
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    )
-    return materialize(sorted_sets(placed, ["basket", "blocks", "block"], F.col("item"), "items"))
+    blocks = materialize(_in_blocks(lookup(rows, baskets.wide, "basket", probe=baskets.rows)))
+    release(frequent)
+    return blocks
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    placed = rows.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    return sorted_sets(placed, ["basket", "blocks", "block"], F.col("item"), "items")
 
 
 def _count_pairs(blocks: DataFrame, min_support: int) -> DataFrame:
+    """The stored frequent pairs, with their `support`."""
     widths = blocks.where("blocks > 1").groupBy("basket").agg(F.sum(F.size("items")).alias("n"))
-    widest = widths.orderBy(F.desc("n"), "basket").take(min(min_support - 1, _MAX_SET_ASIDE))
-    bits = [F.when(F.col("basket") == row.basket, 1 << i) for i, row in enumerate(widest)]
-    blocks = blocks.withColumn("bit", F.coalesce(*bits, F.lit(0)))
-    meetings = _meetings(blocks.where("bit = 0"))
-    pairs = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("support"))
-    if widest:
-        held = _items_of(blocks.where("bit > 0")).groupBy("item").agg(F.bit_or("bit").alias("bits"))
-        also_shared = F.zeroifnull(F.expr("bit_count(bits_a & bits_b)"))
-        pairs = _with_both_items(pairs, materialize(held), probe=meetings).select(
-            "item_a", "item_b", (F.col("support") + also_shared).alias("support")
+    widest = widths.orderBy(F.desc("n"), "basket").limit(_MAX_SET_ASIDE)
+    number = F.row_number().over(Window.orderBy("n", "basket")).alias("number")
+    with short_lived_steps() as step:
+        aside = step(widest.select("basket", number))
+        blocks = lookup(blocks, aside, "basket")
+        meetings = _meetings(blocks.where("number is null")).withColumn("support", F.lit(1))
+        held = step(sorted_sets(_items_of(blocks.dropna()), ["item"], F.col("number"), "held"))
+        if groups := _share_wide_baskets(held, min_support, step):
+            meetings = meetings.union(_meetings(groups).withColumn("support", F.lit(0)))
+        pairs = meetings.groupBy("item_a", "item_b").agg(F.sum("support").alias("support"))
+        if not held.isEmpty():
+            also_shared = F.zeroifnull(F.array_size(F.array_intersect("held_a", "held_b")))
+            pairs = _with_both_items(pairs, held, probe=meetings).select(
+                "item_a", "item_b", (F.col("support") + also_shared).alias("support")
+            )
+        return materialize(pairs.where(F.col("support") >= min_support))
+
+
+def _share_wide_baskets(
+    held: DataFrame, min_support: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Blocks of groups in which any two items meet that share `min_support` set-aside baskets.
+
+    Items are grouped by the first basket that they could share with another, then by the first
+    two, and so on, always leaving enough later baskets to reach the support. Groups get smaller
+    but more; that goes on for as long as it lowers the number of meetings. None if there are none.
+    """
+    members = held.select("item", F.lit("").alias("basket"), "held")
+    best, least_cost = None, math.inf
+    for missing in range(min_support - 1, -1, -1):
+        choices = F.slice("held", 1, F.greatest(F.size("held") - missing, F.lit(0)))
+        grown = members.select("*", F.posexplode(choices)).select(
+            "item",
+            F.concat_ws(" ", "basket", "col").alias("basket"),
+            F.slice("held", F.col("pos") + 2, F.size("held")).alias("held"),
         )
-    return pairs.where(F.col("support") >= min_support)
+        sizes = step(grown.groupBy("basket").count().where("count > 1"))
+        cost = sizes.agg(F.sum(F.pow("count", 2))).first()[0]
+        if cost is None:
+            return None
+        if cost >= least_cost:
+            break
+        members = best = lookup(grown, sizes, "basket", "inner")
+        least_cost = cost
+        if members.agg(F.sum(F.size("held") - missing + 1)).first()[0] >= cost:
+            break
+    return step(_in_blocks(best.withColumn("blocks", F.ceil(F.col("count") / _BLOCK_SIZE))))
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
@@ -132,9 +177,10 @@ def _meetings(blocks: DataFrame) -> DataFrame:
 
 def _with_both_items(pairs: DataFrame, per_item: DataFrame, probe: DataFrame) -> DataFrame:
     """Add the columns of `per_item` for each side of a pair, with the suffixes _a and _b."""
+    hot = HotKeys(probe, "item_a", "item_b")
     for side in "ab":
         key, *added = (f"{column}_{side}" for column in per_item.columns)
-        joined = lookup(pairs, per_item.toDF(key, *added), key, probe=probe)
+        joined = lookup(pairs, per_item.toDF(key, *added), key, probe=hot)
         pairs = joined.select(*pairs.columns, *added)
     return pairs
 

@@ -9,6 +9,16 @@ from smeltery.functions.logic import all_of, any_of
 from smeltery.functions.text import Sides, is_padded
 
 
+def has_stray_spaces(columns: Sequence[str], sides: Sides = "both") -> Column:
+    """Whether any of the columns has spaces at the given ends."""
+    return any_of(is_padded(F.col(column), sides) for column in columns)
+
+
+def is_null_or_negative(column: str) -> Column:
+    """Whether the value is missing or below zero; never null."""
+    return F.col(column).isNull() | (F.col(column) < 0)
+
+
 def is_out_of_order(first: str, later: Sequence[str]) -> Column:
     """Whether `first` is after any of the `later` columns; never null."""
     earliest = F.least(*later) if len(later) > 1 else F.col(later[0])
@@ -45,12 +55,12 @@ def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 def untrimmed(df: DataFrame, columns: Sequence[str], sides: Sides = "both") -> DataFrame:
     """Rows in which any of the columns has stray spaces at the given ends."""
-    return df.where(any_of(is_padded(F.col(column), sides) for column in columns))
+    return df.where(has_stray_spaces(columns, sides))
 
 
 def null_or_negative(df: DataFrame, column: str) -> DataFrame:
     """Rows whose value is missing or below zero."""
-    return df.where(F.col(column).isNull() | (F.col(column) < 0))
+    return df.where(is_null_or_negative(column))
 
 
 def out_of_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:

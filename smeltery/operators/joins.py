@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +9,18 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.cleansing import drop_null_keys
 from smeltery.operators.shaping import stack
-from smeltery.operators.skew import SALT, find_hot_keys, salt_hot_keys
+from smeltery.operators.skew import SALT, HotKeys, find_hot_keys, salt_hot_keys
 from smeltery.operators.versions import first_per_key
 
 JoinKind = Literal["left", "inner", "left_semi", "left_anti"]
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that `df` is computed from. An input of unknown size counts as immense."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether all that `df` is computed from is within the session's broadcast threshold.
 
@@ -21,9 +28,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     multiplies the sizes of joined inputs, so it would never broadcast a derived dimension.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) <= limit
+    return input_bytes(df) <= limit
 
 
 def lookup(
@@ -31,23 +36,49 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: JoinKind = "left",
-    probe: DataFrame | None = None,
+    probe: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a `dimension` that has one row per `key`.
 
     A dimension of checked size is broadcast. Otherwise both sides are shuffled, with the hot
     keys of `rows` salted. Finding those keys evaluates `rows` once; where that is costly, pass as
-    `probe` a cheaper frame with the same key values.
+    `probe` a cheaper frame with the same key values, or `HotKeys` that several joins share.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    hot_keys = find_hot_keys(rows if probe is None else probe, key)
-    if not hot_keys:
+    if not isinstance(probe, HotKeys):
+        probe = HotKeys(rows if probe is None else probe, key)
+    if not probe[key]:
         return rows.join(dimension, key, how)
-    rows, dimension = salt_hot_keys(rows, dimension, key, hot_keys)
+    rows, dimension = salt_hot_keys(rows, dimension, key, probe[key])
     return rows.join(dimension, [key, SALT], how).drop(SALT)
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, probe: HotKeys
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` of the same rows in one dimension after another, shuffling them once.
+
+    The shuffled rows are cached with their lineage, so a lost executor's share is made again.
+    """
+    laid_out: list[DataFrame] = []
+
+    def join(dimension: DataFrame) -> DataFrame:
+        if fits_broadcast(dimension):
+            return rows.join(F.broadcast(dimension), key)
+        salted, dimension = salt_hot_keys(rows, dimension, key, probe[key])
+        if not laid_out:
+            laid_out.append(salted.repartition(key, SALT).sortWithinPartitions(key, SALT).cache())
+        return laid_out[0].join(dimension, [key, SALT]).drop(SALT)
+
+    try:
+        yield join
+    finally:
+        for cached in laid_out:
+            cached.unpersist()
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `keys`. Null counts as a value."""
     return _filter_by_keys(rows, keys, key, "left_semi")
@@ -71,6 +102,7 @@ def lookup_as_of(
     day: str,
     start: str,
     tiebreak: Sequence[Column],
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add to each row the version of its key that started last on or before the row's `day`.
 
@@ -78,12 +110,14 @@ def lookup_as_of(
     forward. That takes one shuffle of `rows` and, unlike a range join, never pairs a row with all
     versions of its key. Hot keys are split over several copies of their timeline. A null key,
     day or start matches nothing; of versions with one start, the first by `tiebreak` is used.
+    Passing the `hot_keys`, if they are known, saves the pass that finds them.
     """
     attributes = [column for column in versions.columns if column != key]
     changes = first_per_key(drop_null_keys(versions, [key, start]), [key, start], tiebreak).select(
         key, F.col(start).alias(day), F.struct(*attributes).alias("_change")
     )
-    timeline = stack(salt_hot_keys(rows, changes, key, find_hot_keys(rows, key)))
+    hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+    timeline = stack(salt_hot_keys(rows, changes, key, hot_keys))
     is_row = F.col("_change").isNull()
     so_far = (
         Window.partitionBy(key, SALT)

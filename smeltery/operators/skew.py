@@ -1,8 +1,9 @@
 """Finding keys that hold a large share of the rows, and spreading them over many tasks."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -18,26 +19,47 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(df: DataFrame, key: str) -> list[int]:
-    """Hashes of the key's values, null included, that would half fill a shuffle partition.
+class HotKeys:
+    """For each of some columns, hashes of the values that would half fill a shuffle partition.
 
-    Runs one job that estimates frequencies from the key column alone. The estimate decides only
-    where rows are processed, never which rows are.
+    Null counts as a value. On first use, one job estimates the frequencies from these columns
+    alone. The estimate decides only where rows are processed, never which rows are.
     """
-    hits = (
-        df.select(key)
+
+    def __init__(self, df: DataFrame, *keys: str):
+        self._df = df
+        self._keys = keys
+
+    def __getitem__(self, key: str) -> list[int]:
+        counts = [row for row in self._hits if row.column == self._keys.index(key)]
+        if not counts:
+            return []
+        grand_total, *values = counts[: _MAX_HOT_KEYS + 1]
+        fair_share = grand_total.hits / _shuffle_partitions(self._df)
+        return [value.hash for value in values if value.hits > fair_share / 2]
+
+    @cached_property
+    def _hits(self) -> list[Row]:
+        return _probe(self._df, self._keys)
+
+
+def find_hot_keys(df: DataFrame, key: str) -> list[int]:
+    """The `HotKeys` of a single column."""
+    return HotKeys(df, key)[key]
+
+
+def _probe(df: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The sampled hits of each column in all, and of its most frequent hashes."""
+    return (
+        df.select(*keys)
         .sample(fraction=_PROBE_FRACTION, seed=0)
-        .rollup(F.xxhash64(key).alias("hash"))
+        .select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("column", "hash"))
+        .groupingSets([["column", "hash"], ["column"]], "column", "hash")
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= _MIN_PROBE_HITS)
         .orderBy(F.desc("hits"), F.asc_nulls_first("hash"))
-        .take(_MAX_HOT_KEYS + 1)
+        .take(len(keys) * (_MAX_HOT_KEYS + 1))
     )
-    if not hits:
-        return []
-    grand_total, *values = hits
-    fair_share = grand_total.hits / _shuffle_partitions(df)
-    return [value.hash for value in values if value.hits > fair_share / 2]
 
 
 def spread(ways: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.logic import differs
 from smeltery.operators.skew import SALT, spread
 
-_SLICES_PER_DAY = 256
+_SLICES = 256
 
 
 def top_per_key(
@@ -32,8 +32,31 @@ def latest_per_key(
     df: DataFrame, keys: Sequence[str], dated_by: str, tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """The newest whole row of each key. Undated rows lose; ties go to the smallest `tiebreak`."""
-    order = [F.desc_nulls_last(dated_by), *map(F.asc_nulls_last, tiebreak)]
-    return first_per_key(df, keys, order)
+    return first_per_key(df, keys, _newest_first(dated_by, tiebreak))
+
+
+def superseded_rows(
+    df: DataFrame, keys: Sequence[str], dated_by: str, tiebreak: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that `latest_per_key` leaves out, copies included.
+
+    Each key is cut into slices. A row that loses within its slice stays there, and only the
+    winners of the slices meet, so even the copies of one row remain spread over many tasks.
+    """
+    order, lost = _newest_first(dated_by, tiebreak), F.col("_lost_in_slice")
+    in_slice = Window.partitionBy(*keys, SALT).orderBy(*order)
+    in_key = Window.partitionBy(*keys, F.when(lost, F.col(SALT))).orderBy(*order)
+    return (
+        df.withColumn(SALT, spread(_SLICES))
+        .withColumn("_lost_in_slice", F.row_number().over(in_slice) > 1)
+        .withColumn("_lost", lost | (F.row_number().over(in_key) > 1))
+        .where("_lost")
+        .select(*df.columns)
+    )
+
+
+def _newest_first(dated_by: str, tiebreak: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(dated_by), *map(F.asc_nulls_last, tiebreak)]
 
 
 def close_validity(
@@ -54,7 +77,7 @@ def close_validity(
     in_key = Window.partitionBy(*keys, F.when(replaced, F.col(SALT))).orderBy(*order)
     next_day = F.when(replaced, day).otherwise(F.lead(day).over(in_key))
     return (
-        df.withColumns({"_day": F.col(start).cast("date"), SALT: spread(_SLICES_PER_DAY)})
+        df.withColumns({"_day": F.col(start).cast("date"), SALT: spread(_SLICES)})
         .withColumn("_replaced_same_day", F.lead(SALT).over(in_slice).isNotNull())
         .withColumn(end, F.date_sub(next_day, 1))
         .drop("_day", "_replaced_same_day", SALT)

@@ -1,6 +1,6 @@
 """The gold load: build the star schema from silver, and publish each table once it is verified."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.functions.numbers import total
 from smeltery.operators.checks import key_violations
+from smeltery.operators.joins import fits_broadcast
 from smeltery.plans.runner import LoadCounts, refresh_table, run_layer
 from smeltery.sources.table import Staged, Table
 from smeltery.warehouse import gold
@@ -15,6 +16,8 @@ from smeltery.warehouse.audit import AuditEntry
 from smeltery.warehouse.layers import Layers, StoredLayers
 from smeltery.warehouse.store import Warehouse
 
+DIMENSION_KEYS = {schemas.DIM_CUSTOMERS: "customer_id", schemas.DIM_PRODUCTS: "product_key"}
+
 
 class IntegrityError(ValueError):
     """A freshly built gold table breaks a guarantee of the star schema."""
@@ -25,48 +28,56 @@ class IntegrityError(ValueError):
 def load_gold(
     warehouse: Warehouse, tables: Sequence[str] = tuple(schemas.GOLD)
 ) -> list[AuditEntry]:
-    """Replace the dimensions and then the fact table.
+    """Replace the customer and product dimensions, the fact table, and then the calendar.
 
     Dimension keys must be unique, and the fact must keep silver's row count and revenue. A table
     that fails this is not published, and the load raises `LoadFailed`.
     """
     layers = StoredLayers(warehouse)
-    loaders = {
-        schemas.DIM_CUSTOMERS: _load_dim_customers,
-        schemas.DIM_PRODUCTS: _load_dim_products,
-        schemas.FACT_SALES: _load_fact_sales,
-    }
-    return run_layer(
-        warehouse.audit, "gold", tables, lambda name: loaders[name](layers, warehouse.gold(name))
-    )
 
+    def load(name: str) -> LoadCounts:
+        table = warehouse.gold(name)
+        if name == schemas.FACT_SALES:
+            return _load_fact_sales(layers, table)
+        if name == schemas.DIM_DATES:
+            return refresh_table(table, gold.dim_dates(layers.sales_lines()))
+        return refresh_table(table, build_dimension(layers, name), verify=key_check(table, name))
 
-def _load_dim_customers(layers: Layers, table: Table) -> LoadCounts:
-    rows = gold.dim_customers(*map(layers.silver, schemas.CUSTOMER_SOURCES))
-    return _refresh_dimension(table, rows, "customer_id")
+    return run_layer(warehouse.audit, "gold", tables, load)
 
 
-def _load_dim_products(layers: Layers, table: Table) -> LoadCounts:
-    rows = gold.dim_products(layers.silver(schemas.PRODUCTS), layers.silver(schemas.CATEGORIES))
-    return _refresh_dimension(table, rows, "product_key")
+def build_dimension(layers: Layers, name: str) -> DataFrame:
+    """The rows that silver gives the customer or the product dimension."""
+    if name == schemas.DIM_CUSTOMERS:
+        return gold.dim_customers(*map(layers.silver, schemas.CUSTOMER_SOURCES))
+    return gold.dim_products(layers.silver(schemas.PRODUCTS), layers.silver(schemas.CATEGORIES))
 
 
-def _refresh_dimension(table: Table, rows: DataFrame, key: str) -> LoadCounts:
+def key_check(table: Table, name: str) -> Callable[[Staged], None]:
+    """A check that raises unless every staged row of the dimension has a key of its own."""
+    key = DIMENSION_KEYS[name]
+
     def verify(staged: Staged) -> None:
         if violation := key_violations(table.read_folders(staged.folders), [key]).first():
             raise IntegrityError(f"{key} {violation[key]!r} is on {violation.row_count} row(s)")
 
-    return refresh_table(table, rows, verify=verify)
+    return verify
 
 
-def _load_fact_sales(layers: Layers, table: Table) -> LoadCounts:
-    sales = layers.silver(schemas.SALES)
+def verify_totals(sales: DataFrame, lines: int, revenue: int) -> None:
+    """Raise unless silver's sales have just this number of lines and this revenue."""
+    expected = tuple(sales.agg(F.count("*"), total("sls_sales")).first())
+    if (lines, revenue) != expected:
+        raise IntegrityError(f"lines and revenue are {lines, revenue}, but {expected} in silver")
 
-    def verify(staged: Staged) -> None:
-        found = (staged.rows, staged.metrics["revenue"])
-        expected = tuple(sales.agg(F.count("*"), total("sls_sales")).first())
-        if found != expected:
-            raise IntegrityError(f"lines and revenue are {found}, but {expected} in silver")
 
-    rows = gold.fact_sales(sales, layers.customer_ids(), layers.product_keys())
-    return refresh_table(table, rows, verify=verify, revenue=total("sales_amount"))
+def _load_fact_sales(layers: Layers, table: Table) -> LoadCounts:
+    sales, keys = layers.silver(schemas.SALES), (layers.customer_ids(), layers.product_keys())
+    return refresh_table(
+        table,
+        gold.fact_sales(sales, *keys),
+        # Broadcast joins leave the lines in the months that silver has them in.
+        clustered=all(map(fits_broadcast, keys)),
+        verify=lambda staged: verify_totals(sales, staged.rows, staged.metrics["revenue"]),
+        revenue=total("sales_amount"),
+    )

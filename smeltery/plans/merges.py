@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.functions.dates import wall_clock
 from smeltery.operators.cleansing import drop_null_keys, null_key_rows
-from smeltery.operators.joins import with_keys
 from smeltery.operators.shaping import stamp_load_time
 from smeltery.operators.versions import compare_snapshots
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, release
 from smeltery.sources.table import BatchId
 from smeltery.warehouse import gold, silver
 from smeltery.warehouse.layers import StoredLayers
@@ -22,16 +20,17 @@ from smeltery.warehouse.upsert import replace_keys
 def merge_customers(warehouse: Warehouse, extract: DataFrame, loaded_at: dt.datetime) -> None:
     """Bring silver customers in line with a full raw extract, by inserts, updates and deletes.
 
-    Unlike after a full refresh, a customer's load time then tells when they last changed.
+    Unlike after a full refresh, a customer's load time then tells when they last changed, and
+    buckets without a change keep their files.
     """
     table = warehouse.silver(schemas.CUSTOMERS)
     compared = compare_snapshots(
         table.read(), silver.clean_customers(extract), "cst_id", silver.CUSTOMER_ATTRIBUTES
     )
-    change_type, earlier_time = F.col("change_type"), F.col("old")[schemas.LOAD_TIME_COLUMN]
-    load_time = F.when(change_type == "unchanged", earlier_time).otherwise(wall_clock(loaded_at))
-    remaining = compared.where(F.col("new").isNotNull())
-    table.overwrite(remaining.select("new.*", load_time.alias(schemas.LOAD_TIME_COLUMN)))
+    changes = materialize(compared.where("change_type != 'unchanged'").select("cst_id", "new"))
+    remaining = changes.where(F.col("new").isNotNull()).select("new.*")
+    replace_keys(table, "cst_id", stamp_load_time(remaining, loaded_at), changes)
+    release(changes)
 
 
 def merge_orders(warehouse: Warehouse, delivery: DataFrame, loaded_at: dt.datetime) -> None:
@@ -51,27 +50,28 @@ def merge_facts(warehouse: Warehouse, delivery: DataFrame) -> None:
     sales = silver.clean_sales(drop_null_keys(delivery, ["sls_ord_num"]))
     facts = materialize(gold.fact_sales(sales, layers.customer_ids(), layers.product_keys()))
     replace_keys(warehouse.gold(schemas.FACT_SALES), "order_number", facts)
+    extend_calendar(warehouse, facts)
+    release(facts)
+
+
+def extend_calendar(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Add the years of some fact lines to the calendar dimension, if the warehouse has one."""
+    calendar = warehouse.gold(schemas.DIM_DATES)
+    if calendar.exists():
+        calendar.overwrite(calendar.read().unionByName(gold.dim_dates(lines)).distinct())
 
 
 def merge_products(warehouse: Warehouse, delivery: DataFrame, loaded_at: dt.datetime) -> None:
     """Upsert late raw product versions by id, and repair the validity periods they disturb.
 
-    Silver has lost the start times that order versions, so bronze is merged first. Products that
-    gain or lose a version are then cleaned again from it. Versions without an id go to
+    Silver has lost the start times that order versions, so bronze is merged and then cleaned
+    once, which costs one join more than reading it. Versions without an id go to
     `quarantine/late_crm_prd_info`.
     """
     raw, cleaned = warehouse.bronze(schemas.PRODUCTS), warehouse.silver(schemas.PRODUCTS)
     versions = _quarantine_unkeyed(warehouse, schemas.PRODUCTS, delivery, "prd_id")
     replace_keys(raw, "prd_id", versions)
-
-    # The keys that lose a version are read from silver, which is committed last, so that a rerun
-    # after a stop between the two commits still finds them.
-    losing = with_keys(cleaned.read(), versions, "prd_id").select("prd_key")
-    gaining = silver.split_product_key(versions).select("prd_key")
-    disturbed = materialize(losing.union(gaining).distinct())
-    keyed = silver.split_product_key(raw.read().select("prd_key", F.struct("*").alias("raw")))
-    repaired = silver.clean_products(with_keys(keyed, disturbed, "prd_key").select("raw.*"))
-    replace_keys(cleaned, "prd_key", stamp_load_time(repaired, loaded_at), disturbed)
+    cleaned.overwrite(stamp_load_time(silver.clean_products(raw.read()), loaded_at))
 
 
 def _quarantine_unkeyed(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> DataFrame:

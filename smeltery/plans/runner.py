@@ -35,13 +35,13 @@ class LoadFailed(RuntimeError):
 def refresh_table(
     table: Table,
     rows: DataFrame,
-    partitioned: bool = False,
+    clustered: bool = False,
     verify: Callable[[Staged], None] | None = None,
     **metrics: Column,
 ) -> LoadCounts:
     """Replace a table's contents, unless `verify` raises on seeing the staged rows and metrics."""
     nulls = total(null_fields(table.schema.names))
-    staged = table.stage(rows, partitioned, null_fields=nulls, **metrics)
+    staged = table.stage(rows, clustered, null_fields=nulls, **metrics)
     if verify:
         verify(staged)
     table.publish(staged)

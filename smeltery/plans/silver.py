@@ -16,19 +16,17 @@ def load_silver(
     loaded_at: dt.datetime,
     tables: Sequence[str] = tuple(SILVER),
     resume: bool = False,
-    partitioned: bool = False,
 ) -> list[AuditEntry]:
     """Replace the silver tables, in order. Birth dates after `as_of` count as errors.
 
     At the first failure the load raises `LoadFailed`, and that table and the later ones keep
-    their rows. With `resume`, a load that stopped goes on from where it did. `partitioned` spends
-    a shuffle on laying tables out for merges; otherwise a table's first merge does that.
+    their rows. With `resume`, a load that stopped goes on from where it did.
     """
 
     def load(name: str) -> LoadCounts:
         table = warehouse.silver(name)
         rows = silver_rows(name, warehouse.bronze(name).read(), as_of, loaded_at)
-        return refresh_table(table, rows, partitioned and table.partitioning is not None)
+        return refresh_table(table, rows)
 
     pending = unfinished_tables(warehouse.audit, "silver", tables) if resume else tables
     return run_layer(warehouse.audit, "silver", pending, load)

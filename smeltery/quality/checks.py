@@ -1,15 +1,27 @@
-"""The pass-or-fail checks to run after a silver load."""
+"""The pass-or-fail checks and the value profiles to run after a silver load."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.logic import any_of
+from smeltery.functions.numbers import total
 from smeltery.operators import checks
-from smeltery.operators.shaping import labelled, stack
-from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
+from smeltery.operators.shaping import labelled, literal_rows, stack
+from smeltery.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    TEXT,
+    schema_of,
+)
 from smeltery.warehouse.layers import Layers
 from smeltery.warehouse.silver import SALES_MEASURES
 
@@ -19,65 +31,139 @@ EARLIEST_BIRTH_DATE = dt.date(1916, 2, 10)
 
 SALES_DATE_ORDER = ("sls_order_dt", ("sls_ship_dt", "sls_due_dt"))
 
+# The silver columns whose values a person should look over.
+PROFILES = {
+    "profile_marital_status": (CUSTOMERS, "cst_marital_status"),
+    "profile_product_lines": (PRODUCTS, "prd_line"),
+    "profile_genders": (DEMOGRAPHICS, "gen"),
+    "profile_countries": (LOCATIONS, "cntry"),
+    "profile_maintenance": (CATEGORIES, "maintenance"),
+}
+
 
 @dataclass(frozen=True)
 class Check:
-    """A rule for one table. `find` returns what breaks it."""
+    """A rule for one table. `find` returns what breaks it.
+
+    The other fields let that be counted in a scan shared with other checks. A row's `guilt` is 1
+    if it breaks the rule, and a half if it does so only together with another. Rows that agree on
+    the `distinct` columns make one violation.
+    """
 
     table: str
     find: Callable[[DataFrame], DataFrame]
+    guilt: Column
+    distinct: Sequence[str] = ()
     on_bronze: bool = False
 
+    def source(self, layers: Layers) -> DataFrame:
+        """The table that is checked."""
+        return layers.bronze(self.table) if self.on_bronze else layers.silver(self.table)
+
     def run(self, layers: Layers) -> DataFrame:
         """The violations; empty if the check passes."""
-        return self.find(layers.bronze(self.table) if self.on_bronze else layers.silver(self.table))
+        return self.find(self.source(layers))
 
 
 def warehouse_checks(as_of: dt.date) -> dict[str, Check]:
     """All checks by name. To add one to the quality report, add it here."""
+    births, due_dates = ("bdate", EARLIEST_BIRTH_DATE, as_of), ("sls_due_dt", *DUE_DATE_RANGE)
     return {
-        "check_customer_keys": Check(CUSTOMERS, lambda df: checks.key_violations(df, ["cst_id"])),
-        "check_customer_key_spaces": Check(
-            CUSTOMERS, lambda df: checks.untrimmed(df.select("cst_key"), ["cst_key"])
-        ),
-        "check_product_keys": Check(PRODUCTS, lambda df: checks.key_violations(df, ["prd_id"])),
-        "check_product_name_spaces": Check(
-            PRODUCTS, lambda df: checks.untrimmed(df.select("prd_nm"), ["prd_nm"])
-        ),
+        "check_customer_keys": _unique(CUSTOMERS, "cst_id"),
+        "check_customer_key_spaces": _trimmed(CUSTOMERS, ["cst_key"], shown="cst_key"),
+        "check_product_keys": _unique(PRODUCTS, "prd_id"),
+        "check_product_name_spaces": _trimmed(PRODUCTS, ["prd_nm"], shown="prd_nm"),
         "check_product_costs": Check(
-            PRODUCTS, lambda df: checks.null_or_negative(df.select("prd_cost"), "prd_cost")
+            PRODUCTS,
+            lambda df: checks.null_or_negative(df.select("prd_cost"), "prd_cost"),
+            checks.is_null_or_negative("prd_cost"),
         ),
-        "check_product_date_order": Check(
-            PRODUCTS, lambda df: checks.out_of_order(df, "prd_start_dt", ["prd_end_dt"])
-        ),
-        "check_raw_due_dates": Check(SALES, _raw_due_dates, on_bronze=True),
-        "check_sales_date_order": Check(
-            SALES, lambda df: checks.out_of_order(df, *SALES_DATE_ORDER)
+        "check_product_date_order": _ordered(PRODUCTS, "prd_start_dt", ["prd_end_dt"]),
+        "check_raw_due_dates": Check(
+            SALES,
+            lambda df: checks.invalid_int_dates(df, *due_dates).toDF("sls_due_date"),
+            checks.is_out_of_range(*due_dates),
+            on_bronze=True,
         ),
+        "check_sales_date_order": _ordered(SALES, *SALES_DATE_ORDER),
         "check_sales_measures": Check(
-            SALES, lambda df: checks.measure_violations(df, *SALES_MEASURES)
+            SALES,
+            lambda df: checks.measure_violations(df, *SALES_MEASURES),
+            checks.has_bad_measures(*SALES_MEASURES),
+            distinct=SALES_MEASURES,
         ),
         "check_birth_dates": Check(
-            DEMOGRAPHICS, lambda df: checks.out_of_range(df, "bdate", EARLIEST_BIRTH_DATE, as_of)
-        ),
-        "check_category_spaces": Check(
-            CATEGORIES, lambda df: checks.untrimmed(df, ["cat", "subcat", "maintenance"])
+            DEMOGRAPHICS,
+            lambda df: checks.out_of_range(df, *births),
+            checks.is_out_of_range(*births),
+            distinct=["bdate"],
         ),
+        "check_category_spaces": _trimmed(CATEGORIES, ["cat", "subcat", "maintenance"]),
     }
 
 
 def summarize_checks(layers: Layers, as_of: dt.date) -> DataFrame:
-    """One row per check, with its number of violations and whether it passed."""
-    counts = stack(
-        labelled(
-            check.run(layers).agg(F.count("*").alias("violations")),
-            check_name=name,
-            table_name=check.table,
-        )
-        for name, check in warehouse_checks(as_of).items()
+    """One row per check, with its number of violations and whether it passed.
+
+    Each table is scanned once, and the counts of all checks share two shuffles.
+    """
+    all_checks, by_source = warehouse_checks(as_of), defaultdict(dict)
+    for name, check in all_checks.items():
+        by_source[check.table, check.on_bronze][name] = check
+    names = ("check_name", "table_name")
+    found = (
+        stack(_suspects(layers, sharing) for sharing in by_source.values())
+        .groupBy(*names, "offence")
+        .agg(F.sum("guilt").alias("guilt"), F.count("*").alias("rows"))
+        .where(F.col("guilt") >= 1)
+        .select(*names, F.when(F.isnull("offence"), F.col("rows")).otherwise(1).alias("violations"))
     )
+    listed = [(name, check.table) for name, check in all_checks.items()]
+    every = literal_rows(found.sparkSession, listed, schema_of(check_name=TEXT, table_name=TEXT))
+    counts = stack([found, every]).groupBy(*names).agg(total("violations").alias("violations"))
     return counts.withColumn("passed", F.col("violations") == 0)
 
 
-def _raw_due_dates(sales: DataFrame) -> DataFrame:
-    return checks.invalid_int_dates(sales, "sls_due_dt", *DUE_DATE_RANGE).toDF("sls_due_date")
+def summarize_profiles(layers: Layers) -> DataFrame:
+    """One row per profile and `value`, with the `row_count` of the silver rows that hold it."""
+
+    def profiled(name: str) -> DataFrame:
+        table, column = PROFILES[name]
+        values = layers.silver(table).select(F.col(column).alias("value"))
+        return labelled(values, check_name=name, table_name=table)
+
+    values = stack(map(profiled, PROFILES))
+    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
+
+
+def _suspects(layers: Layers, sharing: Mapping[str, Check]) -> DataFrame:
+    """For checks of one table, a row for each check and each row that has any guilt under it."""
+    cases = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(check.table).alias("table_name"),
+            F.when(F.lit(bool(check.distinct)), F.array(*check.distinct))
+            .cast("array<string>")
+            .alias("offence"),
+            check.guilt.cast("double").alias("guilt"),
+        )
+        for name, check in sharing.items()
+    ]
+    source = next(iter(sharing.values())).source(layers)
+    guilty = source.where(any_of(check.guilt.cast("double") > 0 for check in sharing.values()))
+    return guilty.select(F.inline(F.array(*cases))).where(F.col("guilt") > 0)
+
+
+def _unique(table: str, key: str) -> Check:
+    guilt = F.when(F.col(key).isNull(), 1).otherwise(0.5)
+    return Check(table, lambda df: checks.key_violations(df, [key]), guilt, distinct=[key])
+
+
+def _trimmed(table: str, columns: Sequence[str], shown: str = "*") -> Check:
+    guilt = checks.has_stray_spaces(columns)
+    return Check(table, lambda df: checks.untrimmed(df.select(shown), columns), guilt)
+
+
+def _ordered(table: str, first: str, later: Sequence[str]) -> Check:
+    guilt = checks.is_out_of_order(first, later)
+    return Check(table, lambda df: checks.out_of_order(df, first, later), guilt)

@@ -36,7 +36,14 @@ def count_rule_effects(layers: Layers, as_of: dt.date) -> DataFrame:
 def changed_values(
     bronze: DataFrame, columns: Sequence[str], clean: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """What `clean` does to the columns: each `raw_value` that becomes another `clean_value`.
+    """Those `value_mappings` in which the value changes."""
+    return value_mappings(bronze, columns, clean).where("changed").drop("changed")
+
+
+def value_mappings(
+    bronze: DataFrame, columns: Sequence[str], clean: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What `clean` does to the columns: each `raw_value`, its `clean_value`, and if it `changed`.
 
     Values are shown as text, with the number of rows. Dropping a time of midnight is no change.
     """
@@ -57,9 +64,9 @@ def changed_values(
     ]
     return (
         cleaned.select(F.inline(F.array(*cells)))
-        .where(differs(F.col("raw_value"), F.col("clean_value")))
         .groupBy("column_name", "raw_value", "clean_value")
         .agg(F.count("*").alias("row_count"))
+        .withColumn("changed", differs(F.col("raw_value"), F.col("clean_value")))
     )
 
 

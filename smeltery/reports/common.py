@@ -52,6 +52,21 @@ def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     return classed.withColumn("category", or_unknown("category"))
 
 
+def categorized(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Like `with_category`, for a table of so few rows per product that none can be hot."""
+    classed = sums.join(products.select("product_key", "category"), "product_key", "left")
+    return classed.withColumn("category", or_unknown("category"))
+
+
+def total_by_category(
+    lines: DataFrame, products: DataFrame, period: Column, measure: Column
+) -> DataFrame:
+    """A sum per `category` and period. Lines are added up by product first, so none is hot."""
+    sums = lines.groupBy("product_key", period).agg(measure)
+    _, period_name, name = sums.columns
+    return categorized(sums, products).groupBy("category", period_name).agg(F.sum(name).alias(name))
+
+
 def described_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows, whose unknown keys are null, with both `country` and `category`."""
     linked = link_dimensions(

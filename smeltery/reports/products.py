@@ -1,6 +1,6 @@
 """What sells, where, and at what margin."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
@@ -10,6 +10,7 @@ from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import dense_ranks, running_totals
 from smeltery.operators.versions import top_per_key
 from smeltery.reports.common import order_year, revenue, units, with_country
+from smeltery.warehouse.gold import sales_with_product_version
 
 
 def ranked_products(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -77,22 +78,37 @@ def abc_classes(
     )
 
 
-def yearly_margin(versioned_sales: DataFrame) -> DataFrame:
-    """Gross margin per product and year, from `gold.sales_with_product_version`.
+def yearly_margin(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Gross margin per product and year, from silver sales and silver products.
 
     Lines that lack a cost, amount or quantity are counted, but enter neither side of the margin.
+    They are added up by product and day before their cost is looked up.
     """
-    cost, amount, quantity = F.col("prd_cost"), F.col("sls_sales"), F.col("sls_quantity")
-    costed = all_of(value.isNotNull() for value in (cost, amount, quantity))
-    year = F.year("sls_order_dt").alias("order_year")
+    amount, quantity = F.col("sls_sales"), F.col("sls_quantity")
+    complete = all_of([amount.isNotNull(), quantity.isNotNull()])
+    keys, year = ["sls_prd_key", "sls_order_dt"], F.year("sls_order_dt").alias("order_year")
+    daily = (
+        drop_null_keys(sales, keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(complete).alias("complete_lines"),
+            total(F.when(complete, amount)).alias("amount"),
+            total(F.when(complete, quantity)).alias("units"),
+        )
+    )
+
+    def costed(value: Column) -> Column:
+        return total(F.when(F.col("prd_cost").isNotNull(), value))
+
     return (
-        drop_null_keys(versioned_sales, ["sls_prd_key", "sls_order_dt"])
+        sales_with_product_version(daily, versions, hot_keys=[])
         .groupBy(F.col("sls_prd_key").alias("product_key"), year)
         .agg(
-            F.count_if(costed).alias("costed_lines"),
-            F.count_if(~costed).alias("uncosted_lines"),
-            total(F.when(costed, amount)).alias("revenue"),
-            total(F.when(costed, quantity.cast("bigint") * cost)).alias("total_cost"),
+            costed(F.col("complete_lines")).alias("costed_lines"),
+            (F.sum("lines") - costed(F.col("complete_lines"))).alias("uncosted_lines"),
+            costed(F.col("amount")).alias("revenue"),
+            costed(F.col("units") * F.col("prd_cost")).alias("total_cost"),
         )
         .withColumn("margin", F.col("revenue") - F.col("total_cost"))
         .withColumn("margin_rate", rate(F.col("margin"), F.col("revenue")))

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import month_number
-from smeltery.functions.numbers import rate
+from smeltery.functions.numbers import rate, total
 from smeltery.operators.cleansing import drop_null_keys
 from smeltery.operators.cubes import cube_with_distinct_counts
 from smeltery.reports.common import (
+    categorized,
     described_facts,
     line_count,
     order_month,
     order_year,
     orders,
     revenue,
+    total_by_category,
     units,
-    with_category,
     with_country,
 )
+from smeltery.sources.scratch import materialize
 
 
 def monthly_trend(lines: DataFrame) -> DataFrame:
@@ -45,11 +47,8 @@ def monthly_breakdown(lines: DataFrame, customers: DataFrame, products: DataFram
 
 def year_over_year(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's monthly revenue, its year to date, and its growth on a year earlier."""
-    months = (
-        with_category(drop_null_keys(lines, ["order_date"]), products)
-        .groupBy("category", order_month())
-        .agg(revenue())
-    )
+    dated = drop_null_keys(lines, ["order_date"])
+    months = total_by_category(dated, products, order_month(), revenue())
     in_year = Window.partitionBy("category", F.year("order_month")).orderBy("order_month")
     by_month = Window.partitionBy("category").orderBy(month_number("order_month"))
     prior = F.col("prior_year_revenue")
@@ -61,6 +60,48 @@ def year_over_year(lines: DataFrame, products: DataFrame) -> DataFrame:
     ).withColumn("growth", rate(F.col("revenue") - prior, prior))
 
 
+def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """What leads from each category's revenue in one year to that in the next.
+
+    Products are gained or lost if they sold in only one of the two years. For those with positive
+    units in both, the later units at the earlier mean price split the change into a volume and a
+    price effect. The change of any others is `other_effect`, so the parts add up exactly. Years
+    are compared only where both have sales.
+    """
+    dated = drop_null_keys(lines, ["order_date"])
+    yearly = materialize(dated.groupBy("product_key", order_year()).agg(units(), revenue()))
+    # One value per calendar year, however much was sold.
+    years = {year for (year,) in yearly.select("order_year").distinct().collect()}
+    year, is_prior = F.col("order_year"), F.col("is_prior")
+    paired = (
+        yearly.withColumn("is_prior", F.explode(F.lit([False, True])))
+        .withColumn("order_year", year + is_prior.cast("int"))
+        .where(year.isin([later for later in years if later - 1 in years]))
+        .groupBy("product_key", "order_year")
+        .agg(
+            *(F.max(F.when(~is_prior, F.col(c))).alias(c) for c in ("units", "revenue")),
+            *(F.max(F.when(is_prior, F.col(c))).alias(f"prior_{c}") for c in ("units", "revenue")),
+        )
+    )
+    earlier, later = F.col("prior_revenue"), F.col("revenue")
+    exact = F.expr("units::decimal(19) * prior_revenue::decimal(19) div prior_units")
+    baseline = F.when((F.col("units") > 0) & (F.col("prior_units") > 0), exact)
+    parts = {
+        "prior_revenue": earlier,
+        "gained_revenue": F.when(earlier.isNull(), later),
+        "lost_revenue": F.when(later.isNull(), earlier),
+        "volume_effect": baseline - earlier,
+        "price_effect": later - baseline,
+        "other_effect": F.when(baseline.isNull(), later - earlier),
+        "revenue": later,
+    }
+    return (
+        categorized(paired, products)
+        .groupBy("category", "order_year")
+        .agg(*(total(part).alias(name) for name, part in parts.items()))
+    )
+
+
 def dashboard_cube(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Key figures for every combination of year, country and category, totals included.
 

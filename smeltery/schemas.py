@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
@@ -25,11 +26,15 @@ CUSTOMER_SOURCES = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
 NEXT_CUSTOMERS = "crm_cust_next"
 LATE_PRODUCTS = "crm_prd_late"
 LATE_SALES = "crm_sales_late"
+NIGHTLY_SALES = "crm_sales_nightly"
 EXTRACT_LINES = "extract_lines"
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
+DIM_DATES = "dim_dates"
+# The gold tables that are built from the sources; the calendar follows from the facts.
+STAR = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
 
 LOAD_TIME_COLUMN = "dwh_create_date"
 MAX_TEXT_LENGTH = 50
@@ -143,6 +148,17 @@ GOLD = {
         quantity=INT,
         price=BIGINT,
     ),
+    DIM_DATES: schema_of(
+        calendar_date=DATE,
+        year=INT,
+        quarter=INT,
+        month=INT,
+        day_of_month=INT,
+        iso_year=INT,
+        iso_week=INT,
+        iso_weekday=INT,
+        is_weekend=BOOLEAN,
+    ),
 }
 
 # What a snapshot folder can hold: the raw tables, later deliveries and archived extract files.
@@ -150,5 +166,6 @@ SNAPSHOT = BRONZE | {
     NEXT_CUSTOMERS: BRONZE[CUSTOMERS],
     LATE_PRODUCTS: BRONZE[PRODUCTS],
     LATE_SALES: BRONZE[SALES],
+    NIGHTLY_SALES: BRONZE[SALES],
     EXTRACT_LINES: schema_of(file_name=TEXT, line_no=BIGINT, target_table=TEXT, line_text=TEXT),
 }

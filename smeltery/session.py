@@ -18,8 +18,12 @@ _DEFAULTS = {
     # Recording the Python call site of each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Lets files of a few megabytes use all cores of one machine.
-_LOCAL_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
+_LOCAL_DEFAULTS = {
+    # Lets files of a few megabytes use all cores of one machine.
+    "spark.sql.files.openCostInBytes": "512k",
+    # On a local disk, listing a table's month folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
 
 
 def build_session(

@@ -1,29 +1,61 @@
-"""Ways to divide a table so that a merge rewrites only the parts it changes."""
+"""Ways to divide a table so that readers and merges touch only the parts they need."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """A rule that maps one column to a bounded number of partitions."""
+class ByMonth:
+    """One partition per calendar month of a date, like '202401', and 'none' for undated rows."""
 
     column: str
-    rule: Callable[[Column], Column]
 
     def label(self) -> Column:
-        """The name of a row's partition; 'none' where the column is null."""
-        return F.coalesce(self.rule(F.col(self.column)).cast("string"), F.lit("none"))
+        """The name of a row's partition."""
+        month = F.year(self.column) * 100 + F.month(self.column)
+        return F.coalesce(month.cast("string"), F.lit("none"))
 
+    def labels_between(self, first: dt.date, last: dt.date) -> list[str]:
+        """The partitions of the days from `first` to `last`."""
+        months = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+        return [str(month // 12 * 100 + month % 12 + 1) for month in months]
 
-def by_month(column: str) -> Partitioning:
-    """One partition per calendar month of a date."""
-    return Partitioning(column, lambda day: F.year(day) * 100 + F.month(day))
+    def sized_for(self, table_bytes: int) -> "ByMonth":
+        """Months suit a table of any size."""
+        return self
 
+    def as_stored(self, labels: Iterable[str]) -> "ByMonth":
+        """Months are the same in every version of a table."""
+        return self
 
-def by_id_block(column: str, partitions: int = 64, block_size: int = 65536) -> Partitioning:
-    """Blocks of consecutive ids dealt out in turn, so newly issued ids fall in few partitions."""
-    return Partitioning(column, lambda key: F.pmod(F.floor(key / block_size), partitions))
+
+@dataclass(frozen=True)
+class ByHash:
+    """Buckets by the hash of a key, like '5-of-64'. Their number doubles as the table grows.
+
+    Changing one key therefore rewrites about `bucket_bytes`, however large the table is.
+    """
+
+    column: str
+    bucket_bytes: int = 64 * 2**20
+    buckets: int = 1
+
+    def label(self) -> Column:
+        """The name of a row's partition."""
+        bucket = F.pmod(F.xxhash64(self.column), self.buckets)
+        return F.concat(bucket.cast("string"), F.lit(f"-of-{self.buckets}"))
+
+    def sized_for(self, table_bytes: int) -> "ByHash":
+        """The layout for a table of this size."""
+        return replace(self, buckets=2 ** (table_bytes // self.bucket_bytes).bit_length())
+
+    def as_stored(self, labels: Iterable[str]) -> "ByHash":
+        """The layout of a table that has these partitions."""
+        return replace(self, buckets=max((int(n.rpartition("-")[2]) for n in labels), default=1))
+
+
+Partitioning = ByMonth | ByHash

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +60,18 @@ def release(*steps: DataFrame) -> None:
     for step in steps:
         if step in _step_folders:
             _step_folders.pop(step).remove()
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `materialize` whose results are released when the block ends."""
+    steps: list[DataFrame] = []
+
+    def step(df: DataFrame) -> DataFrame:
+        steps.append(materialize(df))
+        return steps[-1]
+
+    try:
+        yield step
+    finally:
+        release(*steps)

@@ -6,6 +6,7 @@ table. A load that fails therefore changes nothing, running readers are not dist
 data is renamed or deleted. Each table is meant to have one writer at a time.
 """
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Collection
@@ -15,14 +16,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.operators.joins import input_bytes
 from smeltery.operators.shaping import conform, literal_rows
 from smeltery.sources.filesystem import FileSystem
-from smeltery.sources.partitioning import Partitioning
+from smeltery.sources.partitioning import ByHash, Partitioning
 
 # Parquet folders and the partition that each holds; None marks rows not sorted into partitions.
 Folders = dict[str, str | None]
 
-_PART = "table_part"
+PART = "table_part"
 
 
 class MissingTable(LookupError):
@@ -65,12 +67,14 @@ class Table:
         path: str,
         schema: StructType | None = None,
         partitioning: Partitioning | None = None,
+        on_commit: Callable[["Table"], None] | None = None,
     ):
         self.spark = spark
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
         self.partitioning = partitioning
         self._declared_schema = schema
+        self._on_commit = on_commit
 
     @property
     def schema(self) -> StructType:
@@ -99,9 +103,18 @@ class Table:
             raise FileNotFoundError(parquet_path)
         self._commit(self._last_commit(), {source.absolute(parquet_path): None})
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later changes to the table do not show in the result."""
-        return self.read_folders(self._current().folders)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now; later changes to the table do not show in the result.
+
+        With `partitions`, only the folders that can hold their rows are read.
+        """
+        folders = self._current().folders
+        return self.read_folders(folders if partitions is None else _holding(folders, partitions))
+
+    def read_days(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The rows of a table by month that are dated from `first` to `last`."""
+        months = self.read(self.partitioning.labels_between(first, last))
+        return months.where(F.col(self.partitioning.column).between(first, last))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some data folders, such as staged ones."""
@@ -113,31 +126,30 @@ class Table:
         """The folders that hold the current rows."""
         return self._current().folders
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows with the partitioning column belong to."""
+        return [label for (label,) in rows.select(self._layout().label()).distinct().collect()]
+
     def new_folder(self) -> str:
         """An unused place for data within the table."""
         return f"{self.path}/data/{uuid.uuid4().hex}"
 
-    def stage(self, df: DataFrame, partitioned: bool = False, **metrics: Column) -> Staged:
+    def stage(self, df: DataFrame, clustered: bool = False, **metrics: Column) -> Staged:
         """Write rows without publishing them, evaluating aggregate `metrics` in the same pass.
 
-        Partitioning costs a shuffle, in which Spark splits partitions too large for one task.
+        Sorting rows into partitions costs a shuffle, in which Spark splits those too large for
+        one task. Rows that are `clustered`, with few partitions in each task, are spared it.
         """
-        folder, rows = self.new_folder(), conform(df, self.schema)
-        if partitioned:
-            rows = rows.withColumn(_PART, self.partitioning.label()).hint("rebalance", _PART)
-        measured = _write(rows, folder, {"rows": F.count(F.lit(1)), **metrics})
-        folders: Folders = {folder: None}
-        if partitioned:
-            folders = {p: p.rpartition("=")[2] for p in self._files.matches(f"{folder}/{_PART}=*")}
-        return Staged(folders, measured.pop("rows"), measured)
+        return self._stage(df, self._layout(), clustered, metrics)
 
     def publish(self, staged: Staged) -> None:
         """Make the staged rows the table's only rows."""
         self._commit(self._last_commit(), staged.folders)
+        self._grow_if_full(staged)
 
-    def overwrite(self, df: DataFrame, partitioned: bool = False) -> int:
+    def overwrite(self, df: DataFrame) -> int:
         """Replace the contents, and return the new number of rows."""
-        staged = self.stage(df, partitioned)
+        staged = self.stage(df)
         self.publish(staged)
         return staged.rows
 
@@ -148,18 +160,59 @@ class Table:
             self._commit(last, last.folders | staged.folders, batch)
 
     def rewrite_partitions(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+        self,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the rows of some partitions by `change(rows)`; other files are not touched.
 
-        Rows that were stored without partitioning pass through `change` too, and are sorted into
-        partitions on the way.
+        Rows that were attached without partitioning pass through `change` too, and are sorted
+        into partitions on the way. `verify` sees the whole table as it would be, and may raise.
         """
         last = self._current()
-        affected = {None, *partitions}
-        kept = {folder: part for folder, part in last.folders.items() if part not in affected}
-        rows = self.read_folders([folder for folder in last.folders if folder not in kept])
-        self._commit(last, kept | self.stage(change(rows), partitioned=True).folders)
+        replaced = _holding(last.folders, partitions)
+        staged = self.stage(change(self.read_folders(replaced))) if partitions else Staged({}, 0)
+        kept = {folder: part for folder, part in last.folders.items() if folder not in replaced}
+        if verify:
+            verify(self.read_folders(kept | staged.folders))
+        if partitions:
+            self._commit(last, kept | staged.folders)
+            self._grow_if_full(staged)
+
+    def _layout(self) -> Partitioning | None:
+        if self.partitioning is None:
+            return None
+        return self.partitioning.as_stored(filter(None, self._last_commit().folders.values()))
+
+    def _stage(
+        self, df: DataFrame, layout: Partitioning | None, clustered: bool, metrics: dict
+    ) -> Staged:
+        folder, rows = self.new_folder(), conform(df, self.schema)
+        divided = layout is not None and not (isinstance(layout, ByHash) and layout.buckets == 1)
+        if divided:
+            rows = rows.withColumn(PART, layout.label())
+            rows = rows if clustered else rows.hint("rebalance", PART)
+        measured = _write(rows, folder, {"rows": F.count(F.lit(1)), **metrics})
+        folders: Folders = {folder: None}
+        if divided:
+            folders = {p: p.rpartition("=")[2] for p in self._files.matches(f"{folder}/{PART}=*")}
+        return Staged(folders, measured.pop("rows"), measured)
+
+    def _grow_if_full(self, written: Staged) -> None:
+        """Spread the table over more buckets if those just written have twice their due size.
+
+        The table has to double before that happens again, so it adds a constant cost per row.
+        """
+        if not isinstance(self.partitioning, ByHash) or not written.folders:
+            return
+        layout = self._layout()
+        sizes = sorted(map(self._files.size, written.folders))
+        typical = sizes[(len(sizes) - 1) // 2]
+        if typical > 2 * layout.bucket_bytes:
+            larger = layout.sized_for(input_bytes(self.read()))
+            if larger.buckets > layout.buckets:
+                self._commit(self._current(), self._stage(self.read(), larger, False, {}).folders)
 
     def _last_commit(self) -> _Commit:
         path = self._files.last_match(f"{self.path}/commits/*.json")
@@ -178,6 +231,8 @@ class Table:
     def _save(self, commit: _Commit) -> None:
         path = f"{self.path}/commits/{commit.number:010d}.json"
         self._files.create_text(path, json.dumps(asdict(commit)))
+        if self._on_commit:
+            self._on_commit(self)
 
 
 def stage_split(
@@ -188,17 +243,23 @@ def stage_split(
     The rows need the columns of both tables that the two parts will go to. Both parts carry the
     `metrics`, which are evaluated over all rows.
     """
-    counts = {"false": F.count_if(~F.col(_PART)), "true": F.count_if(_PART)}
-    measured = _write(df.withColumn(_PART, set_aside), folder, counts | metrics)
+    counts = {"false": F.count_if(~F.col(PART)), "true": F.count_if(PART)}
+    measured = _write(df.withColumn(PART, set_aside), folder, counts | metrics)
     rows = {flag: measured.pop(flag) for flag in counts}
 
     def part(flag: str) -> Staged:
-        folders: Folders = {f"{folder}/{_PART}={flag}": None} if rows[flag] else {}
+        folders: Folders = {f"{folder}/{PART}={flag}": None} if rows[flag] else {}
         return Staged(folders, rows[flag], measured)
 
     return part("false"), part("true")
 
 
+def _holding(folders: Folders, partitions: Collection[str]) -> Folders:
+    """The folders that can hold rows of any of the partitions."""
+    wanted = {None, *partitions} if partitions else set()
+    return {folder: part for folder, part in folders.items() if part in wanted}
+
+
 def _write(df: DataFrame, folder: str, metrics: dict[str, Column]) -> dict[str, object]:
     """Write a new folder, split by the rows' part if they have one, and return the metrics.
 
@@ -206,5 +267,5 @@ def _write(df: DataFrame, folder: str, metrics: dict[str, Column]) -> dict[str,
     """
     seen = Observation()
     observed = df.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
-    observed.write.parquet(folder, partitionBy=_PART if _PART in df.columns else None)
+    observed.write.parquet(folder, partitionBy=PART if PART in df.columns else None)
     return dict(seen.get)

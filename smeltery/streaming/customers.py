@@ -1,8 +1,9 @@
 """Continuous loads of customers, from streams with the columns of the bronze tables.
 
 Ties between records are settled on raw values that cleaning erases, so each load remembers every
-customer's winning raw record in a state table. Picking a winner again from the same records
-changes nothing, which makes a replayed batch harmless.
+customer's winning raw record in a state table. A batch reads only the buckets of its own keys,
+and writes only what it changes. The state is committed last: until then a replayed batch finds
+the same changes, and making them twice is harmless.
 """
 
 import datetime as dt
@@ -10,19 +11,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery import schemas
-from smeltery.operators.joins import with_keys, without_keys
+from smeltery.operators.cleansing import drop_null_keys
 from smeltery.operators.shaping import stack, stamp_load_time
-from smeltery.schemas import CUSTOMERS, DATE, DEMOGRAPHICS, LOCATIONS, TEXT
-from smeltery.sources.partitioning import by_id_block
+from smeltery.schemas import BIGINT, CUSTOMERS, DATE, DEMOGRAPHICS, LOCATIONS, TEXT
+from smeltery.sources.partitioning import ByHash
+from smeltery.sources.scratch import short_lived_steps
 from smeltery.sources.table import BatchId, Table
 from smeltery.streaming.sinks import ContinuousLoad
 from smeltery.warehouse import gold, silver
 from smeltery.warehouse.store import Warehouse
-from smeltery.warehouse.upsert import replace_keys
+from smeltery.warehouse.upsert import read_keys, replace_keys
 
-_ERP_RECORDS = schemas.schema_of(cid=TEXT, bdate=DATE, gen=TEXT, cntry=TEXT)
+_ERP_PROFILES = schemas.schema_of(cid=TEXT, bdate=DATE, gen=TEXT, cntry=TEXT)
+_NUMBER_HOLDERS = schemas.schema_of(cst_key=TEXT, cst_id=BIGINT)
 
 
 def keep_latest_customers(
@@ -32,8 +36,11 @@ def keep_latest_customers(
     table, winners = warehouse.silver(CUSTOMERS), _winners_table(warehouse, "silver")
 
     def load(rows: DataFrame, _: BatchId) -> None:
-        cleaned = silver.standardize_customers(_update_winners(winners, rows))
-        replace_keys(table, "cst_id", stamp_load_time(cleaned, clock()))
+        with short_lived_steps() as step:
+            changed = step(_changes(winners, rows, silver.latest_customer_records))
+            cleaned = stamp_load_time(silver.standardize_customers(changed), clock())
+            replace_keys(table, "cst_id", cleaned)
+            replace_keys(winners, "cst_id", changed)
 
     return ContinuousLoad(records, table, load)
 
@@ -47,64 +54,82 @@ def keep_customer_dimension(
 ) -> ContinuousLoad:
     """Upsert the customer dimension from independent streams of CRM and ERP records.
 
-    ERP records are kept for customers who are yet to come. Each batch rebuilds the rows of the
-    customers it names, by id or by customer number. The three streams run as one query, so the
-    dimension has a single writer.
+    One ERP profile is kept per customer number, also for customers who are yet to come, and an
+    index tells which ids have ever held a number. Each batch rebuilds the rows of the customers
+    whose record or profile it changes. The three streams run as one query, so the dimension has
+    a single writer.
     """
     table, winners = warehouse.gold(schemas.DIM_CUSTOMERS), _winners_table(warehouse, "dimension")
-    erp = _erp_table(warehouse)
-
-    def load(rows: DataFrame, batch: BatchId) -> None:
-        arrived = erp.stage(
-            gold.erp_records(
-                silver.clean_demographics(_from_source(rows, DEMOGRAPHICS), as_of),
-                silver.clean_locations(_from_source(rows, LOCATIONS)),
-            )
+    profiles, holders = _profiles_table(warehouse), _holders_table(warehouse, winners)
+
+    def load(rows: DataFrame, _: BatchId) -> None:
+        crm = _from_source(rows, CUSTOMERS)
+        erp = gold.erp_records(
+            silver.clean_demographics(_from_source(rows, DEMOGRAPHICS), as_of),
+            silver.clean_locations(_from_source(rows, LOCATIONS)),
         )
-        erp.append(arrived, batch)
-        numbers = erp.read_folders(arrived.folders).select(F.col("cid").alias("cst_key"))
-        by_number = with_keys(winners.read(), numbers, "cst_key")
-        by_id = _update_winners(winners, _from_source(rows, CUSTOMERS))
-        affected = by_id.union(_stored(winners, without_keys(by_number, by_id, "cst_id")))
-        known = with_keys(erp.read(), affected.select(F.col("cst_key").alias("cid")), "cid")
-        rebuilt = gold.complete_customers(silver.standardize_customers(affected), known)
-        ids = affected.select(F.col("cst_id").alias("customer_id"))
-        replace_keys(table, "customer_id", rebuilt, ids)
+        with short_lived_steps() as step:
+            new_winners = step(_changes(winners, crm, silver.latest_customer_records))
+            new_profiles = step(_changes(profiles, erp, gold.erp_profiles))
+            ids = read_keys(holders, "cst_key", new_profiles.selectExpr("cid as cst_key"))
+            candidates = new_winners.unionByName(read_keys(winners, "cst_id", ids))
+            affected = step(silver.latest_customer_records(candidates))
+            known = read_keys(profiles, "cid", affected.selectExpr("cst_key as cid"))
+            cleaned = silver.standardize_customers(affected)
+            rebuilt = gold.complete_customers(cleaned, known.unionByName(new_profiles))
+            replace_keys(table, "customer_id", rebuilt, affected.selectExpr("cst_id customer_id"))
+
+            _add_rows(holders, _numbers_held(new_winners))
+            replace_keys(profiles, "cid", new_profiles)
+            replace_keys(winners, "cst_id", new_winners)
 
     sources = {CUSTOMERS: records, DEMOGRAPHICS: demographics, LOCATIONS: locations}
     merged = stack(stream.select(F.struct("*").alias(name)) for name, stream in sources.items())
     return ContinuousLoad(merged, table, load)
 
 
+def _changes(
+    state: Table, arrived: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that would change in a state table whose one row per key `reduce` picks."""
+    key = state.partitioning.column
+    stored = read_keys(state, key, drop_null_keys(arrived, [key]))
+    return reduce(arrived.unionByName(stored)).select(*stored.columns).subtract(stored)
+
+
+def _add_rows(table: Table, rows: DataFrame) -> None:
+    table.rewrite_partitions(table.partitions_of(rows), lambda old: old.union(rows).distinct())
+
+
 def _winners_table(warehouse: Warehouse, owner: str) -> Table:
-    """A stream's winning raw records. A new stream carries on from the last full load, if any."""
-    bronze = warehouse.bronze(CUSTOMERS)
-    table = warehouse.table("state", f"{owner}_{CUSTOMERS}", bronze.schema, by_id_block("cst_id"))
-    if not table.exists() and bronze.exists():
-        table.overwrite(silver.latest_customer_records(bronze.read()), partitioned=True)
-    return table.create()
+    bronze, name = warehouse.bronze(CUSTOMERS), f"{owner}_{CUSTOMERS}"
+    return _state_table(warehouse, name, bronze.schema, silver.latest_customer_records, bronze)
 
 
-def _erp_table(warehouse: Warehouse) -> Table:
-    """The ERP records seen so far, likewise starting from the last full load."""
-    table = warehouse.table("state", "dimension_erp_records", _ERP_RECORDS)
-    demographics, locations = warehouse.silver(DEMOGRAPHICS), warehouse.silver(LOCATIONS)
-    if not table.exists() and demographics.exists() and locations.exists():
-        table.overwrite(gold.erp_records(demographics.read(), locations.read()))
-    return table.create()
+def _profiles_table(warehouse: Warehouse) -> Table:
+    def profiles(demographics: DataFrame, locations: DataFrame) -> DataFrame:
+        return gold.erp_profiles(gold.erp_records(demographics, locations))
+
+    sources = warehouse.silver(DEMOGRAPHICS), warehouse.silver(LOCATIONS)
+    return _state_table(warehouse, "dimension_erp_profiles", _ERP_PROFILES, profiles, *sources)
 
 
-def _update_winners(winners: Table, records: DataFrame) -> DataFrame:
-    """Let new records compete with the stored winners; return the winners of their ids."""
-    holders = with_keys(winners.read(), records, "cst_id")
-    current = _stored(winners, silver.latest_customer_records(records.unionByName(holders)))
-    replace_keys(winners, "cst_id", current)
-    return current
+def _holders_table(warehouse: Warehouse, winners: Table) -> Table:
+    return _state_table(warehouse, "dimension_numbers", _NUMBER_HOLDERS, _numbers_held, winners)
+
+
+def _state_table(
+    warehouse: Warehouse, name: str, schema: StructType, derive: Callable, *sources: Table
+) -> Table:
+    """State in buckets of its first column. A new stream carries on from the last full load."""
+    table = warehouse.table("state", name, schema, ByHash(schema.names[0]))
+    if not table.exists() and all(source.exists() and source.folders() for source in sources):
+        table.overwrite(derive(*(source.read() for source in sources)))
+    return table.create()
 
 
-def _stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows of the table's shape, computed once because they are read several times."""
-    return table.read_folders(table.stage(rows).folders)
+def _numbers_held(records: DataFrame) -> DataFrame:
+    return drop_null_keys(records, ["cst_key"]).select(*_NUMBER_HOLDERS.names)
 
 
 def _from_source(rows: DataFrame, name: str) -> DataFrame:

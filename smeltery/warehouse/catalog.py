@@ -1,35 +1,48 @@
-"""Making a warehouse available to Spark SQL."""
+"""Showing stored tables to Spark SQL as views."""
 
 from collections import defaultdict
 
-from smeltery.sources.table import Table
-from smeltery.warehouse.store import LAYERS, Warehouse
+from smeltery.sources.partitioning import ByMonth
+from smeltery.sources.table import PART, Table
 
+MONTH_COLUMN = "order_month"
 
-def register_views(warehouse: Warehouse, prefix: str = "") -> None:
-    """Create a schema per layer and a view per table, such as `silver.crm_cust_info`.
 
-    A view shows the rows that its table has now, so register again after a load. `prefix` goes
-    in front of the schema names, to keep several warehouses apart in one catalog.
+def update_view(table: Table, schema: str, name: str) -> None:
+    """Point the view `schema.name` at the table's current rows, or drop it with the table.
+
+    The view of a table that is stored by month has one more column, `order_month` as yyyyMM.
+    A filter on it reads only those months.
     """
-    spark = warehouse.spark
-    for layer in LAYERS:
-        schema = f"`{prefix}{layer}`"
-        spark.sql(f"create schema if not exists {schema}")
-        for name, table in warehouse.tables(layer).items():
-            spark.sql(f"create or replace view {schema}.`{name}` as {_select_rows(table)}")
+    view = f"`{schema}`.`{name}`"
+    if table.exists():
+        table.spark.sql(f"create schema if not exists `{schema}`")
+        table.spark.sql(f"create or replace view {view} as {' union all '.join(_selects(table))}")
+    else:
+        table.spark.sql(f"drop view if exists {view}")
 
 
-def _select_rows(table: Table) -> str:
-    schema, siblings = table.schema, defaultdict(list)
-    for folder in table.folders():
+def _selects(table: Table) -> list[str]:
+    """One query for each write whose months are in use, and one for all other folders."""
+    schema, monthly = table.schema, isinstance(table.partitioning, ByMonth)
+    columns = ", ".join(f"`{name}`" for name in schema.names)
+    months, others = defaultdict(list), defaultdict(list)
+    for folder, label in table.folders().items():
         parent, _, name = folder.rpartition("/")
-        siblings[parent].append(name)
-    if not siblings:
+        if monthly and label:
+            months[parent].append(repr(label))
+        elif folder.startswith(f"{table.path}/"):
+            others[table.path].append(folder.removeprefix(f"{table.path}/"))
+        else:
+            others[parent].append(name)
+    sources = [f"parquet.`{parent}/{{{','.join(names)}}}`" for parent, names in others.items()]
+    if not months and not sources:
         nulls = (f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in schema)
-        return f"select {', '.join(nulls)} where false"
-    columns = ", ".join(f"`{name}`" for name in schema.names)
-    return " union all ".join(
-        f"select {columns} from parquet.`{parent}/{{{','.join(names)}}}`"
-        for parent, names in siblings.items()
-    )
+        sources = [f"(select {', '.join(nulls)} where false)"]
+    day = monthly and table.partitioning.column
+    computed = f", year({day}) * 100 + month({day}) as {MONTH_COLUMN}" if monthly else ""
+    return [f"select {columns}{computed} from {source}" for source in sources] + [
+        f"select {columns}, try_cast({PART} as int) as {MONTH_COLUMN} from parquet.`{parent}`"
+        f" where string({PART}) in ({', '.join(labels)})"
+        for parent, labels in months.items()
+    ]

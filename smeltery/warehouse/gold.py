@@ -1,5 +1,7 @@
 """The star schema: dimensions for customers, products and dates, and the sales fact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from smeltery.functions.text import UNKNOWN, or_unknown
 from smeltery.operators.cleansing import drop_null_keys
 from smeltery.operators.joins import lookup, lookup_as_of
 from smeltery.operators.shaping import stack
+from smeltery.operators.skew import HotKeys
 from smeltery.operators.versions import first_per_key, latest_per_key
 
 _BUSINESS_NAMES = {
@@ -28,24 +31,39 @@ def erp_records(demographics: DataFrame, locations: DataFrame) -> DataFrame:
     return drop_null_keys(records, ["cid"])
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per silver customer, completed from the two silver ERP tables."""
-    return complete_customers(customers, erp_records(demographics, locations))
-
+def erp_profiles(records: DataFrame) -> DataFrame:
+    """`erp_records` reduced to one per `cid`. A profile can stand in for the records it is of.
 
-def complete_customers(customers: DataFrame, erp: DataFrame) -> DataFrame:
-    """Dimension rows for silver customers, from the `erp_records` with their customer number.
-
-    The CRM is the master for gender. Where ERP records disagree, the one with the latest birth
-    date supplies birth date and gender, and the country is the first known one by name.
+    Where records disagree, the one with the latest birth date supplies birth date and gender,
+    and the country is the first known one by name.
     """
     latest_birth_first = F.struct(F.col("bdate").isNull(), -F.unix_date("bdate"), "gen")
-    profiles = erp.groupBy(F.col("cid").alias("cst_key")).agg(
+    return records.groupBy("cid").agg(
         F.max("bdate").alias("bdate"),
         F.min(F.when(F.col("gen").isNotNull(), latest_birth_first))["gen"].alias("gen"),
         F.min(F.nullif("cntry", F.lit(UNKNOWN))).alias("cntry"),
     )
-    return lookup(customers, profiles, "cst_key").select(
+
+
+def dim_customers(
+    customers: DataFrame,
+    demographics: DataFrame,
+    locations: DataFrame,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """One row per silver customer, completed from the two silver ERP tables."""
+    return complete_customers(customers, erp_records(demographics, locations), probe)
+
+
+def complete_customers(
+    customers: DataFrame, erp: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    """Dimension rows for silver customers, from the `erp_records` with their customer number.
+
+    The CRM is the master for gender. `probe` is a cheaper source of the numbers, as in `lookup`.
+    """
+    profiles = erp_profiles(erp).withColumnRenamed("cid", "cst_key")
+    return lookup(customers, profiles, "cst_key", probe=probe).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -112,9 +130,9 @@ def sales_lines(sales: DataFrame) -> DataFrame:
 
 def link_dimensions(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add the dimensions' columns to each line, and null the keys that match no dimension row."""
-    linked = lines
+    linked, hot = lines, HotKeys(lines, "customer_id", "product_key")
     for key, dimension in (("customer_id", customers), ("product_key", products)):
-        matched = lookup(linked, dimension.withColumn("_matched", F.lit(True)), key, probe=lines)
+        matched = lookup(linked, dimension.withColumn("_matched", F.lit(True)), key, probe=hot)
         linked = matched.withColumn(key, F.when(F.col("_matched"), F.col(key))).drop("_matched")
     return linked
 
@@ -125,8 +143,10 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     return link_dimensions(sales_lines(sales), *keys).select(*_BUSINESS_NAMES.values())
 
 
-def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sales line with the product version, and so the cost, valid on its order date.
+def sales_with_product_version(
+    sales: DataFrame, products: DataFrame, hot_keys: Sequence[int] | None = None
+) -> DataFrame:
+    """Add to rows of `sls_prd_key` and `sls_order_dt` the version, and so the cost, valid then.
 
     Versions follow each other without gaps and the last never ends. So among those that last at
     least a day, the one that started most recently is the valid one.
@@ -135,6 +155,7 @@ def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFra
     versions = products.where(lasting).select(
         F.col("prd_key").alias("sls_prd_key"), "prd_id", "cat_id", "prd_cost", "prd_start_dt"
     )
-    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
     tiebreak = [F.asc_nulls_last(column) for column in ("prd_id", "cat_id", "prd_cost")]
-    return lookup_as_of(lines, versions, "sls_prd_key", "sls_order_dt", "prd_start_dt", tiebreak)
+    return lookup_as_of(
+        sales, versions, "sls_prd_key", "sls_order_dt", "prd_start_dt", tiebreak, hot_keys
+    )

@@ -81,7 +81,8 @@ class SnapshotLayers(Layers):
         return silver_rows(name, self.bronze(name), self._as_of, self._loaded_at)
 
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(*map(self.silver, schemas.CUSTOMER_SOURCES))
+        sources = map(self.silver, schemas.CUSTOMER_SOURCES)
+        return gold.dim_customers(*sources, probe=self.bronze(schemas.CUSTOMERS))
 
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.silver(schemas.PRODUCTS), self.silver(schemas.CATEGORIES))

@@ -1,5 +1,8 @@
 """The layout of a warehouse on storage: `<root>/<area>/<table>`, and the audit log."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,20 +11,19 @@ from smeltery import schemas
 from smeltery.operators.shaping import labelled, stack
 from smeltery.sources.extracts import REJECT_SCHEMA
 from smeltery.sources.filesystem import FileSystem
-from smeltery.sources.partitioning import Partitioning, by_id_block, by_month
+from smeltery.sources.partitioning import ByHash, ByMonth, Partitioning
 from smeltery.sources.table import Table
 from smeltery.warehouse.audit import AuditLog
+from smeltery.warehouse.catalog import update_view
 
 LAYERS = ("bronze", "silver", "gold")
 AREAS = (*LAYERS, "quarantine", "reports", "live", "state")
 
-_SILVER_PARTITIONING = {
-    schemas.CUSTOMERS: by_id_block("cst_id"),
-    schemas.SALES: by_month("sls_order_dt"),
-}
-_GOLD_PARTITIONING = {
-    schemas.DIM_CUSTOMERS: by_id_block("customer_id"),
-    schemas.FACT_SALES: by_month("order_date"),
+_PARTITIONING = {
+    ("silver", schemas.CUSTOMERS): ByHash("cst_id"),
+    ("silver", schemas.SALES): ByMonth("sls_order_dt"),
+    ("gold", schemas.DIM_CUSTOMERS): ByHash("customer_id"),
+    ("gold", schemas.FACT_SALES): ByMonth("order_date"),
 }
 
 
@@ -32,10 +34,14 @@ class Warehouse:
     - `reports`: stored summaries;
     - `live`: tables that streams keep current;
     - `state`: what incremental loads need to remember.
+
+    Sales are stored by order month. Tables of customers are stored in hash buckets of about
+    `bucket_bytes`, which is what changing one customer costs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = ByHash.bucket_bytes):
         self.spark = spark
+        self._bucket_bytes = bucket_bytes
         self.files = FileSystem(spark, str(root))
         self.root = self.files.absolute(str(root))
         self.audit = AuditLog(spark, f"{self.root}/audit")
@@ -48,7 +54,11 @@ class Warehouse:
         partitioning: Partitioning | None = None,
     ) -> Table:
         """Any table of the warehouse. Reading an existing one needs no schema."""
-        return Table(self.spark, f"{self.root}/{area}/{name}", schema, partitioning)
+        layout = partitioning or _PARTITIONING.get((area, name))
+        if isinstance(layout, ByHash):
+            layout = replace(layout, bucket_bytes=self._bucket_bytes)
+        on_commit = partial(self._update_views, area, name) if area in LAYERS else None
+        return Table(self.spark, f"{self.root}/{area}/{name}", schema, layout, on_commit)
 
     def bronze(self, name: str) -> Table:
         """A typed but otherwise untouched copy of an extract."""
@@ -56,11 +66,11 @@ class Warehouse:
 
     def silver(self, name: str) -> Table:
         """The cleaned form of the bronze table of the same name."""
-        return self.table("silver", name, schemas.SILVER[name], _SILVER_PARTITIONING.get(name))
+        return self.table("silver", name, schemas.SILVER[name])
 
     def gold(self, name: str) -> Table:
         """A table of the star schema."""
-        return self.table("gold", name, schemas.GOLD[name], _GOLD_PARTITIONING.get(name))
+        return self.table("gold", name, schemas.GOLD[name])
 
     def rejected_lines(self, name: str) -> Table:
         """The extract lines that a bronze table's latest load turned away."""
@@ -86,6 +96,20 @@ class Warehouse:
             self.silver(name).create()
         return self
 
+    def register_views(self, prefix: str = "", keep_current: bool = True) -> None:
+        """Create a schema per layer and a view per table, such as `silver.crm_cust_info`.
+
+        `prefix` goes in front of the schema names, to keep several warehouses apart in one
+        catalog. With `keep_current` the warehouse remembers the names, and from then on every
+        load, merge or stream updates a table's view in its session's catalog as it commits.
+        """
+        note = f"{self.root}/views/prefix-{prefix}"
+        if keep_current and not self.files.exists(note):
+            self.files.create_text(note, prefix)
+        for layer in LAYERS:
+            for name, table in self.tables(layer).items():
+                update_view(table, prefix + layer, name)
+
     def describe(self) -> DataFrame:
         """One row per column of each table in the three layers, with the table's row count."""
         return stack(
@@ -107,6 +131,10 @@ class Warehouse:
             found += self.files.matches(f"{folder}/*=*") if folder in partly_used else [folder]
         return [folder for folder in found if folder not in in_use]
 
+    def _update_views(self, layer: str, name: str, table: Table) -> None:
+        for note in self.files.matches(f"{self.root}/views/prefix-*"):
+            update_view(table, self.files.read_text(note) + layer, name)
+
 
 def _describe(table: Table) -> DataFrame:
     rows = table.read()

@@ -1,12 +1,26 @@
-"""Changing some keys of a stored table, rewriting no more of it than necessary."""
+"""Reading and changing some keys of a stored table, touching no more of it than necessary."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.operators.joins import with_keys, without_keys
 from smeltery.operators.shaping import stack
 from smeltery.sources.table import Table
 
 
+def read_keys(table: Table, key: str, keys: DataFrame) -> DataFrame:
+    """The stored rows whose `key` occurs in `keys`.
+
+    Where the key decides the partition, only those partitions are read. Otherwise the keys' range
+    goes down to the scan, which skips the row groups that lie outside it.
+    """
+    if _decides_partition(table, key):
+        return with_keys(table.read(table.partitions_of(keys)), keys, key)
+    lowest, highest, nulls = keys.agg(F.min(key), F.max(key), F.count_if(F.isnull(key))).first()
+    possible = F.col(key).between(lowest, highest) | (F.col(key).isNull() & F.lit(nulls > 0))
+    return with_keys(table.read().where(possible), keys, key)
+
+
 def replace_keys(table: Table, key: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
     """Make `rows` the only rows of their keys. Pass a larger set of `keys` to delete some too.
 
@@ -22,8 +36,9 @@ def replace_keys(table: Table, key: str, rows: DataFrame, keys: DataFrame | None
     if table.partitioning is None:
         table.overwrite(change(table.read()))
         return
-    key_decides = table.partitioning.column == key
-    touched = keys if key_decides else stack([with_keys(table.read(), keys, key), rows])
-    partitions = touched.select(table.partitioning.label()).distinct().collect()
-    if partitions:
-        table.rewrite_partitions([label for (label,) in partitions], change)
+    touched = keys if _decides_partition(table, key) else stack([read_keys(table, key, keys), rows])
+    table.rewrite_partitions(table.partitions_of(touched), change)
+
+
+def _decides_partition(table: Table, key: str) -> bool:
+    return table.partitioning is not None and table.partitioning.column == key

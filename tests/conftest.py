@@ -29,6 +29,12 @@ def sample_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    """The same with ten times the lines, for models that need them."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_data(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("hostile"), **hostile_tables())

@@ -61,3 +61,30 @@ def test_giant_baskets_count_without_being_expanded(spark):
     found = baskets.frequent_itemsets(gathered(spark, contents), 3)
     a, b, c = catalogue[:3]
     assert sorted(rows_of(found)) == [([a, b], 3), ([a, b, c], 3), ([a, c], 3), ([b, c], 3)]
+
+
+def test_twenty_wide_baskets_with_few_shared_pairs_do_not_cost_their_squares(spark, monkeypatch):
+    rng, meetings, made = random.Random(1), baskets._meetings, []
+    catalogue = [f"{number:05d}" for number in range(10_000)]
+    contents = [rng.sample(catalogue, 1500) for _ in range(20)]
+    monkeypatch.setattr(
+        baskets, "_meetings", lambda b: made.append(meetings(b).count()) or meetings(b)
+    )
+    found = rows_of(
+        baskets.frequent_pairs(gathered(spark, contents), 5), "item_a", "item_b", "support"
+    )
+
+    masks = Counter()
+    for number, items in enumerate(contents):
+        masks.update(dict.fromkeys(items, 1 << number))
+    common = sorted(item for item, mask in masks.items() if mask.bit_count() >= 5)
+    pairs = (
+        (a, b, (masks[a] & masks[b]).bit_count()) for a, b in itertools.combinations(common, 2)
+    )
+    assert sorted(found) == [pair for pair in pairs if pair[2] >= 5]
+    assert 0 < sum(made) < 3 * len(found)
+
+
+def test_wide_baskets_beyond_those_set_aside_are_expanded(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_MAX_SET_ASIDE", 5)
+    test_frequent_pairs(spark, monkeypatch, min_support=4, block_size=3)

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -21,7 +22,9 @@ def check_job(spark, folder, name, allow_broadcasts):
     session = spark.newSession()
     if not allow_broadcasts:
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    result = JOBS[name](session, folder)
+    # Sessions share the catalog, so cases that run side by side need SQL names of their own.
+    options = {"prefix": f"t{uuid.uuid4().hex}_"} if name == "warehouse_sql_access" else {}
+    result = JOBS[name](session, folder, **options)
     if has_definition(name):
         assert_matches_definition(result, folder, name)
     else:

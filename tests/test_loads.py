@@ -53,7 +53,7 @@ def test_full_load_is_repeatable_whatever_the_line_endings(warehouse, tmp_path):
     assert rows_of(report.where("not passed"), "check_name") == [("check_product_costs",)]
 
     log = bag(warehouse.audit.read())
-    assert log.total() == len(entries) == 20
+    assert log.total() == len(entries) == 21
     assert all(entry.seconds > 0 for entry in entries)
     load_warehouse(warehouse, write_delivery(tmp_path / "crlf", "\r\n", **LINES), TODAY, NOW)
     assert contents(warehouse) == first
@@ -65,7 +65,7 @@ def test_the_reject_limit_counts_per_file_and_protects_stored_rows(warehouse, tm
     tolerable = LINES | {schemas.PRODUCTS: LINES[schemas.PRODUCTS] + ["bad"] * 10}
     source = write_delivery(tmp_path / "a", **tolerable)
     (tmp_path / "a/source_crm/prd_info_2.csv").write_text("header\n" + "bad\n" * 10)
-    assert load_bronze(warehouse, source, tables=tables)[-1].rows_rejected == 20
+    assert load_bronze(warehouse, source, tables=tables)[-1].rows_rejected == 21
 
     with pytest.raises(LoadFailed, match="b/source_crm/prd_info.csv") as failure:
         load_bronze(warehouse, write_delivery(tmp_path / "b", crm_prd_info=["worse"] * 11))

@@ -1,17 +1,30 @@
 """Merges can be repeated, and stopped at any commit, without changing their outcome."""
 
 import itertools
+import re
 
 import pytest
 
 from smeltery import schemas
-from smeltery.jobs.settings import SECOND_LOAD, THIRD_LOAD
+from smeltery.jobs.settings import AS_OF, FIRST_LOAD, SECOND_LOAD, THIRD_LOAD
 from smeltery.jobs.workspace import silver_warehouse
-from smeltery.plans.merges import merge_customers, merge_orders, merge_products
+from smeltery.plans.full_load import load_warehouse
+from smeltery.plans.incremental_load import apply_deliveries
+from smeltery.plans.merges import merge_customers, merge_facts, merge_orders, merge_products
+from smeltery.plans.runner import LoadFailed
 from smeltery.plans.surrogate_keys import assign_customer_keys, customer_keys
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshot import read_snapshot
-from tests.support import assert_matches_definition, bag, frame, rows_of, sale, write_snapshot
+from smeltery.warehouse.store import Warehouse
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    frame,
+    rows_of,
+    sale,
+    write_delivery,
+    write_snapshot,
+)
 
 MERGES = {
     "merge_customer_snapshot": (merge_customers, schemas.CUSTOMERS, schemas.NEXT_CUSTOMERS),
@@ -63,7 +76,7 @@ def test_merging_the_same_customers_later_keeps_their_load_times(spark, hostile_
 def test_late_orders_leave_other_months_alone_and_are_quarantined_once(spark, tmp_path):
     stored = [sale("moved", day=20240110), sale("stays", day=20240210), sale(None, day=0)]
     folder = write_snapshot(tmp_path, crm_sales_details=stored)
-    warehouse = silver_warehouse(spark, folder, [schemas.SALES], partitioned=True)
+    warehouse = silver_warehouse(spark, folder, [schemas.SALES])
     table = warehouse.silver(schemas.SALES)
     before = table.folders()
 
@@ -78,6 +91,69 @@ def test_late_orders_leave_other_months_alone_and_are_quarantined_once(spark, tm
     assert bag(quarantine, "sls_prd_key") == {("A",): 2, ("B",): 1}
 
 
+@pytest.fixture
+def four_months(warehouse, tmp_path):
+    """An ordinary load in which customers 1 to 4 each order in the month of their number."""
+    source = write_delivery(
+        tmp_path / "source",
+        crm_cust_info=["1,CU1,,,,,", "2,CU2,,,,,", "4,CU4,,,,,"],
+        crm_sales_details=[f"SO{n},P1,{n},20240{n}10,0,0,10,1,10" for n in range(1, 5)],
+    )
+    load_warehouse(warehouse, source, AS_OF, FIRST_LOAD)
+    return warehouse
+
+
+def untouched_months(table, before):
+    return sorted(month for folder, month in table.folders().items() if folder in before)
+
+
+def test_the_first_merge_after_a_load_spares_other_months_and_shows_in_sql(
+    spark, four_months, capsys
+):
+    tables = four_months.silver(schemas.SALES), four_months.gold(schemas.FACT_SALES)
+    before = [table.folders() for table in tables]
+    four_months.register_views("late_")
+    reopened = Warehouse(spark, four_months.root)
+    late = frame(spark, schemas.BRONZE[schemas.SALES], [sale("SO2", day=20250220)])
+    merge_orders(reopened, late, SECOND_LOAD)
+    merge_facts(reopened, late)
+    for table, folders in zip(tables, before):
+        assert untouched_months(table, folders) == ["202401", "202403", "202404"]
+
+    one_month = spark.sql(
+        "select order_number from late_gold.fact_sales where order_month = 202502"
+    )
+    assert rows_of(one_month) == [("SO2",)]
+    one_month.explain("formatted")
+    assert re.search("PartitionFilters: .*202502", capsys.readouterr().out)
+    assert spark.table("late_silver.crm_sales_details").count() == 4
+    assert bag(spark.table("late_gold.dim_dates"), "year") == {(2024,): 366, (2025,): 365}
+
+
+def test_an_incremental_load_relinks_earlier_lines_even_if_stopped(spark, four_months, monkeypatch):
+    fact = four_months.gold(schemas.FACT_SALES)
+    before, commit = fact.folders(), FileSystem.create_text
+    deliveries = [
+        frame(spark, schemas.BRONZE[schemas.CUSTOMERS], [(n, *[None] * 6) for n in (1, 3, 4)]),
+        frame(spark, schemas.BRONZE[schemas.PRODUCTS], []),
+        frame(spark, schemas.BRONZE[schemas.SALES], [sale("SO4", customer=4, day=20240510)]),
+    ]
+
+    def failing_on_the_fact(files, path, text):
+        if path.startswith(fact.path):
+            raise ConnectionError
+        commit(files, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(LoadFailed):
+        patch.setattr(FileSystem, "create_text", failing_on_the_fact)
+        apply_deliveries(four_months, *deliveries, SECOND_LOAD)
+    apply_deliveries(four_months, *deliveries, SECOND_LOAD)
+    links = sorted(rows_of(fact.read(), "order_number", "customer_id"))
+    assert links == [("SO1", 1), ("SO2", None), ("SO3", 3), ("SO4", 4)]
+    assert untouched_months(fact, before) == ["202401"]
+    assert sorted(fact.folders().values()) == ["202401", "202402", "202403", "202405"]
+
+
 def test_surrogate_keys_are_never_changed_or_reused(spark, warehouse):
     for load_no, ids in enumerate([[30, 10, 10, None], [20, 30], [20, 30], [5, 10]], start=1):
         assign_customer_keys(warehouse, frame(spark, "cst_id bigint", zip(ids)), load_no)

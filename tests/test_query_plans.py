@@ -1,15 +1,19 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from smeltery import schemas
 from smeltery.jobs import checks, reports
 from smeltery.jobs.registry import all_jobs
-from smeltery.jobs.workspace import layers_at
+from smeltery.jobs.workspace import layers_at, silver_warehouse
+from smeltery.operators import skew
 from smeltery.session import session_settings
 from smeltery.sources.extracts import Delivery, read_extract
+from smeltery.sources.scratch import shared_folder
 from tests.support import write_delivery
 
 READING_JOBS = {
@@ -34,20 +38,73 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """Collects the plan of each step that a job stores on the way to its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    return plans
+
+
+@pytest.fixture
+def probes(monkeypatch):
+    """Collects the key columns of each search for hot keys."""
+    seen, probe = [], skew._probe
+    monkeypatch.setattr(skew, "_probe", lambda df, keys: seen.append(keys) or probe(df, keys))
+    return seen
+
+
 @pytest.mark.parametrize("name", READING_JOBS)
-def test_jobs_stay_in_compiled_code_and_never_pair_all_rows(spark, hostile_data, plan_of, name):
+def test_jobs_stay_in_compiled_code_and_never_pair_all_rows(
+    spark, hostile_data, plan_of, written_plans, name
+):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         result = READING_JOBS[name](spark, hostile_data)
-        plan, code = plan_of(result), plan_of(result, "codegen")
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)
+        plans, code = [*written_plans, plan_of(result)], plan_of(result, "codegen")
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", "".join(plans))
     assert largest_method(code) < LARGEST_COMPILED_METHOD
 
 
+def test_the_quality_report_scans_each_stored_table_once(spark, hostile_data, plan_of):
+    warehouse = silver_warehouse(spark, hostile_data, list(schemas.SILVER))
+    plan = plan_of(checks.quality_report(spark, warehouse.root))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (6, 2)
+
+
+def test_both_keys_of_the_sales_lines_are_probed_in_one_pass(
+    spark, hostile_data, probes, as_on_a_cluster
+):
+    all_jobs()["gold_fact_sales"](spark, hostile_data)
+    assert probes == [("customer_id", "product_key")]
+
+
+def test_the_recommender_probes_once_and_keeps_only_the_steps_in_use(
+    spark, hostile_data, probes, as_on_a_cluster
+):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/step"))
+    all_jobs()["product_recommendations"](spark, hostile_data)
+    assert probes == [("customer_id", "product_key"), ("place",)]
+    assert len(set(shared.glob("*/step")) - before) == 3
+
+
+def test_merging_products_cleans_them_once_after_one_join(spark, hostile_data, written_plans):
+    all_jobs()["merge_product_versions"](spark, hostile_data)
+    first_load, _, merged, cleaned = written_plans
+    assert [plan.count("Join") for plan in (merged, cleaned)] == [1, 0]
+    assert cleaned.count("Exchange") == first_load.count("Exchange")
+
+
 def test_parsing_the_widest_extract_stays_in_compiled_code(spark, tmp_path, plan_of):
     path = Delivery(write_delivery(tmp_path)).path(schemas.SALES)
-    lines = read_extract(spark.read, path, schemas.BRONZE[schemas.SALES])
-    assert "Exchange" not in plan_of(lines)
+    lines = read_extract(spark, path, schemas.BRONZE[schemas.SALES])
+    assert "Exchange" not in plan_of(lines) and plan_of(lines).count("FileScan") == 1
     assert largest_method(plan_of(lines, "codegen")) < LARGEST_COMPILED_METHOD
 
 

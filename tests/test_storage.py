@@ -1,6 +1,7 @@
 """Tables change all at once or not at all, and scratch data goes to shared storage."""
 
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from smeltery.schemas import BIGINT, CUSTOMERS, DATE, DIM_PRODUCTS, LOCATIONS, schema_of
 from smeltery.sources import scratch
-from smeltery.sources.partitioning import by_id_block, by_month
+from smeltery.sources.partitioning import ByHash, ByMonth
 from smeltery.sources.table import BatchId, MissingTable
-from smeltery.warehouse.catalog import register_views
+from smeltery.warehouse.store import Warehouse
 from smeltery.warehouse.upsert import replace_keys
 from tests.support import frame, rows_of
 
@@ -26,9 +27,9 @@ def table(warehouse):
 
 @pytest.fixture
 def monthly(spark, warehouse):
-    table = warehouse.table("gold", "monthly", DATED, by_month("day"))
+    table = warehouse.table("gold", "monthly", DATED, ByMonth("day"))
     rows = [(1, JANUARY), (2, FEBRUARY), (3, MARCH), (4, None)]
-    table.overwrite(frame(spark, DATED, rows), partitioned=True)
+    table.overwrite(frame(spark, DATED, rows))
     return table
 
 
@@ -79,12 +80,36 @@ def test_replace_keys_rewrites_only_partitions_that_lose_or_gain(spark, monthly)
     assert ids(monthly.read()) == [1, 1, 2, 3, 4]
 
 
-def test_replace_keys_partitions_a_table_on_first_use_and_can_delete(spark, warehouse):
-    table = warehouse.table("gold", "t", schema_of(id=BIGINT), by_id_block("id", 4, block_size=2))
-    table.overwrite(spark.range(6))
-    replace_keys(table, "id", spark.range(9, 10), keys=spark.range(2, 4))
-    assert ids(table.read()) == [0, 1, 4, 5, 9]
-    assert sorted(table.folders().values()) == ["0", "2"]
+def test_replace_keys_partitions_attached_rows_and_can_delete(spark, warehouse, tmp_path):
+    frame(
+        spark, DATED, [(1, JANUARY), (2, FEBRUARY), (3, MARCH)]
+    ).write.parquet(str(tmp_path / "t"))
+    table = warehouse.table("gold", "t", DATED, ByMonth("day"))
+    table.attach(str(tmp_path / "t"))
+    replace_keys(table, "id", frame(spark, DATED, [(9, MARCH)]), keys=spark.range(2, 3))
+    assert ids(table.read()) == [1, 3, 9]
+    assert sorted(table.folders().values()) == ["202401", "202403"]
+
+
+def test_hash_buckets_multiply_as_the_table_grows(spark, tmp_path):
+    table = Warehouse(spark, tmp_path, bucket_bytes=20_000).table(
+        "gold", "t", schema_of(id=BIGINT), ByHash("id")
+    )
+    buckets = []
+    for rows in (100, 20_000, 100_000):
+        replace_keys(table.create(), "id", spark.range(0, rows, 1, 1))
+        buckets.append(len(table.folders()))
+    assert 1 == buckets[0] < buckets[1] < buckets[2]
+    before = table.folders()
+    replace_keys(table, "id", spark.range(0), keys=spark.range(7, 8))
+    assert len(before.keys() - table.folders().keys()) == 1
+    assert ids(table.read()) == [*range(7), *range(8, 100_000)]
+
+
+def test_reading_some_days_plans_only_their_months(monthly):
+    february = monthly.read_days(dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    assert ids(february) == [2] and len(february.inputFiles()) == 1
+    assert ids(monthly.read_days(dt.date(2023, 12, 1), dt.date(2024, 2, 4))) == [1]
 
 
 def test_a_rewrite_fails_if_another_writer_got_in_between(spark, monthly):
@@ -122,7 +147,7 @@ def test_initialize_discards_tables_only_on_request(spark, warehouse):
 
 def test_tables_can_be_queried_in_sql(spark, warehouse, monthly):
     replace_keys(monthly, "id", frame(spark, DATED, [(5, MARCH)]))
-    register_views(warehouse.initialize(), prefix="trial_")
+    warehouse.initialize().register_views(prefix="trial_")
     assert ids(spark.sql("select * from trial_gold.monthly")) == [1, 2, 3, 4, 5]
     assert spark.table("trial_gold.monthly").columns == DATED.names
     assert spark.table(f"trial_silver.{CUSTOMERS}").schema == warehouse.silver(CUSTOMERS).schema
@@ -135,6 +160,15 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_released_steps_leave_no_files_and_other_frames_are_spared(spark, table):
+    table.overwrite(spark.range(3))
+    with scratch.short_lived_steps() as step:
+        files = step(table.read()).inputFiles()
+        scratch.release(table.read())
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert ids(table.read()) == [0, 1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -14,7 +15,9 @@ from smeltery.plans.gold import load_gold
 from smeltery.sources.extracts import Delivery
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshot import stream_snapshot
+from smeltery.sources.table import Table
 from smeltery.streaming import customers, sales
+from smeltery.warehouse.store import Warehouse
 from tests.hostile_data import hostile_tables
 from tests.support import assert_matches_definition, bag, rows_of, write_parquet, write_snapshot
 
@@ -156,6 +159,46 @@ def test_erp_records_count_before_and_after_their_customer(spark, warehouse, tmp
         assert rows_of(warehouse.gold(schemas.DIM_CUSTOMERS).read(), "country") == countries
 
 
+def test_a_small_batch_touches_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    warehouse, inbox = Warehouse(spark, tmp_path / "warehouse", bucket_bytes=4000), tmp_path / "in"
+    read_folders, folders_read = Table.read_folders, set()
+
+    def watched(table, folders):
+        folders_read.update(folders)
+        return read_folders(table, folders)
+
+    def record(number, day):
+        return (number, f"CU{number}", "Ari", "Oz", "S", "F", AS_OF.replace(day=day))
+
+    def in_use():
+        tables = warehouse.tables("state") | warehouse.tables("gold")
+        return {folder: name for name, table in tables.items() for folder in table.folders()}
+
+    def feed(wave, records, locations):
+        for table, rows in zip(schemas.CUSTOMER_SOURCES, (records, [], locations)):
+            deliver(inbox, table, wave, rows)
+        streams = [stream_snapshot(spark, inbox, table) for table in schemas.CUSTOMER_SOURCES]
+        load = customers.keep_customer_dimension(warehouse, *streams, AS_OF)
+        folders_read.clear()
+        load.start(availableNow=True).awaitTermination()
+        return in_use()
+
+    monkeypatch.setattr(Table, "read_folders", watched)
+    everyone = range(3000)
+    full = feed(0, [record(n, 5) for n in everyone], [(f"CU-{n}", "Peru") for n in everyone] * 2)
+    assert min(Counter(full.values()).values()) >= 4
+    unused = set(warehouse.unused_folders())
+
+    updated = feed(1, [record(7, 9)], [("CU-7", "Chad")])
+    replaced = full.keys() - updated.keys()
+    assert folders_read == replaced and sorted(map(full.get, replaced)) == sorted({*full.values()})
+    assert feed(2, [record(7, 8), record(8, 1)], [("CU-7", "Togo")]) == updated
+    assert set(warehouse.unused_folders()) == unused | replaced
+    assert warehouse.table("state", "dimension_erp_profiles").read().count() == len(everyone)
+    countries = bag(warehouse.gold(schemas.DIM_CUSTOMERS).read(), "country")
+    assert countries == {("Peru",): len(everyone) - 1, ("Chad",): 1}
+
+
 def test_each_extract_file_is_loaded_once(warehouse, tmp_path):
     def start():
         delivery = Delivery(str(tmp_path))
@@ -165,7 +208,8 @@ def test_each_extract_file_is_loaded_once(warehouse, tmp_path):
     for wave in range(WAVES):
         for copy in "ab":
             # One sound line and two made-up bad ones.
-            text = f"header\nSO{wave},P1,1,20240110,0,0,,2,5\nbad\n\t\n"
+            header = ["header", "", "\t"][wave] if copy == "a" else ["\r", "  ", ""][wave]
+            text = f"{header}\nSO{wave},P1,1,20240110,0,0,,2,5\nbad\n\t\n"
             path = tmp_path / f"source_crm/sales_details_{wave}{copy}.csv"
             path.write_text(text)
             backdate(path, days=100 * wave)

@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.versions import close_validity, compare_snapshots, top_per_key
+from smeltery.operators.versions import (
+    close_validity,
+    compare_snapshots,
+    superseded_rows,
+    top_per_key,
+)
 from tests.support import bag, frame, largest_partition_share, rows_of
 
 STARTS = [None, *(dt.datetime(2024, 1, day, hour) for day in (1, 2, 9) for hour in (0, 8))]
@@ -52,3 +57,12 @@ def test_compare_snapshots(spark):
         (3, "removed", None),
         (4, "added", None),
     ]
+
+
+def test_superseded_copies_of_one_row_stay_spread(spark, as_on_a_cluster):
+    rows = spark.range(0, 60_000, 1, 40).selectExpr(
+        "if(id % 3 = 0, -1, id div 6) as key", "1 as day"
+    )
+    superseded = superseded_rows(rows, ["key"], "day")
+    assert superseded.count() == 60_000 - 10_001
+    assert largest_partition_share(superseded) < 0.25
