@@ -5,14 +5,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
-from smeltery.jobs.settings import AS_OF, FORECAST_START, MODEL_CUTOFF
+from smeltery.jobs.settings import AS_OF, FORECAST_START, MODEL_CUTOFF, NIGHTLY_AS_OF
 from smeltery.jobs.workspace import layers_at
-from smeltery.models.anomalies import flag_unusual_days
+from smeltery.models.anomalies import extract_alerts, flag_unusual_days
 from smeltery.models.forecast import forecast_categories
 from smeltery.models.product_lines import predict_product_lines
 from smeltery.models.recommendations import recommend_products
 from smeltery.models.repurchase import score_repurchase
 from smeltery.models.segments import segment_buyers
+from smeltery.operators.shaping import stack
+from smeltery.sources.snapshot import read_snapshot
+from smeltery.warehouse.gold import sales_lines
+from smeltery.warehouse.silver import clean_sales
 
 
 def customer_segments(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -47,7 +51,17 @@ def product_line_prediction(spark: SparkSession, location: str) -> DataFrame:
     return predict_product_lines(layers_at(spark, location).silver(schemas.PRODUCTS))
 
 
-def daily_sales_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def daily_sales_anomalies(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each country's days, flagged where they suggest a missing, doubled or corrupt extract."""
     layers = layers_at(spark, location)
-    return flag_unusual_days(layers.sales_lines(), layers.dim_customers())
+    return flag_unusual_days(layers.sales_lines(), layers.dim_customers(), as_of)
+
+
+def nightly_extract_alerts(
+    spark: SparkSession, folder: str, as_of: dt.date = NIGHTLY_AS_OF
+) -> DataFrame:
+    """The days among the nightly deliveries that were lost, cut off, sent twice or mispriced."""
+    layers = layers_at(spark, folder)
+    nightly = sales_lines(clean_sales(read_snapshot(spark, folder, schemas.NIGHTLY_SALES)))
+    days = flag_unusual_days(stack([layers.sales_lines(), nightly]), layers.dim_customers(), as_of)
+    return extract_alerts(days, since=AS_OF)

@@ -2,31 +2,40 @@
 
 A country's usual volume is its level over the surrounding weeks times its weekday pattern, and
 its usual scatter is learned too. Medians and trimmed means are used throughout, so that bad days
-do not distort what counts as usual.
+do not distort what counts as usual. A broken extract often hits all countries, so each kind of
+evidence is also pooled over the day, which exposes it in countries too small to tell alone.
 """
 
 import datetime as dt
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.cleansing import drop_null_keys
-from smeltery.reports.common import line_count, order_month, revenue, with_country
+from smeltery.reports.common import line_count, revenue, with_country
 from smeltery.schemas import FACT_SALES, GOLD
 from smeltery.sources.scratch import materialize
 
+EXTRACT_FAULTS = ("missing", "doubled", "corrupt")
+
 _NEARBY_DAYS = 14
-# A trading month has at least this share of the lines of a typical one, on this many days.
-_TRADING_SHARE, _TRADING_DAYS = 0.05, 3
-# Fewer orders than this are too few to blame an extract for their repeats or prices.
-_MIN_ORDERS = 5
+# Days with sales belong to one run of trading unless more than this many lie between them.
+_LONGEST_PAUSE = 366
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
+# Halfway, in log units, to a price level that is off by a decimal place.
+_HALF_A_DIGIT = math.log(10) / 2
 
 
-def flag_unusual_days(lines: DataFrame, customers: DataFrame, threshold: float = 4.0) -> DataFrame:
+def flag_unusual_days(
+    lines: DataFrame, customers: DataFrame, as_of: dt.date, threshold: float = 4.0
+) -> DataFrame:
     """One row per country and day of trading, and per other day on which it has lines.
 
+    Trading lasts from the start of the longest run of days with sales to the day before `as_of`,
+    so the latest nights are reported even if nothing arrived for them.
+
     Volume is measured in orders, so that one bulk order raises no alarm. `orders` and
     `repeat_share` are estimates, within a few percent, and the two scores are in standard
     deviations from the usual. `anomaly` is null on a normal day, and otherwise one of:
@@ -34,24 +43,28 @@ def flag_unusual_days(lines: DataFrame, customers: DataFrame, threshold: float =
     - 'misdated': the day lies outside the period of trading;
     - 'doubled': about half of the lines, or more, are copies;
     - 'missing' or 'surge': far fewer, or far more, orders than expected;
-    - 'corrupt': prices as a whole are far from the usual level.
+    - 'corrupt': prices as a whole are off by something like a decimal place or more.
     """
     observed = materialize(_daily_figures(lines, customers))
     days = (
-        _with_quiet_days(observed)
-        .transform(_with_volume_score)
-        .transform(_with_price_score)
-        .transform(_with_overall_score)
+        _with_quiet_days(observed, as_of)
+        .transform(_with_expectations)
+        .transform(_with_pooled_evidence)
+        .transform(_with_scores)
     )
     count, expected = F.col("orders"), F.col("expected_orders")
-    volume, enough = F.col("volume_score"), count >= _MIN_ORDERS
-    shortfall = F.least(volume, "overall_score")
+    repeats, shortfall = F.greatest("repeats", "day_repeats"), F.least("volume_score", "day_score")
+
+    def mispriced(score: str, shift: str) -> Column:
+        return (F.abs(score) > threshold) & (F.abs(shift) > _HALF_A_DIGIT)
+
     anomaly = (
         F.when(~F.col("trading"), "misdated")
-        .when(enough & (F.col("repeat_share") >= 0.4), "doubled")
+        .when((repeats > threshold) & (F.col("repeat_share") >= 0.4), "doubled")
         .when((shortfall < -threshold) & (count + 0.5 < 0.5 * expected), "missing")
-        .when((volume > threshold) & (count > 1.75 * expected), "surge")
-        .when(enough & (F.abs("price_score") > threshold), "corrupt")
+        .when(mispriced("price_score", "shift"), "corrupt")
+        .when(mispriced("day_price_score", "day_shift") & F.isnotnull("shift"), "corrupt")
+        .when((F.col("volume_score") > threshold) & (count > 1.75 * expected), "surge")
     )
     return days.select(
         *("country", "order_date", "line_count", "revenue", "orders", "expected_orders"),
@@ -60,6 +73,28 @@ def flag_unusual_days(lines: DataFrame, customers: DataFrame, threshold: float =
     )
 
 
+def extract_alerts(days: DataFrame, since: dt.date) -> DataFrame:
+    """One row per day from `since` on and fault that `flag_unusual_days` found on it.
+
+    Each tells how many `countries` are hit, the largest of them, and their share of the orders
+    that the day should have had: near 1 if the whole extract is affected.
+    """
+    expected = F.col("expected_orders")
+    share = F.try_divide(expected, F.sum(expected).over(Window.partitionBy("order_date")))
+    return (
+        days.where(F.col("order_date") >= since)
+        .withColumn("share", share)
+        .where(F.col("anomaly").isin(*EXTRACT_FAULTS))
+        .groupBy("order_date", F.col("anomaly").alias("fault"))
+        .agg(
+            F.count("*").alias("countries"),
+            F.max(F.struct(expected, "country"))["country"].alias("largest_country"),
+            F.round(F.sum("share"), 3).alias("affected_share"),
+            F.sum("line_count").alias("line_count"),
+        )
+    )
+
+
 def _daily_figures(lines: DataFrame, customers: DataFrame) -> DataFrame:
     dated = drop_null_keys(lines, ["order_date"]).withColumn(
         "fingerprint", F.xxhash64(*GOLD[FACT_SALES].names)
@@ -78,23 +113,22 @@ def _daily_figures(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _trading_period(observed: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """The first and last day of real business, ignoring mistyped years and placeholder dates."""
-    months = observed.groupBy(order_month()).agg(
-        F.sum("line_count").alias("lines"),
-        F.count_distinct("order_date").alias("days"),
-        F.min("order_date").alias("first"),
-        F.max("order_date").alias("last"),
-    )
-    busy = months.where(F.col("days") >= _TRADING_DAYS)
-    typical = busy.agg(F.percentile("lines", 0.5, F.col("lines"))).scalar()
-    trading = busy.where(F.col("lines") >= _TRADING_SHARE * typical)
-    return tuple(trading.agg(F.min("first"), F.max("last")).first())
+def _start_of_trading(observed: DataFrame, as_of: dt.date) -> dt.date | None:
+    """The first day of the run with the most days of sales. A mistyped year is a run apart."""
+    # At most one row per calendar day, however much was sold.
+    sold = observed.where(F.col("order_date") < as_of).select("order_date").distinct().collect()
+    runs: list[list[dt.date]] = []
+    for (day,) in sorted(sold):
+        if not runs or (day - runs[-1][-1]).days > _LONGEST_PAUSE:
+            runs.append([])
+        runs[-1].append(day)
+    return max(reversed(runs), key=len)[0] if runs else None
 
 
-def _with_quiet_days(observed: DataFrame) -> DataFrame:
+def _with_quiet_days(observed: DataFrame, as_of: dt.date) -> DataFrame:
     """Add the days of the trading period on which a country has no line, and flag `trading`."""
-    period = F.sequence(*(F.lit(day).cast("date") for day in _trading_period(observed)))
+    first = F.lit(_start_of_trading(observed, as_of)).cast("date")
+    period = F.sequence(first, F.date_sub(F.lit(as_of), 1))
     calendar = (
         observed.select("country")
         .distinct()
@@ -105,51 +139,84 @@ def _with_quiet_days(observed: DataFrame) -> DataFrame:
     )
 
 
-def _with_volume_score(days: DataFrame) -> DataFrame:
-    country = Window.partitionBy("country", "trading")
+def _country() -> WindowSpec:
+    return Window.partitionBy("country", "trading")
+
+
+def _with_expectations(days: DataFrame) -> DataFrame:
+    """Add the `expected_orders`, the `shift` of prices, and the usual share of repeats.
+
+    Days without a line from anywhere say nothing about the level. They take over that of the
+    last day that had any, so an outage stays visible however long it lasts.
+    """
+    delivered = F.max("line_count").over(Window.partitionBy("order_date")) > 0
     weekday = Window.partitionBy("country", "trading", F.weekday("order_date"))
-    around = country.orderBy("order_date").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    alike = Window.partitionBy("country", "trading", "delivered").orderBy("order_date")
     count, pattern = F.col("orders"), F.col("weekday_factor")
     # Adding a few orders to both medians flattens the pattern of a country that has few.
-    weekday_factor = (F.median(count).over(weekday) + 2) / (F.median(count).over(country) + 2)
-    expected = F.when(F.col("trading"), _trimmed_mean(F.col("nearby")) * pattern).otherwise(0.0)
+    weekday_factor = (F.median(count).over(weekday) + 2) / (F.median(count).over(_country()) + 2)
+    nearby = F.collect_list(count / pattern).over(alike.rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS))
+    level = F.last(F.when(F.col("delivered"), _trimmed_mean(F.col("nearby"))), ignorenulls=True)
+    expected = level.over(_country().orderBy("order_date")) * pattern
     return (
-        days.repartition("country")
+        days.withColumn("delivered", delivered)
+        .repartition("country")
         .withColumn("weekday_factor", weekday_factor)
-        .withColumn("nearby", F.collect_list(count / pattern).over(around))
-        .withColumn("expected_orders", expected)
-        .withColumn("excess", _poisson_residual(count, F.col("expected_orders")))
-        .withColumn("volume_score", _in_deviations("excess"))
+        .withColumn("nearby", nearby)
+        .withColumn("expected_orders", F.when(F.col("trading"), expected).otherwise(0.0))
+        .withColumn("shift", F.col("price_level") - F.median("price_level").over(_country()))
+        .withColumn("usual_repeats", F.avg("repeat_share").over(_country()))
+        .drop("nearby")
+    )
+
+
+def _with_pooled_evidence(days: DataFrame) -> DataFrame:
+    """Add each residual for the country, and with the prefix `day_` for all countries together."""
+    day = Window.partitionBy("order_date")
+    count, expected = F.col("orders"), F.col("expected_orders")
+    # If half of the lines are copies, every order was sent twice.
+    resent, usual = (2 * F.col(share) * count for share in ("repeat_share", "usual_repeats"))
+
+    def pooled(value: Column) -> Column:
+        return F.sum(value).over(day)
+
+    return days.withColumns(
+        {
+            "excess": _poisson_residual(count, expected),
+            "day_excess": _poisson_residual(pooled(count), pooled(expected)),
+            "repeats": _poisson_residual(resent, usual, least_mean=0.05),
+            "day_repeats": _poisson_residual(pooled(resent), pooled(usual), least_mean=0.05),
+            "dearness": F.col("shift") * F.sqrt(count),
+            "day_dearness": F.try_divide(pooled(F.col("shift") * count), F.sqrt(pooled(count))),
+            "day_shift": F.median("shift").over(day),
+        }
     )
 
 
-def _with_price_score(days: DataFrame) -> DataFrame:
-    usual = F.median("price_level").over(Window.partitionBy("country", "trading"))
-    shifted = days.withColumn("shift", (F.col("price_level") - usual) * F.sqrt("orders"))
-    return shifted.withColumn("price_score", _in_deviations("shift"))
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Divide residuals by the country's usual scatter, which is taken to be at least 1."""
 
+    def in_deviations(residual: str) -> Column:
+        scatter = _DEVIATIONS_PER_MAD * F.median(F.abs(residual)).over(_country())
+        return F.col(residual) / F.greatest(scatter, F.lit(1.0))
 
-def _with_overall_score(days: DataFrame) -> DataFrame:
-    """A lost extract hits all countries, which exposes it even in those too small to tell alone."""
-    same_day = Window.partitionBy("order_date")
-    sums = (F.sum(column).over(same_day) for column in ("orders", "expected_orders"))
-    overall = days.withColumn("overall_excess", _poisson_residual(*sums))
-    return overall.withColumn("overall_score", _in_deviations("overall_excess"))
+    return days.withColumns(
+        {
+            "volume_score": in_deviations("excess"),
+            "day_score": in_deviations("day_excess"),
+            "price_score": in_deviations("dearness"),
+            "day_price_score": in_deviations("day_dearness"),
+        }
+    )
 
 
-def _poisson_residual(count: Column, expected: Column) -> Column:
+def _poisson_residual(count: Column, expected: Column, least_mean: float = 0.5) -> Column:
     """The deviance residual, whose scatter by chance is about 1 at every level of sales."""
-    mean = F.greatest(expected, F.lit(0.5))
+    mean = F.greatest(expected, F.lit(least_mean))
     deviance = 2 * (F.zeroifnull(count * F.log(count / mean)) - (count - mean))
     return F.signum(count - mean) * F.sqrt(F.abs(deviance))
 
 
-def _in_deviations(residual: str) -> Column:
-    """The residual over the country's usual scatter, which is taken to be at least 1."""
-    scatter = F.median(F.abs(residual)).over(Window.partitionBy("country", "trading"))
-    return F.col(residual) / F.greatest(_DEVIATIONS_PER_MAD * scatter, F.lit(1.0))
-
-
 def _trimmed_mean(values: Column) -> Column:
     """The mean of an array without its lowest and highest quarter."""
     cut = (F.size(values) / 4).cast("int")

@@ -1,6 +1,7 @@
 """Weekly demand per category: one seasonal curve for the business, shared out by recent sales.
 
-A single category's weeks are too noisy to show a season, while their sum shows it clearly.
+A single category's weeks are too noisy to show a season, while their sum shows it clearly. All
+history counts, each week the less the older it is.
 """
 
 import datetime as dt
@@ -9,15 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.numbers import total
-from smeltery.reports.common import units, with_category
+from smeltery.reports.common import total_by_category, units
 from smeltery.sources.scratch import materialize
 
 _WEEKS_PER_YEAR = 365.25 / 7
-_CURVE_WEEKS = 5 * 52
-_SHARE_WEEKS = 52
-_MIN_WEEKS_FOR_SEASONS = 60
-_HARMONICS = 2
+# The weeks after which a week counts half, for the curve and for the categories' shares.
+_CURVE_HALF_LIFE, _SHARE_HALF_LIFE = 104, 26
+# How large the level, the yearly trend and each of two yearly waves plausibly are, in log units.
+_PLAUSIBLE_SIZES = np.array([100, 0.15, 0.3, 0.3, 0.05, 0.05])
+# A week's usual error in log units. Larger ones count in proportion, not by their square.
+_USUAL_ERROR = 0.1
 
 
 def forecast_categories(
@@ -26,22 +28,19 @@ def forecast_categories(
     """Units per category for `weeks` weeks from `start`: forecast from earlier lines, and sold."""
     week = F.col("week")
     relevant = lines.where(F.col("order_date") < start + dt.timedelta(weeks=weeks))
-    weekly = materialize(
-        with_category(relevant, products)
-        .groupBy("category", F.floor(F.datediff("order_date", F.lit(start)) / 7).alias("week"))
-        .agg(units())
-    )
-    # At most _CURVE_WEEKS numbers, however much was sold.
-    recent = weekly.where(week.between(-_CURVE_WEEKS, -1))
-    overall = dict(recent.groupBy("week").sum("units").collect())
-    last_year = sum(sold for number, sold in overall.items() if number >= -_SHARE_WEEKS)
-    factors = _extend_curve(overall, weeks) / max(last_year, 1)
+    number = F.floor(F.datediff("order_date", F.lit(start)) / 7).alias("week")
+    weekly = materialize(total_by_category(relevant, products, number, units()))
+    history = weekly.where(week < 0).withColumn("units", F.greatest("units", F.lit(0)))
+    # One number per calendar week, however much was sold.
+    overall = dict(history.where(F.col("units") > 0).groupBy("week").sum("units").collect())
+    latest = max(overall, default=-1)
+    weighted_total = sum(n * 2 ** ((w - latest) / _SHARE_HALF_LIFE) for w, n in overall.items())
+    factors = _extend_curve(overall, weeks) / weighted_total if overall else np.zeros(weeks)
 
-    sold_last_year = total(F.when(week >= -_SHARE_WEEKS, F.col("units")))
+    weight = F.pow(2, F.least(week - latest, F.lit(0)) / _SHARE_HALF_LIFE)
     forecast = (
-        weekly.where(week < 0)
-        .groupBy("category")
-        .agg(F.greatest(sold_last_year, F.lit(0)).alias("level"))
+        history.groupBy("category")
+        .agg(F.sum(F.col("units") * weight).alias("level"))
         .select("*", F.posexplode(F.lit(factors.tolist())).alias("week", "factor"))
     )
     return forecast.join(weekly, ["category", "week"], "left").select(
@@ -55,21 +54,22 @@ def forecast_categories(
 def _extend_curve(sold: dict[int, int], weeks: int) -> np.ndarray:
     """Units for weeks 0, 1, ... from those of the negative weeks, as trend times season.
 
-    The fit minimises absolute errors, so that a doubled extract or a stray date does not bend it.
+    A ridge penalty holds trend and season near zero until the history speaks for them, so one
+    model serves from a single week on. Large errors are damped, so that a doubled extract or a
+    stray date does not bend the curve.
     """
-    past = np.array(sorted(week for week, count in sold.items() if count > 0))
-    if len(past) < _MIN_WEEKS_FOR_SEASONS:
-        latest = [sold.get(week, 0) for week in range(max(-weeks, min(sold, default=-1)), 0)]
-        return np.full(weeks, max(np.median(latest), 0.0))
-    terms, logs = _curve_terms(past), np.log([float(sold[week]) for week in past])
-    weights = np.ones(len(past))
+    past = np.array(sorted(sold))
+    terms, logs = _curve_terms(past, past[-1]), np.log([float(sold[week]) for week in past])
+    recency = 2.0 ** ((past - past[-1]) / _CURVE_HALF_LIFE)
+    errors = np.zeros(len(past))
     for _ in range(30):
-        fitted = np.linalg.lstsq(terms * weights[:, None], logs * weights)[0]
-        weights = np.maximum(np.abs(logs - terms @ fitted), 0.05) ** -0.5
-    return np.exp(np.minimum(_curve_terms(np.arange(weeks)) @ fitted, logs.max() + 1))
+        weighted = terms.T * recency / (_USUAL_ERROR * np.maximum(errors, _USUAL_ERROR))
+        fitted = np.linalg.solve(weighted @ terms + np.diag(_PLAUSIBLE_SIZES**-2), weighted @ logs)
+        errors = np.abs(logs - terms @ fitted)
+    return np.exp(np.minimum(_curve_terms(np.arange(weeks), past[-1]) @ fitted, logs.max() + 1))
 
 
-def _curve_terms(weeks: np.ndarray) -> np.ndarray:
-    years = weeks / _WEEKS_PER_YEAR
-    angles = 2 * np.pi * np.outer(years, np.arange(1, _HARMONICS + 1))
-    return np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
+def _curve_terms(weeks: np.ndarray, origin: int) -> np.ndarray:
+    years = (weeks - origin) / _WEEKS_PER_YEAR
+    waves = [wave(2 * np.pi * per_year * years) for per_year in (1, 2) for wave in (np.sin, np.cos)]
+    return np.column_stack([np.ones_like(years), years, *waves])

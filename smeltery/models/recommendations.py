@@ -7,26 +7,28 @@ in the purchases: neither products nor customers are ever paired with each other
 """
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import total
 from smeltery.models.probabilities import index_of_greatest, softmax
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, repeated_lookup
 from smeltery.operators.ranking import running_totals
+from smeltery.operators.skew import HotKeys
 from smeltery.operators.versions import top_per_key
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, release
 
-# A customer weighs at most this many purchases, so a catch-all account shapes no group.
-_MAX_WEIGHT = 30
 # Each group's odds are blended with this share of overall popularity.
 _POPULARITY_SHARE = 0.1
+# Fitting stops once a pass sharpens the groups by less than this share.
+_TOLERANCE = 0.1
 _RANKS_PER_ROW = 10_000
 
 
 def recommend_products(
-    lines: DataFrame, cutoff: dt.date, count: int = 10, groups: int = 20, passes: int = 5
+    lines: DataFrame, cutoff: dt.date, count: int = 10, groups: int = 20, max_passes: int = 10
 ) -> DataFrame:
     """For each buyer before `cutoff`, `count` products sold by then that they have not bought.
 
@@ -35,12 +37,25 @@ def recommend_products(
     history = lines.where(F.col("order_date") < cutoff)
     purchases = materialize(history.select("customer_id", "product_key").dropna().distinct())
     columns = [f"group_{number}" for number in range(groups)]
-    memberships = _arbitrary_memberships(purchases, columns)
-    for _ in range(passes):
-        odds = _product_odds(purchases, memberships, columns)
-        memberships = _memberships(purchases, odds, columns)
-    buyers = memberships.select("customer_id", "bought", index_of_greatest(columns).alias("group"))
-    return _first_unbought(materialize(buyers), _rankings(odds, columns), purchases, count)
+    hot = HotKeys(purchases, "customer_id", "product_key")
+    with (
+        repeated_lookup(purchases, "customer_id", hot) as by_customer,
+        repeated_lookup(purchases, "product_key", hot) as by_product,
+    ):
+        memberships, steps, sharpness = _arbitrary_memberships(purchases, columns), [], 0.0
+        for _ in range(max_passes):
+            counts, masses = _group_purchases(by_customer(memberships), columns)
+            release(*steps)
+            steps, odds = [counts], _product_odds(counts, masses, columns)
+            memberships = _memberships(by_product(_logarithms(odds, columns)), columns)
+            earlier, sharpness = sharpness, _sharpness(masses, columns)
+            if sharpness - earlier <= _TOLERANCE * sharpness:
+                break
+        group = index_of_greatest(columns).alias("group")
+        buyers = materialize(memberships.select("customer_id", "bought", group))
+    rankings = _rankings(odds, columns)
+    release(*steps)
+    return _first_unbought(buyers, rankings, purchases, count)
 
 
 def _arbitrary_memberships(purchases: DataFrame, columns: list[str]) -> DataFrame:
@@ -50,30 +65,45 @@ def _arbitrary_memberships(purchases: DataFrame, columns: list[str]) -> DataFram
     return softmax(buyers.withColumns(noise), columns)
 
 
-def _product_odds(purchases: DataFrame, memberships: DataFrame, columns: list[str]) -> DataFrame:
-    """Each product's share of the purchases of each group."""
-    weighted = lookup(purchases, memberships, "customer_id", "inner").withColumn(
-        "weight", F.least(F.lit(1.0), _MAX_WEIGHT / F.col("bought"))
-    )
-    counts = weighted.groupBy("product_key").agg(
-        F.sum("weight").alias("overall"), *(F.expr(f"sum(weight * {c}) as {c}") for c in columns)
+def _group_purchases(purchases: DataFrame, columns: list[str]) -> tuple[DataFrame, dict]:
+    """Each product's purchases by each group and `overall`, and the sums over all products.
+
+    A customer weighs the square root of their purchases, so a catch-all account shapes no group.
+    """
+    counts = (
+        purchases.withColumn("weight", 1 / F.sqrt("bought"))
+        .groupBy("product_key")
+        .agg(F.sum("weight").alias("overall"), *(F.expr(f"sum(weight * {c}) {c}") for c in columns))
     )
-    seen = Observation()
-    observed = counts.observe(seen, *(total(name).alias(name) for name in ["overall", *columns]))
-    counts = materialize(observed.withColumns({c: F.col(c).cast("float") for c in columns}))
-    share = {name: F.col(name) / max(mass, 1e-9) for name, mass in seen.get.items()}
+    surprise = F.expr(" + ".join(f"{c} * ln(overall / ({c} + 1e-30))" for c in columns))
+    seen, sums = Observation(), [total(name).alias(name) for name in ["overall", *columns]]
+    observed = counts.observe(seen, *sums, total(surprise).alias("surprise"))
+    return materialize(observed.withColumns({c: F.col(c).cast("float") for c in columns})), seen.get
+
+
+def _sharpness(masses: dict, columns: list[str]) -> float:
+    """The mutual information between a purchase's product and its buyer's group."""
+    overall = max(masses["overall"], 1e-9)
+    entropy = sum(masses[c] * math.log(overall / masses[c]) for c in columns if masses[c])
+    return (entropy - masses["surprise"]) / overall
+
+
+def _product_odds(counts: DataFrame, masses: dict, columns: list[str]) -> DataFrame:
+    """Each product's share of the purchases of each group."""
+    share = {name: F.col(name) / max(masses[name], 1e-9) for name in ["overall", *columns]}
     popularity = _POPULARITY_SHARE * share["overall"]
     blended = {name: (1 - _POPULARITY_SHARE) * share[name] + popularity for name in columns}
     return counts.withColumns(blended).drop("overall")
 
 
-def _memberships(purchases: DataFrame, odds: DataFrame, columns: list[str]) -> DataFrame:
-    """The chance that each customer belongs to each group, given what they bought."""
-    log_odds = odds.withColumns({name: F.log(name).cast("float") for name in columns})
-    evidence = (
-        lookup(purchases, log_odds, "product_key", "inner")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("bought"), *(F.sum(name).alias(name) for name in columns))
+def _logarithms(odds: DataFrame, columns: list[str]) -> DataFrame:
+    return odds.withColumns({name: F.log(name).cast("float") for name in columns})
+
+
+def _memberships(log_odds: DataFrame, columns: list[str]) -> DataFrame:
+    """The chance that each customer belongs to each group, given the odds of what they bought."""
+    evidence = log_odds.groupBy("customer_id").agg(
+        F.count("*").alias("bought"), *(F.sum(name).alias(name) for name in columns)
     )
     return softmax(evidence, columns)
 

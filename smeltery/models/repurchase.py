@@ -4,16 +4,17 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.sources.scratch import materialize
+from smeltery.functions.numbers import total
+from smeltery.operators.joins import lookup
+from smeltery.sources.scratch import materialize, short_lived_steps
 
 _RECENT_SPANS = (90, 182, 365)
 _TRAINING_PERIODS = 2
-# A flooded day has this share of all lines, so there are fewer than 50, and this many times the
-# lines of a median day. It says nothing about anyone's rhythm.
-_FLOOD_SHARE, _FLOOD_FACTOR = 0.02, 20
+# An order on a day with this many times the buyers of a median day counts half.
+_HALVING_CROWD = 30
 
 
 def score_repurchase(lines: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
@@ -22,33 +23,44 @@ def score_repurchase(lines: DataFrame, cutoff: dt.date, months: int = 6) -> Data
     The model learns from the same question asked one and two periods earlier, whose answers all
     lie before the cutoff. `repurchased` tells what then happened, and has no bearing on `score`.
     """
-    examples = materialize(_examples(lines, cutoff, months))
+    with short_lived_steps() as step:
+        days = step(lines.select("customer_id", "order_date").dropna().distinct())
+        weighted = lookup(days, step(_day_weights(days, cutoff)), "order_date")
+        examples = materialize(_examples(weighted, cutoff, months))
     score = _fit(examples.where(F.col("periods_back") > 0))
     present = examples.where(F.col("periods_back") == 0)
     return present.select("customer_id", score.alias("score"), "repurchased")
 
 
-def _flooded_days(lines: DataFrame, cutoff: dt.date) -> list[dt.date]:
-    """Days before the cutoff with so many lines that the date must be a placeholder."""
-    daily = lines.where(F.col("order_date") < cutoff).groupBy("order_date").count()
-    limit = F.greatest(_FLOOD_SHARE * F.sum("count"), _FLOOD_FACTOR * F.median("count"))
-    flooded = daily.where(F.col("count") > daily.agg(limit).scalar())
-    return [row.order_date for row in flooded.collect()]
+def _day_weights(days: DataFrame, cutoff: dt.date) -> DataFrame:
+    """How much an order says about its buyer's rhythm, for each day before the cutoff.
+
+    The more customers share a day, the likelier a promotion or a placeholder date is the reason.
+    The weight falls smoothly with their number, is about 1 on ordinary days, and never reaches 0.
+    """
+    crowds = days.where(F.col("order_date") < cutoff).groupBy("order_date").count()
+    # One row per calendar day is left, so a single partition is safe at any scale.
+    relative = F.col("count") / F.median("count").over(Window.partitionBy()) / _HALVING_CROWD
+    return crowds.select("order_date", (1 / (1 + relative**2)).alias("weight"))
 
 
-def _examples(lines: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
+def _examples(days: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
     """Each customer's features and outcome, as seen from the cutoff and from earlier dates."""
-    days = lines.select("customer_id", "order_date").dropna().distinct()
     views = days.withColumn("periods_back", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
     start = F.add_months(F.lit(cutoff), -months * F.col("periods_back"))
     end = F.add_months(F.lit(cutoff), months * (1 - F.col("periods_back")))
-    genuine = ~F.col("order_date").isin(_flooded_days(lines, cutoff))
-    age = F.when(genuine & (F.col("age") > 0), F.col("age"))
+    age, weight = F.col("age"), F.col("weight")
+
+    def orders(counted: Column) -> Column:
+        return total(F.when((age > 0) & counted, weight))
+
+    # The latest and the first order are sought among those that weigh most for this customer.
+    heaviest = F.max(F.when(age > 0, weight))
     history = [
-        F.coalesce(F.min(age), F.max("age")),
-        F.coalesce(F.max(age), F.max("age")),
-        F.count(age),
-        *(F.count_if(age <= span) for span in _RECENT_SPANS),
+        F.min(F.when(age > 0, age / weight)) * heaviest,
+        F.max(F.when(age > 0, age * weight)) / heaviest,
+        orders(F.lit(True)),
+        *(orders(age <= span) for span in _RECENT_SPANS),
     ]
     return (
         views.where(F.col("order_date") < end)
@@ -56,23 +68,27 @@ def _examples(lines: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
         .groupBy("customer_id", "periods_back")
         .agg(
             F.array(*map(F.log1p, history)).alias("features"),
-            F.bool_or(genuine & (F.col("age") <= 0)).alias("repurchased"),
-            (F.max("age") > 0).alias("has_history"),
+            F.bool_or(age <= 0).alias("repurchased"),
+            F.zeroifnull(F.max(F.when(age <= 0, weight))).alias("outcome"),
+            (F.max(age) > 0).alias("has_history"),
         )
         .where("has_history")
     )
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted model as an expression on `features`."""
+    """The fitted model as an expression on `features`.
+
+    An `outcome` is the weight of the repurchase, and counts for that much as yes, else as no.
+    """
     cases, repurchases = training.agg(F.count("*"), F.count_if("repurchased")).first()
     if repurchases in (0, cases):
         # With a single outcome there is nothing to tell apart, so all get the smoothed rate.
         return F.lit((repurchases + 1) / (cases + 2))
     labelled = training.select(
         array_to_vector("features").alias("features"),
-        F.col("repurchased").cast("double").alias("label"),
+        F.posexplode(F.array(1 - F.col("outcome"), "outcome")).alias("label", "weight"),
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight").fit(labelled)
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

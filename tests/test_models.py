@@ -12,11 +12,12 @@ from smeltery import schemas
 from smeltery.jobs import models
 from smeltery.jobs.settings import AS_OF, FORECAST_START, MODEL_CUTOFF
 from smeltery.jobs.workspace import layers_at
-from smeltery.models.anomalies import flag_unusual_days
+from smeltery.models.anomalies import extract_alerts, flag_unusual_days
 from smeltery.models.forecast import forecast_categories
 from smeltery.models.product_lines import predict_product_lines
-from smeltery.models.repurchase import score_repurchase
+from smeltery.models.repurchase import _day_weights, score_repurchase
 from smeltery.models.segments import segment_buyers
+from smeltery.reports.common import with_category
 from smeltery.warehouse.gold import sales_lines
 from smeltery.warehouse.silver import PRODUCT_LINE_CODES, clean_sales
 from tests.support import duck, frame, rows_of, sale
@@ -32,6 +33,11 @@ def layers(spark, sample_data):
     return layers_at(spark, sample_data)
 
 
+@pytest.fixture
+def large_layers(spark, large_data):
+    return layers_at(spark, large_data)
+
+
 def lines_of(spark, rows):
     return sales_lines(clean_sales(frame(spark, schemas.BRONZE[schemas.SALES], rows)))
 
@@ -91,6 +97,15 @@ def test_repurchase_is_not_misled_by_a_placeholder_date(layers):
     assert area_under_curve(scored.toArrow().to_pandas()) >= 0.75
 
 
+def test_a_crowded_day_counts_for_less_but_never_for_nothing(spark):
+    crowds = {dt.date(2024, 1, day): 10 for day in range(1, 29)}
+    crowds |= {dt.date(2024, 2, 1): 300, dt.date(2024, 2, 2): 330, dt.date(2024, 2, 3): 3000}
+    rows = [(day,) for day, buyers in crowds.items() for _ in range(buyers)]
+    weights = _day_weights(frame(spark, "order_date date", rows), MODEL_CUTOFF)
+    found = [weight for _, weight in sorted(rows_of(weights))[-4:]]
+    assert found == pytest.approx([0.999, 0.5, 0.452, 0.01], abs=0.001)
+
+
 def test_repurchase_scores_ignore_later_orders(layers):
     def scores(lines):
         return dict(rows_of(score_repurchase(lines, MODEL_CUTOFF), "customer_id", "score"))
@@ -124,6 +139,26 @@ def test_forecast_covers_every_category_and_beats_the_recent_mean(spark, folder,
         assert error < sum(abs(recent[category] - actual) for category, _, _, actual in found)
 
 
+@pytest.mark.parametrize("weeks", [30, 52, 59, 10_000])
+def test_forecast_beats_the_recent_mean_however_short_the_history(large_layers, weeks):
+    day, lines = F.col("order_date"), large_layers.sales_lines()
+    products = large_layers.dim_products()
+    history = lines.where(day >= FORECAST_START - dt.timedelta(weeks=weeks))
+    found = rows_of(forecast_categories(history, products, FORECAST_START))
+    quarter = lines.where(F.datediff(F.lit(FORECAST_START), day).between(1, 13 * 7))
+    sold = dict(rows_of(with_category(quarter, products).groupBy("category").sum("quantity")))
+    error = sum(abs(forecast - actual) for _, _, forecast, actual in found)
+    assert error < 0.7 * sum(abs(sold.get(c, 0) / 13 - actual) for c, _, _, actual in found)
+
+
+def test_a_category_with_only_old_history_is_not_written_off(spark):
+    products = frame(spark, "product_key string, category string", [("P1", "Old"), ("P2", "New")])
+    lines = lines_of(spark, [sale(day=20180110), sale(product="P2", day=20240920)])
+    found = rows_of(forecast_categories(lines, products, FORECAST_START, weeks=1))
+    (_, _, new, _), (_, _, old, _) = sorted(found)
+    assert 0 < old < new < 3
+
+
 def test_forecast_ignores_later_orders_and_shrugs_off_a_flooded_day(layers):
     def forecast(lines):
         found = forecast_categories(lines, layers.dim_products(), FORECAST_START)
@@ -193,7 +228,7 @@ def test_planted_faults_are_flagged_and_little_else(layers):
         .union(lines.where(day == twice))
         .withColumn("price", F.col("price") * F.when(day == cents, 100).otherwise(1))
     )
-    days = flag_unusual_days(damaged, layers.dim_customers())
+    days = flag_unusual_days(damaged, layers.dim_customers(), AS_OF)
     flags = dict(rows_of(days.where("country = 'United States'"), "order_date", "anomaly"))
     assert [flags[lost], flags[twice], flags[cents]] == ["missing", "doubled", "corrupt"]
     assert all((flag == "misdated") != (2021 <= d.year <= 2024) for d, flag in flags.items())
@@ -202,6 +237,35 @@ def test_planted_faults_are_flagged_and_little_else(layers):
     assert others[None,] > 0.99 * others.total()
 
 
+def test_lost_last_days_and_small_countries_are_flagged_despite_a_flooded_date(large_layers):
+    # Three lost weeks, a day sent twice and a date with half of all orders, all made up.
+    lost, twice, flooded = dt.date(2024, 12, 11), dt.date(2023, 5, 20), dt.date(2022, 3, 15)
+    lines, day = large_layers.sales_lines(), F.col("order_date")
+    moved = F.when(F.pmod(F.hash("order_number"), 100) < 52, flooded).otherwise(day)
+    lines = lines.withColumn("order_date", moved).where(day.between("2021-01-01", "2024-12-10"))
+    damaged = lines.union(lines.where(day == twice))
+    days = flag_unusual_days(damaged, large_layers.dim_customers(), AS_OF).toArrow().to_pandas()
+    outage = days[(days.order_date >= lost) & (days.country == "United States")]
+    assert list(outage.anomaly) == ["missing"] * 21
+    resent = days[(days.order_date == twice) & (days.line_count > 0)]
+    assert set(resent.anomaly) == {"doubled"} and resent.orders.min() == 1
+    others = days[(days.order_date < lost) & ~days.order_date.isin([twice, flooded])]
+    assert others.anomaly.isna().mean() > 0.99
+
+
+def test_alerts_tell_how_much_of_a_day_is_affected(spark):
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    rows = [(dt.date(2024, 5, 5), "A", "missing", 9.0, 0), (first, "A", "missing", 30.0, 2)]
+    rows += [(first, "B", "missing", 10.0, 0), (second, "A", "surge", 30.0, 99)]
+    rows += [(second, "B", "doubled", 10.0, 40)]
+    columns = "order_date date, country string, anomaly string, expected_orders double"
+    days = frame(spark, f"{columns}, line_count long", rows)
+    assert sorted(rows_of(extract_alerts(days, since=first))) == [
+        (first, "missing", 2, "A", 1.0, 2),
+        (second, "doubled", 1, "B", 0.25, 40),
+    ]
+
+
 def test_anomaly_report_accounts_for_every_dated_line(spark, folder):
     dated = duck(folder, "silver_sales").sql("select count(sls_order_dt) from silver_sales")
     assert rows_of(models.daily_sales_anomalies(spark, folder).agg(F.sum("line_count"))) == (
