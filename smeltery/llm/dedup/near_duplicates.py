@@ -4,9 +4,10 @@
 2. Documents whose signatures agree on a whole band share a bucket.
 3. Each is compared with its buckets' first documents. That settles a group of near copies with
    work in proportion to its size.
-4. A bucket that still holds several classes may hide further links. It is cut into tiles of
-   bounded size, in which the documents outside its largest class meet all others: first by
-   signature, and where that is close, by text.
+4. A bucket that still holds several classes may hide further links. If it is crowded, as around
+   a passage that many share, the documents with too much text of their own to match any leave.
+5. The rest is cut into tiles of bounded size, in which the documents outside the bucket's largest
+   class meet all others: first by signature, and where that is close, by text.
 
 Every link rests on the exact similarity of two texts. Pairs are never written out: a comparison
 returns only the links that join two classes.
@@ -21,9 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.numbers import total
 from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import text_hash, texts_of
-from smeltery.llm.common.tasks import Batches, Columns, map_groups, map_texts, store
+from smeltery.llm.common.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    map_groups,
+    map_texts,
+    pieces,
+    store,
+)
 from smeltery.llm.dedup.probminhash import (
     SimilarityBounds,
     fingerprints,
@@ -33,12 +43,15 @@ from smeltery.llm.dedup.probminhash import (
 )
 from smeltery.operators.graph import connected_components
 from smeltery.operators.joins import lookup
+from smeltery.operators.shaping import stack
 from smeltery.operators.versions import first_per_key
 from smeltery.sources.scratch import release
 
 # Documents are compared in blocks of about this many shingles, each counting for a minimum.
 _BLOCK_LOAD = 2**18
 _MIN_LOAD = 2**10
+# With more blocks than this, ruling documents out costs less than comparing them.
+_CROWDED_BLOCKS = 4
 # Signatures this many standard errors below the threshold are not followed up.
 _SCREENING_MARGIN = 5
 _ROUNDING = 1e-9
@@ -80,14 +93,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     members = _bucket_members(originals, similarity)
     suspects = store(lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi"))
     roots = connected_components(_verify(_against_leaders(members), suspects, similarity))
-    tiles = _open_tiles(_with_class(members, roots))
+    classed = store(_with_class(members, roots))
+    tiles = _open_tiles(*_contests(classed, suspects, similarity))
     further = store(_verify(_screen(tiles, originals, similarity), suspects, similarity))
     if not further.isEmpty():
-        roots = connected_components(roots.union(further))
+        settled, roots = roots, connected_components(roots.union(further))
+        release(settled)
     classes = _with_class(originals, roots).select("fingerprint", "class_id")
     named = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
     result = store(lookup(sketches, classes, "fingerprint").select("doc_id", named))
-    release(sketches, originals, members, suspects, tiles, further)
+    release(sketches, originals, members, classed, suspects, tiles, further, roots)
     return result
 
 
@@ -153,15 +168,27 @@ def _against_leaders(members: DataFrame) -> DataFrame:
     return ends.distinct().withColumns(sides).drop("side")
 
 
-def _open_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that cover all pairs which share a bucket but not yet a class.
-
-    A bucket's outsiders fill its first blocks, and its largest class the later ones. Tile (i, j)
-    has a block of outsiders i on the left, and a block j from i on on the right.
-    """
-    members = store(members)
+def _contests(
+    members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members that may still find a partner, and the buckets in which they may."""
+    contested = _contested_buckets(members)
+    crowded = contested.where(F.col("outer") > _CROWDED_BLOCKS).select("bucket", "outer")
+    if crowded.isEmpty():
+        return members, contested
+    marked, in_crowd = lookup(members, crowded, "bucket"), F.col("outer").isNotNull()
+    crowd = texts.join(marked.where(in_crowd).select("doc_id").distinct(), "doc_id")
+    judged = marked.join(_private_shares(crowd, similarity), "doc_id", "left")
+    hopeful = ~in_crowd | (1 - F.col("private") >= similarity.threshold - _ROUNDING)
+    remaining = store(judged.where(hopeful).select(*members.columns))
+    release(contested)
+    return remaining, _contested_buckets(remaining)
+
+
+def _contested_buckets(members: DataFrame) -> DataFrame:
+    """Buckets of several classes: the `largest`, its `inner` blocks, and the others' `outer`."""
     loads = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
-    contested = store(
+    return store(
         loads.groupBy("bucket")
         .agg(
             F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
@@ -170,6 +197,41 @@ def _open_tiles(members: DataFrame) -> DataFrame:
         )
         .where(F.col("outer") > 0)
     )
+
+
+def _private_shares(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The share of each document's weight in shingles that none of the other texts has.
+
+    Its similarity to any of them is at most the rest.
+    """
+
+    def list_shingles(batches: Batches) -> Iterator[Columns]:
+        for piece in pieces(batches):
+            bags = shingle_bags(piece["text"], similarity.shingle_words)
+            holders = piece.drop_columns("text").take(ragged.owners(bags.offsets))
+            yield *holders.columns, bags.shingles.view(np.int64), bags.shares()
+
+    hashed = texts.select("doc_id", text_hash(), "text")
+    schema = "doc_id long, text_hash long, shingle long, share double"
+    private = (
+        map_batches(hashed, list_shingles, schema)
+        .groupBy("shingle")
+        .agg(
+            F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "text_hash", "share"))
+        )
+        .where(F.col("n") == 1)
+    )
+    by_text = stack([private, hashed.drop("text")]).groupBy("doc_id", "text_hash")
+    shares = by_text.agg(total("share").alias("share"))
+    return shares.groupBy("doc_id").agg(F.min("share").alias("private"))
+
+
+def _open_tiles(members: DataFrame, contested: DataFrame) -> DataFrame:
+    """Tiles that cover all pairs which share a bucket but not yet a class. Releases its inputs.
+
+    A bucket's outsiders fill its first blocks, and its largest class the later ones. Tile (i, j)
+    has a block of outsiders i on the left, and a block j from i on on the right.
+    """
     inner, outer, block, other = map(F.col, ("inner", "outer", "block", "other"))
     inside, lot = F.col("class_id") == F.col("largest"), F.xxhash64("doc_id")
     own_block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))

@@ -29,6 +29,11 @@ class Bags(NamedTuple):
         own = slice(self.offsets[text], self.offsets[text + 1])
         return self.shingles[own], self.weights[own]
 
+    def shares(self) -> np.ndarray:
+        """Each weight as a share of all those of its text."""
+        totals = ragged.sums(self.weights, self.offsets)
+        return self.weights / np.repeat(totals, np.diff(self.offsets))
+
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Shingles of `width` lower-case words. A shorter text, even an empty one, is one shingle."""
@@ -102,8 +107,7 @@ class SimilarityBounds:
     def __init__(self, bags: Bags):
         self._offsets = bags.offsets
         self._numbers = np.unique(bags.shingles, return_inverse=True)[1]
-        totals = ragged.sums(bags.weights, bags.offsets)
-        self._shares = bags.weights / np.repeat(totals, np.diff(bags.offsets))
+        self._shares = bags.shares()
 
     def to(self, text: int) -> np.ndarray:
         """The bound for every text."""

@@ -68,6 +68,7 @@ def test_signatures_estimate_the_weighted_similarity_whatever_the_batch():
 
 def test_classes_equal_brute_force_when_buckets_span_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_BLOCK_LOAD", 12_000)
+    monkeypatch.setattr(near_duplicates, "_CROWDED_BLOCKS", 1)
     chance, base, passage = random.Random(3), prose(1, 200), prose(2, 150)
     texts = [edited(base, chance.sample(range(200), chance.randrange(1, 9)), n) for n in range(70)]
     texts += [f"{passage} {prose(n, chance.randrange(8, 60))}" for n in range(100, 160)]
@@ -82,7 +83,8 @@ def test_classes_equal_brute_force_when_buckets_span_many_tiles(spark, monkeypat
 def test_tiles_cover_every_open_pair_and_skip_those_within_the_largest_class(spark):
     rows = [(1, n, 0 if n < 3000 else n, 2**12) for n in range(3100)]
     members = frame(spark, "bucket long, doc_id long, class_id long, load long", rows)
-    tiles = near_duplicates._open_tiles(members).toArrow().to_pandas().groupby("tile")
+    contested = near_duplicates._contested_buckets(members)
+    tiles = near_duplicates._open_tiles(members, contested).toArrow().to_pandas().groupby("tile")
     met = {
         frozenset((a, b)) for _, t in tiles for a in t.doc_id[t.left] for b in t.doc_id[
             t.right
@@ -92,6 +94,18 @@ def test_tiles_cover_every_open_pair_and_skip_those_within_the_largest_class(spa
     assert tiles.size().max() < 160
 
 
+def test_a_crowd_around_a_shared_passage_is_ruled_out_without_comparisons(spark):
+    def quoting(number, own_words):
+        return " ".join([prose(1, 104), *(f"w{number}x{n}" for n in range(own_words))])
+
+    texts = documents(
+        spark, [quoting(0, 0), quoting(1, 25), *(quoting(n, 26) for n in range(2, 2000))]
+    )
+    members = texts.selectExpr("1L as bucket", "doc_id", "doc_id as class_id", "1150L as load")
+    remaining, _ = near_duplicates._contests(members, texts, near_duplicates.Similarity())
+    assert sorted(rows_of(remaining, "doc_id")) == [(0,), (1,)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long, at_threshold = prose(5, 30_000), [f"w{n}" for n in range(104)]
     cases = [
