@@ -57,7 +57,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it leaks.
 
     Returns `doc_id`, `text_hash`, `item_id`, the item's matched share as `coverage`, and whether
-    the match is `reparameterised`, which it is if any slot has another value than in the item.
+    the best match is `reparameterised`, with another value than the item's in any slot.
     Repeated rows on either side count once, and rows that share an id, or have none, are judged
     each by its own text. Items with fewer than `min_words` words, or none, match nothing.
     """
@@ -65,6 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     hits = _document_windows(docs, items).join(items, ["templated", "window"])
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     share = F.col("n_covered") / F.col("item_tokens")
+    best_is_changed = F.max_by("changed", F.struct(share, ~F.col("changed")))
     leaks = store(
         _matches(hits)
         .where(_consistency(F.col("fillings")) >= matching.min_consistency)
@@ -72,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .agg(covered.alias("n_covered"), F.bool_or("changed").alias("changed"))
         .where((F.col("n_covered") >= matching.min_tokens) | (share >= matching.min_share))
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.max(share).alias("coverage"), F.bool_or("changed").alias("reparameterised"))
+        .agg(F.max(share).alias("coverage"), best_is_changed.alias("reparameterised"))
     )
     release(items)
     return leaks
