@@ -75,6 +75,7 @@ class Table:
         self.partitioning = partitioning
         self._declared_schema = schema
         self._on_commit = on_commit
+        self._seen = _Commit()
 
     @property
     def schema(self) -> StructType:
@@ -124,7 +125,7 @@ class Table:
 
     def folders(self) -> Folders:
         """The folders that hold the current rows."""
-        return self._current().folders
+        return dict(self._current().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows with the partitioning column belong to."""
@@ -215,8 +216,15 @@ class Table:
                 self._commit(self._current(), self._stage(self.read(), larger, False, {}).folders)
 
     def _last_commit(self) -> _Commit:
-        path = self._files.last_match(f"{self.path}/commits/*.json")
-        return _Commit(**json.loads(self._files.read_text(path))) if path else _Commit()
+        """Commits are only listed if the one seen last has been followed by another, or is gone."""
+        known, following = (self._commit_path(self._seen.number + step) for step in (0, 1))
+        if not self._files.exists(known) or self._files.exists(following):
+            path = self._files.last_match(f"{self.path}/commits/*.json")
+            self._seen = _Commit(**json.loads(self._files.read_text(path))) if path else _Commit()
+        return self._seen
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
 
     def _current(self) -> _Commit:
         last = self._last_commit()
@@ -229,8 +237,8 @@ class Table:
         self._save(_Commit(last.number + 1, self.schema.jsonValue(), folders, batches))
 
     def _save(self, commit: _Commit) -> None:
-        path = f"{self.path}/commits/{commit.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._seen = commit
         if self._on_commit:
             self._on_commit(self)
 

@@ -6,6 +6,8 @@ from smeltery.sources.partitioning import ByMonth
 from smeltery.sources.table import PART, Table
 
 MONTH_COLUMN = "order_month"
+# Spark applies a filter on a file's path before it opens the file.
+_MONTH_OF_FILE = f"try_cast(regexp_extract(_metadata.file_path, '{PART}=([0-9]+)/[^/]*$') as int)"
 
 
 def update_view(table: Table, schema: str, name: str) -> None:
@@ -23,26 +25,24 @@ def update_view(table: Table, schema: str, name: str) -> None:
 
 
 def _selects(table: Table) -> list[str]:
-    """One query for each write whose months are in use, and one for all other folders."""
-    schema, monthly = table.schema, isinstance(table.partitioning, ByMonth)
-    columns = ", ".join(f"`{name}`" for name in schema.names)
-    months, others = defaultdict(list), defaultdict(list)
+    """One query for the table's own folders, and one for those attached from elsewhere."""
+    schema, siblings = table.schema, defaultdict(list)
     for folder, label in table.folders().items():
-        parent, _, name = folder.rpartition("/")
-        if monthly and label:
-            months[parent].append(repr(label))
-        elif folder.startswith(f"{table.path}/"):
-            others[table.path].append(folder.removeprefix(f"{table.path}/"))
-        else:
-            others[parent].append(name)
-    sources = [f"parquet.`{parent}/{{{','.join(names)}}}`" for parent, names in others.items()]
-    if not months and not sources:
+        parent = table.path if folder.startswith(f"{table.path}/") else folder.rpartition("/")[0]
+        siblings[parent, label is not None].append(folder.removeprefix(f"{parent}/"))
+
+    def select(source: str, partitioned: bool) -> str:
+        columns = [f"`{name}`" for name in schema.names]
+        if isinstance(table.partitioning, ByMonth):
+            day = table.partitioning.column
+            month = _MONTH_OF_FILE if partitioned else f"year({day}) * 100 + month({day})"
+            columns.append(f"{month} as {MONTH_COLUMN}")
+        return f"select {', '.join(columns)} from {source}"
+
+    if not siblings:
         nulls = (f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in schema)
-        sources = [f"(select {', '.join(nulls)} where false)"]
-    day = monthly and table.partitioning.column
-    computed = f", year({day}) * 100 + month({day}) as {MONTH_COLUMN}" if monthly else ""
-    return [f"select {columns}{computed} from {source}" for source in sources] + [
-        f"select {columns}, try_cast({PART} as int) as {MONTH_COLUMN} from parquet.`{parent}`"
-        f" where string({PART}) in ({', '.join(labels)})"
-        for parent, labels in months.items()
+        return [select(f"(select {', '.join(nulls)} where false)", partitioned=False)]
+    return [
+        select(f"parquet.`{parent}/{{{','.join(names)}}}`", partitioned)
+        for (parent, partitioned), names in siblings.items()
     ]

@@ -1,7 +1,6 @@
 """Merges can be repeated, and stopped at any commit, without changing their outcome."""
 
 import itertools
-import re
 
 import pytest
 
@@ -107,9 +106,7 @@ def untouched_months(table, before):
     return sorted(month for folder, month in table.folders().items() if folder in before)
 
 
-def test_the_first_merge_after_a_load_spares_other_months_and_shows_in_sql(
-    spark, four_months, capsys
-):
+def test_the_first_merge_after_a_load_spares_other_months_and_shows_in_sql(spark, four_months):
     tables = four_months.silver(schemas.SALES), four_months.gold(schemas.FACT_SALES)
     before = [table.folders() for table in tables]
     four_months.register_views("late_")
@@ -124,8 +121,8 @@ def test_the_first_merge_after_a_load_spares_other_months_and_shows_in_sql(
         "select order_number from late_gold.fact_sales where order_month = 202502"
     )
     assert rows_of(one_month) == [("SO2",)]
-    one_month.explain("formatted")
-    assert re.search("PartitionFilters: .*202502", capsys.readouterr().out)
+    scan = one_month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
     assert spark.table("late_silver.crm_sales_details").count() == 4
     assert bag(spark.table("late_gold.dim_dates"), "year") == {(2024,): 366, (2025,): 365}
 
