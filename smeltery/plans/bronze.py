@@ -1,13 +1,14 @@
 """The bronze load: CSV extracts into typed tables, and bad lines into quarantine."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import null_fields, total
 from smeltery.operators.shaping import labelled, stack
-from smeltery.plans.runner import LoadCounts, run_layer, unfinished_tables
+from smeltery.plans.runner import LoadCounts, Publish, run_layer_side_by_side, unfinished_tables
 from smeltery.schemas import BRONZE
 from smeltery.sources.extracts import Delivery, read_extract
 from smeltery.sources.table import Staged, stage_split
@@ -43,9 +44,11 @@ def load_bronze(
     """
     delivery = source if isinstance(source, Delivery) else Delivery(str(source))
 
-    def load(name: str) -> LoadCounts:
+    def stage(name: str) -> Publish:
         lines = read_extract(warehouse.spark, delivery.path(name), BRONZE[name])
-        accepted, rejected = stage_lines(warehouse, name, lines)
+        return partial(publish, name, *stage_lines(warehouse, name, lines))
+
+    def publish(name: str, accepted: Staged, rejected: Staged) -> LoadCounts:
         quarantine = warehouse.rejected_lines(name)
         quarantine.publish(rejected)
         if reject_limit is not None and rejected.rows > reject_limit:
@@ -54,7 +57,7 @@ def load_bronze(
         return LoadCounts(accepted.rows, rejected.rows, accepted.metrics["null_fields"])
 
     pending = unfinished_tables(warehouse.audit, "bronze", tables) if resume else tables
-    return run_layer(warehouse.audit, "bronze", pending, load)
+    return run_layer_side_by_side(warehouse, "bronze", pending, stage)
 
 
 def stage_lines(warehouse: Warehouse, name: str, lines: DataFrame) -> tuple[Staged, Staged]:

@@ -9,7 +9,7 @@ from smeltery import schemas
 from smeltery.functions.numbers import total
 from smeltery.operators.checks import key_violations
 from smeltery.operators.joins import fits_broadcast
-from smeltery.plans.runner import LoadCounts, refresh_table, run_layer
+from smeltery.plans.runner import Publish, run_layer_side_by_side, stage_refresh
 from smeltery.sources.table import Staged, Table
 from smeltery.warehouse import gold
 from smeltery.warehouse.audit import AuditEntry
@@ -35,15 +35,16 @@ def load_gold(
     """
     layers = StoredLayers(warehouse)
 
-    def load(name: str) -> LoadCounts:
+    def stage(name: str) -> Publish:
         table = warehouse.gold(name)
         if name == schemas.FACT_SALES:
-            return _load_fact_sales(layers, table)
+            # The fact waits for its turn, by which the dimensions are published.
+            return lambda: _stage_fact_sales(layers, table)()
         if name == schemas.DIM_DATES:
-            return refresh_table(table, gold.dim_dates(layers.sales_lines()))
-        return refresh_table(table, build_dimension(layers, name), verify=key_check(table, name))
+            return stage_refresh(table, gold.dim_dates(layers.sales_lines()))
+        return stage_refresh(table, build_dimension(layers, name), verify=key_check(table, name))
 
-    return run_layer(warehouse.audit, "gold", tables, load)
+    return run_layer_side_by_side(warehouse, "gold", tables, stage)
 
 
 def build_dimension(layers: Layers, name: str) -> DataFrame:
@@ -71,9 +72,9 @@ def verify_totals(sales: DataFrame, lines: int, revenue: int) -> None:
         raise IntegrityError(f"lines and revenue are {lines, revenue}, but {expected} in silver")
 
 
-def _load_fact_sales(layers: Layers, table: Table) -> LoadCounts:
+def _stage_fact_sales(layers: Layers, table: Table) -> Publish:
     sales, keys = layers.silver(schemas.SALES), (layers.customer_ids(), layers.product_keys())
-    return refresh_table(
+    return stage_refresh(
         table,
         gold.fact_sales(sales, *keys),
         # Broadcast joins leave the lines in the months that silver has them in.

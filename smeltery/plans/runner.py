@@ -2,7 +2,10 @@
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -11,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from smeltery.functions.numbers import null_fields, total
 from smeltery.sources.table import Staged, Table
 from smeltery.warehouse.audit import FAILED, SUCCEEDED, WHOLE_LAYER, AuditEntry, AuditLog
+from smeltery.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_CANCEL_INTERVAL_SECONDS = 1
+
 
 class LoadCounts(NamedTuple):
     """What a load stored and turned away. A jump in nulls often means that a source changed."""
@@ -32,20 +38,33 @@ class LoadFailed(RuntimeError):
         self.table = table
 
 
-def refresh_table(
+# Publishes what a load has staged.
+Publish = Callable[[], LoadCounts]
+
+
+def stage_refresh(
     table: Table,
     rows: DataFrame,
     clustered: bool = False,
     verify: Callable[[Staged], None] | None = None,
     **metrics: Column,
-) -> LoadCounts:
-    """Replace a table's contents, unless `verify` raises on seeing the staged rows and metrics."""
+) -> Publish:
+    """Stage a table's new contents. `verify` sees them with their metrics, and may raise."""
     nulls = total(null_fields(table.schema.names))
     staged = table.stage(rows, clustered, null_fields=nulls, **metrics)
     if verify:
         verify(staged)
-    table.publish(staged)
-    return LoadCounts(staged.rows, null_fields=staged.metrics["null_fields"])
+
+    def publish() -> LoadCounts:
+        table.publish(staged)
+        return LoadCounts(staged.rows, null_fields=staged.metrics["null_fields"])
+
+    return publish
+
+
+def refresh_table(table: Table, rows: DataFrame) -> LoadCounts:
+    """Replace a table's contents."""
+    return stage_refresh(table, rows)()
 
 
 def run_layer(
@@ -55,20 +74,33 @@ def run_layer(
 
     The first failure is logged, ends the run and is raised as `LoadFailed`.
     """
-    run, loaded = _Run(audit, layer), []
-    layer_start = utc_now()
-    for table in tables:
-        table_start = utc_now()
+    return _Run(audit, layer).publish_in_order(tables, lambda t: (partial(load, t), dt.timedelta()))
+
+
+def run_layer_side_by_side(
+    warehouse: Warehouse, layer: str, tables: Sequence[str], stage: Callable[[str], Publish]
+) -> list[AuditEntry]:
+    """Like `run_layer`, but all tables are staged at once, so that small ones cost no extra time.
+
+    They are still published in order. The first failure cancels the work on the later tables,
+    which keep their rows. A table's logged duration leaves out its wait for the earlier ones.
+    """
+    context, tag = warehouse.spark.sparkContext, f"load-{uuid.uuid4().hex}"
+
+    def timed(table: str) -> tuple[Publish, dt.timedelta]:
+        context.addJobTag(tag)
+        start = utc_now()
+        return stage(table), utc_now() - start
+
+    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+        staging = {table: pool.submit(timed, table) for table in tables}
         try:
-            loaded.append(load(table))
-        except Exception as error:
-            run.record(table, FAILED, table_start, _describe(error))
-            run.record(WHOLE_LAYER, FAILED, layer_start, _describe(error))
-            raise LoadFailed(layer, table, error) from error
-        run.record(table, SUCCEEDED, table_start, loaded[-1]._asdict())
-    totals = LoadCounts(*map(sum, zip(*loaded)))
-    run.record(WHOLE_LAYER, SUCCEEDED, layer_start, totals._asdict())
-    return run.entries
+            return _Run(warehouse.audit, layer).publish_in_order(
+                tables, lambda t: staging[t].result()
+            )
+        finally:
+            while wait(staging.values(), timeout=_CANCEL_INTERVAL_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)
 
 
 def unfinished_tables(audit: AuditLog, layer: str, tables: Sequence[str]) -> Sequence[str]:
@@ -94,7 +126,26 @@ class _Run:
         self._number = audit.last_run_no() + 1
         self.entries: list[AuditEntry] = []
 
-    def record(self, name: str, status: str, start: dt.datetime, details: dict) -> None:
+    def publish_in_order(
+        self, tables: Sequence[str], staged: Callable[[str], tuple[Publish, dt.timedelta]]
+    ) -> list[AuditEntry]:
+        loaded, layer_start = [], utc_now()
+        for table in tables:
+            table_start = utc_now()
+            try:
+                publish, staging_time = staged(table)
+                table_start = utc_now() - staging_time
+                loaded.append(publish())
+            except Exception as error:
+                self._record(table, FAILED, table_start, _describe(error))
+                self._record(WHOLE_LAYER, FAILED, layer_start, _describe(error))
+                raise LoadFailed(self._layer, table, error) from error
+            self._record(table, SUCCEEDED, table_start, loaded[-1]._asdict())
+        totals = LoadCounts(*map(sum, zip(*loaded)))
+        self._record(WHOLE_LAYER, SUCCEEDED, layer_start, totals._asdict())
+        return self.entries
+
+    def _record(self, name: str, status: str, start: dt.datetime, details: dict) -> None:
         seconds = (utc_now() - start).total_seconds()
         step_no = len(self.entries) + 1
         entry = AuditEntry(

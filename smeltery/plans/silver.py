@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from smeltery.plans.runner import LoadCounts, refresh_table, run_layer, unfinished_tables
+from smeltery.plans.runner import Publish, run_layer_side_by_side, stage_refresh, unfinished_tables
 from smeltery.schemas import SILVER
 from smeltery.warehouse.audit import AuditEntry
 from smeltery.warehouse.silver import silver_rows
@@ -23,10 +23,10 @@ def load_silver(
     their rows. With `resume`, a load that stopped goes on from where it did.
     """
 
-    def load(name: str) -> LoadCounts:
+    def stage(name: str) -> Publish:
         table = warehouse.silver(name)
         rows = silver_rows(name, warehouse.bronze(name).read(), as_of, loaded_at)
-        return refresh_table(table, rows)
+        return stage_refresh(table, rows)
 
     pending = unfinished_tables(warehouse.audit, "silver", tables) if resume else tables
-    return run_layer(warehouse.audit, "silver", pending, load)
+    return run_layer_side_by_side(warehouse, "silver", pending, stage)

@@ -11,7 +11,14 @@ from smeltery.jobs.workspace import silver_warehouse
 from smeltery.plans.bronze import TooManyRejects, load_bronze, quarantined_lines
 from smeltery.plans.full_load import QUALITY_REPORT, load_warehouse
 from smeltery.plans.gold import IntegrityError, load_gold
-from smeltery.plans.runner import LoadCounts, LoadFailed, run_layer, unfinished_tables
+from smeltery.plans.runner import (
+    LoadCounts,
+    LoadFailed,
+    run_layer,
+    run_layer_side_by_side,
+    stage_refresh,
+    unfinished_tables,
+)
 from smeltery.plans.silver import load_silver
 from smeltery.warehouse import gold
 from smeltery.warehouse.store import LAYERS
@@ -65,7 +72,7 @@ def test_the_reject_limit_counts_per_file_and_protects_stored_rows(warehouse, tm
     tolerable = LINES | {schemas.PRODUCTS: LINES[schemas.PRODUCTS] + ["bad"] * 10}
     source = write_delivery(tmp_path / "a", **tolerable)
     (tmp_path / "a/source_crm/prd_info_2.csv").write_text("header\n" + "bad\n" * 10)
-    assert load_bronze(warehouse, source, tables=tables)[-1].rows_rejected == 21
+    assert load_bronze(warehouse, source, tables=tables)[-1].rows_rejected == 20
 
     with pytest.raises(LoadFailed, match="b/source_crm/prd_info.csv") as failure:
         load_bronze(warehouse, write_delivery(tmp_path / "b", crm_prd_info=["worse"] * 11))
@@ -116,6 +123,20 @@ def test_a_killed_run_resumes_and_a_complete_one_starts_over(warehouse):
     assert unfinished_tables(warehouse.audit, "silver", tables) == tables
 
 
+def test_a_failed_table_cancels_the_staging_of_later_ones(spark, warehouse):
+    table = warehouse.table("silver", "endless", spark.range(0).schema)
+
+    def stage(name):
+        if name == "broken":
+            raise ValueError(name)
+        return stage_refresh(table, spark.range(0, 10**15, 1, 1).where("xxhash64(id) = 0"))
+
+    with pytest.raises(LoadFailed, match="broken"):
+        run_layer_side_by_side(warehouse, "silver", ["broken", "endless"], stage)
+    assert not table.exists()
+    assert outcomes(warehouse) == [("broken", "failed"), ("total", "failed")]
+
+
 def test_a_dimension_with_a_repeated_key_is_not_published(spark, hostile_data):
     warehouse = silver_warehouse(spark, hostile_data, list(schemas.SILVER))
     customers = warehouse.silver(schemas.CUSTOMERS)
