@@ -34,6 +34,7 @@ from smeltery.llm.common.tasks import (
     pieces,
     store,
 )
+from smeltery.llm.dedup.components import components_of
 from smeltery.llm.dedup.probminhash import (
     SimilarityBounds,
     fingerprints,
@@ -41,7 +42,6 @@ from smeltery.llm.dedup.probminhash import (
     shingle_bags,
     signatures,
 )
-from smeltery.operators.graph import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.shaping import stack
 from smeltery.operators.versions import first_per_key
@@ -92,17 +92,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
     members = _bucket_members(originals, similarity)
     suspects = store(lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    roots = connected_components(_verify(_against_leaders(members), suspects, similarity))
-    classed = store(_with_class(members, roots))
+    settled = components_of(_verify(_against_leaders(members), suspects, similarity))
+    classed = store(_with_class(members, settled))
     tiles = _open_tiles(*_contests(classed, suspects, similarity))
-    further = store(_verify(_screen(tiles, originals, similarity), suspects, similarity))
-    if not further.isEmpty():
-        settled, roots = roots, connected_components(roots.union(further))
-        release(settled)
+    further = _verify(_screen(tiles, originals, similarity), suspects, similarity)
+    roots = components_of(settled.union(further))
     classes = _with_class(originals, roots).select("fingerprint", "class_id")
     named = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
     result = store(lookup(sketches, classes, "fingerprint").select("doc_id", named))
-    release(sketches, originals, members, classed, suspects, tiles, further, roots)
+    release(sketches, originals, members, classed, suspects, tiles, settled, roots)
     return result
 
 

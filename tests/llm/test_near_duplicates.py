@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from smeltery.llm.dedup import near_duplicates
+from smeltery.llm.dedup import components, near_duplicates
 from smeltery.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from smeltery.llm.dedup.probminhash import (
     SimilarityBounds,
@@ -106,6 +106,16 @@ def test_a_crowd_around_a_shared_passage_is_ruled_out_without_comparisons(spark)
     assert sorted(rows_of(remaining, "doc_id")) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("links_per_task", [100, 2**20])
+def test_chains_are_joined_within_and_across_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", links_per_task)
+    nodes = random.Random(0).sample(range(300), 300)
+    chains = nodes[:200], nodes[200:]
+    links = frame(spark, "a long, b long", [link for chain in chains for link in pairwise(chain)])
+    expected = {(node, min(chain)) for chain in chains for node in chain if node != min(chain)}
+    assert sorted(rows_of(components.components_of(links))) == sorted(expected)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long, at_threshold = prose(5, 30_000), [f"w{n}" for n in range(104)]
     cases = [
