@@ -5,7 +5,6 @@ less at each step up. Points are discounted by the share of the text that is lin
 The best element is kept, with those of its siblings that look like more of the same article.
 """
 
-import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -14,28 +13,10 @@ from pyspark.sql import DataFrame
 
 from smeltery.llm.common.documents import whole_text
 from smeltery.llm.common.tasks import Columns, map_texts
-from smeltery.llm.web.outline import HEADINGS, Element, Outline
-
-# Tags, ARIA roles, and words in class names and ids that mark what surrounds an article.
-_CLUTTER_TAGS = set(
-    "aside button canvas dialog footer form header menu nav object select svg template".split()
-)
-_CLUTTER_ROLES = set(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-_CLUTTER_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-# Words in class names and ids that suggest an article, and first words that describe a layout.
-_ARTICLE_WORDS = set("article content entry main post story".split())
-_LAYOUT_WORDS = set("category has no tag with without".split())
+from smeltery.llm.web.hints import find_clutter, is_article, promise
+from smeltery.llm.web.outline import Element, Outline
 
 _CONTAINER_TAGS = set("article body center div form main section td".split())
-_WORD_IN_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 # The shares of a paragraph's points that go to the containers around it, from the nearest up.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -63,7 +44,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page, on one line."""
     outline = Outline(html)
-    paragraphs = _paragraphs(outline, _clutter(outline))
+    paragraphs = _paragraphs(outline, find_clutter(outline))
     if not any(paragraph.points() for paragraph in paragraphs):
         return ""
     kept = _ScoredTree(outline.elements, paragraphs).article()
@@ -92,21 +73,23 @@ class _ScoredTree:
             outer = element.parent
             is_container = elements[outer].tag in _CONTAINER_TAGS
             self._container[element.number] = outer if is_container else self._container[outer]
-        self._points: Counter[int] = Counter()
+        # An element's own points are those of its direct paragraphs, or of the one child it wraps.
+        self._points, self._own_points = Counter(), Counter()
         for paragraph in paragraphs:
             self._credit(paragraph)
         for element in reversed(elements[1:]):
             self._chars[element.parent] += self._chars[element.number]
             self._link_chars[element.parent] += self._link_chars[element.number]
+        for element in reversed(elements[1:]):
+            if self._chars[element.parent] == self._chars[element.number]:
+                self._own_points[element.parent] += self._own_points[element.number]
 
     def article(self) -> set[int]:
         """The elements whose own text is part of the article."""
         best = self._widen(self._elements[max(self._points, key=self._score)])
-        kept = set()
+        kept = {best.number, *(sibling.number for sibling in self._continuations(best))}
         for element in self._elements:
-            beside = element.number and element.parent == best.parent and best.number
-            belongs = element.parent in kept or (beside and self._continues(best, element))
-            if element is best or (belongs and not self._is_link_list(element)):
+            if element.parent in kept and not self._is_link_list(element):
                 kept.add(element.number)
         return kept
 
@@ -116,39 +99,51 @@ class _ScoredTree:
         self._link_chars[number] += paragraph.link_chars
         if self._elements[number].tag not in _CONTAINER_TAGS:
             number = self._container[number]
+        self._own_points[number] += points
         for share in _SHARES:
             self._points[number] += share * points
             if not number:
                 break
+            points *= min(promise(self._elements[number]), 1)
             number = self._container[number]
 
     def _link_density(self, number: int) -> float:
         return self._link_chars[number] / max(self._chars[number], 1)
 
     def _score(self, number: int) -> float:
-        element = self._elements[number]
-        named = element.tag == "main" or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
-        weight = 4 if _is_article(element) else 1.5 if named else 1
-        return weight * self._points[number] * (1 - self._link_density(number))
+        discounted = self._points[number] * (1 - self._link_density(number))
+        return promise(self._elements[number]) * discounted
 
     def _widen(self, best: Element) -> Element:
         """The article that `best` is part of, or else its last wrapper without other text."""
         element = wrapper = best
-        while element.number and not _is_article(element):
+        while element.number and not is_article(element):
             element = self._elements[element.parent]
             if self._chars[element.number] == self._chars[best.number]:
                 wrapper = element
         return element if element.number else wrapper
 
-    def _continues(self, best: Element, sibling: Element) -> bool:
+    def _continuations(self, best: Element) -> list[Element]:
+        """The siblings that are loose paragraphs, or score well, or are built like `best`."""
+        siblings = [e for e in self._elements[1:] if best.number and e.parent == best.parent]
+        # Beside a menu, or at the top of the page, having no class is nothing in common.
+        is_frame = self._elements[best.parent].tag in ("body", "tr")
+        is_frame |= any(map(self._is_link_list, siblings))
+        needed = _SIBLING_SHARE * max(self._own_points[best.number], self._points[best.number])
         style = best.attributes.get("class")
-        alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
-        strong = self._points[sibling.number] >= _SIBLING_SHARE * self._points[best.number]
-        if _is_article(best):
-            return sibling.tag == "h1" or (alike and strong)
-        if sibling.tag not in _CONTAINER_TAGS:
-            return self._link_density(sibling.number) < _LINK_LIST_DENSITY
-        return strong or (alike and (style is not None or best.tag == "section"))
+
+        def continues(sibling: Element) -> bool:
+            alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
+            strong = self._own_points[sibling.number] >= needed
+            if is_article(best):
+                return sibling.tag == "h1" or (alike and strong)
+            if sibling.tag not in _CONTAINER_TAGS and not self._own_points[sibling.number]:
+                return self._link_density(sibling.number) < _LINK_LIST_DENSITY
+            unnamed = not (is_frame or best.attributes or sibling.attributes)
+            return strong or (alike and (style is not None or unnamed or best.tag == "section"))
+
+        plausible = (e for e in siblings if promise(e) >= 1 and not self._is_link_list(e))
+        return list(filter(continues, plausible))
 
     def _is_link_list(self, element: Element) -> bool:
         is_list = element.tag in _CONTAINER_TAGS or element.tag in ("ol", "ul")
@@ -157,7 +152,7 @@ class _ScoredTree:
 
 def _paragraphs(outline: Outline, clutter: set[int]) -> list[_Paragraph]:
     """The blocks that have text outside the clutter, with their white space tidied."""
-    links = _with_descendants(outline, [e for e in outline.elements if "href" in e.attributes])
+    links = outline.within(lambda element: "href" in element.attributes)
     paragraphs = []
     for block in outline.blocks:
         shown = [(number, text) for number, text in block.pieces if number not in clutter]
@@ -166,55 +161,3 @@ def _paragraphs(outline: Outline, clutter: set[int]) -> list[_Paragraph]:
             link_chars = len(text) - len(" ".join(plain.split()))
             paragraphs.append(_Paragraph(block.element, text, link_chars))
     return paragraphs
-
-
-def _clutter(outline: Outline) -> set[int]:
-    """The elements that are marked as no part of an article, and all within them.
-
-    Some sites wrap the whole page in a form, or in a class named after its sidebar. An element
-    that holds the page's title or main part, and most of its paragraph text, is therefore spared.
-    """
-    chars, landmarks = Counter(), set()
-    for block in outline.blocks:
-        if outline.elements[block.element].tag not in HEADINGS:
-            chars[block.element] += sum(len(text) for _, text in block.pieces)
-    for element in reversed(outline.elements[1:]):
-        chars[element.parent] += chars[element.number]
-        if element.tag in ("h1", "main") or element.number in landmarks:
-            landmarks.add(element.parent)
-    wrappers = {number for number in landmarks if 2 * chars[number] > chars[0]}
-    marked = [e for e in outline.elements if e.number not in wrappers and _is_clutter(e)]
-    return _with_descendants(outline, marked)
-
-
-def _with_descendants(outline: Outline, tops: list[Element]) -> set[int]:
-    numbers = {element.number for element in tops}
-    for element in outline.elements:
-        if element.parent in numbers:
-            numbers.add(element.number)
-    return numbers
-
-
-def _is_clutter(element: Element) -> bool:
-    attributes = element.attributes
-    if not attributes or element.tag in ("body", "html", "main"):
-        return element.tag in _CLUTTER_TAGS
-    return (
-        element.tag in _CLUTTER_TAGS
-        or attributes.get("role") in _CLUTTER_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or "display:none" in attributes.get("style", "").replace(" ", "").lower()
-        or (element.tag not in HEADINGS and not _CLUTTER_WORDS.isdisjoint(_name_words(element)))
-    )
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-
-
-def _name_words(element: Element) -> list[str]:
-    """The words of the element's class names and id, but not of names like `has-sidebar`."""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    parts = ([word.lower() for word in _WORD_IN_NAME.findall(name)] for name in names)
-    return [word for words in parts for word in words if words[0] not in _LAYOUT_WORDS]

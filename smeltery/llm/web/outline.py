@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -77,6 +78,14 @@ class Outline:
                 self._start(tag, markup[3])
         self._add_text(html[position:])
 
+    def within(self, wanted: Callable[[Element], bool]) -> set[int]:
+        """The numbers of the wanted elements, and of all inside them."""
+        numbers: set[int] = set()
+        for element in self.elements:
+            if element.parent in numbers or wanted(element):
+                numbers.add(element.number)
+        return numbers
+
     def _add_text(self, text: str) -> None:
         if not self._within_block and text.strip():
             self.blocks.append(Block(self._open_blocks[-1].number))

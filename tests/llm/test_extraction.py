@@ -30,6 +30,9 @@ LAYOUTS = {
     f'<div class="sidebar">{OTHER}</div></div></form>',
     "unclosed": f"<head><title>x</title><div><p><b>{A}<br><p>{B}</i></span><p>{C}<!-- cut off",
     "scripts": f'<script>a = "</p><p>" < 1</script><style>p>b{{}}</style><div title="a>b">{BODY}',
+    "all nameless": f"<div>{BODY}</div><div>" + f"<div><p>{OTHER}</p></div>" * 4,
+    "doubtful names": f'<div>{BODY}</div><div class="right-rail">' + f"<p>{OTHER}" * 5,
+    "source code": f'<div><p>{A}<pre><span class="comment">{B}</span></pre><p>{C}</div>',
     "no markup": ARTICLE,
 }
 
@@ -48,6 +51,11 @@ def test_short_blocks_links_and_references_of_an_article_stay():
     assert main_text(page) == f"T&C {A} Two one two a b All link 1 < 2 <p> é😀 &lt;"
 
 
+def test_paragraphs_written_as_divisions_stay_together():
+    page = f"<ul>{LINKS}</ul><div><div>{ARTICLE}</div><div>The end.</div></div><div>Imprint</div>"
+    assert main_text(page) == f"{ARTICLE} The end."
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<p><b>", "<a b='", "<!--", "</p>", "<", "&#1", "9"])
 def test_hostile_pages_take_linear_time_and_no_recursion(piece):
     assert main_text(f"<article>{BODY}</article><footer>&#" + piece * 50_000) == ARTICLE
