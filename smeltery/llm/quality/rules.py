@@ -63,8 +63,9 @@ def judge_quality(
 
     Returns `doc_id`, the counts `BASE_COLUMNS`, `base_failed`, `kept`, `char_distance` and
     `word_distance`. Words are what lies between ASCII white space. An empty or null text has
-    counts of 0 and no distances, and fails. Rows without a language form one of their own. Where
-    a language has no reference, the base rules alone decide. Repeated rows are each returned.
+    counts of 0 and no distances, and fails. Rows without a language share a reference, and are not
+    judged by their words. Where a language has no reference, the base rules alone decide.
+    Repeated rows are each returned.
 
     Without `references` from `learn_references`, they are learned from all of `docs`.
     """
@@ -206,11 +207,9 @@ def _with_verdict(profiles: DataFrame, references: DataFrame, limits: Limits) ->
         allowed = F.sqrt(limit**2 + F.try_divide(F.lit(limits.chance), "n_words"))
         return (F.col("n_words") >= min_words) & (F.col(distance) > allowed)
 
-    failed = (
-        F.col("base_failed")
-        | too_far("char_distance", limits.max_char_distance, limits.min_words_for_chars)
-        | too_far("word_distance", limits.max_word_distance, limits.min_words_for_words)
-    )
+    odd_chars = too_far("char_distance", limits.max_char_distance, limits.min_words_for_chars)
+    odd_words = too_far("word_distance", limits.max_word_distance, limits.min_words_for_words)
+    failed = F.col("base_failed") | odd_chars | (odd_words & (F.col("lang") != ""))
     return (
         lookup(profiles, references, "lang")
         .withColumn("char_distance", jensen_shannon_distance(F.col("chars"), F.col("usual_chars")))

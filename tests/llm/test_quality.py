@@ -1,6 +1,7 @@
 """The quality rules and the weak-label classifier tell made-up junk from made-up prose."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -59,34 +60,30 @@ def test_jensen_shannon_distance(spark):
 def test_texts_far_from_their_language_fail_unless_too_short_to_tell(spark, capsys):
     corpus = documents(spark, [*map(prose, range(200)), *map(junk, range(20))])
     references = learn_references(corpus)
-    foreign = [
-        f"wort{letter}{other}" for letter in "abcdefghijklmnopqrst" for other in "abcdefghij"
-    ]
-    texts = [prose(900), prose(901, 12), junk(0), junk(1), junk(2), " ".join(foreign), " ".join(
-        foreign[:20]
-    )]
+    foreign = [f"wort{a}{b}" for a, b in product("abcdefghijklmn", repeat=2)]
+    texts = [prose(900), prose(901, 12), *map(junk, range(3))]
+    texts += [" ".join(foreign), " ".join(foreign[:20])]
     docs = documents(spark, texts)
-    verdicts = [
-        kept for _, kept in sorted(rows_of(judge_quality(docs, references), "doc_id", "kept"))
-    ]
+    judged = rows_of(judge_quality(docs, references), "doc_id", "kept")
+    verdicts = [kept for _, kept in sorted(judged)]
     assert verdicts == [True, True, False, False, False, False, True]
     unknown = judge_quality(docs.withColumn("lang", F.lit("xx")), references)
     assert bag(unknown, "kept", "word_distance") == {(True, None): len(texts)}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    lenient = judge_quality(unlabelled, references.withColumn("lang", F.lit("")))
+    assert sorted(rows_of(lenient.where("not kept"), "doc_id")) == [(2,), (3,), (4,)]
     rules._profiles(docs, references, rules.Limits()).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
 def test_label_model_recovers_accuracies_without_seeing_labels(spark):
-    chance, accuracies = np.random.default_rng(0), {
-        "a": 0.95, "b": 0.85, "c": 0.7, "d": 0.6, "e": 0.55
-    }
+    chance = np.random.default_rng(0)
+    accuracies = {"a": 0.95, "b": 0.85, "c": 0.7, "d": 0.6, "e": 0.55}
     truth = chance.choice([1, -1], 20_000, p=[0.7, 0.3])
-    votes = [truth * chance.choice(
-        [1, -1, 0], len(truth), p=[0.7 * a, 0.7 * (1 - a), 0.3]
-    ) for a in accuracies.values()]
-    table = frame(
-        spark, "a int, b int, c int, d int, e int, truth int", np.array([*votes, truth]).T.tolist()
-    )
+    odds = ([0.7 * accuracy, 0.7 * (1 - accuracy), 0.3] for accuracy in accuracies.values())
+    votes = [truth * chance.choice([1, -1, 0], len(truth), p=p) for p in odds]
+    rows = np.array([*votes, truth]).T.tolist()
+    table = frame(spark, "a int, b int, c int, d int, e int, truth int", rows)
     labellers = {name: F.col(name) for name in accuracies}
     model = fit_label_model(table, labellers)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
