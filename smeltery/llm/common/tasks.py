@@ -22,6 +22,7 @@ from smeltery.sources.scratch import materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
+Schema = str | StructType
 
 # Working arrays take some tens of times the size of their text.
 PIECE_BYTES = 2**20
@@ -46,7 +47,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+    df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: Schema
 ) -> DataFrame:
     """Pass each partition through a function that yields the columns of `schema`, in order."""
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -80,7 +81,7 @@ def map_texts(
 
 
 def map_groups(
-    df: DataFrame, key: str, function: Callable[[Batches], Iterable[Columns]], schema: str
+    df: DataFrame, key: str, function: Callable[[Batches], Iterable[Columns]], schema: Schema
 ) -> DataFrame:
     """Pass the rows of each integer `key` through a function, which gets them as a stream.
 

@@ -9,79 +9,40 @@
 5. The rest is cut into tiles of bounded size, in which the documents outside the bucket's largest
    class meet all others: first by signature, and where that is close, by text.
 
-Every link rests on the exact similarity of two texts. Pairs are never written out: a comparison
-returns only the links that join two classes.
+Every link rests on the exact similarity of two texts.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.numbers import total
-from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import text_hash, texts_of
-from smeltery.llm.common.tasks import (
-    Batches,
-    Columns,
-    map_batches,
-    map_groups,
-    map_texts,
-    pieces,
-    store,
-)
+from smeltery.llm.common.tasks import Columns, map_texts, store
 from smeltery.llm.dedup.components import components_of
-from smeltery.llm.dedup.probminhash import (
-    SimilarityBounds,
-    fingerprints,
-    probability_jaccard,
-    shingle_bags,
-    signatures,
+from smeltery.llm.dedup.probminhash import Similarity, fingerprints, shingle_bags, signatures
+from smeltery.llm.dedup.tiles import (
+    MIN_LOAD,
+    against_leaders,
+    contests,
+    open_tiles,
+    screen_tiles,
+    verify_tiles,
 )
 from smeltery.operators.joins import lookup
-from smeltery.operators.shaping import stack
 from smeltery.operators.versions import first_per_key
 from smeltery.sources.scratch import release
 
-# Documents are compared in blocks of about this many shingles, each counting for a minimum.
-_BLOCK_LOAD = 2**18
-_MIN_LOAD = 2**10
-# With more blocks than this, ruling documents out costs less than comparing them.
-_CROWDED_BLOCKS = 4
-# Signatures this many standard errors below the threshold are not followed up.
-_SCREENING_MARGIN = 5
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Near copies have a probability Jaccard of `threshold` or more over their word shingles.
-
-    With the default bands, a pair right at the threshold shares no bucket once in 20,000 times,
-    and a pair at 0.85 once in two million.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 25
-    band_registers: int = 5
-
-    @property
-    def registers(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.band_registers
+# Short texts need many arrivals, which cost least when many texts make them together.
+_SKETCHED_BYTES = 2**22
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every row's `doc_id` and `class_id`, the smallest id in its class of near copies.
 
     Case and white space are ignored. Texts too short for a shingle match only their copies, and
-    all empty and null texts form one class. Rows with the same id count as one document. Rows
-    without an id take no part, and get a null class.
+    all empty and null texts form one class. Repeated rows get the same class, as do different
+    texts whose first copies share an id. Rows without an id take no part, and get a null class.
     """
     texts = texts_of(docs)
     sketches = store(_sketch(texts, similarity))
@@ -92,10 +53,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
     members = _bucket_members(originals, similarity)
     suspects = store(lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    settled = components_of(_verify(_against_leaders(members), suspects, similarity))
+    settled = components_of(verify_tiles(against_leaders(members), suspects, similarity))
     classed = store(_with_class(members, settled))
-    tiles = _open_tiles(*_contests(classed, suspects, similarity))
-    further = _verify(_screen(tiles, originals, similarity), suspects, similarity)
+    tiles = open_tiles(*contests(classed, suspects, similarity))
+    further = verify_tiles(screen_tiles(tiles, originals, similarity), suspects, similarity)
     roots = components_of(settled.union(further))
     classes = _with_class(originals, roots).select("fingerprint", "class_id")
     named = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
@@ -119,9 +80,11 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         bags = shingle_bags(texts, similarity.shingle_words)
         matrices = fingerprints(bags), signatures(bags, similarity.registers)
         binaries = ([row.tobytes() for row in matrix] for matrix in matrices)
-        return [*binaries, np.diff(bags.offsets) + _MIN_LOAD]
+        return [*binaries, np.diff(bags.offsets) + MIN_LOAD]
 
-    return map_texts(texts, sketch, "fingerprint binary, signature binary, load long", 2**22)
+    return map_texts(
+        texts, sketch, "fingerprint binary, signature binary, load long", _SKETCHED_BYTES
+    )
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,154 +113,3 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = lookup(rows, roots.withColumnRenamed("node", "doc_id"), "doc_id")
     return rooted.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
-
-
-def _against_leaders(members: DataFrame) -> DataFrame:
-    """Tiles in which a leader, on the left, meets a block of the documents that follow it."""
-    followers = (
-        members.where(F.col("doc_id") != F.col("leader"))
-        .groupBy("leader", "doc_id")
-        .agg(F.ceil(F.max("bucket_load") / _BLOCK_LOAD).alias("blocks"))
-        .withColumn("tile", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    )
-    both = F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id")
-    ends = followers.select("tile", both)
-    sides = {"left": F.col("side") == 0, "right": F.col("side") == 1, "class_id": F.col("doc_id")}
-    return ends.distinct().withColumns(sides).drop("side")
-
-
-def _contests(
-    members: DataFrame, texts: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
-    """The members that may still find a partner, and the buckets in which they may."""
-    contested = _contested_buckets(members)
-    crowded = contested.where(F.col("outer") > _CROWDED_BLOCKS).select("bucket", "outer")
-    if crowded.isEmpty():
-        return members, contested
-    marked, in_crowd = lookup(members, crowded, "bucket"), F.col("outer").isNotNull()
-    crowd = texts.join(marked.where(in_crowd).select("doc_id").distinct(), "doc_id")
-    judged = marked.join(_private_shares(crowd, similarity), "doc_id", "left")
-    hopeful = ~in_crowd | (1 - F.col("private") >= similarity.threshold - _ROUNDING)
-    remaining = store(judged.where(hopeful).select(*members.columns))
-    release(contested)
-    return remaining, _contested_buckets(remaining)
-
-
-def _contested_buckets(members: DataFrame) -> DataFrame:
-    """Buckets of several classes: the `largest`, its `inner` blocks, and the others' `outer`."""
-    loads = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
-    return store(
-        loads.groupBy("bucket")
-        .agg(
-            F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
-            F.ceil(F.max("load") / _BLOCK_LOAD).alias("inner"),
-            F.ceil((F.sum("load") - F.max("load")) / _BLOCK_LOAD).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-
-
-def _private_shares(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The share of each document's weight in shingles that none of the other texts has.
-
-    Its similarity to any of them is at most the rest.
-    """
-
-    def list_shingles(batches: Batches) -> Iterator[Columns]:
-        for piece in pieces(batches):
-            bags = shingle_bags(piece["text"], similarity.shingle_words)
-            holders = piece.drop_columns("text").take(ragged.owners(bags.offsets))
-            yield *holders.columns, bags.shingles.view(np.int64), bags.shares()
-
-    hashed = texts.select("doc_id", text_hash(), "text")
-    schema = "doc_id long, text_hash long, shingle long, share double"
-    private = (
-        map_batches(hashed, list_shingles, schema)
-        .groupBy("shingle")
-        .agg(
-            F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "text_hash", "share"))
-        )
-        .where(F.col("n") == 1)
-    )
-    by_text = stack([private, hashed.drop("text")]).groupBy("doc_id", "text_hash")
-    shares = by_text.agg(total("share").alias("share"))
-    return shares.groupBy("doc_id").agg(F.min("share").alias("private"))
-
-
-def _open_tiles(members: DataFrame, contested: DataFrame) -> DataFrame:
-    """Tiles that cover all pairs which share a bucket but not yet a class. Releases its inputs.
-
-    A bucket's outsiders fill its first blocks, and its largest class the later ones. Tile (i, j)
-    has a block of outsiders i on the left, and a block j from i on on the right.
-    """
-    inner, outer, block, other = map(F.col, ("inner", "outer", "block", "other"))
-    inside, lot = F.col("class_id") == F.col("largest"), F.xxhash64("doc_id")
-    own_block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tiles = store(
-        lookup(members, contested, "bucket", "inner")
-        .withColumn("block", own_block)
-        .withColumn("other", F.explode(partners))
-        .select(
-            F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
-            "doc_id",
-            "class_id",
-            (block <= other).alias("left"),
-            (block >= other).alias("right"),
-        )
-    )
-    release(members, contested)
-    return tiles
-
-
-def _screen(tiles: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave in each tile the documents whose signature is close to one from another class.
-
-    A pair that shares several buckets is followed up only in that of its first common band.
-    """
-    threshold, registers = similarity.threshold, similarity.registers
-    error = math.sqrt(threshold * (1 - threshold) * registers)
-    needed = threshold * registers - _SCREENING_MARGIN * error
-
-    def screen(batches: Batches) -> Iterator[Columns]:
-        tile = pa.concat_batches(list(batches))
-        classes, left, right = _sides(tile)
-        signs = ragged.from_binaries(tile["signature"])[0].view("<u2")
-        signs = signs.reshape(len(tile), similarity.bands, similarity.band_registers)
-        own_band = (signs == signs[0]).all(axis=(0, 2)).argmax()
-        agree = signs[left, None] == signs[right]
-        close = (agree.sum(axis=(2, 3)) >= needed) & (classes[left, None] != classes[right])
-        close[close] = ~agree[close][:, :own_band].all(axis=2).any(axis=1)
-        if close.any():
-            involved = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
-            yield tile.select(columns).take(involved).columns
-
-    columns = tiles.columns
-    signed = lookup(tiles, originals.select("doc_id", "signature"), "doc_id", "inner")
-    return map_groups(signed, "tile", screen, tiles.schema)
-
-
-def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the classes in each tile as all its similar pairs would."""
-    threshold = similarity.threshold - _ROUNDING
-
-    def verify(batches: Batches) -> Iterator[Columns]:
-        tile = pa.concat_batches(list(batches))
-        classes, left, right = _sides(tile)
-        bags = shingle_bags(tile["text"], similarity.shingle_words)
-        bounds, links = SimilarityBounds(bags), []
-        for a in left:
-            for b in right[(classes[right] != classes[a]) & (bounds.to(a)[right] >= threshold)]:
-                apart = classes[b] != classes[a]
-                if apart and probability_jaccard(bags.of(a), bags.of(b)) >= threshold:
-                    links.append((a, b))
-                    classes[classes == classes[b]] = classes[a]
-        if links:
-            yield tile["doc_id"].to_numpy()[np.array(links).T]
-
-    return map_groups(tiles.join(texts, "doc_id"), "tile", verify, "first long, second long")
-
-
-def _sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The class of each row, and the rows on the left and on the right."""
-    return np.array(tile["class_id"]), np.flatnonzero(tile["left"]), np.flatnonzero(tile["right"])

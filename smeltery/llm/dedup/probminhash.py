@@ -4,6 +4,7 @@ That similarity (Moulton and Jiang, 2018) is the plain Jaccard index where no sh
 ProbMinHash (Ertl, 2020) gives signatures whose registers agree with exactly that probability.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,25 @@ from smeltery.llm.common.scanning import words_of
 Bag = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Near copies have a probability Jaccard of `threshold` or more over their word shingles.
+
+    With the default bands, a pair right at the threshold shares no bucket once in 20,000 times,
+    and a pair at 0.85 once in two million.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 25
+    band_registers: int = 5
+
+    @property
+    def registers(self) -> int:
+        """The length of a signature."""
+        return self.bands * self.band_registers
+
+
 class Bags(NamedTuple):
     """The distinct shingles of each text, as sorted hashes, and how often each occurs in it."""
 

@@ -1,25 +1,36 @@
 """Benchmark questions are found verbatim and with other values. The questions are made up."""
 
+import re
 from collections import Counter
 
+import pytest
+
 from smeltery.llm.leakage import decontamination
 from smeltery.llm.leakage.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, prose
 from tests.support import bag, frame, rows_of
 
 PATTERN = (
-    "{} rides {} {} to the market with {}, and on the way back {} rides {} more than {} does."
-    " How far does {} ride in all?"
+    "{a} rides {far} to the market with {b}, and on the way back {a} rides {more} more than {b}"
+    " does. How far does {a} ride in all?"
 )
-QUESTION = PATTERN.format("Ada", 12, "km", "Ben", "Ada", 3, "Ben", "Ada")
+QUESTION = PATTERN.format(a="Ada", b="Ben", far="12 km", more=3)
 RIDDLE = (
     "which of the following statements best explains why the leaves of some trees turn red"
     " in autumn while those of others stay green all through the winter"
 )
+RENAMED = PATTERN.format(a="Mary Ann", b="Émile", far="1,250.5 miles", more="seven")
+STRANGERS = re.sub("Ada|Ben", "{}", QUESTION).format("Cy", "Di", "Ed", "Flo", "Gus")
 ITEMS = [
-    (1, QUESTION), (1, QUESTION), (2, RIDDLE), (3, "why do owls hoot at night"), (4, "why not")
+    (1, QUESTION),
+    (1, QUESTION),
+    (2, RIDDLE),
+    (3, "why do owls hoot at night"),
+    (4, "why not"),
+    (5, None),
+    (6, ""),
+    (None, "1 + 2 = 3, 4 + 5 = 9, 6 + 7 = 13, 8 + 9 = 17"),
 ]
-ITEMS += [(5, None), (6, ""), (None, "1 + 2 = 3, 4 + 5 = 9, 6 + 7 = 13, 8 + 9 = 17")]
 
 
 def benchmark(spark, items=ITEMS):
@@ -29,10 +40,8 @@ def benchmark(spark, items=ITEMS):
 CASES = {
     f"{prose(1)} {QUESTION} {prose(2)}": (1, False),
     QUESTION.upper().replace(" ", "\n").replace(",", " ;"): (1, False),
-    PATTERN.format(
-        "Mary Ann", "1,250.5", "miles", "Émile", "Mary Ann", "seven", "Émile", "Mary Ann"
-    ): (1, True),
-    PATTERN.format("Cy", 5, "km", "Di", "Ed", 3, "Flo", "Gus"): None,
+    RENAMED: (1, True),
+    STRANGERS: None,
     " ".join(RIDDLE.split()[5:19]): (2, False),
     RIDDLE.replace("some trees", "certain old trees"): (2, False),
     " ".join(RIDDLE.split()[:9]) + " sky is blue": None,
@@ -45,16 +54,13 @@ CASES = {
 }
 
 
-def test_leaks_are_found_and_look_alikes_are_not(spark, monkeypatch):
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_leaks_are_found_and_look_alikes_are_not(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", filter_words)
     docs = documents(spark, list(CASES), partitions=1)
     expected = Counter((i, *leak) for i, leak in enumerate(CASES.values()) if leak)
-    assert bag(
-        find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "reparameterised"
-    ) == expected
-    monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 1)
-    assert bag(
-        find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "reparameterised"
-    ) == expected
+    found = find_leaks(docs, benchmark(spark))
+    assert bag(found, "doc_id", "item_id", "reparameterised") == expected
 
 
 def test_rows_are_judged_by_their_own_text_and_keep_their_columns(spark, as_on_a_cluster):
@@ -68,9 +74,6 @@ def test_rows_are_judged_by_their_own_text_and_keep_their_columns(spark, as_on_a
 def test_every_row_gets_a_flag_even_from_an_empty_benchmark(spark):
     docs = documents(spark, [f"{QUESTION} {RIDDLE} {QUESTION}", None])
     clean = (False, 0, 0.0, False)
-    assert sorted(
-        rows_of(flag_contaminated(docs, benchmark(spark)))
-    ) == [(0, True, 2, 1.0, False), (1, *clean)]
-    assert sorted(
-        rows_of(flag_contaminated(docs, benchmark(spark, [])))
-    ) == [(0, *clean), (1, *clean)]
+    for items, first in ((ITEMS, (True, 2, 1.0, False)), ([], clean)):
+        flags = flag_contaminated(docs, benchmark(spark, items))
+        assert sorted(rows_of(flags)) == [(0, *first), (1, *clean)]

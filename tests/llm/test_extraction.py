@@ -13,6 +13,7 @@ from tests.support import bag, frame
 A, B, C, OTHER = (prose(seed, 40).replace(".", ",", 2) for seed in range(4))
 BODY, ARTICLE = f"<p>{A}</p><p>{B}</p><p>{C}</p>", f"{A} {B} {C}"
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(30))
+FRAGMENTS = [*"<>/=\"' a,&;!-", "<p>", "</div>", "<div ", "<li>", "<h1>", "<body>"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -61,21 +62,15 @@ def test_hostile_pages_take_linear_time_and_no_recursion(piece):
     assert main_text(f"<article>{BODY}</article><footer>&#" + piece * 50_000) == ARTICLE
 
 
-@given(st.lists(
-    st.sampled_from([*"<>/=\"' a,&;!-", "<p>", "</div>", "<div ", "<li>", "<h1>", "<body>"])
-))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_input_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
 def test_odd_rows(spark):
-    rows = [
-        (1, None, None, "x"), (2, "u", "", "x"), (3, "u", f"<nav>{OTHER}</nav><ul>{LINKS}", "x")
-    ]
-    rows += [(None, "u", BODY * 500, "x")] * 2
+    cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{OTHER}</nav><ul>{LINKS}", "")]
+    cases += [(None, BODY * 500, " ".join([ARTICLE] * 500))] * 2
+    rows = [(page_id, None, html, "unrelated") for page_id, html, _ in cases]
     pages = frame(spark, "page_id long, url string, html string, text string", rows)
-    long = (None, "u", " ".join([ARTICLE] * 500))
-    assert bag(extract_main_text(pages)) == Counter(
-        [(1, None, ""), (2, "u", ""), (3, "u", ""), long, long]
-    )
+    assert bag(extract_main_text(pages)) == Counter((i, None, text) for i, _, text in cases)

@@ -58,9 +58,7 @@ class PlainModel:
         return len(tokens) - 1, known, self.n_tokens, score(1), score(self.order)
 
 
-TRAINING = [prose(seed) for seed in range(40)] + ODD_TEXTS + [
-    f"of the w{n} end" for n in range(600)
-]
+TRAINING = [*map(prose, range(40)), *ODD_TEXTS, *(f"of the w{n} end" for n in range(600))]
 SCORED = TRAINING[:60] + [prose(seed) for seed in range(100, 110)] + ["one two new", "new of the a"]
 
 
@@ -77,9 +75,8 @@ def test_scores_equal_a_plain_model_however_the_trie_is_sharded(
 
 
 def test_a_pair_with_a_third_of_all_tokens_is_spread_over_shards(spark, tmp_path, as_on_a_cluster):
-    texts, folder = [
-        " ".join(f"of the w{n}x{i}" for i in range(50)) for n in range(100)
-    ], tmp_path / "m"
+    texts = [" ".join(f"of the w{n}x{i}" for i in range(50)) for n in range(100)]
+    folder = tmp_path / "model"
     train_language_model(documents(spark, texts), str(folder), shard_tokens=1000)
     sizes = [file.stat().st_size for file in folder.glob("shard-*")]
     assert max(sizes) < sum(sizes) / 8
@@ -103,9 +100,8 @@ def test_smoothed_probabilities_sum_to_one_and_survive_quantising():
     for context in [(b"of", b"the"), ("start",), (b"new", b"one")]:
         assert sum(exact.probability(context, word) for word in words) == pytest.approx(1)
     assert rounded.row(prose(500))[-1] == pytest.approx(exact.row(prose(500))[-1], rel=0.01)
-    assert rounded.row(
-        "one two three four five"
-    )[-1] > rounded.row("five three one four two")[-1] + 5
+    seen, shuffled = map(rounded.row, ("one two three four five", "five three one four two"))
+    assert seen[-1] > shuffled[-1] + 5
 
 
 @given(

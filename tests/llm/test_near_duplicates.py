@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from smeltery.llm.dedup import components, near_duplicates
+from smeltery.llm.dedup import components, tiles
 from smeltery.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from smeltery.llm.dedup.probminhash import (
+    Similarity,
     SimilarityBounds,
     probability_jaccard,
     shingle_bags,
@@ -67,31 +68,27 @@ def test_signatures_estimate_the_weighted_similarity_whatever_the_batch():
 
 
 def test_classes_equal_brute_force_when_buckets_span_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BLOCK_LOAD", 12_000)
-    monkeypatch.setattr(near_duplicates, "_CROWDED_BLOCKS", 1)
+    monkeypatch.setattr(tiles, "_BLOCK_LOAD", 12_000)
+    monkeypatch.setattr(tiles, "_CROWDED_BLOCKS", 1)
     chance, base, passage = random.Random(3), prose(1, 200), prose(2, 150)
     texts = [edited(base, chance.sample(range(200), chance.randrange(1, 9)), n) for n in range(70)]
     texts += [f"{passage} {prose(n, chance.randrange(8, 60))}" for n in range(100, 160)]
     texts += [edited(prose(3, 200), range(0, 15 * step, 5), "chain") for step in range(12)]
     texts += [*map(prose, range(200, 220)), *texts[:10]]
     chance.shuffle(texts)
-    assert sorted(
-        rows_of(near_duplicate_classes(documents(spark, texts)))
-    ) == classes_by_brute_force(texts)
+    found = near_duplicate_classes(documents(spark, texts))
+    assert sorted(rows_of(found)) == classes_by_brute_force(texts)
 
 
 def test_tiles_cover_every_open_pair_and_skip_those_within_the_largest_class(spark):
     rows = [(1, n, 0 if n < 3000 else n, 2**12) for n in range(3100)]
     members = frame(spark, "bucket long, doc_id long, class_id long, load long", rows)
-    contested = near_duplicates._contested_buckets(members)
-    tiles = near_duplicates._open_tiles(members, contested).toArrow().to_pandas().groupby("tile")
-    met = {
-        frozenset((a, b)) for _, t in tiles for a in t.doc_id[t.left] for b in t.doc_id[
-            t.right
-        ] if a != b
-    }
+    contested = tiles._contested_buckets(members)
+    opened = tiles.open_tiles(members, contested).toArrow().to_pandas().groupby("tile")
+    pairs = (pair for _, t in opened for pair in product(t.doc_id[t.left], t.doc_id[t.right]))
+    met = {frozenset((a, b)) for a, b in pairs if a != b}
     assert len(met) == 100 * 3000 + 100 * 99 // 2 and min(map(max, met)) == 3000
-    assert tiles.size().max() < 160
+    assert opened.size().max() < 160
 
 
 def test_a_crowd_around_a_shared_passage_is_ruled_out_without_comparisons(spark):
@@ -102,7 +99,7 @@ def test_a_crowd_around_a_shared_passage_is_ruled_out_without_comparisons(spark)
         spark, [quoting(0, 0), quoting(1, 25), *(quoting(n, 26) for n in range(2, 2000))]
     )
     members = texts.selectExpr("1L as bucket", "doc_id", "doc_id as class_id", "1150L as load")
-    remaining, _ = near_duplicates._contests(members, texts, near_duplicates.Similarity())
+    remaining, _ = tiles.contests(members, texts, Similarity())
     assert sorted(rows_of(remaining, "doc_id")) == [(0,), (1,)]
 
 

@@ -1,10 +1,12 @@
 """The queries and the pipeline on a realistic corpus, and on one without any rows."""
 
+import html
 import re
 import zlib
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import duckdb
 import numpy as np
@@ -83,9 +85,8 @@ def test_round_trip_digests(run, texts, encoded):
         return sha256(text.encode()).hexdigest()
 
     assert run(queries.bpe_round_trip) == [
-        (
-            i, len(ids), digest(",".join(map(str, ids))), digest(texts[i])
-        ) for i, ids in encoded.items()
+        (i, len(ids), digest(",".join(map(str, ids))), digest(texts[i]))
+        for i, ids in encoded.items()
     ]
 
 
@@ -95,14 +96,12 @@ def test_leaks_are_the_documents_that_hold_an_item(run, texts, sample_data):
         return set(zip(*(words[skip:] for skip in range(size))))
 
     def sharing(size):
-        asked = set().union(
-            *(phrases(t, size) for t in column(sample_data, "benchmark", "text").values())
-        )
+        items = column(sample_data, "benchmark", "text").values()
+        asked = set().union(*(phrases(item, size) for item in items))
         return {i for i, text in texts.items() if asked & phrases(text, size)}
 
-    assert set() < sharing(13) <= {
-        row[0] for row in run(queries.benchmark_leaks) if row[1]
-    } <= sharing(8)
+    flagged = {row[0] for row in run(queries.benchmark_leaks) if row[1]}
+    assert set() < sharing(13) <= flagged <= sharing(8)
 
 
 def test_line_dedup_equals_its_sql(run, sql):
@@ -131,15 +130,36 @@ def test_token_file_checksums(run, encoded):
 
 def test_language_model_equals_its_sql_and_prefers_what_it_has_seen(run, sql):
     found = run(queries.language_model_scores)
-    assert [row[:6] for row in found] == list(
-        map(pytest.approx, sql(queries.WORD_FREQUENCY_SCORES_SQL))
-    )
+    expected = sql(queries.WORD_FREQUENCY_SCORES_SQL)
+    assert [row[:6] for row in found] == list(map(pytest.approx, expected))
     seen, held_out = (
         np.mean([r[6] / r[2] for r in found if r[1] == side]) for side in (False, True)
     )
     assert -6 < held_out < seen < 0
 
 
+def test_near_duplicates_include_all_pairs_with_enough_shared_shingles(run, texts):
+    classes, holders, sizes = dict(run(queries.near_duplicates)), defaultdict(list), Counter()
+    for i, text in texts.items():
+        words = text.split()
+        for shingle in set(zip(*(words[skip:] for skip in range(5)))):
+            holders[shingle].append(i)
+            sizes[i] += 1
+    shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    jaccard = {(a, b): n / (sizes[a] + sizes[b] - n) for (a, b), n in shared.items()}
+    assert {classes[a] == classes[b] for (a, b), j in jaccard.items() if j >= 0.8} == {True}
+    assert all(jaccard[first, i] > 0.3 for i, first in classes.items() if first < i and sizes[i])
+
+
+def test_page_texts_are_the_articles(run, sample_data):
+    def article(page):
+        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+    expected = map(article, column(sample_data, "pages", "html").values())
+    assert [row[2:] for row in run(queries.page_texts)] == [(text, len(text)) for text in expected]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, sample_data, ids_of):
     clean, question, footer = list(map(prose, range(60))), prose(99, 30), "A footer that all share."
     planted = [
