@@ -81,9 +81,8 @@ def test_replace_keys_rewrites_only_partitions_that_lose_or_gain(spark, monthly)
 
 
 def test_replace_keys_partitions_attached_rows_and_can_delete(spark, warehouse, tmp_path):
-    frame(
-        spark, DATED, [(1, JANUARY), (2, FEBRUARY), (3, MARCH)]
-    ).write.parquet(str(tmp_path / "t"))
+    rows = frame(spark, DATED, [(1, JANUARY), (2, FEBRUARY), (3, MARCH)])
+    rows.write.parquet(str(tmp_path / "t"))
     table = warehouse.table("gold", "t", DATED, ByMonth("day"))
     table.attach(str(tmp_path / "t"))
     replace_keys(table, "id", frame(spark, DATED, [(9, MARCH)]), keys=spark.range(2, 3))
