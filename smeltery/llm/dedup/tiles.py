@@ -30,6 +30,8 @@ from smeltery.sources.scratch import release
 # Documents are compared in blocks of about this many shingles, each counting for a minimum.
 _BLOCK_LOAD = 2**18
 MIN_LOAD = 2**10
+# Followers need only their leader beside them, so small blocks of them cost next to nothing.
+_FOLLOWER_LOAD = 2**15
 # With more blocks than this, ruling documents out costs less than comparing them.
 _CROWDED_BLOCKS = 4
 # Signatures this many standard errors below the threshold are not followed up.
@@ -42,8 +44,8 @@ def against_leaders(members: DataFrame) -> DataFrame:
     followers = (
         members.where(F.col("doc_id") != F.col("leader"))
         .groupBy("leader", "doc_id")
-        .agg(F.ceil(F.max("bucket_load") / _BLOCK_LOAD).alias("blocks"))
-        .withColumn("tile", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")))
+        .agg(F.ceil(F.max("bucket_load") / _FOLLOWER_LOAD).alias("blocks"))
+        .withColumn("tile", F.xxhash64("leader", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks")))
     )
     both = F.posexplode(F.array("leader", "doc_id")).alias("side", "doc_id")
     ends = followers.select("tile", both)
