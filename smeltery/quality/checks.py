@@ -4,11 +4,11 @@ import datetime as dt
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import any_of
 from smeltery.functions.numbers import total
 from smeltery.operators import checks
 from smeltery.operators.shaping import labelled, literal_rows, stack
@@ -16,6 +16,7 @@ from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
+    INT,
     LOCATIONS,
     PRODUCTS,
     SALES,
@@ -108,20 +109,24 @@ def summarize_checks(layers: Layers, as_of: dt.date) -> DataFrame:
     Each table is scanned once, and the counts of all checks share two shuffles.
     """
     all_checks, by_source = warehouse_checks(as_of), defaultdict(dict)
-    for name, check in all_checks.items():
-        by_source[check.table, check.on_bronze][name] = check
-    names = ("check_name", "table_name")
+    for number, check in enumerate(all_checks.values()):
+        by_source[check.table, check.on_bronze][number] = check
     found = (
         stack(_suspects(layers, sharing) for sharing in by_source.values())
-        .groupBy(*names, "offence")
-        .agg(F.sum("guilt").alias("guilt"), F.count("*").alias("rows"))
-        .where(F.col("guilt") >= 1)
-        .select(*names, F.when(F.isnull("offence"), F.col("rows")).otherwise(1).alias("violations"))
+        .groupBy("number", "offence")
+        .agg(F.expr("sum(guilt) as guilt"), F.expr("count(*) as rows"))
+        .where("guilt >= 1")
+        .selectExpr("number", "if(offence is null, rows, 1) as violations")
+    )
+    listed = [(n, name, check.table) for n, (name, check) in enumerate(all_checks.items())]
+    columns = schema_of(number=INT, check_name=TEXT, table_name=TEXT)
+    names = (F.max(name).alias(name) for name in columns.names[1:])
+    return (
+        stack([found, literal_rows(found.sparkSession, listed, columns)])
+        .groupBy("number")
+        .agg(*names, total("violations").alias("violations"))
+        .selectExpr("* except (number)", "violations = 0 as passed")
     )
-    listed = [(name, check.table) for name, check in all_checks.items()]
-    every = literal_rows(found.sparkSession, listed, schema_of(check_name=TEXT, table_name=TEXT))
-    counts = stack([found, every]).groupBy(*names).agg(total("violations").alias("violations"))
-    return counts.withColumn("passed", F.col("violations") == 0)
 
 
 def summarize_profiles(layers: Layers) -> DataFrame:
@@ -136,22 +141,18 @@ def summarize_profiles(layers: Layers) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
 
 
-def _suspects(layers: Layers, sharing: Mapping[str, Check]) -> DataFrame:
-    """For checks of one table, a row for each check and each row that has any guilt under it."""
-    cases = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.lit(check.table).alias("table_name"),
-            F.when(F.lit(bool(check.distinct)), F.array(*check.distinct))
-            .cast("array<string>")
-            .alias("offence"),
-            check.guilt.cast("double").alias("guilt"),
-        )
-        for name, check in sharing.items()
-    ]
+def _suspects(layers: Layers, sharing: Mapping[int, Check]) -> DataFrame:
+    """For numbered checks of one table, a row for each check and each row with guilt under it."""
     source = next(iter(sharing.values())).source(layers)
-    guilty = source.where(any_of(check.guilt.cast("double") > 0 for check in sharing.values()))
-    return guilty.select(F.inline(F.array(*cases))).where(F.col("guilt") > 0)
+    judged = source.withColumns({f"guilt_{n}": c.guilt.cast("double") for n, c in sharing.items()})
+
+    def case(number: int, check: Check) -> str:
+        offence = f"array({', '.join(check.distinct)})" if check.distinct else "null"
+        fields = f"{number} number, cast({offence} as array<string>) offence, guilt_{number} guilt"
+        return f"if(guilt_{number} > 0, struct({fields}), null)"
+
+    cases = ", ".join(starmap(case, sharing.items()))
+    return judged.selectExpr(f"inline(array({cases}))").where("guilt > 0")
 
 
 def _unique(table: str, key: str) -> Check:
