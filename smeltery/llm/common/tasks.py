@@ -32,7 +32,7 @@ _supplied_applications: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, even where only the driver has it installed."""
+    """Let the executors import this library, even if it is not installed on them."""
     package, context = Path(smeltery.__file__).parent, spark.sparkContext
     if context.applicationId in _supplied_applications or not package.is_dir():
         return

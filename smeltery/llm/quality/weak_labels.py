@@ -16,7 +16,7 @@ from smeltery.llm.quality.features import MEASURES
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# The driver sees one count per pattern of votes, so at most 3 to the power of this many.
+# One count is collected per pattern of votes, so at most 3 to the power of this many.
 _MAX_LABELLERS = 12
 # Every estimate starts from this many imagined votes of this accuracy, which keeps it below 1.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.8

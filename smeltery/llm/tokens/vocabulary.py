@@ -72,7 +72,7 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a tokenizer file on the driver; by default the 50k one in the folder `TOKENIZER_DIR`."""
+    """Read a local tokenizer file; by default the 50k one in the folder `TOKENIZER_DIR`."""
     return _read(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
 
 

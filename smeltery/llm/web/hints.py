@@ -49,7 +49,7 @@ def promise(element: Element) -> float:
 def find_clutter(outline: Outline) -> set[int]:
     """The elements that are marked as no part of an article, and all within them.
 
-    Some sites wrap the whole page in a form, or in a class named after its sidebar. An element
+    Some sites wrap the whole page in a form, or in a class named after its sidebar. One of these
     that holds the page's title or main part, and most of its paragraph text, is therefore spared.
     So is source code, in which a `comment` is part of the text.
     """
@@ -61,7 +61,8 @@ def find_clutter(outline: Outline) -> set[int]:
         chars[element.parent] += chars[element.number]
         if element.tag in ("h1", "main") or element.number in landmarks:
             landmarks.add(element.parent)
-    spared = {number for number in landmarks if 2 * chars[number] > chars[0]}
+    wrappers = (n for n in landmarks if outline.elements[n].tag not in _CLUTTER_TAGS - {"form"})
+    spared = {number for number in wrappers if 2 * chars[number] > chars[0]}
     spared |= outline.within(lambda element: element.tag in ("code", "pre"))
     return outline.within(lambda element: element.number not in spared and _is_clutter(element))
 

@@ -34,6 +34,7 @@ LAYOUTS = {
     "all nameless": f"<div>{BODY}</div><div>" + f"<div><p>{OTHER}</p></div>" * 4,
     "doubtful names": f'<div>{BODY}</div><div class="right-rail">' + f"<p>{OTHER}" * 5,
     "source code": f'<div><p>{A}<pre><span class="comment">{B}</span></pre><p>{C}</div>',
+    "long header": "<header><h1>Site</h1>" + f"<p>{OTHER}" * 9 + f"</header><div>{BODY}</div>",
     "no markup": ARTICLE,
 }
 

@@ -114,7 +114,7 @@ def test_token_files_hold_one_stream_in_order_of_ids(spark, tmp_path, ids_of, as
     ids = [*random.Random(0).sample(range(-50, 2**40), len(texts) - 3), 7, 7, None]
     folder = tmp_path / "tokens"
     write_token_files(awkward_documents(spark, texts, ids), str(folder), end_id=2)
-    # What an attempt on a lost executor might have left behind.
+    # Made up for the test: what an attempt on a lost executor might have left behind.
     (folder / "tokens-0000000-00000-unfinished.bin").write_bytes(b"SMELT")
     expected, start = [], 0
     for i, text in sorted(zip(ids, texts), key=lambda row: (row[0] is not None, row[0])):
