@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import JoinKind, lookup
+from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshot import snapshot_path
 
 
@@ -12,6 +13,12 @@ def read_table(spark: SparkSession, folder: str, table: str = "documents") -> Da
     return spark.read.parquet(snapshot_path(folder, table))
 
 
+def read_optional_table(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """A whole table of a corpus folder, or None if the folder does not have it."""
+    path = snapshot_path(folder, table)
+    return read_table(spark, folder, table) if FileSystem(spark, path).exists(path) else None
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is null, with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))

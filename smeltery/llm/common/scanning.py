@@ -1,6 +1,8 @@
 """Finding words and character classes in the UTF-8 bytes of many texts at once."""
 
+import unicodedata
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +49,12 @@ def words_of(texts: pa.Array) -> Spans:
     return spans_where((data != 0x20) & ((data < 0x09) | (data > 0x0D)), data, offsets)
 
 
+def bare_words_of(texts: pa.Array) -> Spans:
+    """The runs of letters, marks and digits, which leave out all punctuation."""
+    data, offsets = ragged.from_binaries(texts)
+    return spans_where(_word_characters().of_bytes(data).view(bool), data, offsets)
+
+
 class CharacterClasses:
     """Applies `classify`, which gives a character a number below 255, once per character."""
 
@@ -72,3 +80,8 @@ class CharacterClasses:
         for code in np.unique(codes[self._known[codes] == _UNKNOWN]).tolist():
             self._known[code] = self._classify(chr(code))
         return self._known[codes]
+
+
+@cache
+def _word_characters() -> CharacterClasses:
+    return CharacterClasses(lambda character: unicodedata.category(character)[0] in "LMN")

@@ -4,8 +4,6 @@
 "<name> walks <number> <unit> to the shop". Case and punctuation play no other part.
 """
 
-import unicodedata
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +12,7 @@ import pyarrow.compute as pc
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.hashing import hash_strings, mix
-from smeltery.llm.common.scanning import CharacterClasses, Spans, spans_where
+from smeltery.llm.common.scanning import Spans, bare_words_of
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
@@ -52,8 +50,7 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
 
     Names are known by their capitals, so only the first reading survives a change of case.
     """
-    data, offsets = ragged.from_binaries(texts)
-    spans = spans_where(_word_characters().of_bytes(data).view(bool), data, offsets)
+    spans = bare_words_of(texts)
     words = spans.strings().dictionary_encode()
     lower, codes = pc.utf8_lower(words.dictionary), words.indices.to_numpy()
     values, kinds = hash_strings(lower)[codes], _kinds(words.dictionary, lower)[codes]
@@ -80,8 +77,3 @@ def _token_offsets(spans: Spans, kinds: np.ndarray) -> np.ndarray:
     continues[1:-1] = adjacent & (kinds[1:] == kinds[:-1]) & (kinds[1:] != WORD)
     continues[spans.offsets] = False
     return np.flatnonzero(~continues)
-
-
-@cache
-def _word_characters() -> CharacterClasses:
-    return CharacterClasses(lambda character: unicodedata.category(character)[0] in "LMN")

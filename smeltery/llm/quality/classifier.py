@@ -18,6 +18,7 @@ from smeltery.llm.common.tasks import (
     ship_library,
     text_pieces,
 )
+from smeltery.llm.quality.abuse import AbusiveWords, learn_abusive_words
 from smeltery.llm.quality.features import MEASURES, Wording
 from smeltery.llm.quality.weak_labels import LabelModel, fit_label_model, heuristic_labellers
 
@@ -30,27 +31,34 @@ _STEP = 1.0
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight per bucket of features, and the label model that taught them."""
+    """A weight per bucket of features, the label model that taught them, and words of abuse."""
 
     weights: np.ndarray
     intercept: float
     labels: LabelModel
+    abuse: AbusiveWords
 
-    def score(self, spark: SparkSession) -> Column:
-        """The probability that the column `text` is good prose; 0 if it is null or has no words."""
+    def assess(self, spark: SparkSession) -> Column:
+        """A struct of the column `text`'s `quality_score`, and whether it is `toxic`.
+
+        The score is the probability of good prose, and 0 for a text that is null or has no words.
+        """
         ship_library(spark)
         shared = spark.sparkContext.broadcast(self)
 
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *map(shared.value._score, text_pieces(texts))]))
+        @F.arrow_udf("quality_score double, toxic boolean")
+        def assessment(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([shared.value._assess(piece) for piece in text_pieces(texts)])
 
-        return quality(whole_text())
+        # Keeps the optimiser from evaluating it again for each use of one of its fields.
+        return assessment.asNondeterministic()(whole_text())
 
-    def _score(self, texts: pa.Array) -> np.ndarray:
+    def _assess(self, texts: pa.Array) -> pa.StructArray:
         buckets, values, offsets = Wording(texts).features(len(self.weights))
         margins = self.intercept + ragged.sums(self.weights[buckets] * values, offsets)
-        return (np.diff(offsets) > 0) / (1 + np.exp(-margins))
+        scores = (np.diff(offsets) > 0) / (1 + np.exp(-margins))
+        fields = {"quality_score": scores, "toxic": self.abuse.condemn(texts)}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def train_quality_model(
@@ -58,14 +66,18 @@ def train_quality_model(
     labellers: Mapping[str, Column] | None = None,
     training_docs: int = 20_000,
     buckets: int = 2**16,
+    toxicity_marks: DataFrame | None = None,
 ) -> QualityModel:
-    """Learn a model from unlabelled documents.
+    """Learn a model from documents whose quality nobody has rated.
 
     The accuracies of the `labellers`, by default `heuristic_labellers`, are estimated from all
     rows. The linear model is then fitted to the posterior labels of about `training_docs` rows,
     picked by a hash of their id and text; of copies among those only one is used. Tasks fit a few
     thousand each, and their weights are averaged. From no rows comes a model that scores every
     text with words 0.5.
+
+    With `toxicity_marks` (`doc_id`, `toxic`), the model also learns up to `buckets` words of abuse,
+    again from about `training_docs` documents. Without them it calls no text toxic.
     """
     labellers, texts = labellers or heuristic_labellers(), texts_of(docs)
     measured = map_texts(texts.select("text"), _measure, _MEASURE_COLUMNS)
@@ -92,27 +104,36 @@ def train_quality_model(
     places, means = fits.groupBy("bucket").avg("weight").toArrow().columns
     weights = np.zeros(buckets + 1)
     weights[places.to_numpy()] = means.to_numpy()
-    return QualityModel(weights[:-1], float(weights[-1]), labels)
+    abuse = AbusiveWords()
+    if toxicity_marks is not None:
+        abuse = learn_abusive_words(docs, toxicity_marks, training_docs, buckets)
+    return QualityModel(weights[:-1], float(weights[-1]), labels, abuse)
 
 
 def classify_quality(
     docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """Every row's `doc_id`, its `quality_score`, and whether it is `kept` for reaching `threshold`.
+    """Every row's `doc_id` and `quality_score`, whether it is `kept`, and whether it is `toxic`.
 
-    Without a `model`, one is trained on `docs`. Empty, blank and null texts score 0. Repeated
-    rows and null ids pass through.
+    A row is kept if its score reaches `threshold` and it is not toxic. Without a `model`, one is
+    trained on `docs`. Empty, blank and null texts score 0. Repeated rows and null ids pass through.
     """
-    score = (model or train_quality_model(docs)).score(docs.sparkSession)
-    scored = docs.select("doc_id", score.alias("quality_score"))
-    return scored.withColumn("kept", F.col("quality_score") >= threshold)
+    return _judge(docs, model, threshold).select("doc.doc_id", "quality_score", "kept", "toxic")
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that `classify_quality` keeps. Filtering them needs no shuffle."""
-    return docs.where((model or train_quality_model(docs)).score(docs.sparkSession) >= threshold)
+    return _judge(docs, model, threshold).where("kept").select("doc.*")
+
+
+def _judge(docs: DataFrame, model: QualityModel | None, threshold: float) -> DataFrame:
+    """Each row as the struct `doc`, so that its column names cannot clash, and its verdict."""
+    assessment = (model or train_quality_model(docs)).assess(docs.sparkSession)
+    assessed = docs.select(F.struct("*").alias("doc"), assessment.alias("assessment"))
+    kept = (F.col("quality_score") >= threshold) & ~F.col("toxic")
+    return assessed.select("doc", "assessment.*").withColumn("kept", kept)
 
 
 def _measure(texts: pa.Array) -> Columns:

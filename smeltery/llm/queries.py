@@ -1,8 +1,9 @@
 """Each operator applied to the whole tables of a corpus folder, with its default settings.
 
 A corpus folder holds `documents.parquet`, and for some queries `benchmark.parquet` or
-`pages.parquet`. Where an operator returns texts or token ids, its query returns digests of them,
-which are small enough to keep and to compare between runs.
+`pages.parquet`. A `labels.parquet` may mark some documents as `toxic` or not. Where an operator
+returns texts or token ids, its query returns digests of them, which are small enough to keep and
+to compare between runs.
 """
 
 import zlib
@@ -13,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.common import ragged
-from smeltery.llm.common.documents import read_table
+from smeltery.llm.common.documents import read_optional_table, read_table
 from smeltery.llm.dedup.lines import apply_bitmaps, keep_bitmaps
 from smeltery.llm.dedup.near_duplicates import near_duplicate_classes
 from smeltery.llm.leakage.decontamination import flag_contaminated
 from smeltery.llm.ngrams.scoring import score_documents
 from smeltery.llm.ngrams.training import train_language_model
-from smeltery.llm.quality.classifier import classify_quality
+from smeltery.llm.quality.classifier import classify_quality, train_quality_model
 from smeltery.llm.quality.rules import judge_quality
 from smeltery.llm.tokens.bpe import decode_documents, encode_documents
 from smeltery.llm.tokens.counts import count_tokens
@@ -37,8 +38,9 @@ WORD_FREQUENCY_SCORES_SQL = _SQL / "word_frequency_scores.sql"
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's score from a classifier trained on weak labels, and whether it is kept."""
-    return classify_quality(read_table(spark, folder))
+    """Each document's score from the weak-label classifier, and whether it is kept or toxic."""
+    docs, marks = read_table(spark, folder), read_optional_table(spark, folder, "labels")
+    return classify_quality(docs, train_quality_model(docs, toxicity_marks=marks))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ _WORDS = "the of and to a in is it for was on as".split()
 _WORDS += ["".join(parts) for size in (2, 3) for parts in product(_SYLLABLES, repeat=size)]
 _WEIGHTS = [1 / (rank + 2) for rank in range(len(_WORDS))]
 
+INSULTS = "zorp blurg snarf gribble wug".split()
+
 ODD_TEXTS = [
     None,
     "",
@@ -40,6 +42,12 @@ def prose(seed, words=120):
     return " ".join(sentences)
 
 
+def abuse(seed, words=120):
+    """Prose in which every thirtieth word is an insult."""
+    chance, plain = random.Random(seed), prose(seed, words).split()
+    return " ".join(chance.choice(INSULTS) if i % 30 == 7 else w for i, w in enumerate(plain))
+
+
 def documents(spark, texts, ids=None, partitions=3):
     """A table of documents, numbered from 0 unless `ids` are given."""
     ids = range(len(texts)) if ids is None else ids
@@ -51,6 +59,6 @@ def documents(spark, texts, ids=None, partitions=3):
 
 def awkward_documents(spark, texts, ids=None):
     """Documents with null attributes, and extra columns named like the operators' own."""
-    names = "doc key keep text_hash class_id n_dropped kept ids tokens _salt".split() + ["odd.name"]
+    names = "doc key keep text_hash class_id n_dropped kept toxic ids tokens _salt odd.name".split()
     docs = documents(spark, texts, ids).withColumns({name: F.lit(name) for name in names})
     return docs.withColumns({name: F.lit(None).cast("string") for name in ("lang", "source")})
