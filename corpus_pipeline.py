@@ -7,19 +7,20 @@ written to shared storage and read back, so a lost executor costs part of one st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.common.documents import read_table
+from smeltery.llm.common.documents import read_optional_table, read_table
 from smeltery.llm.common.tasks import store
 from smeltery.llm.dedup.lines import drop_shared_lines
 from smeltery.llm.dedup.near_duplicates import drop_near_duplicates
 from smeltery.llm.leakage.decontamination import drop_contaminated
-from smeltery.llm.quality.classifier import drop_low_quality
-from smeltery.llm.tokens.bpe import encode_documents
+from smeltery.llm.quality.classifier import drop_low_quality, train_quality_model
+from smeltery.llm.tokens.bpe import decode_documents, encode_documents
 from smeltery.sources.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the weak-label classifier on the documents, and drop those that it rejects."""
-    return drop_low_quality(docs)
+    """Train the weak-label classifier on the documents, and drop the junk and abuse it finds."""
+    marks = read_optional_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, train_quality_model(docs, toxicity_marks=marks))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +39,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, token `ids` and `n_tokens`."""
-    return encode_documents(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's `doc_id`, token `ids`, `n_tokens`, and a digest of the decoded ids."""
+    return decode_documents(encode_documents(docs)).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
