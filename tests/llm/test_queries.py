@@ -16,7 +16,7 @@ import pytest
 
 import corpus_pipeline
 from smeltery.llm import queries
-from tests.llm.corpus import prose
+from tests.llm.corpus import abuse, prose
 from tests.support import rows_of
 
 QUERIES = [
@@ -41,7 +41,7 @@ def column(folder, table, name):
 
 
 def write_corpus(folder, like, **rows):
-    for table in ("documents", "benchmark", "pages"):
+    for table in {"documents", "benchmark", "pages", *rows}:
         schema = pq.read_schema(f"{like}/{table}.parquet")
         pq.write_table(
             pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet"
@@ -73,11 +73,16 @@ def sql(sample_data, texts):
     return lambda statement: sorted(connection.sql(statement.read_text()).fetchall())
 
 
-def test_classifier_agrees_with_labels_that_it_never_saw(run, sample_data):
-    kept = {i: verdict for i, _, verdict in run(queries.quality_scores)}
+def test_classifier_agrees_with_ratings_that_it_never_saw(run, sample_data):
+    found = run(queries.quality_scores)
+    good = {i: score >= 0.5 for i, score, _, _ in found}
     labels = column(sample_data, "labels", "quality")
     for label, needed in ((0, 0.9), (1, 0.98)):
-        assert np.mean([kept[i] == label for i in labels if labels[i] == label]) > needed
+        assert np.mean([good[i] == label for i in labels if labels[i] == label]) > needed
+    assert all(kept == (good[i] and not toxic) for i, _, kept, toxic in found)
+    marks = column(sample_data, "labels", "toxic")
+    assert np.mean([kept for i, _, kept, _ in found if labels.get(i) and not marks[i]]) > 0.98
+    assert np.mean([toxic for i, _, _, toxic in found if marks.get(i)]) > 0.7
 
 
 def test_round_trip_digests(run, texts, encoded):
@@ -167,14 +172,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, sample_data,
         clean[3] + " The end.",
         f"{prose(200)} {question}",
         None,
+        *map(abuse, range(300, 312)),
     ]
     docs = [{"doc_id": i, "text": t and f"{t}\n{footer}"} for i, t in enumerate(clean + planted)]
-    folder = write_corpus(
-        tmp_path, sample_data, documents=docs + docs[:2], benchmark=[{"text": question}]
-    )
-    expected = enumerate(map(ids_of, [f"{clean[0]}\n{footer}", *clean[1:]]))
-    found = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids")
-    assert sorted(found) == list(expected)
+    marks = [{"doc_id": i, "toxic": int(i >= 60)} for i in [*range(60), *range(73, 83)]]
+    tables = {"documents": docs + docs[:2], "benchmark": [{"text": question}], "labels": marks}
+    found = corpus_pipeline.run(spark, write_corpus(tmp_path, sample_data, **tables))
+    assert sorted(rows_of(found, "doc_id", "ids", "decoded_sha256")) == [
+        (i, ids_of(text), sha256(text.encode()).hexdigest())
+        for i, text in enumerate([f"{clean[0]}\n{footer}", *clean[1:]])
+    ]
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path, sample_data):
