@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from smeltery.llm.common.documents import whole_text
 from smeltery.llm.common.tasks import Columns, map_texts
-from smeltery.llm.web.hints import find_clutter, is_article, promise
-from smeltery.llm.web.outline import Element, Outline
+from smeltery.llm.web.hints import DOUBTFUL_PROMISE, find_clutter, is_article, is_main, promise
+from smeltery.llm.web.outline import HEADINGS, Element, Outline
 
 _CONTAINER_TAGS = set("article body center div form main section td".split())
 
@@ -24,6 +24,10 @@ _CHARS_PER_POINT = 100
 _FULL_PARAGRAPH_CHARS = 25
 _SIBLING_SHARE = 0.2
 _LINK_LIST_DENSITY = 0.5
+# What a container's points are multiplied by if it has the page's only title among its paragraphs.
+_TITLE_PROMISE = 3
+# A thread has this many posts or more, each opening with a byline: a short block with a link.
+_THREAD_POSTS, _BYLINE_CHARS = 2, 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -62,6 +66,9 @@ class _Paragraph(NamedTuple):
         earned = min(size / _FULL_PARAGRAPH_CHARS, 1) + commas + size / _CHARS_PER_POINT
         return earned * (1 - self.link_chars / size)
 
+    def is_byline(self) -> bool:
+        return self.link_chars > 0 and len(self.text) <= _BYLINE_CHARS
+
 
 class _ScoredTree:
     def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]):
@@ -73,10 +80,17 @@ class _ScoredTree:
             outer = element.parent
             is_container = elements[outer].tag in _CONTAINER_TAGS
             self._container[element.number] = outer if is_container else self._container[outer]
+        self._promises = list(map(promise, elements))
+        for number in self._threads(paragraphs):
+            self._promises[number] = DOUBTFUL_PROMISE
         # An element's own points are those of its direct paragraphs, or of the one child it wraps.
         self._points, self._own_points = Counter(), Counter()
         for paragraph in paragraphs:
             self._credit(paragraph)
+        titles = {p.element for p in paragraphs if elements[p.element].tag == "h1"}
+        self._title = titles.pop() if len(titles) == 1 else None
+        prose = (p.element for p in paragraphs if elements[p.element].tag not in HEADINGS)
+        self._with_prose = set(map(self._nearest_container, prose))
         for element in reversed(elements[1:]):
             self._chars[element.parent] += self._chars[element.number]
             self._link_chars[element.parent] += self._link_chars[element.number]
@@ -86,33 +100,65 @@ class _ScoredTree:
 
     def article(self) -> set[int]:
         """The elements whose own text is part of the article."""
-        best = self._widen(self._elements[max(self._points, key=self._score)])
+        best = self._elements[max(self._points, key=self._score)]
+        best = self._widen(self._out_of_table(best))
         kept = {best.number, *(sibling.number for sibling in self._continuations(best))}
+        if self._title and self._elements[best.parent].tag != "body":
+            # Numbers are in page order, so this title lies in a sibling before `best`.
+            kept |= {self._title} if best.parent < self._title < best.number else set()
         for element in self._elements:
             if element.parent in kept and not self._is_link_list(element):
                 kept.add(element.number)
         return kept
 
+    def _threads(self, paragraphs: list[_Paragraph]) -> set[int]:
+        """Containers that hold nothing but signed posts, whatever their names, and those posts."""
+        blocks: dict[int, list[_Paragraph]] = {}
+        for paragraph in paragraphs:
+            if self._elements[paragraph.element].tag not in HEADINGS:
+                blocks.setdefault(self._nearest_container(paragraph.element), []).append(paragraph)
+        posts = {number for number, own in blocks.items() if len(own) > 1 and own[0].is_byline()}
+        mixed = {*blocks, *(self._container[number] for number in blocks.keys() - posts)}
+        sizes = Counter(self._container[number] for number in posts)
+        threads = {number for number, size in sizes.items() if size >= _THREAD_POSTS} - mixed
+        threads = {number for number in threads if self._promises[number] <= 1}
+        return threads | {number for number in posts if self._container[number] in threads}
+
     def _credit(self, paragraph: _Paragraph) -> None:
         number, points = paragraph.element, paragraph.points()
         self._chars[number] += len(paragraph.text)
         self._link_chars[number] += paragraph.link_chars
-        if self._elements[number].tag not in _CONTAINER_TAGS:
-            number = self._container[number]
+        number = self._nearest_container(number)
         self._own_points[number] += points
         for share in _SHARES:
             self._points[number] += share * points
             if not number:
                 break
-            points *= min(promise(self._elements[number]), 1)
+            points *= min(self._promises[number], 1)
             number = self._container[number]
 
+    def _nearest_container(self, number: int) -> int:
+        return number if self._elements[number].tag in _CONTAINER_TAGS else self._container[number]
+
+    def _is_titled(self, number: int) -> bool:
+        """Whether a part of the page has the only title, and a paragraph right beside it."""
+        has_title = self._title is not None and self._container[self._title] == number
+        return has_title and number in self._with_prose and self._elements[number].tag != "body"
+
     def _link_density(self, number: int) -> float:
         return self._link_chars[number] / max(self._chars[number], 1)
 
     def _score(self, number: int) -> float:
         discounted = self._points[number] * (1 - self._link_density(number))
-        return promise(self._elements[number]) * discounted
+        factor = self._promises[number]
+        if factor >= 1 and self._is_titled(number):
+            factor = max(factor, _TITLE_PROMISE)
+        return factor * discounted
+
+    def _out_of_table(self, best: Element) -> Element:
+        """For a cell of a table that stands among the paragraphs of an article, their container."""
+        outer = self._container[best.number]
+        return self._elements[outer] if best.tag == "td" and self._is_titled(outer) else best
 
     def _widen(self, best: Element) -> Element:
         """The article that `best` is part of, or else its last wrapper without other text."""
@@ -135,15 +181,15 @@ class _ScoredTree:
         def continues(sibling: Element) -> bool:
             alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, style)
             strong = self._own_points[sibling.number] >= needed
-            if is_article(best):
-                return sibling.tag == "h1" or (alike and strong)
+            if is_article(best) or is_main(best):
+                return sibling.tag == "h1" or (alike and strong and not is_main(best))
             if sibling.tag not in _CONTAINER_TAGS and not self._own_points[sibling.number]:
                 return self._link_density(sibling.number) < _LINK_LIST_DENSITY
             unnamed = not (is_frame or best.attributes or sibling.attributes)
             return strong or (alike and (style is not None or unnamed or best.tag == "section"))
 
-        plausible = (e for e in siblings if promise(e) >= 1 and not self._is_link_list(e))
-        return list(filter(continues, plausible))
+        plausible = (e for e in siblings if self._promises[e.number] >= 1)
+        return [e for e in plausible if not self._is_link_list(e) and continues(e)]
 
     def _is_link_list(self, element: Element) -> bool:
         is_list = element.tag in _CONTAINER_TAGS or element.tag in ("ol", "ul")

@@ -2,32 +2,38 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 
 from smeltery.llm.web.outline import HEADINGS, Element, Outline
 
 # Tags, ARIA roles, and words in class names and ids that mark what surrounds an article.
 _CLUTTER_TAGS = set(
-    "aside button canvas dialog footer form header menu nav object select svg template".split()
+    """aside audio button canvas dialog footer form header menu nav object select svg template
+    video""".split()
 )
 _CLUTTER_ROLES = set(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
 _CLUTTER_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookiebar cookies copyright disclaimer
+    disqus feedback footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo recommended related replies reply respond responses share sharing
+    sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav
+    widget""".split()
 )
 # Words in class names and ids that speak for an article, and that speak against one.
-_ARTICLE_WORDS = set("article content entry main post story".split())
-_DOUBTFUL_WORDS = set(
-    """alert aside bottom discussion feedback foot legal rail recommended responses side teaser
-    top topbar""".split()
-)
+_PIECE_WORDS = {"article", "entry", "post", "story"}
+_ARTICLE_WORDS = _PIECE_WORDS | {"content", "main"}
+_DOUBTFUL_WORDS = set("aside bottom discussion foot legal rail side teaser top".split())
 # First words of names that describe a layout or a topic, such as `has-sidebar`.
 _DESCRIBING_WORDS = set("category has no tag with without".split())
 
+DOUBTFUL_PROMISE = 0.25
+
+_BOXES = ("div", "section")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_IN_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
@@ -36,51 +42,117 @@ def is_article(element: Element) -> bool:
     return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
 
+def is_main(element: Element) -> bool:
+    """Whether the page itself calls the element its main part."""
+    return element.tag == "main" or element.attributes.get("role") == "main"
+
+
 def promise(element: Element) -> float:
     """The factor by which the element's tag and names change its points."""
     words = _name_words(element)
     if not _DOUBTFUL_WORDS.isdisjoint(words):
-        return 1 if is_article(element) else 0.25
+        return 1 if is_article(element) else DOUBTFUL_PROMISE
     if is_article(element):
         return 4
-    return 2 if element.tag == "main" or not _ARTICLE_WORDS.isdisjoint(words) else 1
+    return 2 if is_main(element) or not _ARTICLE_WORDS.isdisjoint(words) else 1
 
 
 def find_clutter(outline: Outline) -> set[int]:
     """The elements that are marked as no part of an article, and all within them.
 
-    Some sites wrap the whole page in a form, or in a class named after its sidebar. One of these
-    that holds the page's title or main part, and most of its paragraph text, is therefore spared.
-    So is source code, in which a `comment` is part of the text.
+    Wrappers of the article are spared, and so is source code, in which a `comment` is part of the
+    text. Of the article's own headers the headings stay. A box that has nothing but a heading
+    beside its clutter goes whole.
+    """
+    elements, chars = outline.elements, _paragraph_chars(outline)
+    marked = {element.number for element in elements if _is_clutter(element)}
+    marked -= outline.within(lambda element: element.tag in ("code", "pre"))
+    marked -= _wrappers(outline, marked, chars)
+    articles = outline.within(is_article)
+    marked |= _replies(outline, articles, marked)
+    left, titled = _paragraph_chars(outline, marked), outline.around(lambda e: e.tag == "h1")
+    boxes = {elements[number].parent for number in marked if chars[number]} - titled - {0}
+    marked |= {number for number in boxes if elements[number].tag in _BOXES and not left[number]}
+    headers = {number for number in marked if _is_own_header(elements[number], articles)}
+    headings = outline.within(lambda element: element.tag in HEADINGS)
+    return _inside(outline, marked - headers) | (_inside(outline, headers) - headings)
+
+
+def _wrappers(outline: Outline, marked: set[int], chars: Counter) -> set[int]:
+    """Some sites wrap the whole page in a form, or in a class named after its sidebar.
+
+    Such an element holds the page's title or main part, and most of its paragraph text. If it is
+    also named like an article and no other is in sight, it need only outweigh the unmarked text.
     """
-    chars, landmarks = Counter(), set()
+    suspects = [outline.elements[number] for number in marked]
+    suspects = [e for e in suspects if e.tag == "form" or e.tag not in _CLUTTER_TAGS]
+    titled = outline.around(lambda element: element.tag == "h1" or is_main(element))
+    wrappers = {e.number for e in suspects if e.number in titled and 2 * chars[e.number] > chars[0]}
+    clutter = _inside(outline, marked - wrappers)
+    if any(_is_landmark(e) and e.number not in clutter for e in outline.elements):
+        return wrappers
+    holders, unmarked = outline.around(_is_landmark), _paragraph_chars(outline, clutter)[0]
+    promising = (e.number for e in suspects if e.tag == "form" or _is_named_like_article(e))
+    return wrappers | {n for n in promising if n in holders and chars[n] > unmarked}
+
+
+def _replies(outline: Outline, articles: set[int], marked: set[int]) -> set[int]:
+    """Articles within one that has a paragraph of its own, which is how HTML marks up comments."""
+    nested = {e.number for e in outline.elements if e.tag == "article" and e.parent in articles}
+    if not nested:
+        return nested
+    nested -= outline.around(lambda element: element.tag == "h1")
+    own = _paragraph_chars(outline, marked | nested)
+    hosts = outline.within(lambda element: is_article(element) and own[element.number] > 0)
+    return nested & hosts
+
+
+def _paragraph_chars(outline: Outline, without: Set[int] = frozenset()) -> Counter:
+    """How much text besides headings each element holds, not counting the elements `without`."""
+    chars, skipped = Counter(), _inside(outline, without)
     for block in outline.blocks:
         if outline.elements[block.element].tag not in HEADINGS:
-            chars[block.element] += sum(len(text) for _, text in block.pieces)
+            chars[block.element] += sum(len(t.strip()) for n, t in block.pieces if n not in skipped)
     for element in reversed(outline.elements[1:]):
         chars[element.parent] += chars[element.number]
-        if element.tag in ("h1", "main") or element.number in landmarks:
-            landmarks.add(element.parent)
-    wrappers = (n for n in landmarks if outline.elements[n].tag not in _CLUTTER_TAGS - {"form"})
-    spared = {number for number in wrappers if 2 * chars[number] > chars[0]}
-    spared |= outline.within(lambda element: element.tag in ("code", "pre"))
-    return outline.within(lambda element: element.number not in spared and _is_clutter(element))
+    return chars
+
+
+def _inside(outline: Outline, numbers: Set[int]) -> set[int]:
+    return outline.within(lambda element: element.number in numbers) if numbers else set()
+
+
+def _is_landmark(element: Element) -> bool:
+    return element.tag == "h1" or is_main(element) or is_article(element)
+
+
+def _is_named_like_article(element: Element) -> bool:
+    return not _ARTICLE_WORDS.isdisjoint(_name_words(element))
+
+
+def _is_own_header(element: Element, articles: set[int]) -> bool:
+    marks = _CLUTTER_WORDS.intersection(_name_words(element)) | ({element.tag} & _CLUTTER_TAGS)
+    belongs = element.parent in articles or not _PIECE_WORDS.isdisjoint(_name_words(element))
+    return marks == {"header"} and belongs and not _is_hidden(element)
 
 
 def _is_clutter(element: Element) -> bool:
-    attributes = element.attributes
-    if not attributes or element.tag in ("body", "html", "main"):
+    if not element.attributes or element.tag in ("body", "html") or is_main(element):
         return element.tag in _CLUTTER_TAGS
     return (
         element.tag in _CLUTTER_TAGS
-        or attributes.get("role") in _CLUTTER_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or "display:none" in attributes.get("style", "").replace(" ", "").lower()
+        or element.attributes.get("role") in _CLUTTER_ROLES
+        or _is_hidden(element)
         or (element.tag not in HEADINGS and not _CLUTTER_WORDS.isdisjoint(_name_words(element)))
     )
 
 
+def _is_hidden(element: Element) -> bool:
+    attributes = element.attributes
+    by_style = _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 def _name_words(element: Element) -> list[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
     parts = ([word.lower() for word in _WORD_IN_NAME.findall(name)] for name in names)

@@ -86,6 +86,14 @@ class Outline:
                 numbers.add(element.number)
         return numbers
 
+    def around(self, wanted: Callable[[Element], bool]) -> set[int]:
+        """The numbers of the wanted elements, and of all that hold one."""
+        numbers: set[int] = set()
+        for element in reversed(self.elements):
+            if element.number in numbers or wanted(element):
+                numbers.update((element.number, element.parent))
+        return numbers
+
     def _add_text(self, text: str) -> None:
         if not self._within_block and text.strip():
             self.blocks.append(Block(self._open_blocks[-1].number))

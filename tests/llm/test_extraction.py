@@ -14,6 +14,7 @@ A, B, C, OTHER = (prose(seed, 40).replace(".", ",", 2) for seed in range(4))
 BODY, ARTICLE = f"<p>{A}</p><p>{B}</p><p>{C}</p>", f"{A} {B} {C}"
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(30))
 FRAGMENTS = [*"<>/=\"' a,&;!-", "<p>", "</div>", "<div ", "<li>", "<h1>", "<body>"]
+FRAGMENTS += ["<article>", "<header>", "<td>", "<form>", "<a href=x>"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -35,15 +36,47 @@ LAYOUTS = {
     "doubtful names": f'<div>{BODY}</div><div class="right-rail">' + f"<p>{OTHER}" * 5,
     "source code": f'<div><p>{A}<pre><span class="comment">{B}</span></pre><p>{C}</div>',
     "long header": "<header><h1>Site</h1>" + f"<p>{OTHER}" * 9 + f"</header><div>{BODY}</div>",
+    "comment list": f'<div class="post">{BODY}<ol class="commentlist">' + f"<li>{OTHER}" * 6,
+    "article named for its extras": f'<article class="post share-enabled comments-open">{BODY}',
+    "wrapper named for its sidebar": f'<div class="content-sidebar-wrap"><article>{BODY}</article>'
+    f'<div class="sidebar">{OTHER}</div></div>',
+    "main by role": f'<div role="main">{BODY}</div><div>' + f"<p>{OTHER}" * 4,
+    "notices inside": f'<article><div class="alert">{OTHER}</div>{BODY}<video>No video.</video>'
+    f'<p style="Visibility : hidden">{OTHER}</article>',
+    "one long comment": f'<div class="post">{BODY}</div><div id="comments"><article>{OTHER * 9}',
     "no markup": ARTICLE,
 }
 
+TITLE, POST = "<h1>Title</h1>", f'<div><a href="/ann">ann</a> says<p>{OTHER * 3}</p></div>'
+TITLED_LAYOUTS = {
+    "own header": f"<article><header>{TITLE}<p>By Ann</p></header>{BODY}</article>",
+    "named header": f'<div><div class="entry-header">{TITLE}</div><div class="entry-body">{BODY}',
+    "site header too": f"<header><h1>Site</h1></header><article><header>{TITLE}</header>{BODY}",
+    "wrapped title": f'<div class="a"><div class="b">{TITLE}</div><div class="c">{BODY}</div>',
+    "nested replies": f"<article>{TITLE}{BODY}<section><h2>Your views</h2>"
+    + f"<article><header><h3>Ann</h3></header><p>{OTHER}</p></article>" * 5,
+    "nested parts": f"<article>{TITLE}" + "".join(f"<article>{p}</article>" for p in (A, B, C)),
+    "nameless thread": f"<div>{TITLE}{BODY}</div><div><h2>Your views</h2>{POST * 30}</div>",
+    "cell of a table": f"<div>{TITLE}<p>" + ARTICLE.replace(" ", "<table><tr><td>", 1),
+}
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("layout", TITLED_LAYOUTS)
+def test_the_title_stays_and_replies_go(layout):
+    assert main_text(TITLED_LAYOUTS[layout]) == f"Title {ARTICLE}"
+
+
+def test_signed_posts_within_an_article_stay():
+    quoted = f"ann says {OTHER * 3}"
+    page = f"<div>{TITLE}{BODY}<div>{POST * 2}</div></div>"
+    assert main_text(page) == f"Title {ARTICLE} {quoted} {quoted}"
+
+
 def test_short_blocks_links_and_references_of_an_article_stay():
     page = (
         f"<article><h1>T&amp;C</h1><p>{A}<h2>Two</h2><ul><li>one<li>t<b>w</b>o</ul>"
@@ -58,7 +91,9 @@ def test_paragraphs_written_as_divisions_stay_together():
     assert main_text(page) == f"{ARTICLE} The end."
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<p><b>", "<a b='", "<!--", "</p>", "<", "&#1", "9"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<article>", "<p><b>", "<a b='", "<!--", "</p>", "<", "&#1", "9"]
+)
 def test_hostile_pages_take_linear_time_and_no_recursion(piece):
     assert main_text(f"<article>{BODY}</article><footer>&#" + piece * 50_000) == ARTICLE
 
