@@ -5,7 +5,8 @@ at one alignment form a match. It counts if its slots are filled consistently: w
 by one value the document does too, and names that differ in the item differ in the document.
 
 Nearly all windows of a corpus match nothing. A Bloom filter of the benchmark's windows keeps them
-out of the join; it never holds back a window that would match.
+out of the join; it never holds back a window that would match. The windows of a question that
+very many documents hold are salted, unless the benchmark is small enough to broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,7 @@ from smeltery.llm.common.documents import text_hash, texts_of, whole_text, with_
 from smeltery.llm.common.hashing import hash_windows, room
 from smeltery.llm.common.tasks import Batches, Columns, map_batches, pieces, store
 from smeltery.llm.leakage.templates import NAME, WORD, Reading, readings
+from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import release
 
 _WINDOW_COLUMNS = (
@@ -62,7 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     each by its own text. Items with fewer than `min_words` words, or none, match nothing.
     """
     items = store(_item_windows(benchmark, matching))
-    hits = _document_windows(docs, items).join(items, ["templated", "window"])
+    windows = store(_document_windows(docs, items))
+    hits = lookup(windows, items, "window", "inner")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     share = F.col("n_covered") / F.col("item_tokens")
     best_is_changed = F.max_by("changed", F.struct(share, ~F.col("changed")))
@@ -75,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.max(share).alias("coverage"), best_is_changed.alias("reparameterised"))
     )
-    release(items)
+    release(items, windows)
     return leaks
 
 
@@ -132,7 +135,8 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
             at = at[words[at] >> (hashes[at] >> shift & 63) & 1 == 1]
         return at[reading.offsets[reading.offsets.searchsorted(at, "right")] >= at + width]
 
-    return _windows(texts_of(docs, text_hash()), widths, plausible).drop("width", "n_tokens")
+    windows = _windows(texts_of(docs, text_hash()), widths, plausible)
+    return windows.drop("width", "templated", "n_tokens")
 
 
 def _bloom_filter(items: DataFrame, count: int) -> np.ndarray:
@@ -146,13 +150,16 @@ def _bloom_filter(items: DataFrame, count: int) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, widths: list[int], choose: Choice) -> DataFrame:
-    """The chosen windows of both readings of each text, beside the text's other columns."""
+    """The chosen windows of both readings of each text, beside the text's other columns.
+
+    The two readings of a window never have the same hash, even if it has no slots.
+    """
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for piece in pieces(batches):
             for templated, reading in enumerate(readings(piece["text"])):
                 for width in widths:
-                    hashes = hash_windows(reading.tokens(), reading.offsets, width)
+                    hashes = hash_windows(reading.tokens(), reading.offsets, width) ^ templated
                     at = choose(reading, hashes, width)
                     row = reading.offsets.searchsorted(at, "right") - 1
                     yield (
@@ -179,7 +186,7 @@ def _slots(reading: Reading, starts: np.ndarray, width: int) -> pa.ListArray:
 
 
 def _matches(hits: DataFrame) -> DataFrame:
-    """Gather the hits of each alignment, which has at most one for each window of its item."""
+    """Gather the hits of each alignment, which has one distinct hit per window of its item."""
     start = F.col("start")
 
     def filling(asked: Column, found: Column) -> Column:
@@ -191,7 +198,7 @@ def _matches(hits: DataFrame) -> DataFrame:
         )
 
     def union(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(arrays)))
+        return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     return (
         hits.groupBy(*_MATCH, F.col("position") - start)

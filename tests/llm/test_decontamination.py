@@ -2,11 +2,14 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.llm.leakage import decontamination
 from smeltery.llm.leakage.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from smeltery.operators import joins
 from tests.llm.corpus import ODD_TEXTS, awkward_documents, documents, prose
 from tests.support import bag, frame, rows_of
 
@@ -77,3 +80,14 @@ def test_every_row_gets_a_flag_even_from_an_empty_benchmark(spark):
     for items, first in ((ITEMS, (True, 2, 1.0, False)), ([], clean)):
         flags = flag_contaminated(docs, benchmark(spark, items))
         assert sorted(rows_of(flags)) == [(0, *first), (1, *clean)]
+
+
+def test_a_question_in_most_rows_is_salted_and_reported_once_per_document(
+    spark, as_on_a_cluster, monkeypatch
+):
+    salting = Mock(wraps=joins.salt_hot_keys)
+    monkeypatch.setattr(joins, "salt_hot_keys", salting)
+    text = F.lit("why do owls hoot at night").alias("text")
+    docs = spark.range(0, 9000, 1, 3).select(F.least("id", F.lit(99)).alias("doc_id"), text)
+    found = bag(find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "coverage")
+    assert found == {(i, 3, 1.0): 1 for i in range(100)} and salting.called
