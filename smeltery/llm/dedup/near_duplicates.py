@@ -52,7 +52,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         .agg(F.min("doc_id").alias("doc_id"))
     )
     members = _bucket_members(originals, similarity)
-    suspects = store(lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    suspects = store(_texts_of_members(texts, members))
     settled = components_of(verify_tiles(against_leaders(members), suspects, similarity))
     classed = store(_with_class(members, settled))
     tiles = open_tiles(*contests(classed, suspects, similarity))
@@ -68,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of near copies, with its smallest id, and all rows without an id."""
     classes = near_duplicate_classes(docs, similarity)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id"))
+    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"), text_hash())
     single = first_per_key(rows.dropna(subset="doc_id"), ["doc_id"], [F.col("text_hash")])
     kept = single.join(firsts, "doc_id", "left_semi").select("doc.*")
@@ -110,6 +110,11 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     return members
 
 
+def _texts_of_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """A repeated row is taken once, since all its copies would land in the same tile."""
+    return lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+
+
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = lookup(rows, roots.withColumnRenamed("node", "doc_id"), "doc_id")
     return rooted.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")

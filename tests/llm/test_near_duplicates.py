@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from smeltery.llm.dedup import components, tiles
+from smeltery.llm.dedup import components, near_duplicates, tiles
 from smeltery.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from smeltery.llm.dedup.probminhash import (
     Similarity,
@@ -136,3 +136,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(i, text, "class_id") for i, text, stays in cases if stays]
     assert bag(kept, "doc_id", "text", "class_id") == Counter(expected)
+
+
+def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
+    compared = []
+
+    def verify(placed, texts, similarity):
+        compared.append(texts.count())
+        return tiles.verify_tiles(placed, texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "verify_tiles", verify)
+    docs = documents(spark, [prose(1)] * 500 + [prose(1) + " More."], [7] * 500 + [8])
+    assert bag(near_duplicate_classes(docs)) == {(7, 7): 500, (8, 7): 1}
+    assert set(compared) == {2}
