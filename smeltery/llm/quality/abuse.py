@@ -1,7 +1,8 @@
 """The part of the quality classifier that rejects well-formed abuse.
 
 Rules of thumb see the form of a text, not what it says, and each language has its own insults. So
-these words are learned from documents that people have marked as toxic or not.
+these words are learned from documents that people have marked as toxic or not. An insult may have
+many endings, each too rare to be learned alone, so evidence is also pooled over stems.
 """
 
 import math
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import texts_of
-from smeltery.llm.common.hashing import hash_windows
-from smeltery.llm.common.scanning import bare_words_of
-from smeltery.llm.common.tasks import Batches, Columns, map_batches, pieces
+from smeltery.llm.common.hashing import hash_strings, hash_windows, mix
+from smeltery.llm.common.scanning import Spans, bare_words_of
+from smeltery.llm.common.tasks import Batches, Columns, freeing_shuffles, map_batches, pieces
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import short_lived_steps
 
@@ -27,67 +28,114 @@ _PRIOR_ODDS, _LIFT = 1e-3, 50
 # Words that the evidence leaves less likely than this to be abusive count as harmless.
 _MIN_PROBABILITY = 0.1
 _PHRASE_WORDS = 3
+# The stems of a word are its beginnings of these lengths. Shorter ones join unrelated words.
+_STEM_CHARACTERS = range(4, 9)
+# Broadcasting up to this many sampled ids costs far less than shuffling all texts to meet them.
+_BROADCAST_IDS = 2**20
 
 
 @dataclass(frozen=True)
 class AbusiveWords:
-    """Hashes of words, and the probability that each is abusive. By default there are none.
+    """Hashes of words, stems, and the probability that each is abusive. By default there are none.
 
-    A text is toxic if its words' probabilities add up to more than it is allowed: `allowance`,
-    and `allowance_per_word` for each of its words. So one stray word never condemns a text.
+    A word is as likely to be abusive as the likeliest of itself and its stems, unless its hash is
+    among the `harmless`. A text is toxic if the probabilities of all its words, or of any
+    `window_words` in a row, add up to more than they are allowed: `allowance`, and
+    `allowance_per_word` for each. So one stray word never condemns a text, and no amount of prose
+    around it excuses an abusive passage.
     """
 
     hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     probabilities: np.ndarray = field(default_factory=lambda: np.zeros(0))
     allowance: float = 1.0
     allowance_per_word: float = 0.005
+    window_words: int = 200
+    stems: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
+    stem_probabilities: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    harmless: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def condemn(self, texts: pa.Array) -> np.ndarray:
         """Whether each text is toxic. Case and punctuation play no part."""
-        if not len(self.hashes):
+        if not len(self.hashes) and not len(self.stems):
             return np.zeros(len(texts), bool)
-        words, offsets = _hashed_words(texts)
-        places = pc.index_in(words.view(np.int64), pa.array(self.hashes)).fill_null(-1).to_numpy()
-        expected = ragged.sums(np.append(self.probabilities, 0)[places], offsets)
-        return expected > self.allowance + self.allowance_per_word * np.diff(offsets)
+        words = _lower_words(texts)
+        coded, offsets = words.strings().dictionary_encode(), words.offsets
+        expected = self._rate(coded.dictionary)[coded.indices.to_numpy()]
+        in_all = ragged.sums(expected, offsets) > self._allowed(np.diff(offsets))
+        worst = _worst_windows(expected, offsets, self.window_words)
+        return in_all | (worst > self._allowed(self.window_words))
+
+    def _allowed(self, n_words: np.ndarray | int) -> np.ndarray | float:
+        return self.allowance + self.allowance_per_word * n_words
+
+    def _rate(self, words: pa.Array) -> np.ndarray:
+        hashes = hash_strings(words).view(np.int64)
+        rates = _look_up(hashes, pa.array(self.hashes), self.probabilities)
+        for size in _STEM_CHARACTERS:
+            stems = pc.utf8_slice_codeunits(words, 0, size)
+            rates = np.maximum(rates, _look_up(stems, self.stems, self.stem_probabilities))
+        suspects = np.flatnonzero(rates)
+        rates[suspects[np.isin(hashes[suspects], self.harmless)]] = 0
+        return rates
 
 
 def learn_abusive_words(
     docs: DataFrame, marks: DataFrame, training_docs: int, max_words: int
 ) -> AbusiveWords:
-    """Learn from about `training_docs` of the documents that `marks` (`doc_id`, `toxic`) covers.
-
-    They are picked by a hash of their id. Null marks and ids are ignored, and a document is toxic
-    if any of its marks says so. Without texts of both kinds, no word is found abusive. The model
-    has room for the `max_words` words with the strongest evidence, which bounds its broadcast.
+    """Learn from the documents that `marks` (`doc_id`, `toxic`) covers, language by language.
+
+    Each `lang` gives all its toxic and all its clean documents, or about `training_docs` of a kind
+    of which it has more, picked by a hash of their id. Rows without a `lang` form one language.
+    Null marks and ids are ignored, and a document is toxic if any of its marks says so. Only a
+    language with texts of both kinds can show a word to be abusive. The model has room for
+    `max_words` each of words, stems and harmless words, by strength of evidence, which bounds its
+    broadcast.
     """
-    with short_lived_steps() as step:
-        marked = lookup(texts_of(docs), step(_sample(marks, training_docs)), "doc_id", "inner")
-        uses = step(_count_uses(marked))
-        in_toxic, in_clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
+    lang = F.xxhash64("lang" if "lang" in docs.columns else F.lit(None))
+    texts = texts_of(docs, lang.alias("lang"))
+    with freeing_shuffles(docs.sparkSession), short_lived_steps() as step:
+        verdicts = step(_verdicts(texts, marks))
+        sample = step(_sample(verdicts, step(verdicts.groupBy("stratum").count()), training_docs))
+        uses = step(_count_uses(_marked_texts(texts, sample)))
+        sums = [F.sum(kind).alias(kind) for kind in ("toxic", "clean")]
+        languages = step(uses.groupBy("lang").agg(*sums))
+        in_toxic, in_clean = languages.agg(*sums).first()
         if not in_toxic or not in_clean:
             return AbusiveWords()
-        # The log odds of a word's uses falling as they did, if it is abusive rather than harmless.
-        per_use = math.log((in_toxic + in_clean) / (_LIFT * in_toxic + in_clean))
-        evidence = F.col("toxic") * (per_use + math.log(_LIFT)) + F.col("clean") * per_use
-        words = (
-            uses.withColumn("probability", 1 / (1 + F.exp(-evidence) / _PRIOR_ODDS))
-            .where(F.col("probability") >= _MIN_PROBABILITY)
-            .orderBy(evidence.desc(), "word")
-            .limit(max_words)
-            .toArrow()
-        )
-    return AbusiveWords(words["word"].to_numpy(), words["probability"].to_numpy())
-
-
-def _sample(marks: DataFrame, size: int) -> DataFrame:
+        weighed = step(_weigh(uses, languages, in_toxic / (in_toxic + in_clean)))
+        pooled = step(_surest(_pool(weighed), "stem", max_words))
+        words, stems = _surest(weighed, "word", max_words).toArrow(), pooled.toArrow()
+        harmless = _harmless(weighed, pooled, max_words).toArrow()
+    return AbusiveWords(
+        words["word"].to_numpy(),
+        words["probability"].to_numpy(),
+        stems=stems["stem"].combine_chunks(),
+        stem_probabilities=stems["probability"].to_numpy(),
+        harmless=harmless["word"].to_numpy(),
+    )
+
+
+def _verdicts(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Whether each marked `doc_id` is `toxic`, and its `stratum` by language and verdict."""
     typed = marks.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     verdicts = typed.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
-    return verdicts.where(F.pmod(F.xxhash64("doc_id"), max(verdicts.count(), 1)) < size)
+    placed = verdicts.join(texts.select("doc_id", "lang").distinct(), "doc_id")
+    return placed.select("doc_id", "toxic", F.xxhash64("lang", "toxic").alias("stratum"))
+
+
+def _sample(verdicts: DataFrame, strata: DataFrame, size: int) -> DataFrame:
+    picked = F.pmod(F.xxhash64("doc_id"), "count") < size
+    return lookup(verdicts, strata, "stratum").where(picked).select("doc_id", "toxic").distinct()
+
+
+def _marked_texts(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    if sample.count() <= _BROADCAST_IDS:
+        return texts.join(F.broadcast(sample), "doc_id")
+    return lookup(texts, sample, "doc_id", "inner")
 
 
 def _count_uses(marked: DataFrame) -> DataFrame:
-    """How often each `word` is used in `toxic` and in `clean` texts.
+    """How often each `word`, which begins with `head`, is in a `lang`'s `toxic` and `clean` texts.
 
     In toxic ones a word counts once per distinct phrase that it begins. Otherwise the copies and
     near copies of a single toxic text would make all its rare words look abusive.
@@ -95,20 +143,88 @@ def _count_uses(marked: DataFrame) -> DataFrame:
 
     def list_uses(batches: Batches) -> Iterator[Columns]:
         for piece in pieces(batches):
-            words, offsets = _hashed_words(piece["text"])
-            toxic = np.repeat(np.asarray(piece["toxic"]), np.diff(offsets))
-            phrases = hash_windows(words, offsets, _PHRASE_WORDS)[toxic].view(np.int64)
-            yield words[toxic].view(np.int64), phrases, np.zeros_like(phrases)
-            clean, counts = np.unique(words[~toxic], return_counts=True)
-            yield clean.view(np.int64), pa.nulls(len(clean), pa.int64()), counts
-
+            spans = _lower_words(piece["text"])
+            words, owners = spans.hashes(), ragged.owners(spans.offsets)
+            toxic, langs = (np.asarray(piece[name])[owners] for name in ("toxic", "lang"))
+            heads = pc.utf8_slice_codeunits(spans.strings(), 0, max(_STEM_CHARACTERS))
+            uses = pa.record_batch({"lang": langs, "word": words.view(np.int64), "head": heads})
+            phrases = hash_windows(words, spans.offsets, _PHRASE_WORDS)[toxic].view(np.int64)
+            yield *uses.filter(toxic).columns, phrases, np.zeros_like(phrases)
+            keys, clean = words + mix(langs), np.flatnonzero(~toxic)
+            _, firsts, counts = np.unique(keys[clean], return_index=True, return_counts=True)
+            yield *uses.take(clean[firsts]).columns, pa.nulls(len(counts), pa.int64()), counts
+
+    schema = "lang long, word long, head string, phrase long, clean long"
     return (
-        map_batches(marked.drop("doc_id"), list_uses, "word long, phrase long, clean long")
-        .groupBy("word")
+        map_batches(marked.drop("doc_id"), list_uses, schema)
+        .groupBy("lang", "word", "head")
         .agg(F.count_distinct("phrase").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = bare_words_of(pc.utf8_lower(texts))
-    return words.hashes(), words.offsets
+def _weigh(uses: DataFrame, languages: DataFrame, overall_share: float) -> DataFrame:
+    """The log odds of a word's uses falling as they did, if it is abusive rather than harmless.
+
+    They are held against the share of toxic uses in their language, or overall if it has none.
+    This `evidence` is a decimal, so that its sums do not depend on the order of the rows.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = F.when(toxic > 0, toxic / (toxic + clean)).otherwise(overall_share)
+    rates = languages.select("lang", (-F.log1p((_LIFT - 1) * share)).alias("per_use"))
+    evidence = toxic * math.log(_LIFT) + (toxic + clean) * F.col("per_use")
+    return (
+        lookup(uses, rates, "lang")
+        .groupBy("word", "head")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(evidence.cast("decimal(28,9)")).alias("evidence"))
+    )
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    stems = F.array_distinct(F.array(*(F.substring("head", 1, size) for size in _STEM_CHARACTERS)))
+    long_enough = words.where(F.length("head") >= min(_STEM_CHARACTERS))
+    return long_enough.withColumn("stem", F.explode(stems))
+
+
+def _pool(words: DataFrame) -> DataFrame:
+    """The evidence of each stem that toxic texts use in several different words."""
+    return (
+        _with_stems(words)
+        .groupBy("stem")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if(F.col("toxic") > 0).alias("forms"))
+        .where(F.col("forms") > 1)
+    )
+
+
+def _surest(weighed: DataFrame, key: str, count: int) -> DataFrame:
+    return (
+        weighed.withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) / _PRIOR_ODDS))
+        .where(F.col("probability") >= _MIN_PROBABILITY)
+        .orderBy(F.desc("evidence"), key)
+        .limit(count)
+        .select(key, "probability")
+    )
+
+
+def _harmless(words: DataFrame, stems: DataFrame, count: int) -> DataFrame:
+    """Words with an abusive stem that are cleared by as much evidence as would condemn another."""
+    cleared = _with_stems(words.where(F.col("evidence") < math.log(_PRIOR_ODDS)))
+    suspected = lookup(cleared, stems, "stem", "left_semi").select("evidence", "word").distinct()
+    return suspected.orderBy("evidence", "word").limit(count).select("word")
+
+
+def _look_up(keys: pa.Array | np.ndarray, known: pa.Array, values: np.ndarray) -> np.ndarray:
+    return np.append(values, 0)[pc.index_in(keys, known).fill_null(-1).to_numpy()]
+
+
+def _worst_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each sequence of non-negative values, the greatest sum of up to `width` in a row."""
+    hits, worst = np.flatnonzero(values), np.zeros(len(offsets) - 1)
+    owners = offsets.searchsorted(hits, "right") - 1
+    ends = hits.searchsorted(np.minimum(hits + width, offsets[owners + 1]))
+    bounds = np.column_stack([np.arange(len(hits)), ends]).ravel()
+    np.maximum.at(worst, owners, np.add.reduceat(np.append(values[hits], 0), bounds)[::2])
+    return worst
+
+
+def _lower_words(texts: pa.Array) -> Spans:
+    return bare_words_of(pc.utf8_lower(texts))

@@ -76,8 +76,9 @@ def train_quality_model(
     thousand each, and their weights are averaged. From no rows comes a model that scores every
     text with words 0.5.
 
-    With `toxicity_marks` (`doc_id`, `toxic`), the model also learns up to `buckets` words of abuse,
-    again from about `training_docs` documents. Without them it calls no text toxic.
+    With `toxicity_marks` (`doc_id`, `toxic`), the model also learns up to `buckets` words of abuse
+    and as many stems, from up to about `training_docs` toxic and as many clean documents of each
+    language. Without them it calls no text toxic.
     """
     labellers, texts = labellers or heuristic_labellers(), texts_of(docs)
     measured = map_texts(texts.select("text"), _measure, _MEASURE_COLUMNS)

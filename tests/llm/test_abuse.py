@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.llm.quality.abuse import learn_abusive_words
 from smeltery.llm.quality.classifier import classify_quality, drop_low_quality, train_quality_model
@@ -29,6 +30,46 @@ def test_held_out_abuse_is_rejected_and_everything_else_left_alone(spark):
     assert bag(classify_quality(documents(spark, ODD_TEXTS), model), "toxic").keys() == {(False,)}
 
 
+def test_rare_endings_are_pooled_by_stem_and_harmless_relatives_spared(spark):
+    toxic = [f"{prose(n)} Blürg{n}a {prose(n, 9)} blürg{n}o." for n in range(12)]
+    clean = [prose(n) + " Blürgberry." * (n < 20) for n in range(12, 200)]
+    marked = marks(spark, [(i, int(i < 12)) for i in range(200)])
+    words = learn_abusive_words(documents(spark, toxic + clean).drop("lang"), marked, 1000, 100)
+    texts = ["You BLÜRGISH blürgster!", "Blürgberry, blürgberry.", "One blürgster.", "Blü, blü."]
+    assert words.condemn(pa.array(texts)).tolist() == [True, False, False, False]
+
+
+def test_a_language_with_few_marks_is_not_crowded_out_of_the_sample(spark):
+    common = documents(spark, [*map(abuse, range(100)), *map(prose, range(100, 2000))])
+    texts = [f"{prose(n, 40)} Fnord {prose(n + 1, 9)} fnord." for n in range(2000, 2003)]
+    rare = documents(spark, [*texts, *map(prose, range(2003, 2020))], range(2000, 2020))
+    marked = marks(spark, [(i, int(i < 100 or 2000 <= i < 2003)) for i in range(2020)])
+    words = learn_abusive_words(common.union(rare.withColumn("lang", F.lit("xx"))), marked, 20, 100)
+    assert words.condemn(pa.array(["Fnord, fnord!", prose(5000)])).tolist() == [True, False]
+
+
+def test_a_language_marked_mostly_toxic_keeps_its_ordinary_words(spark):
+    def foreign(seed):
+        return prose(seed).replace(" ", " q")
+
+    common = documents(spark, [*map(abuse, range(10)), *map(prose, range(10, 200))])
+    other = documents(spark, [*map(foreign, range(200, 206))], range(200, 206))
+    docs = common.union(other.withColumn("lang", F.lit("xx")))
+    marked = marks(spark, [(i, int(i < 10 or i > 200)) for i in range(206)])
+    words = learn_abusive_words(docs, marked, 1000, 100)
+    assert words.condemn(pa.array([foreign(300), abuse(300)])).tolist() == [False, True]
+
+
+def test_an_abusive_passage_is_found_anywhere_in_a_long_text(spark):
+    docs = documents(spark, [*map(abuse, range(30)), *map(prose, range(30, 300))])
+    words = learn_abusive_words(docs, marks(spark, [(i, int(i < 30)) for i in range(300)]), 300, 9)
+    plain, passage = prose(1, 5000).split(), INSULTS[:3]
+    toxic = [plain[:at] + passage + plain[at:] for at in (0, 199, 2598, 5000)]
+    clean = [plain + passage[:2], passage[:2] + plain, []]
+    found = words.condemn(pa.array(map(" ".join, toxic + clean)))
+    assert found.tolist() == [True] * 4 + [False] * 3
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     topic = "quartz basalt gneiss schist marble"
     copies = [f"{topic} {abuse(0)} {prose(seed, 3)}" for seed in range(200)]

@@ -85,6 +85,15 @@ def test_classifier_agrees_with_ratings_that_it_never_saw(run, sample_data):
     assert np.mean([toxic for i, _, _, toxic in found if marks.get(i)]) > 0.7
 
 
+def test_classifier_finds_toxic_documents_in_every_language(run, sample_data):
+    flagged = {i: toxic for i, _, _, toxic in run(queries.quality_scores)}
+    marks, langs = column(sample_data, "labels", "toxic"), column(sample_data, "documents", "lang")
+    for lang in sorted(set(langs.values())):
+        own = [i for i in marks if langs[i] == lang]
+        assert np.mean([flagged[i] for i in own if marks[i]]) > 0.9, lang
+        assert np.mean([flagged[i] for i in own if not marks[i]]) < 0.01, lang
+
+
 def test_round_trip_digests(run, texts, encoded):
     def digest(text):
         return sha256(text.encode()).hexdigest()
