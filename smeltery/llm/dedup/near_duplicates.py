@@ -66,12 +66,28 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of near copies, with its smallest id, and all rows without an id."""
-    classes = near_duplicate_classes(docs, similarity)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"), text_hash())
-    single = first_per_key(rows.dropna(subset="doc_id"), ["doc_id"], [F.col("text_hash")])
-    kept = single.join(firsts, "doc_id", "left_semi").select("doc.*")
+    """One row of each class of near copies, with its smallest id, and all rows without an id.
+
+    Each text is judged by itself, so unrelated texts that share an id neither displace each other
+    nor join their classes. Of near copies under one id, that with the smallest text hash stays.
+    """
+    rows = (
+        docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"), text_hash())
+        .dropna(subset="doc_id")
+        .select("doc", F.struct("doc_id", "text_hash").alias("key"))
+        .withColumn("node", F.xxhash64("key"))
+    )
+    classes = near_duplicate_classes(rows.selectExpr("node as doc_id", "doc.text"), similarity)
+    firsts = store(
+        classes.withColumnRenamed("doc_id", "node")
+        .distinct()
+        .join(rows.select("node", "key").distinct(), "node")
+        .groupBy("class_id")
+        .agg(F.min_by("node", "key").alias("node"))
+    )
+    release(classes)
+    single = first_per_key(rows, ["node"], [F.col("key")])
+    kept = single.join(firsts, "node", "left_semi").select("doc.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 

@@ -138,6 +138,27 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text", "class_id") == Counter(expected)
 
 
+def test_texts_that_share_an_id_are_dropped_only_for_their_own_near_copies(spark):
+    cases = [
+        (1, prose(1), True),
+        (1, prose(1), False),
+        (1, prose(2), True),
+        (1, None, True),
+        (2, prose(1) + " More.", False),
+        (2, prose(3), True),
+        (3, prose(3) + " More.", False),
+        (4, prose(4), True),
+        (5, prose(5), True),
+        (6, prose(4) + " More.", False),
+        (6, prose(5) + " More.", False),
+    ]
+    twins = [(7, prose(7)), (7, prose(7).upper()), (7, prose(7) + " More.")]
+    ids, texts = zip(*(case[:2] for case in cases), *twins)
+    kept = bag(drop_near_duplicates(awkward_documents(spark, texts, ids)), "doc_id", "text")
+    assert sum(kept.pop(twin, 0) for twin in twins) == 1
+    assert kept == Counter((i, text) for i, text, stays in cases if stays)
+
+
 def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
     compared = []
 
