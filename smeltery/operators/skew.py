@@ -80,7 +80,9 @@ def salt_hot_keys(
     rows get salt 0 and are not copied.
     """
     ways = _shuffle_partitions(rows)
-    is_hot = F.xxhash64(F.col(key).cast(rows.schema[key].dataType)).isin(list(hot_keys))
+    # Both sides hash the key as one type. No struct can be cast to fields that forbid its nulls.
+    key_type = rows.schema.toNullable()[key].dataType
+    is_hot = F.xxhash64(F.col(key).cast(key_type)).isin(list(hot_keys))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return (
         rows.withColumn(SALT, F.when(is_hot, spread(ways)).otherwise(0)),

@@ -36,6 +36,15 @@ def test_lookup_spreads_a_hot_key(spark, as_on_a_cluster, hot_key):
     assert largest_partition_share(lookup(rows, dimension(spark), "key")) < 0.3
 
 
+def test_lookup_spreads_a_hot_struct_key_that_allows_nulls_on_one_side(spark, as_on_a_cluster):
+    rank = F.when(F.col("id") < 30_000, 7).otherwise(F.col("id")).alias("rank")
+    rows = spark.range(60_000, numPartitions=16).withColumn("key", F.struct(rank))
+    names = dimension(spark).withColumn("key", F.struct(F.nullifzero("key").alias("rank")))
+    found = lookup(rows, names, "key", "inner")
+    assert bag(found, "id", "name") == Counter((row, "7") for row in range(30_000))
+    assert largest_partition_share(found) < 0.5
+
+
 def test_a_salted_join_survives_the_loss_of_half_its_shuffle_output(spark, as_on_a_cluster):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
