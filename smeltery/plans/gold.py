@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.functions.numbers import total
 from smeltery.operators.checks import key_violations
-from smeltery.operators.joins import fits_broadcast
 from smeltery.plans.runner import Publish, run_layer_side_by_side, stage_refresh
+from smeltery.sources.scratch import short_lived_steps
 from smeltery.sources.table import Staged, Table
 from smeltery.warehouse import gold
 from smeltery.warehouse.audit import AuditEntry
@@ -74,11 +74,11 @@ def verify_totals(sales: DataFrame, lines: int, revenue: int) -> None:
 
 def _stage_fact_sales(layers: Layers, table: Table) -> Publish:
     sales, keys = layers.silver(schemas.SALES), (layers.customer_ids(), layers.product_keys())
-    return stage_refresh(
-        table,
-        gold.fact_sales(sales, *keys),
-        # Broadcast joins leave the lines in the months that silver has them in.
-        clustered=all(map(fits_broadcast, keys)),
-        verify=lambda staged: verify_totals(sales, staged.rows, staged.metrics["revenue"]),
-        revenue=total("sales_amount"),
-    )
+    with short_lived_steps() as step:
+        return stage_refresh(
+            table,
+            gold.fact_sales(sales, *keys, step, keep_months=True),
+            clustered=True,
+            verify=lambda staged: verify_totals(sales, staged.rows, staged.metrics["revenue"]),
+            revenue=total("sales_amount"),
+        )

@@ -73,13 +73,13 @@ def _update_star(warehouse: Warehouse, orders: DataFrame) -> None:
         ]
         months = fact.partitions_of(stack([late, read_keys(fact, "order_number", late), *relinked]))
 
-    def rebuild(_: DataFrame) -> DataFrame:
-        return gold.fact_sales(warehouse.silver(schemas.SALES).read(months), *new_keys.values())
-
     def verify(facts: DataFrame) -> None:
         verify_totals(sales, *facts.agg(F.count("*"), total("sales_amount")).first())
 
-    fact.rewrite_partitions(months, rebuild, verify)
+    with short_lived_steps() as step:
+        changed = warehouse.silver(schemas.SALES).read(months)
+        rebuilt = gold.fact_sales(changed, *new_keys.values(), step, keep_months=True)
+        fact.rewrite_partitions(months, lambda _: rebuilt, verify, clustered=True)
     extend_calendar(warehouse, late)
     for name, rows in staged.items():
         warehouse.gold(name).publish(rows)

@@ -165,15 +165,19 @@ class Table:
         partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         verify: Callable[[DataFrame], None] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Replace the rows of some partitions by `change(rows)`; other files are not touched.
 
         Rows that were attached without partitioning pass through `change` too, and are sorted
         into partitions on the way. `verify` sees the whole table as it would be, and may raise.
+        `clustered` describes the changed rows, as in `stage`.
         """
         last = self._current()
         replaced = _holding(last.folders, partitions)
-        staged = self.stage(change(self.read_folders(replaced))) if partitions else Staged({}, 0)
+        staged = Staged({}, 0)
+        if partitions:
+            staged = self.stage(change(self.read_folders(replaced)), clustered)
         kept = {folder: part for folder, part in last.folders.items() if folder not in replaced}
         if verify:
             verify(self.read_folders(kept | staged.folders))

@@ -1,16 +1,19 @@
 """The star schema: dimensions for customers, products and dates, and the sales fact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.dates import month_start
 from smeltery.functions.text import UNKNOWN, or_unknown
+from smeltery.operators.checks import orphan_keys
 from smeltery.operators.cleansing import drop_null_keys
-from smeltery.operators.joins import lookup, lookup_as_of
+from smeltery.operators.joins import fits_broadcast, lookup, lookup_as_of
 from smeltery.operators.shaping import stack
 from smeltery.operators.skew import HotKeys
 from smeltery.operators.versions import first_per_key, latest_per_key
+from smeltery.sources.scratch import materialize
 
 _BUSINESS_NAMES = {
     "sls_ord_num": "order_number",
@@ -137,10 +140,31 @@ def link_dimensions(lines: DataFrame, customers: DataFrame, products: DataFrame)
     return linked
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per silver sales line. Unmatched lines stay, so revenue is never lost."""
-    keys = customers.select("customer_id"), products.select("product_key")
-    return link_dimensions(sales_lines(sales), *keys).select(*_BUSINESS_NAMES.values())
+def fact_sales(
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    step: Callable[[DataFrame], DataFrame] = materialize,
+    keep_months: bool = False,
+) -> DataFrame:
+    """One row per silver sales line. Unmatched lines stay, so revenue is never lost.
+
+    For a dimension too large to broadcast, the keys that it lacks are stored by `step` and looked
+    up instead, so the lines are shuffled only if those are too many as well. With `keep_months`,
+    lines that come grouped by order month are returned so in either case.
+    """
+    lines = sales_lines(sales)
+    linked, hot, shuffled = lines, HotKeys(lines, "customer_id", "product_key"), False
+    for key, dimension in (("customer_id", customers), ("product_key", products)):
+        listed, matched = dimension.select(key), F.col("_listed").isNotNull()
+        if not fits_broadcast(listed):
+            listed, matched = step(orphan_keys(lines, listed, key).select(key)), ~matched
+            shuffled |= not fits_broadcast(listed)
+        found = lookup(linked, listed.withColumn("_listed", F.lit(True)), key, probe=hot)
+        linked = found.withColumn(key, F.when(matched, F.col(key))).drop("_listed")
+    if keep_months and shuffled:
+        linked = linked.withColumn("_month", month_start("order_date")).hint("rebalance", "_month")
+    return linked.select(*_BUSINESS_NAMES.values())
 
 
 def sales_with_product_version(

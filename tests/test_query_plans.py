@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from smeltery import schemas
 from smeltery.jobs import checks, reports
@@ -14,7 +15,8 @@ from smeltery.operators import skew
 from smeltery.session import session_settings
 from smeltery.sources.extracts import Delivery, read_extract
 from smeltery.sources.scratch import shared_folder
-from tests.support import write_delivery
+from smeltery.warehouse import gold
+from tests.support import assert_matches_definition, sale, write_delivery, write_snapshot
 
 READING_JOBS = {
     name: job
@@ -59,6 +61,16 @@ def probes(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def many_customers(spark, tmp_path):
+    """A snapshot with too many customers to broadcast, of whom one leaves and one arrives."""
+    people = [(n, f"CU{n}", "First", "Last", "S", "F", None) for n in range(5001)]
+    lines = [sale(f"SO{n}", customer=n, day=20240110 + n // 500 * 100) for n in range(5003)]
+    tables = {schemas.CUSTOMERS: people[:-1], schemas.NEXT_CUSTOMERS: people[1:]}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        yield write_snapshot(tmp_path, **tables, **{schemas.SALES: lines})
+
+
 @pytest.mark.parametrize("name", READING_JOBS)
 def test_jobs_stay_in_compiled_code_and_never_pair_all_rows(
     spark, hostile_data, plan_of, written_plans, name
@@ -137,3 +149,23 @@ def test_salting_does_not_widen_the_scan(spark, sample_data, plan_of, as_on_a_cl
 def test_the_raw_date_check_is_pushed_down_to_the_scan(spark, sample_data, plan_of):
     plan = plan_of(checks.check_raw_due_dates(spark, sample_data), "formatted")
     assert "LessThan(sls_due_dt,19000101)" in plan
+
+
+def test_facts_are_linked_to_a_large_dimension_without_a_shuffle(
+    spark, many_customers, written_plans
+):
+    result = all_jobs()["warehouse_incremental_load"](spark, many_customers)
+    loaded, relinked = (plan for plan in written_plans if "sales_amount" in plan)
+    assert "Exchange hashpartitioning" not in loaded + relinked
+    assert_matches_definition(result, many_customers, "warehouse_incremental_load")
+
+
+def test_facts_that_must_be_shuffled_are_grouped_by_month_again(
+    spark, hostile_data, as_on_a_cluster
+):
+    layers = layers_at(spark, hostile_data)
+    keys = layers.customer_ids(), layers.product_keys()
+    facts = gold.fact_sales(layers.silver(schemas.SALES), *keys, keep_months=True)
+    places = set(facts.select(F.trunc("order_date", "month"), F.spark_partition_id()).collect())
+    assert len(places) == len({month for month, _ in places})
+    assert_matches_definition(facts, hostile_data, "gold_fact_sales")
