@@ -1,7 +1,9 @@
 """Session set-up. The library also works with a session that was built elsewhere."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,6 @@ _DEFAULTS = {
     # With thousands of shuffle partitions Spark reports average block sizes, which hides skew
     # from adaptive execution unless outsized blocks are tracked individually.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Lets a task write accepted and rejected rows side by side instead of sorting them apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A full load generates several hundred classes, and Spark keeps only a hundred by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows down plan building.
@@ -25,6 +25,10 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
+_sharing = Lock()
+_sharers: Counter[tuple[SparkSession, str]] = Counter()
+_restorers: dict[tuple[SparkSession, str], ExitStack] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,3 +56,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def shared_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting that several threads may want at once. The last to finish restores it."""
+    held = spark, key
+    with _sharing:
+        if not _sharers[held]:
+            _restorers[held] = ExitStack()
+            _restorers[held].enter_context(session_settings(spark, {key: value}))
+        _sharers[held] += 1
+    try:
+        yield
+    finally:
+        with _sharing:
+            _sharers[held] -= 1
+            if not _sharers[held]:
+                del _sharers[held]
+                _restorers.pop(held).close()

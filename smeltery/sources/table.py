@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.joins import input_bytes
 from smeltery.operators.shaping import conform, literal_rows
+from smeltery.session import shared_setting
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.partitioning import ByHash, Partitioning
 
@@ -26,6 +27,11 @@ Folders = dict[str, str | None]
 
 PART = "table_part"
 
+# A task writes to this many parts side by side before it resorts to sorting its rows by part.
+_OPEN_FILES = 32
+# Spark starts to sort on reaching this number of files, not on exceeding it.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class MissingTable(LookupError):
     """The table was never created, or has been dropped."""
@@ -276,8 +282,10 @@ def _write(df: DataFrame, folder: str, metrics: dict[str, Column]) -> dict[str,
     """Write a new folder, split by the rows' part if they have one, and return the metrics.
 
     Observed in the writing stage, the metrics count each task once, even if it had to be retried.
+    Rows go straight to their part's file; by default Spark would first sort a task's whole input.
     """
     seen = Observation()
     observed = df.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
-    observed.write.parquet(folder, partitionBy=PART if PART in df.columns else None)
+    with shared_setting(df.sparkSession, _OPEN_FILES_SETTING, str(_OPEN_FILES + 1)):
+        observed.write.parquet(folder, partitionBy=PART if PART in df.columns else None)
     return dict(seen.get)

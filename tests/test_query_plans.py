@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from smeltery.jobs import checks, reports
 from smeltery.jobs.registry import all_jobs
 from smeltery.jobs.workspace import layers_at, silver_warehouse
 from smeltery.operators import skew
-from smeltery.session import session_settings
+from smeltery.session import session_settings, shared_setting
 from smeltery.sources.extracts import Delivery, read_extract
 from smeltery.sources.scratch import shared_folder
 from smeltery.warehouse import gold
@@ -169,3 +170,24 @@ def test_facts_that_must_be_shuffled_are_grouped_by_month_again(
     places = set(facts.select(F.trunc("order_date", "month"), F.spark_partition_id()).collect())
     assert len(places) == len({month for month, _ in places})
     assert_matches_definition(facts, hostile_data, "gold_fact_sales")
+
+
+def test_the_gate_sorts_nothing_in_a_session_with_default_settings(spark, hostile_data):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with session_settings(spark, {setting: "0"}):
+        all_jobs()["sales_quality_gate"](spark, hostile_data)
+        assert spark.conf.get(setting) == "0"
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "published_sales" in plan and "Sort" not in plan
+
+
+def test_a_shared_setting_lasts_until_its_last_user_is_done(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with ExitStack() as longer:
+        with shared_setting(spark, setting, "7"):
+            longer.enter_context(shared_setting(spark, setting, "7"))
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting) == before
