@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from smeltery.plans.runner import Publish, run_layer_side_by_side, stage_refresh, unfinished_tables
-from smeltery.schemas import SILVER
+from smeltery.schemas import SALES, SILVER
 from smeltery.warehouse.audit import AuditEntry
 from smeltery.warehouse.silver import silver_rows
 from smeltery.warehouse.store import Warehouse
@@ -26,7 +26,8 @@ def load_silver(
     def stage(name: str) -> Publish:
         table = warehouse.silver(name)
         rows = silver_rows(name, warehouse.bronze(name).read(), as_of, loaded_at)
-        return stage_refresh(table, rows)
+        # Sales are cleaned row by row, so they are as well grouped by month as their source.
+        return stage_refresh(table, rows, clustered=name == SALES and table.is_clustered(rows))
 
     pending = unfinished_tables(warehouse.audit, "silver", tables) if resume else tables
     return run_layer_side_by_side(warehouse, "silver", pending, stage)

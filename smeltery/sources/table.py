@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ Folders = dict[str, str | None]
 
 PART = "table_part"
 
+# Rows are worth a shuffle if writing them as they lie would multiply their files beyond this.
+_MAX_FILE_GROWTH = 3
 # A task writes to this many parts side by side before it resorts to sorting its rows by part.
 _OPEN_FILES = 32
 # Spark starts to sort on reaching this number of files, not on exceeding it.
@@ -137,6 +139,21 @@ class Table:
         """The partitions that rows with the partitioning column belong to."""
         return [label for (label,) in rows.select(self._layout().label()).distinct().collect()]
 
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Whether rows can go into partitions as they lie, without breaking into many small files.
+
+        This evaluates their partitioning column, and decides only how they are written.
+        """
+        pieces = rows.select(F.spark_partition_id(), self._layout().label()).toDF("task", PART)
+        files, tasks, partitions, widest = (
+            pieces.distinct()
+            .withColumn("width", F.count("*").over(Window.partitionBy("task")))
+            .agg(F.count("*"), F.count_distinct("task"), F.count_distinct(PART), F.max("width"))
+            .first()
+        )
+        allowed = _MAX_FILE_GROWTH * (max(tasks, len(rows.inputFiles())) + partitions)
+        return files <= allowed and (widest or 0) <= _OPEN_FILES
+
     def new_folder(self) -> str:
         """An unused place for data within the table."""
         return f"{self.path}/data/{uuid.uuid4().hex}"

@@ -17,7 +17,13 @@ from smeltery.session import session_settings, shared_setting
 from smeltery.sources.extracts import Delivery, read_extract
 from smeltery.sources.scratch import shared_folder
 from smeltery.warehouse import gold
-from tests.support import assert_matches_definition, sale, write_delivery, write_snapshot
+from tests.support import (
+    assert_matches_definition,
+    sale,
+    write_delivery,
+    write_parquet,
+    write_snapshot,
+)
 
 READING_JOBS = {
     name: job
@@ -191,3 +197,20 @@ def test_a_shared_setting_lasts_until_its_last_user_is_done(spark):
             longer.enter_context(shared_setting(spark, setting, "7"))
         assert spark.conf.get(setting) == "7"
     assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("in_date_order", [True, False])
+def test_sales_are_shuffled_into_months_only_if_their_files_mix_many(
+    spark, tmp_path, written_plans, in_date_order
+):
+    months = [n // 12 if in_date_order else n % 12 for n in range(144)]
+    lines = [sale(f"SO{n}", day=20240110 + 100 * month) for n, month in enumerate(months)]
+    for first in range(0, 144, 24):
+        path = tmp_path / f"{schemas.SALES}.parquet" / f"{first}.parquet"
+        write_parquet(path, schemas.BRONZE[schemas.SALES], lines[first : first + 24])
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "6"}):
+        table = silver_warehouse(spark, tmp_path, [schemas.SALES]).silver(schemas.SALES)
+    (plan,) = written_plans
+    assert ("Exchange" not in plan) == in_date_order
+    assert sorted(table.folders().values()) == [str(202401 + month) for month in range(12)]
+    assert (table.read().count(), table.read(["202403"]).count()) == (144, 12)
