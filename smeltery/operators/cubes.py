@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import differs
 from smeltery.functions.numbers import total
+from smeltery.operators.joins import lookup
 from smeltery.operators.shaping import sorted_sets, stack
 from smeltery.sources.scratch import materialize
 
@@ -23,16 +24,22 @@ def cube_with_distinct_counts(
     Column `level` holds what `grouping_id` would. A plain `cube` copies each row once per subset
     before it shuffles. Here each counted value is first reduced to its footprint: the set of
     finest cells it occurs in, which the cube's size bounds however hot the value is. Values with
-    the same footprint are counted together, and only these counts are rolled up.
+    the same footprint are counted together, and only these counts are rolled up. Until then a
+    cell travels as a number, however long its labels are.
     """
     measures = [value.alias(name) for name, value in sums.items()]
     rows = materialize(df.select(*dimensions, *distinct.values(), *measures))
     cell = F.struct(*dimensions)
-    summed = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums))
+    summed = materialize(rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums)))
+    cells = summed.agg(F.sort_array(F.collect_list(cell)).alias("_all"))
+    numbers = cells.select(F.posexplode("_all").alias("_number", "_cell"))
+    numbered = lookup(rows.withColumn("_cell", cell), numbers, "_cell", "inner")
+    labels = F.transform("_numbers", lambda number: F.get("_all", number)).alias("_cells")
     footprints = [summed.select(F.array(cell).alias("_cells"), *sums)]
     for name, column in distinct.items():
-        values = sorted_sets(rows, [column], cell, "_cells")
-        footprints.append(values.groupBy("_cells").agg(F.count(column).alias(name)))
+        values = sorted_sets(numbered, [column], F.col("_number"), "_numbers")
+        counted = values.groupBy("_numbers").agg(F.count(column).alias(name))
+        footprints.append(counted.withColumn("_all", cells.scalar()).select(labels, name))
 
     def at_level(finest: Column) -> Column:
         kept = (F.bit_get(level, F.lit(bit)) == 0 for bit in reversed(range(len(dimensions))))

@@ -19,7 +19,7 @@ from smeltery.reports.common import (
     units,
     with_country,
 )
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, short_lived_steps
 
 
 def monthly_trend(lines: DataFrame) -> DataFrame:
@@ -107,13 +107,18 @@ def dashboard_cube(lines: DataFrame, customers: DataFrame, products: DataFrame)
 
     `total_level` adds 4, 2 and 1 for a row that totals over year, country and category.
     """
-    cube = cube_with_distinct_counts(
-        described_facts(lines, customers, products).select("*", order_year()),
-        dimensions=["order_year", "country", "category"],
-        sums={"line_count": F.lit(1), "units": F.col("quantity"), "revenue": F.col("sales_amount")},
-        distinct={"orders": "order_number", "buyers": "customer_id"},
-        level="total_level",
-    )
+    sums = {"line_count": F.lit(1), "units": F.col("quantity"), "revenue": F.col("sales_amount")}
+    with short_lived_steps() as step:
+        # Stored, two columns are broadcast by their own size and not by that of their sources.
+        countries = step(customers.select("customer_id", "country"))
+        categories = step(products.select("product_key", "category"))
+        cube = cube_with_distinct_counts(
+            described_facts(lines, countries, categories).select("*", order_year()),
+            dimensions=["order_year", "country", "category"],
+            sums=sums,
+            distinct={"orders": "order_number", "buyers": "customer_id"},
+            level="total_level",
+        )
     return cube.select(
         *("total_level", "order_year", "country", "category"),
         *("line_count", "orders", "buyers", "units", "revenue"),

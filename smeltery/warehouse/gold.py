@@ -132,9 +132,13 @@ def sales_lines(sales: DataFrame) -> DataFrame:
 
 
 def link_dimensions(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the dimensions' columns to each line, and null the keys that match no dimension row."""
+    """Add the dimensions' columns to each line, and null the keys that match no dimension row.
+
+    Customers come last, so that shuffled lines end up together by buyer and mostly by order, and
+    counts of either shrink before their own shuffle.
+    """
     linked, hot = lines, HotKeys(lines, "customer_id", "product_key")
-    for key, dimension in (("customer_id", customers), ("product_key", products)):
+    for key, dimension in (("product_key", products), ("customer_id", customers)):
         matched = lookup(linked, dimension.withColumn("_matched", F.lit(True)), key, probe=hot)
         linked = matched.withColumn(key, F.when(F.col("_matched"), F.col(key))).drop("_matched")
     return linked

@@ -214,3 +214,13 @@ def test_sales_are_shuffled_into_months_only_if_their_files_mix_many(
     assert ("Exchange" not in plan) == in_date_order
     assert sorted(table.folders().values()) == [str(202401 + month) for month in range(12)]
     assert (table.read().count(), table.read(["202403"]).count()) == (144, 12)
+
+
+def test_the_cube_gathers_numbers_of_cells_from_lines_that_lie_by_buyer(
+    spark, hostile_data, plan_of, written_plans, as_on_a_cluster
+):
+    cube = reports.sales_cube(spark, hostile_data)
+    assert set(re.findall(r"collect_set\((\w+)", plan_of(cube))) == {"_number"}
+    (described,) = (plan for plan in written_plans if "sls_ord_num" in plan)
+    assert re.search(r"Join \[(\w+)", described)[1] == "customer_id"
+    assert_matches_definition(cube, hostile_data, "sales_cube")
