@@ -23,6 +23,8 @@ from smeltery.warehouse.silver import clean_sales
 from smeltery.warehouse.store import Warehouse
 
 _DESCRIBED_FACTS = StructType([*GOLD[FACT_SALES], *schema_of(country=TEXT, category=TEXT)])
+# Lines take some thirty times their size in Parquet while a task merges their copies.
+_MERGED_BYTES_PER_TASK = 16 * 2**20
 
 
 def ingest_extracts(
@@ -75,7 +77,8 @@ def drop_resent_lines(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousL
     """Append the first occurrence of each line to `live/distinct_sales`.
 
     Every distinct line is remembered for good, on disk. Unlike `dropDuplicates`, an aggregate
-    merges copies before the shuffle, so a flood of one line does not land on one task.
+    merges copies before the shuffle, so a flood of one line does not land on one task. That
+    holds a task's distinct lines in memory, so a backlog is drained in many small tasks.
     """
     table = warehouse.table("live", "distinct_sales", BRONZE[SALES])
     new_lines = (
@@ -88,4 +91,4 @@ def drop_resent_lines(warehouse: Warehouse, raw_lines: DataFrame) -> ContinuousL
     def load(rows: DataFrame, batch: BatchId) -> None:
         table.append(table.stage(rows), batch)
 
-    return ContinuousLoad(new_lines, table, load, "update", LARGE_STATE)
+    return ContinuousLoad(new_lines, table, load, "update", LARGE_STATE, _MERGED_BYTES_PER_TASK)

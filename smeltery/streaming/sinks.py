@@ -25,7 +25,8 @@ class ContinuousLoad:
     """A stream whose micro-batches `handle` applies to `table`, which also holds its progress.
 
     After a stop, the last batch may be handled again, with the same rows and the same id.
-    `settings` apply to this query only.
+    `settings` apply to this query only. `task_bytes` limits how much of a backlog of files one
+    task reads in `drain`, for streams that hold a task's rows in memory.
     """
 
     stream: DataFrame
@@ -33,6 +34,7 @@ class ContinuousLoad:
     handle: Callable[[DataFrame, BatchId], object]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    task_bytes: int | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the load, with a trigger such as `processingTime="5 minutes"`."""
@@ -47,9 +49,17 @@ class ContinuousLoad:
 
     def drain(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the table's rows."""
-        self.start(availableNow=True).awaitTermination()
+        with session_settings(self.stream.sparkSession, self._split_settings()):
+            self.start(availableNow=True).awaitTermination()
         return self.table.read()
 
+    def _split_settings(self) -> dict[str, str]:
+        """A file source splits each batch by the session's settings, not by those of its query."""
+        if self.task_bytes is None:
+            return {}
+        configured = self.stream.sparkSession._jconf.filesMaxPartitionBytes()
+        return {"spark.sql.files.maxPartitionBytes": str(min(self.task_bytes, configured))}
+
     def _handle_batch(self, rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a stream started afresh is not taken for a replay.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

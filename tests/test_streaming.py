@@ -7,11 +7,13 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from smeltery import schemas
 from smeltery.jobs.settings import AS_OF, FIRST_LOAD
 from smeltery.jobs.workspace import layers_at, silver_warehouse
 from smeltery.plans.gold import load_gold
+from smeltery.session import session_settings
 from smeltery.sources.extracts import Delivery
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshot import stream_snapshot
@@ -19,7 +21,14 @@ from smeltery.sources.table import Table
 from smeltery.streaming import customers, sales
 from smeltery.warehouse.store import Warehouse
 from tests.hostile_data import hostile_tables
-from tests.support import assert_matches_definition, bag, rows_of, write_parquet, write_snapshot
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    rows_of,
+    sale,
+    write_parquet,
+    write_snapshot,
+)
 
 WAVES = 3
 
@@ -97,6 +106,19 @@ def test_a_backlog_is_drained_in_several_batches(spark, warehouse, hostile_data,
     assert len(load.table.folders()) == 5
 
 
+def test_no_task_merges_the_whole_of_a_large_backlog(spark, warehouse, tmp_path):
+    # Made-up order numbers, long and random so that few lines fill a large file.
+    rows = [sale(random.Random(number).randbytes(5000).hex()) for number in range(2000)]
+    deliver(tmp_path, schemas.SALES, 0, rows)
+    small_split = F.assert_true(F.input_file_block_length() <= 16 * 2**20).isNull()
+    lines = stream_snapshot(spark, tmp_path, schemas.SALES).where(small_split)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        before = spark.conf.getAll
+        stored = sales.drop_resent_lines(warehouse, lines).drain()
+        assert spark.conf.getAll == before
+    assert bag(stored) == Counter(rows)
+
+
 def test_state_settings_reach_the_query_but_not_the_session(spark, warehouse, hostile_data):
     before, lines = spark.conf.getAll, stream_snapshot(spark, hostile_data, schemas.SALES)
     loads = sales.keep_daily_totals(warehouse, lines), sales.drop_resent_lines(warehouse, lines)
