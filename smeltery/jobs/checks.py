@@ -118,9 +118,7 @@ def cleansing_rule_counts(spark: SparkSession, location: str, as_of: dt.date = A
 def gold_orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     """Customer ids and product keys on sales lines that no dimension row matches."""
     layers = layers_at(spark, location)
-    return reconciliation.unmatched_sales_keys(
-        layers.sales_lines(), layers.customer_ids(), layers.product_keys()
-    )
+    return reconciliation.unmatched_sales_keys(layers.sales_lines(), *layers.listed_keys())
 
 
 def sales_layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:

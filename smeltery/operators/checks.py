@@ -1,12 +1,17 @@
 """Generic data-quality checks. A check returns what is wrong, and passes when it is empty."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of, any_of
 from smeltery.functions.text import Sides, is_padded
+from smeltery.session import shared_setting
+from smeltery.sources.scratch import materialize
+
+# Spark merges partitions by their compressed size, and bare keys take ten times that in memory.
+_SMALL_PARTITIONS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
 
 
 def has_stray_spaces(columns: Sequence[str], sides: Sides = "both") -> Column:
@@ -44,13 +49,28 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where((F.col("row_count") > 1) | incomplete)
 
 
-def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def orphan_keys(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    step: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Values of `key`, null included, that the dimension lacks, each with its `line_count`.
 
-    The facts are counted first, so the join sees each key once however hot it is.
+    Both tables' keys are counted in one aggregate, in which a task sends each key once however hot
+    it is, and the dimension may repeat keys. `step` stores the result, computed in small tasks.
     """
-    counted = facts.groupBy(key).agg(F.count("*").alias("line_count"))
-    return counted.join(dimension, key, "left_anti")
+    used = facts.select(key, F.lit(False).alias("_known"))
+    known = dimension.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("_known"))
+    orphans = (
+        used.union(known)
+        .groupBy(key)
+        .agg(F.count("*").alias("line_count"), F.max("_known").alias("_known"))
+        .where(~F.col("_known"))
+        .select(F.col(key).cast(facts.schema.toNullable()[key].dataType), "line_count")
+    )
+    with shared_setting(facts.sparkSession, *_SMALL_PARTITIONS):
+        return step(orphans)
 
 
 def untrimmed(df: DataFrame, columns: Sequence[str], sides: Sides = "both") -> DataFrame:

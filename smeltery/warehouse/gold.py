@@ -162,7 +162,7 @@ def fact_sales(
     for key, dimension in (("customer_id", customers), ("product_key", products)):
         listed, matched = dimension.select(key), F.col("_listed").isNotNull()
         if not fits_broadcast(listed):
-            listed, matched = step(orphan_keys(lines, listed, key).select(key)), ~matched
+            listed, matched = orphan_keys(lines, listed, key, step).select(key), ~matched
             shuffled |= not fits_broadcast(listed)
         found = lookup(linked, listed.withColumn("_listed", F.lit(True)), key, probe=hot)
         linked = found.withColumn(key, F.when(matched, F.col(key))).drop("_listed")

@@ -41,6 +41,10 @@ class Layers(ABC):
         """The keys of the product dimension."""
         return self.dim_products().select("product_key")
 
+    def listed_keys(self) -> tuple[DataFrame, DataFrame]:
+        """The `customer_ids` and the `product_keys`, for readers that do not mind repeats."""
+        return self.customer_ids(), self.product_keys()
+
     def sales_lines(self) -> DataFrame:
         """Cleaned sales under business names. Unlike the fact table, unknown keys are kept."""
         return gold.sales_lines(self.silver(schemas.SALES))
@@ -88,14 +92,22 @@ class SnapshotLayers(Layers):
         return gold.dim_products(self.silver(schemas.PRODUCTS), self.silver(schemas.CATEGORIES))
 
     def customer_ids(self) -> DataFrame:
-        """Every raw id gets a dimension row, so the keys are known without building any."""
-        ids = self.bronze(schemas.CUSTOMERS).select(F.col("cst_id").alias("customer_id"))
-        return ids.dropna().distinct()
+        return self._listed_ids().distinct()
 
     def product_keys(self) -> DataFrame:
+        return self._listed_product_keys().distinct()
+
+    def listed_keys(self) -> tuple[DataFrame, DataFrame]:
+        return self._listed_ids(), self._listed_product_keys()
+
+    def _listed_ids(self) -> DataFrame:
+        """Every raw id gets a dimension row, so the keys are known without building any."""
+        return self.bronze(schemas.CUSTOMERS).select(F.col("cst_id").alias("customer_id")).dropna()
+
+    def _listed_product_keys(self) -> DataFrame:
         """Every short key has an open version, so the keys are known without dating any."""
         products = split_product_key(self.bronze(schemas.PRODUCTS))
-        return products.select(F.col("prd_key").alias("product_key")).dropna().distinct()
+        return products.select(F.col("prd_key").alias("product_key")).dropna()
 
 
 def open_layers(

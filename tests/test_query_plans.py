@@ -13,6 +13,7 @@ from smeltery.jobs import checks, reports
 from smeltery.jobs.registry import all_jobs
 from smeltery.jobs.workspace import layers_at, silver_warehouse
 from smeltery.operators import skew
+from smeltery.operators.checks import orphan_keys
 from smeltery.session import session_settings, shared_setting
 from smeltery.sources.extracts import Delivery, read_extract
 from smeltery.sources.scratch import shared_folder
@@ -224,3 +225,19 @@ def test_the_cube_gathers_numbers_of_cells_from_lines_that_lie_by_buyer(
     (described,) = (plan for plan in written_plans if "sls_ord_num" in plan)
     assert re.search(r"Join \[(\w+)", described)[1] == "customer_id"
     assert_matches_definition(cube, hostile_data, "sales_cube")
+
+
+def test_orphan_keys_are_found_without_a_dimension_in_every_task(
+    spark, hostile_data, plan_of, written_plans
+):
+    orphans = checks.gold_orphan_keys(spark, hostile_data)
+    assert not re.search("Broadcast|Join|Sort", "".join([*written_plans, plan_of(orphans)]))
+    assert_matches_definition(orphans, hostile_data, "gold_orphan_keys")
+
+
+def test_millions_of_keys_are_not_merged_into_one_task(spark):
+    facts = spark.range(2_000_000)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionNum": "1"}):
+        orphans = orphan_keys(facts, facts.where("id % 1000 != 0"), "id")
+    assert len(orphans.inputFiles()) > 1
+    assert sorted(orphans.collect()) == [(key, 1) for key in range(0, 2_000_000, 1000)]
