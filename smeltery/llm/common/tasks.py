@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +31,8 @@ PIECE_BYTES = 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_applications: set[str] = set()
+# For each result of `map_batches`, the frame that it reads and what its worker does to that.
+_mappings: WeakKeyDictionary[DataFrame, tuple[DataFrame, Callable]] = WeakKeyDictionary()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -49,19 +53,30 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: Schema
 ) -> DataFrame:
-    """Pass each partition through a function that yields the columns of `schema`, in order."""
+    """Pass each partition through a function that yields the columns of `schema`, in order.
+
+    If `df` comes straight from this function and is not cached, both steps run in one Python
+    worker. Spark would give every task a worker for each step, and keep them all alive afterwards.
+    """
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(parsed)
+    chained = df in _mappings and df.storageLevel == StorageLevel.NONE
+    source, earlier = _mappings[df] if chained else (df, iter)
 
     def typed(batches: Batches) -> Batches:
-        for columns in function(batches):
+        for columns in function(earlier(batches)):
             yield pa.record_batch(list(columns), schema=layout)
+
+    def task(batches: Batches) -> Batches:
+        yield from typed(batches)
         # Workers are reused, and an idle one should not sit on the memory of its last task.
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
     ship_library(df.sparkSession)
-    return df.mapInArrow(typed, parsed)
+    mapped = source.mapInArrow(task, parsed)
+    _mappings[mapped] = source, typed
+    return mapped
 
 
 def map_texts(
@@ -104,9 +119,9 @@ def pieces(batches: Batches, size: int = PIECE_BYTES, column: str = "text") -> B
             yield batch.slice(start, end - start)
 
 
-def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+def text_pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """The `pieces` of a single column of texts."""
-    return (piece["text"] for piece in pieces([pa.record_batch({"text": texts})]))
+    return (piece["text"] for piece in pieces([pa.record_batch({"text": texts})], size))
 
 
 def groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.common import ragged
 from smeltery.llm.common.documents import texts_of
-from smeltery.llm.common.tasks import Batches, Columns, map_batches, map_texts, pieces
+from smeltery.llm.common.tasks import Batches, Columns, map_batches, map_texts, pieces, text_pieces
 from smeltery.llm.tokens.pretokens import split_texts
 from smeltery.llm.tokens.vocabulary import Vocabulary, load_vocabulary
 
 # Texts of this size share one trie.
 _TRIE_BYTES = 2**23
+# Comparing words with their neighbours takes some forty times their size.
+_COMPARED_BYTES = 2**16
 _REMEMBERED_SEAMS = 2**17
 
 
@@ -46,7 +48,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     """The `doc_id` and `ids` of every row, with the `text` that the ids stand for.
 
     Special tokens are spelled out. Null and unknown ids stand for nothing, and bytes that do not
-    add up to a character become U+FFFD.
+    add up to a character become U+FFFD. The result of `encode_documents` is decoded by the Python
+    workers that encode it.
     """
     meanings = pa.array([*load_vocabulary(tokenizer_path).token_bytes, b""])
     shared = encoded.sparkSession.sparkContext.broadcast(meanings)
@@ -55,8 +58,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
         for piece in pieces(batches, column="ids"):
             yield [*piece.columns, _decode(piece["ids"], shared.value)]
 
-    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_batches(typed, decode, "doc_id long, ids array<int>, text string")
+    if encoded.dtypes != [("doc_id", "bigint"), ("ids", "array<int>")]:
+        encoded = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(encoded, decode, "doc_id long, ids array<int>, text string")
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -77,8 +81,8 @@ def _walk_trie(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
     stay_apart = lru_cache(_REMEMBERED_SEAMS)(vocabulary.stay_apart)
     sizes = [len(meaning) for meaning in vocabulary.token_bytes]
     last: list[int | None] = [None]
-    ids, offsets = array("i"), [0]
-    for word, branch in zip(words.to_pylist(), _branching_depths(words).tolist()):
+    ids, offsets = array("i"), array("i", [0])
+    for word, branch in _paths(words):
         del last[branch + 1 :]
         for depth in range(branch + 1, len(word) + 1):
             for start in range(depth - 1, -1, -1):
@@ -98,6 +102,12 @@ def _walk_trie(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
     return ragged.to_lists(np.array(ids, np.int32), np.array(offsets))
 
 
+def _paths(words: pa.BinaryArray) -> Iterator[tuple[bytes, int]]:
+    """Each word and the depth to back up to, piece by piece. A piece starts from the root."""
+    for piece in text_pieces(words, _COMPARED_BYTES):
+        yield from zip(piece.to_pylist(), _branching_depths(piece).tolist())
+
+
 def _branching_depths(words: pa.BinaryArray) -> np.ndarray:
     """How many leading bytes each word shares with the one before it."""
     data, offsets = ragged.from_binaries(words)

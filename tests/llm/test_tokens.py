@@ -2,7 +2,9 @@
 
 import json
 import random
+import tracemalloc
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from smeltery.llm.tokens import simple8b
 from smeltery.llm.tokens.bpe import decode_documents, encode_documents, encode_texts
 from smeltery.llm.tokens.counts import ShortcutTokenizer, count_tokens
@@ -66,6 +69,20 @@ def test_proofs_and_trie_hold_for_random_merges(seed):
     assert encode_texts(pa.array(words), vocabulary).to_pylist() == expected
 
 
+def test_many_distinct_words_are_encoded_in_little_memory(ids_of):
+    words = [" " + "counterrevolution" * 3 + "".join(end) for end in product("aeinrst", repeat=5)]
+    texts = ["".join(words[start::50]) for start in range(50)]
+    column, vocabulary = pa.array(texts), load_vocabulary()
+    tracemalloc.start()
+    try:
+        found = encode_texts(column, vocabulary)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == list(map(ids_of, texts))
+    assert peak < 16 * column.nbytes
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     library, _ = tiny_tokenizer([])
     library.pre_tokenizer = pre_tokenizers.Whitespace()
@@ -83,6 +100,13 @@ def test_odd_rows_are_encoded_decoded_and_counted(spark, ids_of):
     assert Counter(rows_of(count_tokens(docs))) == Counter(counts)
 
 
+def test_encoding_and_decoding_take_one_worker_a_task(spark, tmp_path, capsys, ids_of):
+    tokenized = corpus_pipeline.tokenize(spark, documents(spark, [prose(0)]), str(tmp_path))
+    tokenized.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert rows_of(tokenized, "ids") == [(ids_of(prose(0)),)]
+
+
 def test_broken_unknown_and_missing_ids_are_decoded(spark, tokenizer, ids_of):
     broken = ids_of("漢字 😀")[1:-1] + [60_000, 50_256]
     encoded = frame(
